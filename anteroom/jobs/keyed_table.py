@@ -1,0 +1,51 @@
+"""A table that many successive runs keep current without each rewriting it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from anteroom.operators.tables import apply_changes, shaped_like
+from anteroom.scale.ordered import first_per_group
+from anteroom.sources.outputs import Output, Run
+
+
+class KeyedTable:
+    """The first run and every ``snapshot_every``-th write the whole table, the others only their changes.
+
+    Until a run has finished, the table equals ``initial``.
+    """
+
+    def __init__(self, output: Output, name: str, keys: Sequence[str], initial: DataFrame, snapshot_every: int = 50):
+        self._output = output
+        self._name = name
+        self._changes_name = f"{name}_changes"
+        self._keys = keys
+        self._initial = initial
+        self._snapshot_every = snapshot_every
+
+    def read(self) -> DataFrame:
+        """The table after the last finished run."""
+        snapshot, later = self._runs_since_snapshot()
+        table = snapshot.read(self._name) if snapshot else self._initial
+        if not later:
+            return table
+        reader = self._output.spark.read.schema(later[0].read(self._changes_name).schema)
+        changes = reader.parquet(*(f"{run.folder}/{self._changes_name}" for run in later))
+        return apply_changes(table, first_per_group(changes, self._keys, [F.desc("_run")]), self._keys)
+
+    def updated(self, changes: DataFrame) -> dict[str, DataFrame]:
+        """What the current run has to write, by table name, for these changes to take effect."""
+        snapshot, later = self._runs_since_snapshot()
+        if snapshot is None or len(later) + 1 >= self._snapshot_every:
+            return {self._name: apply_changes(self.read(), changes, self._keys)}
+        numbered = shaped_like(changes, self._initial, "_deleted").withColumn("_run", F.lit(len(later)))
+        return {self._changes_name: numbered}
+
+    def _runs_since_snapshot(self) -> tuple[Run | None, list[Run]]:
+        later = []
+        for run in map(self._output.run, reversed(self._output.numbers())):
+            if run.has(self._name):
+                return run, later
+            later.append(run)
+        return None, later

@@ -1,0 +1,146 @@
+"""The part of a version replay that runs inside a task: following one record's log, entry by entry.
+
+Spark delivers each record's rows together, first its versions and then its log in order. Only numbers,
+scores and the values that edits write come this way; stored texts stay in the JVM.
+"""
+
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import groupby, islice
+from typing import NamedTuple
+
+import pyarrow as pa
+
+from anteroom.rules import COMMANDS, DECISIONS, KEY, SCORES, THRESHOLDS, VIEWS, Write
+
+INPUT_COLUMNS = [*KEY, *THRESHOLDS, "kind", "seq", "action", "view", "version", "source_version", *SCORES, "written", "values"]
+STEP_COLUMNS = ["seq", "outcome", "old_state", "new_state", "old_live", "new_live"]
+PATCH_COLUMNS = ["_deleted", "source_version", *SCORES, "written", "values"]
+OUTPUT_COLUMNS = [*KEY, "kind", "version", *STEP_COLUMNS, *PATCH_COLUMNS]
+
+_NO_STEP, _NO_PATCH = (None,) * len(STEP_COLUMNS), (None,) * len(PATCH_COLUMNS)
+_ROWS_PER_BATCH = 10_000
+
+
+class Version(NamedTuple):
+    """A version as the stored one it descends from, if any, its scores, and the other values written since."""
+
+    source: int | None
+    scores: tuple
+    values: dict
+
+    def edited(self, values: dict) -> "Version":
+        scores = tuple(values.get(name, score) for name, score in zip(SCORES, self.scores))
+        return Version(self.source, scores, self.values | {k: v for k, v in values.items() if k not in SCORES})
+
+
+class Record:
+    """The versions of one record. Two heaps, cleaned when read, keep Stage and Live at hand."""
+
+    def __init__(self, thresholds: tuple):
+        self.thresholds = thresholds
+        self.versions: dict[int, Version] = {}
+        self.states: dict[int, str] = {}
+        self.changed: set[int] = set()
+        self._all: list[int] = []
+        self._approved: list[int] = []
+
+    def load(self, number: int, version: Version) -> None:
+        spam, approved = (score is not None and score >= bar for score, bar in zip(version.scores, self.thresholds))
+        self.versions[number] = version
+        self.states[number] = "spam" if spam else "approved" if approved else "unapproved"
+        heappush(self._all, -number)
+        if approved and not spam:
+            heappush(self._approved, -number)
+
+    def stage(self) -> int | None:
+        while self._all and -self._all[0] not in self.versions:
+            heappop(self._all)
+        return -self._all[0] if self._all else None
+
+    def live(self) -> int | None:
+        while self._approved and self.states.get(-self._approved[0]) != "approved":
+            heappop(self._approved)
+        return -self._approved[0] if self._approved else None
+
+    def decide(self, command: str, view: str) -> tuple:
+        """Apply a command to the version its view shows; return the outcome, that version and its states."""
+        if command not in COMMANDS:
+            return "invalid_command", None, None, None
+        if not self.versions:
+            return "not_found", None, None, None
+        number = self.live() if view == "approved" else self.stage()
+        old_state = self.states.get(number)
+        if old_state not in VIEWS.get(view, ()):
+            return "state_mismatch", None, None, None
+        if command == "delete":
+            self._remove(number)
+        else:
+            version = self.versions[number]
+            scores = tuple(
+                score if write is Write.KEEP else bar if write is Write.THRESHOLD else 0.0
+                for write, score, bar in zip(DECISIONS[command], version.scores, self.thresholds)
+            )
+            self._write(number, version._replace(scores=scores))
+        return "applied", number, old_state, self.states.get(number)
+
+    def edit(self, action: str, number: int | None, values: dict) -> tuple:
+        """Apply an edit; return the outcome and the version concerned."""
+        if action == "new_version":
+            top = self.stage()
+            parent = Version(None, (0.0, 0.0), {"created": values["last_edited"]}) if top is None else self.versions[top]
+            number = 1 if top is None else top + 1
+            self._write(number, parent.edited(values))
+        elif action == "delete_all":
+            for each in list(self.versions):
+                self._remove(each)
+            number = None
+        elif action not in ("update", "delete_version"):
+            return "unknown_action", None, None, None
+        elif number not in self.versions:
+            return "unknown_version", None, None, None
+        elif action == "update":
+            self._write(number, self.versions[number].edited(values))
+        else:
+            self._remove(number)
+        return "applied", number, None, None
+
+    def _write(self, number: int, version: Version) -> None:
+        self.load(number, version)
+        self.changed.add(number)
+
+    def _remove(self, number: int) -> None:
+        del self.versions[number], self.states[number]
+        self.changed.add(number)
+
+
+def walk_partition(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Turn sorted ``INPUT_COLUMNS`` into ``OUTPUT_COLUMNS``, holding one record in memory at a time."""
+    rows = (row for batch in batches for row in zip(*map(_to_list, batch.columns)))
+    results = (result for head, group in groupby(rows, lambda row: row[:4]) for result in _walk_record(head, group))
+    while chunk := list(islice(results, _ROWS_PER_BATCH)):
+        yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*chunk), schema)], schema)
+
+
+def _to_list(column: pa.Array) -> list:
+    if column.null_count == len(column):
+        return [None] * len(column)
+    return column.to_pylist()
+
+
+def _walk_record(head: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
+    key, record, previous = head[:2], Record(head[2:]), None
+    for _, _, _, _, kind, seq, action, view, number, source, spam, moderation, written, values in rows:
+        values = {name: values[name] for name in written} if written else {}
+        if kind == "version":
+            record.load(number, Version(source, (spam, moderation), values))
+        elif (kind, seq) != previous:
+            previous, old_live = (kind, seq), record.live()
+            outcome, number, *states = record.decide(action, view) if kind == "command" else record.edit(action, number, values)
+            yield *key, kind, number, seq, outcome, *states, old_live, record.live(), *_NO_PATCH
+    for number in record.changed:
+        if version := record.versions.get(number):
+            patch = False, version.source, *version.scores, list(version.values), version.values or None
+        else:
+            patch = True, *_NO_PATCH[1:]
+        yield *key, "version", number, *_NO_STEP, *patch
