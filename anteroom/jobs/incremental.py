@@ -1,11 +1,13 @@
-"""A table that many successive runs keep current without each rewriting it."""
+"""Tables that many successive runs keep current without each rewriting them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.operators.tables import apply_changes, shaped_like
+from anteroom.operators.flat_replay import tracked
+from anteroom.operators.tables import apply_changes, as_changes, shaped_like
+from anteroom.rules import KEY, SCORES
 from anteroom.scale.ordered import first_per_group
 from anteroom.sources.outputs import Output, Run
 
@@ -49,3 +51,33 @@ class KeyedTable:
                 return run, later
             later.append(run)
         return None, later
+
+
+class DecidedRecords:
+    """A flat table under a continuing command log.
+
+    Commands change only scores, so the first run stores the ``content`` once and later ones never read it.
+    """
+
+    def __init__(self, output: Output, initial: DataFrame):
+        self._output = output
+        self._initial = initial
+        self._scores = KeyedTable(output, "scores", KEY, tracked(initial))
+
+    def scores(self) -> DataFrame:
+        """The ``tracked`` scores after the last finished run."""
+        return self._scores.read()
+
+    def content(self) -> DataFrame:
+        """All columns but the scores, also of records deleted since."""
+        numbers = self._output.numbers()
+        return self._output.run(numbers[0]).read("content") if numbers else self._initial.drop(*SCORES)
+
+    def read(self) -> DataFrame:
+        """The whole table after the last finished run."""
+        return shaped_like(self.content().join(self.scores().where("_present"), KEY), self._initial)
+
+    def updated(self, scores: DataFrame) -> dict[str, DataFrame]:
+        """What the current run has to write, by table name, for these tracked scores to take effect."""
+        content = {} if self._output.numbers() else {"content": self.content()}
+        return content | self._scores.updated(as_changes(scores))

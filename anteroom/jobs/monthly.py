@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.functions.times import month_of
-from anteroom.jobs.keyed_table import KeyedTable
+from anteroom.jobs.incremental import DecidedRecords
 from anteroom.operators.flat_replay import replay_commands, tracked, tracked_after
-from anteroom.operators.tables import as_changes, shaped_like, union_of
+from anteroom.operators.tables import union_of
 from anteroom.rules import KEY, SCORES, STATES
 from anteroom.scale.lineage import checkpointed
 from anteroom.scale.skew import HeavyKeys
@@ -30,7 +30,7 @@ class MonthlyReplay:
         self._original = schemas.require(records, schemas.RECORDS, "records")
         self._types = types
         self._output = Output(records.sparkSession, folder)
-        self._table = KeyedTable(self._output, "records", KEY, tracked(records))
+        self._table = DecidedRecords(self._output, records)
 
     def catch_up(self, commands: DataFrame, through: date = date.max) -> None:
         """Do the runs that are not finished, oldest first. Use ``through`` to leave out a month still open."""
@@ -47,7 +47,7 @@ class MonthlyReplay:
 
     def records(self) -> DataFrame:
         """The table after the last finished run."""
-        return shaped_like(self._table.read().where("present"), self._original)
+        return self._table.read()
 
     def progress(self) -> DataFrame:
         """Per finished run: the records in each state, and those deleted so far."""
@@ -59,15 +59,15 @@ class MonthlyReplay:
         arrived = log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH").drop("received_at")
 
         firsts = arrived.groupBy(KEY).agg(F.expr("min(seq) AS _first_seq"))
-        named = checkpointed(self._table.read().join(firsts, KEY))
-        overtaken = named.where("last_seq >= _first_seq").select(KEY)
-        continued = named.where("(last_seq >= _first_seq) IS NOT TRUE").drop("_first_seq")
+        named = checkpointed(self._table.scores().join(firsts, KEY))
+        overtaken = named.where("_last_seq >= _first_seq").select(KEY)
+        continued = named.where("(_last_seq >= _first_seq) IS NOT TRUE").drop("_first_seq")
         before = continued.unionByName(tracked(self._original).join(overtaken, KEY, "left_semi"))
         due = arrived.unionByName(heavy.join(earlier, overtaken, "left_semi", ["seq"]))
 
-        steps = replay_commands(before.where("present"), due, self._types, heavy)
+        steps = replay_commands(before.where("_present"), due, self._types, heavy)
         after = checkpointed(tracked_after(before, steps, self._types))
-        run.write(progress=self._progress_after(month, named, after), **self._table.updated(as_changes(after)))
+        run.write(progress=self._progress_after(month, named, after), **self._table.updated(after))
 
     def _progress_after(self, month: date, replaced: DataFrame, written: DataFrame) -> DataFrame:
         """The previous run's counts, less the replaced rows and plus the written ones."""
@@ -77,7 +77,7 @@ class MonthlyReplay:
         else:
             previous = self._tallies(self._original.selectExpr("item_type", *SCORES, "1 AS sign", "0 AS deleted"))
         moved = union_of(
-            rows.where("present").selectExpr("item_type", *SCORES, f"{sign} AS sign", f"{-sign} AS deleted")
+            rows.where("_present").selectExpr("item_type", *SCORES, f"{sign} AS sign", f"{-sign} AS deleted")
             for rows, sign in ((replaced, -1), (written, 1))
         )
         return union_of([previous, self._tallies(moved)]).selectExpr(

@@ -74,7 +74,7 @@ def notify_handlers(
     output = Output(records.sparkSession, folder)
     delivered = output.read_log("outbox", "seq bigint")
     with output.new_run() as run:
-        run.write(outbox=calls.join(delivered, "seq", "left_anti"))
+        run.write(outbox=shaped_like(calls.join(delivered, "seq", "left_anti"), calls))
         deliver(run.read("outbox"), handlers)
     return output.read_log("outbox", calls.schema)
 

@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.functions.times import moment
+from anteroom.scale.lineage import checkpointed
 from anteroom.sources.outputs import Output, Run
 
 # Tokens are hashed, so the model has this size however large the vocabulary grows.
 _FEATURES = 2**16
-_ITERATIONS = 20
+_ITERATIONS = 15
 
 
 def with_split(examples: DataFrame, time_column: str, cutoff: datetime) -> DataFrame:
@@ -24,7 +24,7 @@ def with_split(examples: DataFrame, time_column: str, cutoff: datetime) -> DataF
     return examples.withColumn("split", F.when(F.expr("label IS NULL"), "unlabelled").otherwise(by_time))
 
 
-def train_and_score(examples: DataFrame, penalty: float, folder: str | None) -> Run:
+def train_and_score(examples: DataFrame, folder: str | None, penalty: float = 0.005) -> Run:
     """Fit the train split of rows with ``tokens`` and a boolean ``label``, and publish the outcome.
 
     The run holds the ``model``, the ``scores`` of all rows and the ``quality`` on the test split.
@@ -37,18 +37,19 @@ def train_and_score(examples: DataFrame, penalty: float, folder: str | None) ->
     return run
 
 
-def load_model(run: Run) -> PipelineModel:
+def load_model(run: Run) -> LogisticRegressionModel:
     """The model that an earlier run stored."""
-    return PipelineModel.load(f"{run.folder}/model")
+    return LogisticRegressionModel.load(f"{run.folder}/model")
 
 
-def with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def with_probability(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """The rows with the ``probability`` of a true label in place of their tokens."""
     kept = [column for column in examples.columns if column != "tokens"]
-    return model.transform(examples).select(*kept, vector_to_array(F.col("probability"))[1].alias("probability"))
+    scored = model.transform(_hashed(examples, model.numFeatures))
+    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def _fit(train: DataFrame, penalty: float) -> PipelineModel:
+def _fit(train: DataFrame, penalty: float) -> LogisticRegressionModel:
     # One blank example of each class keeps the fit defined when the data lacks a class, or any row.
     blanks = train.sparkSession.range(2, numPartitions=1).selectExpr("array() AS tokens", "double(id) AS target")
     regression = LogisticRegression(
@@ -60,8 +61,12 @@ def _fit(train: DataFrame, penalty: float) -> PipelineModel:
         rawPredictionCol="",
         predictionCol="",
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return Pipeline(stages=[hashing, regression]).fit(train.selectExpr("tokens", "double(label) AS target").unionByName(blanks))
+    rows = train.selectExpr("tokens", "double(label) AS target").unionByName(blanks)
+    return regression.fit(checkpointed(_hashed(rows, _FEATURES).drop("tokens")))
+
+
+def _hashed(examples: DataFrame, size: int) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True).transform(examples)
 
 
 def _quality(test: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def new_versions(history: DataFrame, edits: DataFrame, reset_scores: bool = Fals
     log = edits.where("action = 'new_version'")
     latest_writes = {f"_{field}": max_of(_write_of(field)) for field in EDITABLE}
     added = (
-        OrderedGroups(log.dropDuplicates(["seq"]), KEY, ["seq"], like=log)
+        OrderedGroups(log.dropDuplicates(["seq"]), KEY, ["seq"], like=log, large_totals=True)
         .running(_nth=sum_of("1"), _first=min_of("struct(seq, ts)"), **latest_writes)
         .rows
     )

@@ -61,10 +61,13 @@ def top_spam_sources(records: DataFrame, types: ContentTypes, share: float = 0.0
     tracked, most = round(50 / share), round(2 / share)
     addresses = flat_view(records, types, "spam").selectExpr("client.address").where("address <> ''")
     return (
-        addresses.groupBy(F.expr(f"pmod(xxhash64(address), {_MERGERS})"))
-        .agg(F.expr("count(*) AS spam"), F.expr(f"approx_top_k(address, {most}, {tracked}) AS top"))
-        .agg(F.expr("sum(spam) AS total_spam"), F.expr("flatten(collect_list(top)) AS top"))
-        .selectExpr("inline(top) AS (address, spam_records)", "total_spam")
+        addresses.withColumn("merger", F.expr(f"spark_partition_id() % {_MERGERS}"))
+        .groupBy("merger")
+        .agg(F.expr("count(*) AS spam"), F.expr(f"approx_top_k_accumulate(address, {tracked}) AS sketch"))
+        # Unlike an aggregation without groups, this one never has to combine an empty set of sketches.
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(spam) AS total_spam"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (address, spam_records)", "total_spam")
         .where(f"spam_records >= {0.9 * share}D * total_spam")
     )
 

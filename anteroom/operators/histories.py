@@ -11,7 +11,7 @@ from anteroom.functions.times import moment
 from anteroom.operators.tables import labelled, shaped_like
 from anteroom.operators.stages import version_numbers
 from anteroom.rules import KEY, VERSION_KEY
-from anteroom.scale.ordered import OrderedGroups, max_of, min_of
+from anteroom.scale.ordered import OrderedGroups, max_of, min_of, sum_of
 from anteroom.scale.skew import lookup_join
 
 
@@ -20,15 +20,14 @@ def live_timeline(history: DataFrame, types: ContentTypes) -> DataFrame:
     versions = types.classify(history).select(*VERSION_KEY, "state")
     return (
         OrderedGroups(versions, KEY, ["version"])
-        .numbered("position")
-        .before(previous=max_of("struct(version, state)"))
-        .running(live=max_of("IF(state = 'approved', struct(version, position), NULL)"))
+        .before(older=sum_of("1"), previous=max_of("struct(version, state)"))
+        .running(live=max_of("IF(state = 'approved', struct(version, older), NULL)"))
         .rows.selectExpr(
             *VERSION_KEY,
             "state",
             "previous.state AS previous_state",
             "live.version AS live_version",
-            "position - coalesce(live.position, 0) AS versions_waiting",
+            "older - coalesce(live.older, -1) AS versions_waiting",
         )
     )
 

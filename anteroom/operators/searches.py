@@ -17,6 +17,7 @@ from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
 
 _EQUAL_CRITERIA = {"author_id": "author_id", "lang": "nullif(lang, '')"}
+_LEFT_OPEN = {"item_type": f"'{ALL_TYPES}'", "author_id": "NULL", "lang": "NULL"}
 
 
 def serve_pages(
@@ -52,7 +53,7 @@ def _questions(searches: DataFrame, page_size: int) -> tuple[DataFrame, DataFram
     equal = [f"{value} AS {name}" for name, value in _EQUAL_CRITERIA.items() if name in searches.columns]
     # No state means the waiting queue; any unknown one means the spam queue.
     queue = "CASE WHEN state IS NULL THEN 'unapproved' WHEN state IN ('approved', 'unapproved') THEN state ELSE 'spam' END"
-    parts = [F.expr(f"struct({', '.join(['item_type', f'{queue} AS queue', *equal])}) AS _pattern")]
+    parts = [F.expr(f"struct({', '.join([f'{queue} AS queue', 'item_type', *equal])}) AS _pattern")]
     if "term" in searches.columns:
         parts.append(fold_ascii_case(F.expr("nullif(term, '')")).alias("_term"))
     cleaned = searches.select("search_id", F.expr("greatest(page, 0L) AS page"), F.struct(*parts).alias("criteria"))
@@ -69,15 +70,15 @@ def _matches(entries: DataFrame, questions: DataFrame) -> DataFrame:
     has_terms = "_term" in questions.columns
     if has_terms:
         entries = entries.withColumn("_text", fold_ascii_case("body"))
-    pattern = []
-    for name in questions.schema["_pattern"].dataType.names:
-        if name == "queue":
-            pattern.append(name)
-            continue
-        left_open = f"'{ALL_TYPES}'" if name == "item_type" else "NULL"
-        entries = entries.withColumn(f"_{name}", F.expr(f"explode(array_distinct(array({name}, {left_open})))"))
-        pattern.append(f"_{name} AS {name}")
-    patterns = entries.withColumn("_pattern", F.expr(f"struct({', '.join(pattern)})"))
+    # Each bit of an entry's ``_shape`` says whether the pattern names one of its values or leaves it open.
+    optional = [name for name in questions.schema["_pattern"].dataType.names if name != "queue"]
+    named = {name: f"getbit(_shape, {bit}) = 1" for bit, name in enumerate(optional)}
+    parts = (f"IF({named[name]}, {name}, {_LEFT_OPEN[name]}) AS {name}" for name in optional)
+    patterns = (
+        entries.withColumn("_shape", F.expr(f"explode(sequence(0, {2 ** len(optional) - 1}))"))
+        .where(" AND ".join(f"NOT ({named[name]} AND {name} <=> {_LEFT_OPEN[name]})" for name in optional))
+        .withColumn("_pattern", F.expr(f"struct(queue, {', '.join(parts)})"))
+    )
     matches = join_few(patterns, questions, ["_pattern"], "inner", KEY)
     return matches.where("_term IS NULL OR contains(_text, _term)") if has_terms else matches
 

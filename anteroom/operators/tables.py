@@ -16,7 +16,7 @@ from anteroom.scale.skew import join_few
 
 def shaped_like(rows: DataFrame, model: DataFrame, *extra: str) -> DataFrame:
     """The columns of ``model`` in its order, then the extra ones."""
-    return rows.selectExpr(*map(quoted, [*model.columns, *extra]))
+    return rows.selectExpr(*map(quoted, dict.fromkeys([*model.columns, *extra])))
 
 
 def union_of(tables: Iterable[DataFrame]) -> DataFrame:

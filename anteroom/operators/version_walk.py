@@ -46,12 +46,16 @@ class Record:
         self._approved: list[int] = []
 
     def load(self, number: int, version: Version) -> None:
-        spam, approved = (score is not None and score >= bar for score, bar in zip(version.scores, self.thresholds))
+        (spam, moderation), (spam_bar, moderation_bar) = version.scores, self.thresholds
+        if spam is not None and spam >= spam_bar:
+            self.states[number] = "spam"
+        elif moderation is not None and moderation >= moderation_bar:
+            self.states[number] = "approved"
+            heappush(self._approved, -number)
+        else:
+            self.states[number] = "unapproved"
         self.versions[number] = version
-        self.states[number] = "spam" if spam else "approved" if approved else "unapproved"
         heappush(self._all, -number)
-        if approved and not spam:
-            heappush(self._approved, -number)
 
     def stage(self) -> int | None:
         while self._all and -self._all[0] not in self.versions:
@@ -123,15 +127,23 @@ def walk_partition(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iter
 
 
 def _to_list(column: pa.Array) -> list:
-    if column.null_count == len(column):
-        return [None] * len(column)
-    return column.to_pylist()
+    """Like ``to_pylist``, but several times faster because it goes through NumPy."""
+    present = column.drop_null()
+    if pa.types.is_struct(column.type):
+        names = [field.name for field in column.type]
+        values = [dict(zip(names, row)) for row in zip(*map(_to_list, present.flatten()))]
+    else:
+        values = present.to_numpy(zero_copy_only=False).tolist()
+    if not column.null_count:
+        return values
+    remaining = iter(values)
+    return [next(remaining) if valid else None for valid in _to_list(column.is_valid())]
 
 
 def _walk_record(head: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
     key, record, previous = head[:2], Record(head[2:]), None
     for _, _, _, _, kind, seq, action, view, number, source, spam, moderation, written, values in rows:
-        values = {name: values[name] for name in written} if written else {}
+        values = {name: values[name] for name in written.split()} if written else {}
         if kind == "version":
             record.load(number, Version(source, (spam, moderation), values))
         elif (kind, seq) != previous:
@@ -140,7 +152,7 @@ def _walk_record(head: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
             yield *key, kind, number, seq, outcome, *states, old_live, record.live(), *_NO_PATCH
     for number in record.changed:
         if version := record.versions.get(number):
-            patch = False, version.source, *version.scores, list(version.values), version.values or None
+            patch = False, version.source, *version.scores, " ".join(version.values), version.values or None
         else:
             patch = True, *_NO_PATCH[1:]
         yield *key, "version", number, *_NO_STEP, *patch

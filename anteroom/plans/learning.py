@@ -21,7 +21,7 @@ def learn_spam_scores(
     site = Site(spark, folder)
     labels = spam_verdicts(site.table("commands")).withColumnRenamed("is_spam", "label")
     examples = features.submission_tokens(site.table("submissions")).join(labels, KEY, "left")
-    run = classifier.train_and_score(classifier.with_split(examples, "created", cutoff), 0.01, output)
+    run = classifier.train_and_score(classifier.with_split(examples, "created", cutoff), output)
     return run.read("scores").selectExpr(*KEY, "split", "label AS is_spam", "probability AS spam_probability")
 
 
@@ -32,7 +32,7 @@ def learn_approval_odds(
     site = Site(spark, folder)
     labels = features.first_draft_verdicts(site.table("commands")).withColumnRenamed("was_approved", "label")
     examples = checkpointed(features.draft_tokens(site.table("revisions"), site.types).join(labels, KEY, "left"))
-    run = classifier.train_and_score(classifier.with_split(examples, "last_edited", cutoff), 0.01, output)
+    run = classifier.train_and_score(classifier.with_split(examples, "last_edited", cutoff), output)
     return run.read("scores").selectExpr(
         *VERSION_KEY, "split", "label AS was_approved", "probability AS approval_probability"
     )

@@ -38,7 +38,7 @@ def stream_late_commands(
 ) -> DataFrame:
     """Answer commands in the order they were received, refusing overtaken ones; every outcome so far."""
     site = Site(spark, folder)
-    job = CommandStream(site.table("submissions").select(*KEY, *SCORES), site.types, output)
+    job = CommandStream(site.table("submissions"), site.types, output)
     return job.catch_up(site.stream("commands", files_per_batch)).outcomes()
 
 

@@ -41,10 +41,14 @@ def _walk(events: DataFrame, starts: DataFrame, keys: Sequence[str], serial: str
     return (
         _in_order(events, keys, serial)
         .join(starts, list(keys), "left")
-        .withColumn("_states", F.expr(f"split(reverse({trail}), '')"))
-        .selectExpr(*keys, "inline(arrays_zip(_events, slice(_states, 1, size(_events)))) AS (_event, _state)")
-        .selectExpr(*keys, "_event.*", "int(_state) AS _before")
-        .withColumn("_after", F.expr("int(substr(_move, _before + 1, 1))"))
+        .selectExpr(*keys, "_events", f"binary({trail}) AS _trail")
+        .selectExpr(*keys, "_trail", "posexplode(_events) AS (_index, _event)")
+        .selectExpr(
+            *keys,
+            "_event.*",
+            "int(string(substr(_trail, -1 - _index, 1))) AS _before",
+            "int(string(substr(_trail, -2 - _index, 1))) AS _after",
+        )
         .drop("_move")
     )
 

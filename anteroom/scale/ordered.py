@@ -5,18 +5,19 @@ into slices of consecutive rows at sampled points. Each slice computes its own t
 slices before it carry over. The rows are still shuffled only once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
+from math import ceil, log2
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from anteroom.scale.lineage import checkpointed
 from anteroom.scale.skew import estimated_sizes, group_limit, join_few
 
-_MIN_CUTS, _MAX_CUTS = 2_000, 50_000
-_SAMPLES_PER_CUT = 8
+_MIN_SLICES, _MAX_SLICES = 2**11, 2**15
+_SAMPLES_PER_SLICE = 8
 _SLICE = ["_slice", "_keys"]
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
@@ -49,14 +50,27 @@ class OrderedGroups:
 
     The order must tell the rows of a group apart. Group sizes are estimated on construction, from
     ``like`` if given: a cheaper table in which the same columns are spread in about the same way.
+    What slices carry over is at most two rows per cut, and is broadcast unless ``large_totals`` says
+    that the totals hold values of unbounded size, such as texts.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        large_totals: bool = False,
+    ):
         self._keys, self._order = list(keys), list(order)
+        self._large_totals = large_totals
         self._cuts = self._cut_points(rows if like is None else like)
         self._rows = rows
-        if self._cuts is not None:
-            self._rows = rows.withColumns({"_slice": self._slice_number(), "_keys": F.struct(*keys)})
+        if self._cuts:
+            self._rows = self._sliced(rows)
+            cuts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.concat(*self._cuts)))
+            cut_keys = cuts.select(F.struct(*keys).alias("_keys"))
+            self._cut_groups = self._rows.join(F.broadcast(cut_keys), "_keys", "left_semi")
 
     @property
     def rows(self) -> DataFrame:
@@ -84,7 +98,7 @@ class OrderedGroups:
 
         The rows gain their ``position``. Slices without a wanted page are counted but never sorted.
         """
-        rows = self._rows.withColumn("_skipped", F.lit(0)) if self._cuts is None else self._slices_with(wanted, size)
+        rows = self._slices_with(wanted, size) if self._cuts else self._rows.withColumn("_skipped", F.lit(0))
         within = F.row_number().over(Window.partitionBy(self._partition).orderBy(self._order))
         return (
             rows.withColumn("position", within.cast("long") + F.col("_skipped"))
@@ -95,76 +109,70 @@ class OrderedGroups:
 
     @property
     def _partition(self) -> list[str]:
-        return self._keys if self._cuts is None else _SLICE
+        return _SLICE if self._cuts else self._keys
 
-    def _cut_points(self, rows: DataFrame) -> Column | None:
-        """A constant, sorted array of places to cut at; None if no group needs cutting.
+    def _cut_points(self, rows: DataFrame) -> list[Column]:
+        """The places to cut at as a binary search tree, one constant array per level; empty if no group needs it.
 
-        Their number follows the number of shuffle partitions, and not the size of the table.
+        Their number is bounded by that of the shuffle partitions, however large the table is.
         """
         spark = rows.sparkSession
         limit = group_limit(spark)
         largest, total = estimated_sizes(rows, self._keys).selectExpr("max(_size)", "sum(_size)").first()
         if not largest or largest <= limit:
-            return None
-        most_cuts = min(max(_MIN_CUTS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), _MAX_CUTS)
-        slice_rows = max(limit / 4, total / most_cuts, 2)
-        stride = min(_SAMPLES_PER_CUT, int(slice_rows))
-        cuts = (
-            rows.select(F.struct(*self._keys, *self._order).alias("place"))
-            .sample(stride / slice_rows, seed=1)
-            .limit(2 * most_cuts * stride)
-            .selectExpr(f"filter(sort_array(collect_list(place)), (_, i) -> (i + 1) % {stride} = 0) AS cuts")
-        )
-        encoded = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
-        return F.sort_array(F.from_json(F.lit(encoded), cuts.schema["cuts"].dataType, _EXACT_TIMES))
-
-    def _slice_number(self) -> Column:
-        """The number of cut points at or before a row, by binary search."""
-        place = F.struct(*self._keys, *self._order)
-        powers = F.sequence(F.log2(F.size(self._cuts) + 1).cast("int"), F.lit(0))
-
-        def advance(passed: Column, power: Column) -> Column:
-            further = passed + F.call_function("shiftleft", F.lit(1), power)
-            return F.when(F.try_element_at(self._cuts, further) <= place, further).otherwise(passed)
-
-        return F.coalesce(F.aggregate(powers, F.lit(0), advance), F.lit(0))
-
-    def _with_totals(self, totals: dict[str, Total], last: int, direction) -> Self:
-        rows = self._rows
-        if self._cuts is not None:
-            rows = rows.join(self._carried(totals, direction), _SLICE, "left")
+            return []
+        useful = max(_MIN_SLICES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        depth = ceil(log2(min(2 * total / limit, useful, _MAX_SLICES)))
+        wanted = _SAMPLES_PER_SLICE << depth
+        places = rows.select(F.struct(*self._keys, *self._order).alias("place"))
+        in_order = F.transform(F.sort_array(F.collect_list("place")), lambda place: F.to_json(place, _EXACT_TIMES))
+        sample = places.sample(min(1.0, wanted / total), seed=1).limit(2 * wanted).select(in_order).first()[0]
+
+        def level(width: int) -> Column:
+            middles = (sample[(2 * node + 1) * len(sample) // (2 * width)] for node in range(width))
+            return F.from_json(F.lit(f"[{','.join(middles)}]"), ArrayType(places.schema["place"].dataType))
+
+        return [level(2**height) for height in range(depth)]
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's ``_slice``, found by descending the tree, and its ``_keys`` as a struct."""
+        rows = rows.withColumns({"_place": F.struct(*self._keys, *self._order), "_slice": F.lit(0)})
+        for level in self._cuts:
+            goes_right = F.coalesce(F.get(level, "_slice") <= F.col("_place"), F.lit(False))
+            rows = rows.withColumn("_slice", F.expr("2 * _slice") + goes_right.cast("int"))
+        return rows.withColumn("_keys", F.struct(*self._keys)).drop("_place")
+
+    def _with_totals(self, totals: dict[str, Total], last: int, direction: Callable[[str], Column]) -> Self:
         frame = (
             Window.partitionBy(self._partition)
             .orderBy([direction(column) for column in self._order])
             .rowsBetween(Window.unboundedPreceding, last)
         )
-        rows = rows.withColumns(
-            {name: F.expr(f"{total.function}({total.value})").over(frame) for name, total in totals.items()}
-        )
-        carried = {name: "NULL" if self._cuts is None else f"_carried_{name}" for name in totals}
-        rows = rows.withColumns(
-            {name: F.expr(total.combine.format(name, carried[name])) for name, total in totals.items()}
-        )
+        local = {name: F.expr(f"{total.function}({total.value})").over(frame) for name, total in totals.items()}
+        combined = {
+            name: F.expr(total.combine.format(name, f"_carried.{name}" if self._cuts else "NULL"))
+            for name, total in totals.items()
+        }
         extended = copy(self)
-        extended._rows = rows.drop(*(f"_carried_{name}" for name in totals))
+        if not self._cuts:
+            extended._rows = self._rows.withColumns(local).withColumns(combined)
+            return extended
+        carried = self._carried(totals, direction)
+        extended._rows, extended._cut_groups = (
+            rows.join(carried, _SLICE, "left").withColumns(local).withColumns(combined).drop("_carried")
+            for rows in (self._rows, self._cut_groups)
+        )
         return extended
 
-    def _carried(self, totals: dict[str, Total], direction) -> DataFrame:
+    def _carried(self, totals: dict[str, Total], direction: Callable[[str], Column]) -> DataFrame:
         """For each slice of a group that was cut, the totals of the slices that come before it."""
-        cuts = self._rows.sparkSession.range(1, numPartitions=1).select(F.inline(self._cuts))
-        cut_groups = cuts.select(F.struct(*self._keys).alias("_keys"))
-        per_slice = (
-            self._rows.join(F.broadcast(cut_groups), "_keys", "left_semi")
-            .groupBy(_SLICE)
-            .agg(*(F.expr(f"{total.function}({total.value}) AS {name}") for name, total in totals.items()))
+        per_slice = self._cut_groups.groupBy(_SLICE).agg(
+            *(F.expr(f"{total.function}({total.value}) AS {name}") for name, total in totals.items())
         )
         earlier = Window.partitionBy("_keys").orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-        carried = [
-            F.expr(f"{total.function}({name})").over(earlier).alias(f"_carried_{name}")
-            for name, total in totals.items()
-        ]
-        return per_slice.select(*_SLICE, *carried)
+        sums = (F.expr(f"{total.function}({name})").over(earlier).alias(name) for name, total in totals.items())
+        carried = per_slice.select(*_SLICE, F.struct(*sums).alias("_carried"))
+        return carried if self._large_totals else F.broadcast(carried)
 
     def _slices_with(self, wanted: DataFrame, size: int) -> DataFrame:
         """The rows of slices that overlap a wanted page, with the number of rows before their slice."""

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
-from anteroom.jobs.keyed_table import KeyedTable
+from anteroom.jobs.incremental import DecidedRecords
 from anteroom.jobs.records import Handler, deliver
 from anteroom.operators import flat_replay
-from anteroom.operators.tables import as_changes, rows_of, shaped_like, union_of
-from anteroom.rules import KEY
+from anteroom.operators.tables import rows_of, shaped_like, union_of
+from anteroom.rules import KEY, SCORES
 from anteroom.scale.lineage import checkpointed
 from anteroom.scale.ordered import OrderedGroups, max_of
 from anteroom.scale.skew import HeavyKeys
@@ -36,14 +36,13 @@ class CommandStream(StreamJob):
         handlers: Mapping[str, Handler] | None = None,
     ):
         super().__init__(records.sparkSession, folder)
-        self._initial = schemas.require(records, schemas.RECORDS, "records")
         self._types = types
         self._arrival_order = list(arrival_order)
         self._handlers = handlers
-        self._table = KeyedTable(self.output, "records", KEY, flat_replay.tracked(records))
+        self._table = DecidedRecords(self.output, schemas.require(records, schemas.RECORDS, "records"))
 
     def records(self) -> DataFrame:
-        return shaped_like(self._table.read().where("present"), self._initial)
+        return self._table.read()
 
     def outcomes(self) -> DataFrame:
         return self.output.read_log("outcomes", f"seq bigint, {schemas.KEYS}, outcome string")
@@ -56,25 +55,25 @@ class CommandStream(StreamJob):
 
     def _process(self, batch: DataFrame, run: Run) -> None:
         commands = checkpointed(first_deliveries(self._types.unversioned(batch), self.outcomes()))
-        named = checkpointed(rows_of(self._table.read(), commands))
+        named = checkpointed(rows_of(self._table.scores(), commands))
         answers = checkpointed(self._answer(commands, named))
         steps = answers.where("outcome <> 'late'")
         run.write(
             outcomes=answers.select("seq", *KEY, "outcome"),
             late=shaped_like(answers.where("outcome = 'late'"), batch),
             state_changes=flat_replay.state_change_steps(steps),
-            **self._table.updated(as_changes(flat_replay.tracked_after(named, steps, self._types))),
+            **self._table.updated(flat_replay.tracked_after(named, steps, self._types)),
         )
         if self._handlers:
-            calls = flat_replay.handler_calls(shaped_like(named, self._initial), steps, self._types)
-            deliver(checkpointed(calls), self._handlers)
+            records = self._table.content().join(named.select(*KEY, *SCORES), KEY)
+            deliver(checkpointed(flat_replay.handler_calls(records, steps, self._types)), self._handlers)
 
     def _answer(self, commands: DataFrame, named: DataFrame) -> DataFrame:
         heavy = HeavyKeys(commands, KEY)
-        arrivals = heavy.join(commands, named.select(*KEY, "last_seq"), "left", ["seq"])
+        arrivals = heavy.join(commands, named.select(*KEY, "_last_seq"), "left", ["seq"])
         if self._arrival_order != ["seq"]:
             in_order = OrderedGroups(arrivals, KEY, self._arrival_order, like=commands)
-            arrivals = in_order.running(last_seq=max_of("greatest(seq, last_seq)")).rows
-        on_time = shaped_like(arrivals.where("(last_seq > seq) IS NOT TRUE"), commands)
-        late = shaped_like(arrivals.where("last_seq > seq"), commands).withColumn("outcome", F.lit("late"))
-        return union_of([flat_replay.replay_commands(named.where("present"), on_time, self._types, heavy), late])
+            arrivals = in_order.running(_last_seq=max_of("greatest(seq, _last_seq)")).rows
+        on_time = shaped_like(arrivals.where("(_last_seq > seq) IS NOT TRUE"), commands)
+        late = shaped_like(arrivals.where("_last_seq > seq"), commands).withColumn("outcome", F.lit("late"))
+        return union_of([flat_replay.replay_commands(named.where("_present"), on_time, self._types, heavy), late])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anteroom.functions.text import sql_list
 from anteroom.functions.times import seconds_between
-from anteroom.jobs.keyed_table import KeyedTable
+from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.tables import as_changes, union_of
 from anteroom.rules import COMMANDS, KEY
 from anteroom.scale.lineage import checkpointed

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
-from anteroom.jobs.keyed_table import KeyedTable
+from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators import intake
 from anteroom.operators.tables import as_changes, rows_of, shaped_like, union_of
 from anteroom.rules import KEY

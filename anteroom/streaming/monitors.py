@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
-from anteroom.jobs.keyed_table import KeyedTable
+from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.requests import MALFORMED, parse_requests
 from anteroom.operators.tables import as_changes, upsert
 from anteroom.scale.lineage import checkpointed

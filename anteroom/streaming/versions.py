@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
-from anteroom.jobs.keyed_table import KeyedTable
+from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.stages import live_of, stage_and_live, stage_of
 from anteroom.operators.tables import apply_changes, rows_of
 from anteroom.operators.version_replay import command_entries, edit_entries, replay_versions

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from anteroom.session import build_session
+from tests.hostile_site import HostileSite
 from tests.support import TINY_LIMITS, settings
 
 
@@ -22,6 +23,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_folder(spark, tmp_path_factory) -> Path:
+    return HostileSite(seed=1).write(tmp_path_factory.mktemp("hostile"))
+
+
 @pytest.fixture
 def tiny_limits(spark):
     """Make a few rows count as a heavy key, so that small tests take the paths meant for skewed data."""

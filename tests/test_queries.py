@@ -3,18 +3,12 @@
 import pytest
 
 from anteroom.plans import all_queries, sql_of
-from tests.hostile_site import HostileSite
 from tests.support import assert_matches_sql, settings
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.fixture(scope="module")
-def hostile_folder(spark, tmp_path_factory):
-    return HostileSite(seed=1).write(tmp_path_factory.mktemp("hostile"))
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_result_on_the_sample_site(spark, data_dir, name):
     folder = data_dir / "sf0.01"
