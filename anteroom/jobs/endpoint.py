@@ -39,10 +39,11 @@ def moderate_requests(
 
     flat = checkpointed(replay_commands(records, commands, types))
     versioned = replay_versions(history, command_entries(commands, types), types).computed()
+    applied = flat.where("outcome = 'applied'").withColumnRenamed("found_state", "old_state")
     outcomes = union_of(
         [
             versioned.steps.select("seq", "outcome", *KEY, "version", "old_state", "new_state"),
-            flat.where("outcome = 'applied'").selectExpr("seq", "outcome", *KEY, "found_state AS old_state", "new_state"),
+            applied.select("seq", "outcome", *KEY, "old_state", "new_state"),
             flat.where("outcome <> 'applied'").select("seq", "outcome", *KEY),
             malformed.selectExpr("request_id AS seq", "'malformed' AS outcome"),
         ]

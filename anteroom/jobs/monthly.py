@@ -10,7 +10,7 @@ from anteroom.functions.times import month_of
 from anteroom.jobs.incremental import DecidedRecords
 from anteroom.operators.flat_replay import replay_commands, tracked, tracked_after
 from anteroom.operators.tables import union_of
-from anteroom.rules import KEY, SCORES, STATES
+from anteroom.rules import COMMAND_COLUMNS, KEY, SCORES, STATES
 from anteroom.scale.lineage import checkpointed
 from anteroom.scale.skew import HeavyKeys
 from anteroom.sources import schemas
@@ -36,7 +36,7 @@ class MonthlyReplay:
         """Do the runs that are not finished, oldest first. Use ``through`` to leave out a month still open."""
         schemas.require(commands, f"{schemas.COMMANDS}, received_at timestamp_ntz", "commands")
         months = sorted(row[0] for row in commands.select(month_of("received_at")).distinct().collect())
-        log = self._types.unversioned(commands).select("seq", *KEY, "expected_state", "command", "received_at")
+        log = self._types.unversioned(commands).select(*COMMAND_COLUMNS, "received_at")
         heavy = HeavyKeys(log, KEY)
         finished = max(self._output.numbers(), default=0)
         for month in months:

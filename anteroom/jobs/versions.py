@@ -7,27 +7,19 @@ from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.operators import stages
-from anteroom.operators.tables import apply_changes, labelled, rows_of, shaped_like
-from anteroom.operators.histories import with_live_version
+from anteroom.operators.tables import apply_changes, labelled, rows_of
 from anteroom.operators.version_replay import VersionReplay, command_entries, edit_entries, replay_versions
 from anteroom.rules import KEY
 from anteroom.scale.lineage import checkpointed
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Run, Split
 
-STORES = ("stage", "live")
-
-
-def write_history(run: Run, history: DataFrame, types: ContentTypes, **others: DataFrame | Split) -> None:
-    """Write a history and other tables into a run, then Stage and Live from the history as written."""
-    run.write(history=history, **others)
-    run.write(**_stores_of(run.read("history"), types))
-
 
 def store_history(history: DataFrame, types: ContentTypes, folder: str | None, **others: DataFrame | Split) -> Run:
-    """Publish a history with its Stage and Live."""
+    """Publish a history and any other tables, with the Stage and Live of the history as it was written."""
     with Output(history.sparkSession, folder).new_run() as run:
-        write_history(run, history, types, **others)
+        run.write(history=history, **others)
+        run.write(**stages.stores_of(run.read("history"), types))
     return run
 
 
@@ -40,7 +32,7 @@ def start_history(records: DataFrame, types: ContentTypes, folder: str | None) -
 def rebuild_stores(history: DataFrame, types: ContentTypes, folder: str | None) -> Run:
     """Derive Stage and Live from the whole history, which stays as it is."""
     schemas.require(history, schemas.HISTORY, "history")
-    return Output(history.sparkSession, folder).publish(**_stores_of(history, types))
+    return Output(history.sparkSession, folder).publish(**stages.stores_of(history, types))
 
 
 def refresh_stores(
@@ -59,7 +51,7 @@ def refresh_stores(
     if isinstance(changed, datetime):
         changed = stages.changed_since(history, stage, live, changed)
     changed = checkpointed(changed.select(KEY).distinct())
-    fresh = _stores_of(rows_of(history, changed), types)
+    fresh = stages.stores_of(rows_of(history, changed), types)
     return Output(history.sparkSession, folder).publish(
         stage=stages.refresh_store(stage, fresh["stage"], changed),
         live=stages.refresh_store(live, fresh["live"], changed),
@@ -67,23 +59,24 @@ def refresh_stores(
     )
 
 
-def repair_stores(history: DataFrame, stage: DataFrame, live: DataFrame, types: ContentTypes, folder: str | None) -> Run:
+def repair_stores(
+    history: DataFrame, stage: DataFrame, live: DataFrame, types: ContentTypes, folder: str | None
+) -> Run:
     """Merge corrections into drifted Stage and Live tables, and list them as ``repairs``.
 
     The run is published only if the tables, read back, agree with the history.
     """
     _require_histories(history=history, stage=stage, live=live)
     stored = {"stage": stage, "live": live}
-    heads = checkpointed(stages.stage_and_live(history, types))
-    wanted = {store: heads.where(f"store = '{store}'") for store in STORES}
-    drift = {store: stages.find_drift(wanted[store], stored[store]) for store in STORES}
+    wanted = stages.stores_of(history, types)
+    drift = {store: stages.find_drift(wanted[store], stored[store]) for store in stored}
     repairs = checkpointed(labelled("store", drift))
     with Output(history.sparkSession, folder).new_run() as run:
         run.write(
             repairs=repairs.selectExpr("store", *KEY, "action", "stored_version", "version AS wanted_version"),
-            **{store: apply_changes(stored[store], repairs.where(f"store = '{store}'"), KEY) for store in STORES},
+            **{store: apply_changes(stored[store], repairs.where(f"store = '{store}'"), KEY) for store in stored},
         )
-        remaining = labelled("store", {store: stages.find_drift(wanted[store], run.read(store)) for store in STORES})
+        remaining = labelled("store", {store: stages.find_drift(wanted[store], run.read(store)) for store in stored})
         if wrong := remaining.count():
             raise RuntimeError(f"{wrong} rows of the repaired tables still differ from the history")
     return run
@@ -121,20 +114,6 @@ def recover_history(
     return store_history(replay.edited_history(), types, folder)
 
 
-def prune_history(history: DataFrame, types: ContentTypes, folder: str | None) -> Run:
-    """Move the versions below each record's Live from the ``history`` to an ``archive``."""
-    schemas.require(history, schemas.HISTORY, "history")
-    marked = checkpointed(with_live_version(history, types))
-    return Output(history.sparkSession, folder).publish(
-        history=shaped_like(marked.where("(version < live_version) IS NOT TRUE"), history),
-        archive=shaped_like(marked.where("version < live_version"), history),
-    )
-
-
-def _stores_of(history: DataFrame, types: ContentTypes) -> dict[str, DataFrame]:
-    return {"stage": stages.stage_of(history), "live": stages.live_of(history, types)}
-
-
 def _require_histories(**tables: DataFrame) -> None:
     for name, table in tables.items():
         schemas.require(table, schemas.HISTORY, name)

@@ -31,7 +31,11 @@ def best_thresholds(records: DataFrame, verdicts: DataFrame) -> DataFrame:
         )
         .where("best IS NOT NULL")
         .selectExpr(
-            "item_type", "best.spam_score AS spam_threshold", "labelled", "not_spam - best.passed AS false_alarms", "best.missed"
+            "item_type",
+            "best.spam_score AS spam_threshold",
+            "labelled",
+            "not_spam - best.passed AS false_alarms",
+            "best.missed",
         )
     )
 
@@ -52,8 +56,9 @@ def isotonic_probabilities(records: DataFrame, verdicts: DataFrame) -> DataFrame
         pools = _pooled(pools.withColumn("stretch", F.expr(f"stretch DIV {_FAN_IN}")))
         last_stretch //= _FAN_IN
     rates = checkpointed(pools).selectExpr("item_type", "spam_score", "spam_verdicts / labelled AS rate")
+    with_pool_starts = levels.join(rates, ["item_type", "spam_score"], "left")
     return (
-        OrderedGroups(levels.join(rates, ["item_type", "spam_score"], "left"), ["item_type"], ["spam_score"], like=levels)
+        OrderedGroups(with_pool_starts, ["item_type"], ["spam_score"], like=levels)
         .running(spam_probability=max_of("rate"))
         .rows.drop("rate")
     )

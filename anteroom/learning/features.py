@@ -22,9 +22,11 @@ def draft_tokens(history: DataFrame, types: ContentTypes) -> DataFrame:
     """For each newest version that is not approved: its words, its scores and how its author's versions stand."""
     versions = types.attach(history).withColumn("state", state_of())
     authors = versions.groupBy("author_id").agg(
-        *(F.expr(f"(count_if(state = '{state}') + 0.5D) / (count(*) + 2) AS {state}_share") for state in ("spam", "approved"))
+        F.expr("(count_if(state = 'spam') + 0.5D) / (count(*) + 2) AS spam_share"),
+        F.expr("(count_if(state = 'approved') + 0.5D) / (count(*) + 2) AS approved_share"),
     )
-    drafts = HeavyKeys(history, ["author_id"]).join(stage_of(versions).where("state <> 'approved'"), authors, "left", KEY)
+    outstanding = stage_of(versions).where("state <> 'approved'")
+    drafts = HeavyKeys(history, ["author_id"]).join(outstanding, authors, "left", KEY)
     levels = {score: f"nanvl({score}, NULL) / {threshold} / 2" for score, threshold in zip(SCORES, THRESHOLDS)}
     levels |= {"author_spam": "spam_share", "author_approved": "approved_share"}
     tokens = F.concat(
@@ -51,4 +53,5 @@ def _fact_tokens(facts: dict[str, str]) -> Column:
 
 def _level_tokens(name: str, value: str) -> Column:
     """A token for each tenth that a value from 0 to 1 reaches, so that near values share most of theirs."""
-    return F.expr(f"transform(filter(sequence(0, 10), tenth -> 10 * {value} >= tenth), tenth -> concat('@{name}>=', tenth))")
+    reached = f"filter(sequence(0, 10), tenth -> {value} >= tenth / 10)"
+    return F.expr(f"transform({reached}, tenth -> concat('@{name}>=', tenth))")

@@ -5,6 +5,8 @@ Dawid and Skene, 1979). Reputations and consensus are estimated from each other
 compared with the consensus of the other voters, so nobody earns reputation by agreeing with themselves.
 """
 
+from math import log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from anteroom.scale.skew import HeavyKeys, lookup_join
 # Everybody starts as if they had cast this many votes, with this share of them right.
 _PRIOR_VOTES = 5
 _PRIOR_RELIABILITY = 0.75
+_PRIOR_WEIGHT = log(_PRIOR_RELIABILITY / (1 - _PRIOR_RELIABILITY))
 
 
 def standing_votes(records: DataFrame, commands: DataFrame) -> DataFrame:
@@ -34,22 +37,10 @@ def learn_reputations(votes: DataFrame, passes: int = 3) -> DataFrame:
     badly on purpose gives no influence.
     """
     busy_users, busy_records = HeavyKeys(votes, ["user_id"]), HeavyKeys(votes, KEY)
-    weighted = votes.withColumn("weight", F.expr(_log_odds(f"{_PRIOR_RELIABILITY}D")))
-    for _ in range(max(passes, 1)):
-        totals = weighted.groupBy(KEY).agg(F.expr("sum(vote * weight) AS total"), F.expr("count(*) AS voters"))
-        # The chance that the vote is right, given the other votes and an average user's reliability.
-        support = f"vote * total - weight + {_log_odds(f'{_PRIOR_RELIABILITY}D')}"
-        right = f"sum(IF(voters > 1, 1 / (1 + exp(-({support}))), 0))"
-        reputations, _ = parked(
-            busy_records.join(weighted, totals, "inner", ["user_id"])
-            .groupBy("user_id")
-            .agg(
-                F.expr("count(*) AS votes"),
-                F.expr(f"({right} + {_PRIOR_VOTES * _PRIOR_RELIABILITY}D) / (count_if(voters > 1) + {_PRIOR_VOTES}) AS reliability"),
-            )
-            .withColumn("weight", F.expr(f"greatest({_log_odds('reliability')}, 0D)"))
-        )
+    reputations = _judged_by_others(votes.withColumn("weight", F.lit(_PRIOR_WEIGHT)), busy_records)
+    for _ in range(passes - 1):
         weighted = busy_users.join(votes, reputations.select("user_id", "weight"), "inner", KEY)
+        reputations = _judged_by_others(weighted, busy_records)
     return reputations
 
 
@@ -72,5 +63,17 @@ def weighted_scores(records: DataFrame, votes: DataFrame, reputations: DataFrame
     )
 
 
-def _log_odds(probability: str) -> str:
-    return f"ln({probability} / (1 - {probability}))"
+def _judged_by_others(weighted: DataFrame, busy_records: HeavyKeys) -> DataFrame:
+    """Reputations from the chance that each vote is right, given the record's other weighted votes."""
+    totals = weighted.groupBy(KEY).agg(F.expr("sum(vote * weight) AS total"), F.expr("count(*) AS voters"))
+    is_right = F.expr(f"IF(voters > 1, 1 / (1 + exp(weight - vote * total - {_PRIOR_WEIGHT}D)), NULL)")
+    right_votes = f"coalesce(sum(is_right), 0) + {_PRIOR_VOTES * _PRIOR_RELIABILITY}D"
+    reliability = F.expr(f"({right_votes}) / (count(is_right) + {_PRIOR_VOTES}) AS reliability")
+    reputations, _ = parked(
+        busy_records.join(weighted, totals, "inner", ["user_id"])
+        .withColumn("is_right", is_right)
+        .groupBy("user_id")
+        .agg(F.expr("count(*) AS votes"), reliability)
+        .withColumn("weight", F.expr("greatest(ln(reliability / (1 - reliability)), 0D)"))
+    )
+    return reputations

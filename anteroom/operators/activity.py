@@ -19,7 +19,9 @@ from anteroom.scale.ordered import OrderedGroups, max_of, min_of, sum_of
 _LEAVES_STATE = "found_state IS DISTINCT FROM new_state"
 
 
-def state_periods(records: DataFrame, steps: DataFrame, types: ContentTypes, like: DataFrame | None = None) -> DataFrame:
+def state_periods(
+    records: DataFrame, steps: DataFrame, types: ContentTypes, like: DataFrame | None = None
+) -> DataFrame:
     """Each record's unbroken periods in one state, numbered from 1. An open period has no ``valid_to``."""
     openings = types.classify(records).selectExpr(*KEY, "bigint(NULL) AS seq", "state", "created AS ts")
     moves = steps.where(_LEAVES_STATE).selectExpr(*KEY, "seq", "new_state AS state", "ts")

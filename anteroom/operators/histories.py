@@ -1,15 +1,13 @@
-"""Reports on version histories, and the rules for thinning them out."""
+"""Reports on version histories."""
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
-from anteroom.functions.times import moment
-from anteroom.operators.tables import labelled, shaped_like
 from anteroom.operators.stages import version_numbers
+from anteroom.operators.tables import labelled, shaped_like
 from anteroom.rules import KEY, VERSION_KEY
 from anteroom.scale.ordered import OrderedGroups, max_of, min_of, sum_of
 from anteroom.scale.skew import lookup_join
@@ -99,9 +97,3 @@ def integrity_findings(history: DataFrame, dependents: Mapping[str, DataFrame])
         return own
     claims = labelled("finding", {f"orphan_{name}": rows.select(VERSION_KEY) for name, rows in dependents.items()})
     return own.unionByName(claims.join(history, VERSION_KEY, "left_anti"))
-
-
-def mark_old_spam(rows: DataFrame, types: ContentTypes, time_column: str, cutoff: datetime) -> DataFrame:
-    """Add ``state``, and ``expired`` for spam from before the cut-off. Spam of unknown age is not expired."""
-    old_spam = F.expr("state = 'spam'") & (F.col(time_column) < moment(cutoff))
-    return types.classify(rows).withColumn("expired", F.coalesce(old_spam, F.lit(False)))

@@ -43,11 +43,18 @@ def parse_writes(writes: DataFrame) -> DataFrame:
         *(f"try_variant_get(_json, '$[0].{name}', '{kind}') AS {name}" for name, (kind, _) in _MEMBERS.items()),
         *(f"coalesce(schema_of_variant(variant_get(_json, '$[0].{name}')), 'ABSENT') AS _{name}" for name in _MEMBERS),
     )
-    mistyped = " ".join(f"WHEN _{name} NOT RLIKE '^({allowed})' THEN 'bad_{name}'" for name, (_, allowed) in _MEMBERS.items())
+    faults = {"not_json": "NOT _is_json", "not_an_object": "NOT _is_object"}
+    faults |= {f"bad_{name}": f"_{name} NOT RLIKE '^({allowed})'" for name, (_, allowed) in _MEMBERS.items()}
+    first_fault = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
     present = ", ".join(f"IF(_{field} <> 'ABSENT', '{field}', NULL)" for field in EDITABLE)
-    return typed.withColumn(
-        "reason", F.expr(f"CASE WHEN NOT _is_json THEN 'not_json' WHEN NOT _is_object THEN 'not_an_object' {mistyped} END")
-    ).selectExpr("write_id", "ts", "reason", "nvl2(reason, line, NULL) AS line", *_MEMBERS, f"array_compact(array({present})) AS sets")
+    return typed.withColumn("reason", F.expr(f"CASE {first_fault} END")).selectExpr(
+        "write_id",
+        "ts",
+        "reason",
+        "nvl2(reason, line, NULL) AS line",
+        *_MEMBERS,
+        f"array_compact(array({present})) AS sets",
+    )
 
 
 def invalid_writes(parsed: DataFrame) -> DataFrame:

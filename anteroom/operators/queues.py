@@ -16,7 +16,7 @@ from anteroom.scale.lineage import checkpointed
 from anteroom.scale.ordered import OrderedGroups
 
 # Type after type as in the menu, and oldest first within a type.
-QUEUE_ORDER = ["menu_order", "item_type", "created", "id"]
+QUEUE_ORDER = ("menu_order", "item_type", "created", "id")
 
 # What moderators see: the title of each queue, the commands it offers, and their labels.
 QUEUE_TITLES = {"approved": "Approved", "unapproved": "Waiting Moderation", "spam": "Spam"}
@@ -110,14 +110,19 @@ def backlog(entries: DataFrame, types: ContentTypes, due: datetime, page_size: i
     )
 
 
+def type_families(types: ContentTypes) -> DataFrame:
+    """Each listed type as ``head``, with itself and every type that extends it at any remove as ``member``."""
+    pairs = ancestors(types.table.selectExpr("item_type AS node", "parent_type AS parent"))
+    return pairs.selectExpr("ancestor AS head", "node AS member")
+
+
 def family_sizes(entries: DataFrame, types: ContentTypes) -> DataFrame:
     """Per listed type, the entries in its queues and in those of all types that extend it."""
-    sizes = entries.groupBy(F.col("item_type").alias("node")).agg(
-        *(F.expr(f"count_if(queue = '{state}') AS {state}") for state in STATES)
-    )
+    counts = (F.expr(f"count_if(queue = '{state}') AS {state}") for state in STATES)
+    totals = (F.expr(f"coalesce(sum({state}), 0) AS {state}") for state in STATES)
     return (
-        ancestors(types.table.selectExpr("item_type AS node", "parent_type AS parent"))
-        .join(sizes, "node", "left")
-        .groupBy(F.col("ancestor").alias("item_type"))
-        .agg(F.expr("count(*) AS family_types"), *(F.expr(f"coalesce(sum({state}), 0) AS {state}") for state in STATES))
+        type_families(types)
+        .join(entries.groupBy(F.col("item_type").alias("member")).agg(*counts), "member", "left")
+        .groupBy(F.col("head").alias("item_type"))
+        .agg(F.expr("count(*) AS family_types"), *totals)
     )

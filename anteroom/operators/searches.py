@@ -5,6 +5,8 @@ the criteria ``author_id`` and ``lang``, which must be equal, and ``term``, whic
 literally, ignoring ASCII case. Null and empty criteria are ignored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +18,42 @@ from anteroom.scale.ordered import OrderedGroups
 from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
 
-_EQUAL_CRITERIA = {"author_id": "author_id", "lang": "nullif(lang, '')"}
-_LEFT_OPEN = {"item_type": f"'{ALL_TYPES}'", "author_id": "NULL", "lang": "NULL"}
+# No state means the waiting queue; any unknown one means the spam queue.
+_ASKED_QUEUE = """CASE WHEN state IS NULL THEN 'unapproved'
+                       WHEN state IN ('approved', 'unapproved') THEN state ELSE 'spam' END"""
+
+# For each column that must be equal: its value in a search, and the value that leaves it open.
+_EQUAL_CRITERIA = {
+    "item_type": ("item_type", f"'{ALL_TYPES}'"),
+    "author_id": ("author_id", "NULL"),
+    "lang": ("nullif(lang, '')", "NULL"),
+}
 
 
 def serve_pages(
-    entries: DataFrame, searches: DataFrame, columns: list[str], page_size: int = PAGE_SIZE
+    entries: DataFrame,
+    searches: DataFrame,
+    columns: Sequence[str] = (),
+    page_size: int = PAGE_SIZE,
+    order: Sequence[str] = QUEUE_ORDER,
+    families: DataFrame | None = None,
 ) -> DataFrame:
     """For each search, the entries on its page with their ``position`` among all its matches.
 
-    ``columns`` names what to show of an entry besides its key, queue and creation time. Searches that
-    differ only in their page share one ranking.
+    ``columns`` names what to show of an entry besides its queue and the columns it is ordered by. With
+    ``families``, a search on a type also finds the records of its subtypes. Searches that differ only in
+    their page share one ranking.
     """
     questions, asked = _questions(searches, page_size)
-    matches = checkpointed(_matches(entries, questions).select("question", "queue", *QUEUE_ORDER, *columns))
-    return OrderedGroups(matches, ["question"], QUEUE_ORDER).pages(asked, page_size).drop("question", "menu_order")
+    if families is not None:
+        member = F.coalesce("member", "_pattern.item_type")
+        questions = (
+            questions.join(families, F.expr("_pattern.item_type = head"), "left")
+            .withColumn("_pattern", F.col("_pattern").withField("item_type", member))
+            .select(questions.columns)
+        )
+    matches = checkpointed(_matches(entries, questions).select("question", "queue", *order, *columns))
+    return OrderedGroups(matches, ["question"], order).pages(asked, page_size).drop("question", "menu_order")
 
 
 def summarize_pages(entries: DataFrame, searches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -45,44 +68,6 @@ def summarize_pages(entries: DataFrame, searches: DataFrame, page_size: int = PA
     )
 
 
-def _questions(searches: DataFrame, page_size: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets of criteria, each numbered as a ``question``, and every search's question and page."""
-    if page_size < 1:
-        raise ValueError("a page must hold at least one entry")
-    schemas.require(searches, schemas.SEARCHES, "searches")
-    equal = [f"{value} AS {name}" for name, value in _EQUAL_CRITERIA.items() if name in searches.columns]
-    # No state means the waiting queue; any unknown one means the spam queue.
-    queue = "CASE WHEN state IS NULL THEN 'unapproved' WHEN state IN ('approved', 'unapproved') THEN state ELSE 'spam' END"
-    parts = [F.expr(f"struct({', '.join([f'{queue} AS queue', 'item_type', *equal])}) AS _pattern")]
-    if "term" in searches.columns:
-        parts.append(fold_ascii_case(F.expr("nullif(term, '')")).alias("_term"))
-    cleaned = searches.select("search_id", F.expr("greatest(page, 0L) AS page"), F.struct(*parts).alias("criteria"))
-    questions = cleaned.groupBy("criteria").agg(F.expr("min(search_id) AS question"))
-    return questions.select("question", "criteria.*"), cleaned.join(questions, "criteria").drop("criteria")
-
-
-def _matches(entries: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each entry once per question that it answers.
-
-    An entry is not compared with every search of its queue. It lists the few patterns that fit it, with
-    each criterion either its own value or left open, and meets the questions through an equi-join.
-    """
-    has_terms = "_term" in questions.columns
-    if has_terms:
-        entries = entries.withColumn("_text", fold_ascii_case("body"))
-    # Each bit of an entry's ``_shape`` says whether the pattern names one of its values or leaves it open.
-    optional = [name for name in questions.schema["_pattern"].dataType.names if name != "queue"]
-    named = {name: f"getbit(_shape, {bit}) = 1" for bit, name in enumerate(optional)}
-    parts = (f"IF({named[name]}, {name}, {_LEFT_OPEN[name]}) AS {name}" for name in optional)
-    patterns = (
-        entries.withColumn("_shape", F.expr(f"explode(sequence(0, {2 ** len(optional) - 1}))"))
-        .where(" AND ".join(f"NOT ({named[name]} AND {name} <=> {_LEFT_OPEN[name]})" for name in optional))
-        .withColumn("_pattern", F.expr(f"struct(queue, {', '.join(parts)})"))
-    )
-    matches = join_few(patterns, questions, ["_pattern"], "inner", KEY)
-    return matches.where("_term IS NULL OR contains(_text, _term)") if has_terms else matches
-
-
 def refresh_pages(before: DataFrame, after: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """What every page of the queues ``before`` should show ``after`` some decisions.
 
@@ -110,3 +95,45 @@ def refresh_pages(before: DataFrame, after: DataFrame, page_size: int = PAGE_SIZ
         .join(was_there, [*queue, "page", "id"], "left")
         .selectExpr(*queue, "page", "id", "shown_page", "was_there IS NULL AS is_new")
     )
+
+
+def _questions(searches: DataFrame, page_size: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets of criteria, each numbered as a ``question``, and every search's question and page."""
+    if page_size < 1:
+        raise ValueError("a page must hold at least one entry")
+    schemas.require(searches, schemas.SEARCHES, "searches")
+    equal = (f"{value} AS {name}" for name, (value, _) in _EQUAL_CRITERIA.items() if name in searches.columns)
+    parts = [F.expr(f"struct({_ASKED_QUEUE} AS queue, {', '.join(equal)}) AS _pattern")]
+    if "term" in searches.columns:
+        parts.append(fold_ascii_case(F.expr("nullif(term, '')")).alias("_term"))
+    cleaned = searches.select("search_id", F.expr("greatest(page, 0L) AS page"), F.struct(*parts).alias("criteria"))
+    questions = cleaned.groupBy("criteria").agg(F.expr("min(search_id) AS question"))
+    return questions.select("question", "criteria.*"), cleaned.join(questions, "criteria").drop("criteria")
+
+
+def _matches(entries: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each entry once per question that it answers.
+
+    An entry is not compared with every search of its queue. It lists the few patterns that fit it, and meets
+    the questions through an equi-join on those; only the terms of questions that get this far are tested.
+    """
+    has_terms = "_term" in questions.columns
+    if has_terms:
+        entries = entries.withColumn("_text", fold_ascii_case("body"))
+    patterns = _with_patterns(entries, questions.schema["_pattern"].dataType.names[1:])
+    matches = join_few(patterns, questions, ["_pattern"], "inner", KEY)
+    return matches.where("_term IS NULL OR contains(_text, _term)") if has_terms else matches
+
+
+def _with_patterns(entries: DataFrame, criteria: Sequence[str]) -> DataFrame:
+    """One row per entry and way of either naming its value or leaving it open, for each of the criteria."""
+    parts, repeats = [], []
+    for bit, name in enumerate(criteria):
+        is_named, left_open = f"getbit(_choice, {bit}) = 1", _EQUAL_CRITERIA[name][1]
+        parts.append(f"IF({is_named}, {name}, {left_open}) AS {name}")
+        repeats.append(f"({is_named} AND {name} <=> {left_open})")
+    return (
+        entries.withColumn("_choice", F.expr(f"explode(sequence(0, {2 ** len(criteria) - 1}))"))
+        .where(f"NOT ({' OR '.join(repeats)})")
+        .withColumn("_pattern", F.expr(f"struct(queue, {', '.join(parts)})"))
+    )

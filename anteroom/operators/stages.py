@@ -16,8 +16,11 @@ from anteroom.functions.text import quoted
 from anteroom.functions.times import moment
 from anteroom.operators.tables import shaped_like
 from anteroom.rules import DEFAULT_VIEW, KEY, VERSION_KEY, check_view
+from anteroom.scale.lineage import checkpointed
 from anteroom.scale.ordered import first_per_group
 
+STORES = ("stage", "live")
+
 
 def stage_of(history: DataFrame) -> DataFrame:
     """Each record's highest version."""
@@ -34,11 +37,15 @@ def live_of(history: DataFrame, types: ContentTypes) -> DataFrame:
     return stage_of(approved_versions(history, types))
 
 
+def stores_of(history: DataFrame, types: ContentTypes) -> dict[str, DataFrame]:
+    """``stage`` and ``live`` by name, computed now from one scan and one shuffle of the history."""
+    heads = checkpointed(_heads(history, types))
+    return {store: shaped_like(heads.where(f"_store = '{store}'"), history) for store in STORES}
+
+
 def stage_and_live(history: DataFrame, types: ContentTypes) -> DataFrame:
-    """Both tables from one scan and one shuffle, with the columns ``store`` and ``state``."""
-    stores = F.expr("explode(IF(state = 'approved', array('stage', 'live'), array('stage')))")
-    candidates = types.classify(history).withColumn("store", stores)
-    return first_per_group(candidates, [*KEY, "store"], [F.desc("version")]).drop("_rank")
+    """The rows of both tables as one, each with its ``store`` and ``state``."""
+    return _heads(history, types).withColumnsRenamed({"_store": "store", "_state": "state"})
 
 
 def latest_matching(history: DataFrame, **filters: Column) -> DataFrame:
@@ -158,5 +165,11 @@ def find_drift(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _heads(history: DataFrame, types: ContentTypes) -> DataFrame:
+    stores = F.expr("explode(IF(_state = 'approved', array('stage', 'live'), array('stage')))")
+    candidates = types.classify(history, "_state").withColumn("_store", stores)
+    return first_per_group(candidates, [*KEY, "_store"], [F.desc("version")]).drop("_rank")
+
+
 def _packed(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr(*KEY, f"struct(*) AS {name}")

@@ -25,8 +25,8 @@ def union_of(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The union of named tables, with the name of each row's table in ``column``."""
-    return union_of(table.withColumn(column, F.lit(name)) for name, table in tables.items())
+    """The union of named tables, with the name of each row's table in a new first ``column``."""
+    return union_of(table.select(F.lit(name).alias(column), "*") for name, table in tables.items())
 
 
 def rows_of(table: DataFrame, records: DataFrame) -> DataFrame:

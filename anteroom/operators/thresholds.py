@@ -43,7 +43,8 @@ def change_impact(rows: DataFrame, types: ContentTypes, factors: Sequence[Decima
             count_if(now <> then{index}) AS switching)"""
         for index, (m_factor, s_factor) in enumerate(candidates)
     )
-    return shown.groupBy("item_type").agg(F.expr(f"array({tallies}) AS tallies")).selectExpr("item_type", "inline(tallies)")
+    per_type = shown.groupBy("item_type").agg(F.expr(f"array({tallies}) AS tallies"))
+    return per_type.selectExpr("item_type", "inline(tallies)")
 
 
 def spam_verdicts(commands: DataFrame) -> DataFrame:

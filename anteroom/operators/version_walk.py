@@ -6,17 +6,19 @@ scores and the values that edits write come this way; stored texts stay in the J
 
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
-from itertools import groupby, islice
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 
 from anteroom.rules import COMMANDS, DECISIONS, KEY, SCORES, THRESHOLDS, VIEWS, Write
 
-INPUT_COLUMNS = [*KEY, *THRESHOLDS, "kind", "seq", "action", "view", "version", "source_version", *SCORES, "written", "values"]
+# A row's ``kind`` says whether it is a version, a command or an edit; the other kinds' columns are null.
+# ``written`` names those fields of the struct ``values`` that count, separated by spaces.
 STEP_COLUMNS = ["seq", "outcome", "old_state", "new_state", "old_live", "new_live"]
-PATCH_COLUMNS = ["_deleted", "source_version", *SCORES, "written", "values"]
-OUTPUT_COLUMNS = [*KEY, "kind", "version", *STEP_COLUMNS, *PATCH_COLUMNS]
+PATCH_COLUMNS = ["_deleted", "source_version", "written", "values"]
+INPUT_COLUMNS = [*KEY, *THRESHOLDS, "kind", "version", *SCORES, "seq", "action", "view", *PATCH_COLUMNS[1:]]
+OUTPUT_COLUMNS = [*KEY, "kind", "version", *SCORES, *STEP_COLUMNS, *PATCH_COLUMNS]
 
 _NO_STEP, _NO_PATCH = (None,) * len(STEP_COLUMNS), (None,) * len(PATCH_COLUMNS)
 _ROWS_PER_BATCH = 10_000
@@ -31,7 +33,19 @@ class Version(NamedTuple):
 
     def edited(self, values: dict) -> "Version":
         scores = tuple(values.get(name, score) for name, score in zip(SCORES, self.scores))
-        return Version(self.source, scores, self.values | {k: v for k, v in values.items() if k not in SCORES})
+        others = {name: value for name, value in values.items() if name not in SCORES}
+        return Version(self.source, scores, self.values | others)
+
+
+class Result(NamedTuple):
+    """An entry's outcome and, if it applied to one version, that version's number and earlier state."""
+
+    outcome: str
+    number: int | None = None
+    old_state: str | None = None
+
+
+_ABSENT = Version(None, (None, None), {})
 
 
 class Record:
@@ -46,10 +60,10 @@ class Record:
         self._approved: list[int] = []
 
     def load(self, number: int, version: Version) -> None:
-        (spam, moderation), (spam_bar, moderation_bar) = version.scores, self.thresholds
-        if spam is not None and spam >= spam_bar:
+        (spam, moderation), (spam_threshold, moderation_threshold) = version.scores, self.thresholds
+        if spam is not None and spam >= spam_threshold:
             self.states[number] = "spam"
-        elif moderation is not None and moderation >= moderation_bar:
+        elif moderation is not None and moderation >= moderation_threshold:
             self.states[number] = "approved"
             heappush(self._approved, -number)
         else:
@@ -67,92 +81,93 @@ class Record:
             heappop(self._approved)
         return -self._approved[0] if self._approved else None
 
-    def decide(self, command: str, view: str) -> tuple:
-        """Apply a command to the version its view shows; return the outcome, that version and its states."""
+    def decide(self, command: str, view: str) -> Result:
+        """Apply a command to the version that its view shows."""
         if command not in COMMANDS:
-            return "invalid_command", None, None, None
+            return Result("invalid_command")
         if not self.versions:
-            return "not_found", None, None, None
+            return Result("not_found")
         number = self.live() if view == "approved" else self.stage()
-        old_state = self.states.get(number)
-        if old_state not in VIEWS.get(view, ()):
-            return "state_mismatch", None, None, None
+        if self.states.get(number) not in VIEWS.get(view, ()):
+            return Result("state_mismatch")
         if command == "delete":
-            self._remove(number)
-        else:
-            version = self.versions[number]
-            scores = tuple(
-                score if write is Write.KEEP else bar if write is Write.THRESHOLD else 0.0
-                for write, score, bar in zip(DECISIONS[command], version.scores, self.thresholds)
-            )
-            self._write(number, version._replace(scores=scores))
-        return "applied", number, old_state, self.states.get(number)
-
-    def edit(self, action: str, number: int | None, values: dict) -> tuple:
-        """Apply an edit; return the outcome and the version concerned."""
+            return self._remove(number)
+        version = self.versions[number]
+        scores = tuple(
+            score if write is Write.KEEP else threshold if write is Write.THRESHOLD else 0.0
+            for write, score, threshold in zip(DECISIONS[command], version.scores, self.thresholds)
+        )
+        return self._write(number, Version(version.source, scores, version.values))
+
+    def edit(self, action: str, number: int | None, values: dict) -> Result:
+        """Apply an edit that writes these values."""
         if action == "new_version":
             top = self.stage()
-            parent = Version(None, (0.0, 0.0), {"created": values["last_edited"]}) if top is None else self.versions[top]
-            number = 1 if top is None else top + 1
-            self._write(number, parent.edited(values))
-        elif action == "delete_all":
+            if top is None:
+                return self._write(1, Version(None, (0.0, 0.0), {"created": values["last_edited"]}).edited(values))
+            return self._write(top + 1, self.versions[top].edited(values))
+        if action == "delete_all":
             for each in list(self.versions):
                 self._remove(each)
-            number = None
-        elif action not in ("update", "delete_version"):
-            return "unknown_action", None, None, None
-        elif number not in self.versions:
-            return "unknown_version", None, None, None
-        elif action == "update":
-            self._write(number, self.versions[number].edited(values))
-        else:
-            self._remove(number)
-        return "applied", number, None, None
-
-    def _write(self, number: int, version: Version) -> None:
+            return Result("applied")
+        if action not in ("update", "delete_version"):
+            return Result("unknown_action")
+        if number not in self.versions:
+            return Result("unknown_version")
+        return self._write(number, self.versions[number].edited(values)) if action == "update" else self._remove(number)
+
+    def _write(self, number: int, version: Version) -> Result:
+        old_state = self.states.get(number)
         self.load(number, version)
         self.changed.add(number)
+        return Result("applied", number, old_state)
 
-    def _remove(self, number: int) -> None:
-        del self.versions[number], self.states[number]
+    def _remove(self, number: int) -> Result:
+        del self.versions[number]
         self.changed.add(number)
+        return Result("applied", number, self.states.pop(number))
 
 
 def walk_partition(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Turn sorted ``INPUT_COLUMNS`` into ``OUTPUT_COLUMNS``, holding one record in memory at a time."""
-    rows = (row for batch in batches for row in zip(*map(_to_list, batch.columns)))
-    results = (result for head, group in groupby(rows, lambda row: row[:4]) for result in _walk_record(head, group))
-    while chunk := list(islice(results, _ROWS_PER_BATCH)):
+    rows = (row for batch in batches for row in zip(_to_rows(batch.columns[:4]), _to_rows(batch.columns[4:])))
+    records = groupby(rows, lambda row: row[0])
+    results = (result for head, group in records for result in _walk_record(head[:2], Record(head[2:]), group))
+    for chunk in batched(results, _ROWS_PER_BATCH):
         yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*chunk), schema)], schema)
 
 
+def _walk_record(key: tuple, record: Record, rows: Iterable[tuple]) -> Iterator[tuple]:
+    """A step for each distinct entry, then a patch for each version that changed."""
+    previous = None
+    for _, (kind, number, spam, moderation, seq, action, view, source, written, values) in rows:
+        values = {name: values[name] for name in written.split()} if written else {}
+        if kind == "version":
+            record.load(number, Version(source, (spam, moderation), values))
+        elif (kind, seq) != previous:
+            previous, old_live = (kind, seq), record.live()
+            hit = record.decide(action, view) if kind == "command" else record.edit(action, number, values)
+            step = seq, hit.outcome, hit.old_state, record.states.get(hit.number), old_live, record.live()
+            yield *key, kind, hit.number, *record.versions.get(hit.number, _ABSENT).scores, *step, *_NO_PATCH
+    for number in record.changed:
+        version = record.versions.get(number, _ABSENT)
+        patch = version is _ABSENT, version.source, " ".join(version.values), version.values or None
+        yield *key, "version", number, *version.scores, *_NO_STEP, *patch
+
+
+def _to_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    return zip(*map(_to_list, columns))
+
+
 def _to_list(column: pa.Array) -> list:
     """Like ``to_pylist``, but several times faster because it goes through NumPy."""
     present = column.drop_null()
     if pa.types.is_struct(column.type):
         names = [field.name for field in column.type]
-        values = [dict(zip(names, row)) for row in zip(*map(_to_list, present.flatten()))]
+        values = [dict(zip(names, row)) for row in _to_rows(present.flatten())]
     else:
         values = present.to_numpy(zero_copy_only=False).tolist()
     if not column.null_count:
         return values
     remaining = iter(values)
     return [next(remaining) if valid else None for valid in _to_list(column.is_valid())]
-
-
-def _walk_record(head: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
-    key, record, previous = head[:2], Record(head[2:]), None
-    for _, _, _, _, kind, seq, action, view, number, source, spam, moderation, written, values in rows:
-        values = {name: values[name] for name in written.split()} if written else {}
-        if kind == "version":
-            record.load(number, Version(source, (spam, moderation), values))
-        elif (kind, seq) != previous:
-            previous, old_live = (kind, seq), record.live()
-            outcome, number, *states = record.decide(action, view) if kind == "command" else record.edit(action, number, values)
-            yield *key, kind, number, seq, outcome, *states, old_live, record.live(), *_NO_PATCH
-    for number in record.changed:
-        if version := record.versions.get(number):
-            patch = False, version.source, *version.scores, " ".join(version.values), version.values or None
-        else:
-            patch = True, *_NO_PATCH[1:]
-        yield *key, "version", number, *_NO_STEP, *patch

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anteroom.operators import activity
 from anteroom.operators.flat_replay import replay_commands
-from anteroom.rules import KEY
+from anteroom.rules import COMMAND_COLUMNS, KEY
 from anteroom.sources.site import Site
 
 
@@ -53,5 +53,5 @@ def stale_command_causes(spark: SparkSession, folder: str) -> DataFrame:
 def _replay(site: Site, *carried: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The submissions, the log with only the columns that a report needs, and the steps of its replay."""
     records = site.table("submissions")
-    log = site.table("commands").select("seq", *KEY, "expected_state", "command", *carried)
+    log = site.table("commands").select(*COMMAND_COLUMNS, *carried)
     return records, log, replay_commands(records, log, site.types)

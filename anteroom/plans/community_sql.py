@@ -4,11 +4,13 @@ from anteroom.plans.shared_sql import FLAT, HEADS
 
 AUTHOR_TRACK_RECORD = f"""
 WITH {FLAT}, {HEADS}
-SELECT author_id, count(*) FILTER (state = 'approved') AS approved, count(*) FILTER (state = 'unapproved') AS unapproved,
+SELECT author_id, count(*) FILTER (state = 'approved') AS approved,
+       count(*) FILTER (state = 'unapproved') AS unapproved,
        count(*) FILTER (state = 'spam') AS spam, count(*) FILTER (state = 'spam') / count(*) AS spam_share,
        (SELECT count(*) FROM heads WHERE store = 'live' AND heads.author_id = c.author_id) AS live_records,
        max(active) AS last_active
-FROM (SELECT author_id, state, created AS active FROM flat UNION ALL SELECT author_id, state, last_edited FROM history) c
+FROM (SELECT author_id, state, created AS active FROM flat
+      UNION ALL SELECT author_id, state, last_edited FROM history) c
 WHERE author_id IS NOT NULL
 GROUP BY author_id
 """
@@ -36,7 +38,8 @@ WHERE author_id IN (SELECT author_id FROM flat GROUP BY author_id
 
 SPAM_AUTHOR_RINGS = f"""
 WITH RECURSIVE {FLAT},
-spam AS (SELECT author_id, nullif(client.address, '') AS address FROM flat WHERE state = 'spam' AND author_id IS NOT NULL),
+spam AS (
+    SELECT author_id, nullif(client.address, '') AS address FROM flat WHERE state = 'spam' AND author_id IS NOT NULL),
 links AS (SELECT DISTINCT a.author_id AS member, b.author_id AS partner FROM spam a JOIN spam b USING (address)),
 reached AS (
     SELECT author_id AS origin, author_id AS member FROM spam

@@ -1,17 +1,16 @@
 """Moderators' decisions on flat records: in bulk, as an ordered log, and as raw requests."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from anteroom.functions.scores import nan_as_null
 from anteroom.jobs.endpoint import extract_commands, moderate_requests
+from anteroom.jobs.handlers import Handlers, notify_about_records
 from anteroom.jobs.monthly import MonthlyReplay
-from anteroom.jobs.records import Handler, apply_command_log, notify_handlers, store_records
+from anteroom.jobs.records import apply_command_log, store_records
 from anteroom.operators.decisions import decide, delete_records
 from anteroom.operators.flat_replay import replay_commands, state_change_steps
 from anteroom.operators.tables import union_of
-from anteroom.rules import KEY, SCORES
+from anteroom.rules import COMMAND_COLUMNS, KEY, SCORES
 from anteroom.sources.site import Site
 
 
@@ -53,7 +52,7 @@ def apply_commands(spark: SparkSession, folder: str, output: str | None = None)
 def command_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """For each command on a flat record: the state it met, and whether it applied or why not."""
     site = Site(spark, folder)
-    log = site.table("commands").select("seq", *KEY, "expected_state", "command")
+    log = site.table("commands").select(COMMAND_COLUMNS)
     return replay_commands(site.table("submissions"), log, site.types).select("seq", *KEY, "outcome", "found_state")
 
 
@@ -65,11 +64,11 @@ def state_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notify_state_handlers(
-    spark: SparkSession, folder: str, output: str | None = None, handlers: Mapping[str, Handler] | None = None
+    spark: SparkSession, folder: str, output: str | None = None, handlers: Handlers | None = None
 ) -> DataFrame:
     """Tell the handlers of types that have one about state changes; all calls in the outbox."""
     site = Site(spark, folder)
-    outbox = notify_handlers(site.table("submissions"), site.table("commands"), site.types, handlers or {}, output)
+    outbox = notify_about_records(site.table("submissions"), site.table("commands"), site.types, handlers or {}, output)
     return nan_as_null(outbox).select("seq", *KEY, "new_state", *SCORES, "author_id", "title")
 
 

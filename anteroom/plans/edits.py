@@ -1,12 +1,14 @@
 """Changing version histories: by authors' edits, by moderators' commands, or by both."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.functions.scores import nan_as_null
 from anteroom.jobs import versions
+from anteroom.jobs.handlers import Handlers, notify_about_versions
 from anteroom.operators import edits
-from anteroom.operators.stages import version_numbers
+from anteroom.operators.stages import STORES, version_numbers
 from anteroom.operators.tables import shaped_like
 from anteroom.operators.version_replay import command_entries, replay_versions
 from anteroom.rules import KEY, SCORES, VERSION_KEY
@@ -15,7 +17,9 @@ from anteroom.sources.outputs import Output, Run
 from anteroom.sources.site import Site
 
 
-def append_versions(spark: SparkSession, folder: str, output: str | None = None, reset_scores: bool = False) -> DataFrame:
+def append_versions(
+    spark: SparkSession, folder: str, output: str | None = None, reset_scores: bool = False
+) -> DataFrame:
     """Add the ``new_version`` edits to the history; each added version, and its state had scores been reset."""
     site = Site(spark, folder)
     history = site.table("revisions")
@@ -49,8 +53,9 @@ def delete_versions(spark: SparkSession, folder: str, output: str | None = None)
     return (
         before.join(after, KEY, "left")
         .fillna({"versions_left": 0})
-        .where("versions_left < versions")
-        .selectExpr(*KEY, "versions - versions_left AS versions_deleted", "versions_left", "old_stage", "old_live", "new_stage", "new_live")
+        .withColumn("versions_deleted", F.expr("versions - versions_left"))
+        .where("versions_deleted > 0")
+        .select(*KEY, "versions_deleted", "versions_left", "old_stage", "old_live", "new_stage", "new_live")
     )
 
 
@@ -80,12 +85,22 @@ def versioned_command_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """For each command on a versioned record: the version it hit, what changed, and what is live afterwards."""
     site = Site(spark, folder)
     replay = replay_versions(site.table("revisions"), command_entries(site.table("commands"), site.types), site.types)
-    return replay.steps.selectExpr("seq", *KEY, "outcome", "version", "old_state", "new_state", "new_live AS live_version")
+    steps = replay.steps.withColumnRenamed("new_live", "live_version")
+    return steps.select("seq", *KEY, "outcome", "version", "old_state", "new_state", "live_version")
+
+
+def notify_versioned_handlers(
+    spark: SparkSession, folder: str, output: str | None = None, handlers: Handlers | None = None
+) -> DataFrame:
+    """Tell the handlers of versioned types when a decision changes a version's state; all calls in the outbox."""
+    site = Site(spark, folder)
+    outbox = notify_about_versions(site.table("revisions"), site.table("commands"), site.types, handlers or {}, output)
+    return nan_as_null(outbox).select("seq", *VERSION_KEY, "new_state", *SCORES, "author_id", "title")
 
 
 def _stored_versions(run: Run, types: ContentTypes, *columns: str) -> DataFrame:
     """A run's history, with ``is_stage`` and ``is_live`` for the versions that its Stage and Live hold."""
     rows = types.classify(nan_as_null(run.read("history"))).select(*VERSION_KEY, *columns)
-    for store in versions.STORES:
+    for store in STORES:
         rows = rows.join(run.read(store).selectExpr(*VERSION_KEY, f"true AS is_{store}"), VERSION_KEY, "left")
     return rows.fillna(False)

@@ -6,7 +6,8 @@ _OWN_SCORES = (f"if(list_contains(set_fields, '{name}'), v.{name}, 0)" for name
 
 APPEND_VERSIONS = f"""
 WITH RECURSIVE {version_replay(f"{EDIT_LOG} WHERE action = 'new_version'")},
-tops AS (SELECT item_type, id, max(version) AS top, arg_max_null(created, version) AS created FROM revisions GROUP BY ALL)
+tops AS (
+    SELECT item_type, id, max(version) AS top, arg_max_null(created, version) AS created FROM revisions GROUP BY ALL)
 SELECT e.item_type, e.id, v.version, seq, author_id,
        if(top IS NULL, first(ts) OVER (PARTITION BY e.item_type, e.id ORDER BY seq), created) AS created,
        last_edited, v.title, v.body, v.spam_score, v.moderation_score, state, {state(*_OWN_SCORES)} AS reset_state
@@ -53,3 +54,9 @@ VERSIONED_COMMAND_OUTCOMES = f"""
 WITH RECURSIVE {version_replay(VERSION_COMMAND_LOG)}
 SELECT seq, item_type, id, outcome, version, old_state, new_state, new_live AS live_version FROM version_steps
 """
+
+NOTIFY_VERSIONED_HANDLERS = f"""
+WITH RECURSIVE {version_replay(VERSION_COMMAND_LOG)}
+SELECT seq, item_type, id, version, new_state, decided.spam_score, decided.moderation_score, author_id, title
+FROM version_steps JOIN history USING (item_type, id, version) WHERE old_state <> new_state AND has_handler
+"""

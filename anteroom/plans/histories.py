@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anteroom.jobs.versions import prune_history, store_history
+from anteroom.jobs.retention import prune_history, purge_spam
 from anteroom.operators import histories, stages
-from anteroom.operators.tables import labelled, shaped_like
+from anteroom.operators.tables import labelled
 from anteroom.rules import KEY, VERSION_KEY
-from anteroom.sources.outputs import Split
 from anteroom.sources.site import Site
 
 
@@ -63,8 +62,13 @@ def live_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 def audit_history_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps and misleading edit times in the history, and rows elsewhere whose version it lacks."""
     site = Site(spark, folder)
-    dependents = {"review": "review_details", "listing": "listing_details", "stage": "stage_copies", "live": "live_copies"}
-    return histories.integrity_findings(site.table("revisions"), {name: site.table(table) for name, table in dependents.items()})
+    dependents = {
+        "review": site.table("review_details"),
+        "listing": site.table("listing_details"),
+        "stage": site.table("stage_copies"),
+        "live": site.table("live_copies"),
+    }
+    return histories.integrity_findings(site.table("revisions"), dependents)
 
 
 def prune_superseded_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -89,28 +93,12 @@ def purge_old_spam(
 ) -> DataFrame:
     """Delete spam from before the cut-off; each record that lost rows, and the version now on top of it."""
     site = Site(spark, folder)
-    records, history = site.table("submissions"), site.table("revisions")
-    flat = histories.mark_old_spam(records, site.types, "created", cutoff)
-    versions = histories.mark_old_spam(history, site.types, "last_edited", cutoff)
+    run = purge_spam(site.table("submissions"), site.table("revisions"), site.types, cutoff, output)
     losses = {
-        "submissions": flat.where("expired").selectExpr(*KEY, "1L AS rows_removed", "0L AS rows_left"),
-        "revisions": versions.groupBy(KEY)
-        .agg(
-            F.expr("count_if(expired) AS rows_removed"),
-            F.expr("count_if(NOT expired) AS rows_left"),
-            F.expr("max(version) FILTER (WHERE NOT expired) AS stage_version"),
-            F.expr("max_by(state, version) FILTER (WHERE NOT expired) AS stage_state"),
-        )
-        .where("rows_removed > 0"),
+        "submissions": run.read("purged_records").selectExpr("*", "1L AS rows_removed", "0L AS rows_left"),
+        "revisions": run.read("purged_histories"),
     }
-    run = store_history(
-        shaped_like(versions.where("NOT expired"), history),
-        site.types,
-        output,
-        records=Split(shaped_like(flat.where("NOT expired"), records)),
-        purged=labelled("source", losses).selectExpr("source", "* EXCEPT (source)"),
-    )
-    return run.read("purged")
+    return labelled("source", losses)
 
 
 def _whole_versions(site: Site) -> DataFrame:

@@ -77,7 +77,8 @@ SELECT item_type, id, max(version) AS stage_version, live_version,
        count(*) FILTER (live_version IS NULL OR version >= live_version) AS versions_kept,
        count(*) FILTER (version < live_version) AS versions_removed,
        coalesce(sum(strlen(body)) FILTER (version < live_version), 0)::BIGINT AS bytes_removed
-FROM (SELECT *, max(if(state = 'approved', version, NULL)) OVER (PARTITION BY item_type, id) AS live_version FROM history)
+FROM (SELECT *, max(if(state = 'approved', version, NULL)) OVER (PARTITION BY item_type, id) AS live_version
+      FROM history)
 GROUP BY ALL
 """
 

@@ -9,7 +9,7 @@ from anteroom.functions.text import contains_text
 from anteroom.functions.times import moment
 from anteroom.operators import queues, searches
 from anteroom.operators.flat_replay import records_after, replay_commands
-from anteroom.rules import ALL_TYPES, KEY, PAGE_SIZE, SCORES
+from anteroom.rules import ALL_TYPES, COMMAND_COLUMNS, KEY, PAGE_SIZE, SCORES
 from anteroom.scale.lineage import checkpointed
 from anteroom.sources.outputs import Output, Split
 from anteroom.sources.site import Site
@@ -41,6 +41,20 @@ def all_types_queue_pages(spark: SparkSession, folder: str, page_size: int = PAG
     return pages.select("search_id", "position", "queue", *KEY, "version")
 
 
+def serve_family_queue_pages(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The requested page for every saved search, with a type's subtypes mixed in and the oldest entry first."""
+    site = Site(spark, folder)
+    pages = searches.serve_pages(
+        _entries(site),
+        site.table("queue_searches"),
+        ["version", "title"],
+        page_size,
+        order=["created", *KEY],
+        families=queues.type_families(site.types),
+    )
+    return pages.select("search_id", "position", "queue", *KEY, "version", "created", "title")
+
+
 def queue_page_summary(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """For every saved search: its matches, its pages, and whether there is one before and one after."""
     site = Site(spark, folder)
@@ -74,7 +88,7 @@ def refresh_queue_pages(spark: SparkSession, folder: str, page_size: int = PAGE_
     """What each page of the submissions' queues shows once the command log has been applied."""
     site = Site(spark, folder)
     before = site.table("submissions").select(*KEY, "created", *SCORES)
-    log = site.table("commands").select("seq", *KEY, "expected_state", "command")
+    log = site.table("commands").select(COMMAND_COLUMNS)
     after = checkpointed(records_after(before, replay_commands(before, log, site.types), site.types))
     return searches.refresh_pages(site.types.classify(before, "queue"), site.types.classify(after, "queue"), page_size)
 

@@ -6,12 +6,17 @@ from anteroom.plans.shared_sql import ENTRIES, flat_replay
 
 _ORDER = "menu_order, item_type, created NULLS FIRST, id"
 
+_FAMILIES = """families AS (
+    SELECT item_type AS head, item_type AS member FROM content_types
+    UNION
+    SELECT head, item_type FROM families JOIN content_types ON parent_type = member)"""
+
 
 def _folded(text: str) -> str:
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
-def _matches(searches: str = "queue_searches") -> str:
+def _matches(searches: str = "queue_searches", in_scope: str = "q.item_type = e.item_type", order: str = _ORDER) -> str:
     return f"""{ENTRIES},
 searches AS (
     SELECT * REPLACE (greatest(coalesce(page, 0), 0)::BIGINT AS page),
@@ -19,10 +24,11 @@ searches AS (
                 ELSE 'spam' END AS queue
     FROM {searches}),
 matches AS (
-    SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY {_ORDER}) AS position
+    SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY {order}) AS position
     FROM (SELECT search_id, page, q.item_type AS asked_type, e.*
-          FROM searches q JOIN entries e ON e.queue = q.queue AND q.item_type IN (e.item_type, 'All')
-          WHERE (q.author_id IS NULL OR q.author_id = e.author_id)
+          FROM searches q JOIN entries e ON e.queue = q.queue
+          WHERE (q.item_type = 'All' OR {in_scope})
+            AND (q.author_id IS NULL OR q.author_id = e.author_id)
             AND (coalesce(q.lang, '') = '' OR q.lang = e.lang)
             AND (coalesce(term, '') = '' OR contains({_folded('body')}, {_folded('term')})))),
 served AS (FROM matches WHERE (position - 1) // 4 = page)"""
@@ -45,6 +51,12 @@ WITH {_matches("(SELECT * REPLACE (NULL AS author_id, '' AS lang, '' AS term) FR
 SELECT search_id, position, queue, item_type, id, version FROM served WHERE asked_type = 'All'
 """
 
+SERVE_FAMILY_QUEUE_PAGES = f"""
+WITH RECURSIVE {_FAMILIES},
+{_matches(in_scope="(q.item_type, e.item_type) IN (FROM families)", order="created NULLS FIRST, item_type, id")}
+SELECT search_id, position, queue, item_type, id, version, created, title FROM served
+"""
+
 QUEUE_PAGE_SUMMARY = f"""
 WITH {_matches()}
 SELECT search_id, coalesce(found, 0) AS matches, page + 1 AS current_page, (coalesce(found, 0) + 3) // 4 AS total_pages,
@@ -112,11 +124,7 @@ GROUP BY ALL
 """
 
 TYPE_FAMILY_QUEUE_SIZES = f"""
-WITH RECURSIVE {ENTRIES},
-families AS (
-    SELECT item_type AS head, item_type AS member FROM content_types
-    UNION
-    SELECT head, item_type FROM families JOIN content_types ON parent_type = member)
+WITH RECURSIVE {ENTRIES}, {_FAMILIES}
 SELECT head AS item_type, count(DISTINCT member) AS family_types,
        count(*) FILTER (queue = 'approved') AS approved,
        count(*) FILTER (queue = 'unapproved') AS unapproved,

@@ -13,13 +13,14 @@ def threshold_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How many records would appear, disappear or show another version if thresholds were halved or doubled."""
     site = Site(spark, folder)
     impact = {name: thresholds.change_impact(site.table(name), site.types) for name in _SCORED_TABLES}
-    return labelled("source", impact).selectExpr("source", "* EXCEPT (source)")
+    return labelled("source", impact)
 
 
 def spam_threshold_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per type and month, precision and recall of the stored spam scores against moderators' verdicts."""
     site = Site(spark, folder)
-    return thresholds.spam_accuracy(site.table("submissions"), thresholds.spam_verdicts(site.table("commands")), site.types)
+    verdicts = thresholds.spam_verdicts(site.table("commands"))
+    return thresholds.spam_accuracy(site.table("submissions"), verdicts, site.types)
 
 
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:

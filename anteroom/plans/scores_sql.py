@@ -15,14 +15,16 @@ shown AS (
                AS candidate
     FROM tried GROUP BY ALL)
 SELECT source, item_type, m_factor, s_factor, count(candidate) AS visible,
-       count(candidate) FILTER (present IS NULL) AS appearing, count(present) FILTER (candidate IS NULL) AS disappearing,
+       count(candidate) FILTER (present IS NULL) AS appearing,
+       count(present) FILTER (candidate IS NULL) AS disappearing,
        count(*) FILTER (present <> candidate) AS switching
 FROM shown GROUP BY ALL
 """
 
 SPAM_THRESHOLD_ACCURACY = f"""
 WITH {VERDICTS}
-SELECT *, caught / nullif(caught + false_alarms, 0) AS spam_precision, caught / nullif(caught + missed, 0) AS spam_recall
+SELECT *, caught / nullif(caught + false_alarms, 0) AS spam_precision,
+       caught / nullif(caught + missed, 0) AS spam_recall
 FROM (SELECT item_type, date_trunc('month', created)::DATE AS created_month,
              count(*) FILTER (is_spam AND state = 'spam') AS caught,
              count(*) FILTER (is_spam AND state <> 'spam') AS missed,

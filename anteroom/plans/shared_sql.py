@@ -189,7 +189,7 @@ version_steps AS (
            CASE WHEN command NOT IN {COMMAND_NAMES} THEN 'invalid_command'
                 WHEN len(earlier) = 0 THEN 'not_found'
                 WHEN hit IS NULL THEN 'state_mismatch' ELSE 'applied' END AS outcome,
-           hit AS version, old_state, new_state,
+           hit AS version, old_state, new_state, list_filter(versions, lambda v: v.version = hit)[1] AS decided,
            list_filter(earlier, lambda v: {is_approved('v')})[-1].version AS old_live,
            list_filter(versions, lambda v: {is_approved('v')})[-1].version AS new_live
     FROM version_log
@@ -197,7 +197,8 @@ version_steps AS (
     JOIN (SELECT item_type, id, n + 1 AS n, versions AS earlier FROM version_walk) USING (item_type, id, n)),
 last_versions AS (
     SELECT item_type, id, unnest(versions, recursive := true)
-    FROM version_walk SEMI JOIN (SELECT item_type, id, max(n) AS n FROM version_walk GROUP BY ALL) USING (item_type, id, n)),
+    FROM version_walk
+    SEMI JOIN (SELECT item_type, id, max(n) AS n FROM version_walk GROUP BY ALL) USING (item_type, id, n)),
 replayed AS (
     SELECT *, version = max(version) OVER record AS is_stage,
            version IS NOT DISTINCT FROM max(if(state = 'approved', version, NULL)) OVER record AS is_live

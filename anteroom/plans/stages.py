@@ -19,14 +19,14 @@ def enable_versioning(spark: SparkSession, folder: str, output: str | None = Non
     """Turn submissions into a history of first versions with its Stage and Live; the rows of all three."""
     site = Site(spark, folder)
     run = versions.start_history(site.table("submissions"), site.types, output)
-    return _read_stores(run, "history", *versions.STORES).select("store", *VERSION_KEY, "last_edited", "title", *SCORES)
+    return _read_stores(run, "history", *stages.STORES).select("store", *VERSION_KEY, "last_edited", "title", *SCORES)
 
 
 def reconcile_stages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rebuild Stage and Live from the whole history; the rows of both."""
     site = Site(spark, folder)
     run = versions.rebuild_stores(site.table("revisions"), site.types, output)
-    return site.types.classify(_read_stores(run, *versions.STORES)).select(
+    return site.types.classify(_read_stores(run, *stages.STORES)).select(
         "store", *VERSION_KEY, "state", "last_edited", "author_id", "title", "body", *SCORES
     )
 
@@ -38,7 +38,7 @@ def reconcile_changed(
     site = Site(spark, folder)
     run = versions.refresh_stores(*_history_and_copies(site), site.types, changed, output)
     return (
-        _read_stores(run, *versions.STORES)
+        _read_stores(run, *stages.STORES)
         .join(run.read("changed").withColumn("refreshed", F.lit(True)), KEY, "left")
         .selectExpr("store", *VERSION_KEY, "title", *SCORES, "refreshed IS NOT NULL AS refreshed")
     )

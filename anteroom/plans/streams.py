@@ -4,14 +4,12 @@ Calling one again with the same ``output`` processes only the files that have ar
 ``files_per_batch`` limits how many are taken at a time, oldest first.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from anteroom.functions.scores import nan_as_null
-from anteroom.jobs.records import Handler
+from anteroom.jobs.handlers import Handlers
 from anteroom.operators.tables import labelled
-from anteroom.rules import KEY, SCORES, VERSION_KEY
+from anteroom.rules import SCORES, VERSION_KEY
 from anteroom.sources.site import Site
 from anteroom.streaming.commands import CommandStream
 from anteroom.streaming.deadlines import ReviewDeadlines
@@ -25,7 +23,7 @@ def stream_state_changes(
     folder: str,
     output: str | None = None,
     files_per_batch: int | None = None,
-    handlers: Mapping[str, Handler] | None = None,
+    handlers: Handlers | None = None,
 ) -> DataFrame:
     """Apply commands that arrive by ascending ``seq`` to submissions; every state change so far."""
     site = Site(spark, folder)
@@ -47,7 +45,8 @@ def stream_reconcile(
 ) -> DataFrame:
     """Keep history, Stage and Live current under the stream of edits; the rows of Stage and Live."""
     site = Site(spark, folder)
-    job = EditStream(site.table("revisions"), site.types, output).catch_up(site.stream("revision_edits", files_per_batch))
+    job = EditStream(site.table("revisions"), site.types, output)
+    job.catch_up(site.stream("revision_edits", files_per_batch))
     stores = labelled("store", {"stage": job.stage(), "live": job.live()})
     return nan_as_null(stores).select("store", *VERSION_KEY, "title", *SCORES)
 

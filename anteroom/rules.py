@@ -41,6 +41,7 @@ DECISIONS = {
     "isham": (Write.ZERO, Write.KEEP),
 }
 COMMANDS = (*DECISIONS, "delete")
+COMMAND_COLUMNS = ["seq", *KEY, "expected_state", "command"]
 
 # Columns that an author's write may set.
 EDITABLE = ("title", "body", *SCORES)

@@ -16,14 +16,20 @@ def follow_to_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     into a cycle give no row. Each pass lets a node jump to where its target points, doubling its reach.
     """
     pointers = nodes.selectExpr(
-        *scope, "node", "coalesce(parent, node) AS target", "bigint(parent IS NOT NULL) AS steps", "parent IS NULL AS done"
+        *scope,
+        "node",
+        "coalesce(parent, node) AS target",
+        "bigint(parent IS NOT NULL) AS steps",
+        "parent IS NULL AS done",
     )
     pointers, counts = parked(pointers, arrived="done", underway="NOT done")
     finished = pointers.where("done")
     # Depths have no gaps, so after a pass in which nobody arrives, nobody ever will.
     while counts["arrived"] and counts["underway"]:
         underway = pointers.where("NOT done")
-        onward = finished.unionByName(underway).selectExpr(*scope, "node AS target", "struct(target, steps, done) AS hop")
+        onward = finished.unionByName(underway).selectExpr(
+            *scope, "node AS target", "struct(target, steps, done) AS hop"
+        )
         jumped = _join(underway, counts["underway"], onward, [*scope, "target"], "inner", ["node"]).selectExpr(
             *scope, "node", "hop.target", "steps + hop.steps AS steps", "hop.done"
         )

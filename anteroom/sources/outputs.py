@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from anteroom.scale.lineage import scratch_folder
 from anteroom.sources.files import Files
+from anteroom.sources.schemas import no_rows
 
 _PLAIN_NAME = r"\A[A-Za-z][A-Za-z0-9_]{0,99}\z"
 _OTHER_NAMES = "_other"
@@ -136,8 +137,3 @@ class Output:
         """The rows that all finished runs added to an unsplit table, with the columns of ``schema``."""
         paths = [f"{self.run(number).folder}/{name}" for number in self.numbers()]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)

@@ -2,7 +2,8 @@
 
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The least that a table needs. Any other column is payload and passes through.
@@ -63,6 +64,11 @@ def require(rows: DataFrame, schema: str, name: str) -> DataFrame:
     return rows
 
 
+def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+
+
 @cache
 def _parse(schema: str) -> T.StructType:
     return T.StructType.fromDDL(schema)

@@ -1,13 +1,13 @@
 """Answering commands on flat records as they arrive."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
+from anteroom.jobs.handlers import Handlers, deliver
 from anteroom.jobs.incremental import DecidedRecords
-from anteroom.jobs.records import Handler, deliver
 from anteroom.operators import flat_replay
 from anteroom.operators.tables import rows_of, shaped_like, union_of
 from anteroom.rules import KEY, SCORES
@@ -33,7 +33,7 @@ class CommandStream(StreamJob):
         types: ContentTypes,
         folder: str | None,
         arrival_order: Sequence[str] = ("received_at", "seq"),
-        handlers: Mapping[str, Handler] | None = None,
+        handlers: Handlers | None = None,
     ):
         super().__init__(records.sparkSession, folder)
         self._types = types

@@ -1,6 +1,7 @@
 """Matching new versions with the first command that follows within a day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anteroom.functions.text import sql_list
 from anteroom.functions.times import seconds_between
@@ -11,7 +12,7 @@ from anteroom.scale.lineage import checkpointed
 from anteroom.scale.ordered import OrderedGroups, min_of
 from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Run, no_rows
+from anteroom.sources.outputs import Run
 from anteroom.streaming.base import StreamJob
 
 _EVENTS = f"seq bigint, {schemas.KEYS}, ts timestamp_ntz, is_command boolean, command string"
@@ -28,7 +29,7 @@ class ReviewDeadlines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self._answers = KeyedTable(self.output, "answers", ["edit_seq"], no_rows(spark, _ANSWERS))
+        self._answers = KeyedTable(self.output, "answers", ["edit_seq"], schemas.no_rows(spark, _ANSWERS))
 
     def answers(self) -> DataFrame:
         return self._answers.read()
@@ -60,7 +61,8 @@ def _first_answers(events: DataFrame) -> DataFrame:
         OrderedGroups(events, KEY, ["ts", "is_command", "seq"])
         .after(following=min_of("IF(is_command, struct(ts, seq, command), NULL)"))
         .rows.where("NOT is_command")
-        .selectExpr("seq AS edit_seq", *KEY, "ts", "IF(following.ts <= ts + INTERVAL 24 HOURS, following, NULL) AS answer")
+        .withColumn("answer", F.expr("IF(following.ts <= ts + INTERVAL 24 HOURS, following, NULL)"))
+        .selectExpr("seq AS edit_seq", *KEY, "ts", "answer")
         .withColumn("wait_seconds", seconds_between("ts", "answer.ts"))
         .selectExpr("* EXCEPT (answer)", "answer.seq AS command_seq", "answer.command")
     )

@@ -14,7 +14,8 @@ from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.requests import MALFORMED, parse_requests
 from anteroom.operators.tables import as_changes, upsert
 from anteroom.scale.lineage import checkpointed
-from anteroom.sources.outputs import Run, no_rows
+from anteroom.sources.outputs import Run
+from anteroom.sources.schemas import no_rows
 from anteroom.streaming.base import StreamJob, without_repeats
 
 
@@ -90,7 +91,7 @@ class ModeratorSessions(_Monitor):
         self._disorder = disorder
 
     def _prepare(self, commands: DataFrame) -> DataFrame:
-        narrow = commands.where("moderator_id IS NOT NULL").select("seq", "received_at", "ts", "moderator_id", "command")
+        narrow = commands.select("seq", "received_at", "ts", "moderator_id", "command").dropna(subset="moderator_id")
         return (
             without_repeats(narrow, "seq", self._disorder)
             .groupBy("moderator_id", F.window("ts", self._gap))
@@ -107,7 +108,8 @@ class ModeratorSessions(_Monitor):
         slots = checkpointed(batch)
         active = slots.select("moderator_id").distinct()
         stored = self.table().join(active, "moderator_id", "left_semi")
-        sessions = self._chained(upsert(self._slots.read().join(active, "moderator_id", "left_semi"), slots, self._SLOT_KEY))
+        stored_slots = self._slots.read().join(active, "moderator_id", "left_semi")
+        sessions = self._chained(upsert(stored_slots, slots, self._SLOT_KEY))
         # A late command can move a session's start or join two sessions, which retires the old keys.
         retired = stored.join(sessions, self._SESSION_KEY, "left_anti").withColumn("_deleted", F.lit(True))
         changes = as_changes(sessions.join(stored, stored.columns, "left_anti")).unionByName(retired)

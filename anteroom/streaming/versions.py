@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.jobs.incremental import KeyedTable
-from anteroom.operators.stages import live_of, stage_and_live, stage_of
+from anteroom.operators.stages import live_of, stage_of, stores_of
 from anteroom.operators.tables import apply_changes, rows_of
 from anteroom.operators.version_replay import command_entries, edit_entries, replay_versions
 from anteroom.rules import KEY, VERSION_KEY
@@ -44,9 +44,10 @@ class VersionCommandStream(_HistoryStream):
     def _process(self, batch: DataFrame, run: Run) -> None:
         entries = checkpointed(first_deliveries(command_entries(batch, self._types), self.outcomes()))
         replay = replay_versions(self.history(), entries, self._types).computed()
+        moves = replay.steps.where("old_live IS DISTINCT FROM new_live")
         run.write(
             outcomes=replay.steps,
-            live_changes=replay.steps.where("old_live IS DISTINCT FROM new_live").select("seq", *KEY, "old_live", "new_live"),
+            live_changes=moves.select("seq", *KEY, "old_live", "new_live"),
             **self._history.updated(replay.changes()),
         )
 
@@ -72,11 +73,11 @@ class EditStream(_HistoryStream):
         before = checkpointed(rows_of(self.history(), entries))
         replay = replay_versions(before, entries, self._types).computed()
         changes = checkpointed(replay.changes())
-        heads = checkpointed(stage_and_live(apply_changes(before, changes, VERSION_KEY), self._types))
+        fresh = stores_of(apply_changes(before, changes, VERSION_KEY), self._types)
 
         tables = {"outcomes": replay.steps, **self._history.updated(changes)}
         named = entries.select(KEY).distinct()
         for store, table in self._stores.items():
-            rows = named.join(heads.where(f"store = '{store}'"), KEY, "left")
+            rows = named.join(fresh[store], KEY, "left")
             tables |= table.updated(rows.withColumn("_deleted", F.expr("version IS NULL")))
         run.write(**tables)

@@ -13,7 +13,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 
-from anteroom.rules import COMMANDS, EDITABLE, VIEWS
+from anteroom.rules import COMMANDS, EDITABLE, SCORES, VIEWS
 from anteroom.sources import schemas
 from tests.support import arrow_table
 
@@ -31,6 +31,8 @@ TYPES = [
 FLAT_TYPES = ["Comment", "Comment", "Note", "a b/c=é", "Loop", "comment", "", "007", "Wiki"]
 HISTORY_TYPES = ["Wiki", "Wiki", "Review", "Legacy", "Comment"]
 TEXTS = [None, "", " ", "Hello", "hello HTTP://x.example", "ÉCOLE école", "Фу фу", "100%_", "é 🙂", "a\nb"]
+# Near the end of a month, a change to summer time, and a cut-off that comes exactly a day after another time.
+BUSY_TIMES = [datetime(2024, 2, 29, 23), datetime(2024, 3, 10, 1), datetime(2024, 4, 30), datetime(2024, 5, 1)]
 OTHER_SCHEMAS = {"documents": "doc_id bigint, text string, source string", "pages": "page_id bigint, html string"}
 
 
@@ -73,8 +75,8 @@ class HostileSite:
         return {"item_type": self.pick(types), "id": self.pick([*range(1, 14), 2**62 + 1])}
 
     def time(self) -> datetime:
-        day = self.pick([datetime(2024, 2, 29, 23), datetime(2024, 3, 10, 1), datetime(2024, 4, 30), datetime(2024, 5, 1)])
-        return day + timedelta(minutes=15 * self.pick([0, 0, *range(30)]), microseconds=self.pick([0, 0, 0, 1, 999_999]))
+        start, quarters = self.pick(BUSY_TIMES), self.pick([0, 0, *range(30)])
+        return start + timedelta(minutes=15 * quarters, microseconds=self.pick([0, 0, 0, 1, 999_999]))
 
     def scores(self) -> dict:
         return {
@@ -123,14 +125,17 @@ class HostileSite:
         return [row | self.pick(drifts) for row in rows] + [revisions[0] | {"id": self.pick([500, 501])}]
 
     def details(self, revisions: list[dict], values) -> list[dict]:
-        return [row | values() for row in [*self.random.sample(revisions, len(revisions) // 2), revisions[0] | {"id": 600}]]
+        orphan = revisions[0] | {"id": 600}
+        return [row | values() for row in [*self.random.sample(revisions, len(revisions) // 2), orphan]]
 
     def review(self) -> dict:
-        return {"subject_id": self.hot(5), "rating": self.pick([None, 0, 1, 4, 5, 9]), "aspects": self.pick([None, [None, "a"]])}
+        subject, rating = self.hot(5), self.pick([None, 0, 1, 4, 5, 9])
+        return {"subject_id": subject, "rating": rating, "aspects": self.pick([None, [None, "a"]])}
 
     def listing(self) -> dict:
         price = self.pick([None, Decimal("99.99"), Decimal("100.00")])
-        return {"price": price, "place": self.pick([None, {"town": None, "district": 3}, {"town": "Ash", "district": None}])}
+        place = self.pick([None, {"town": None, "district": 3}, {"town": "Ash", "district": None}])
+        return {"price": price, "place": place}
 
     def log(self, serial: str, size: int, entry) -> list[dict]:
         rows = [
@@ -150,10 +155,12 @@ class HostileSite:
     def edit(self) -> dict:
         key = self.key(HISTORY_TYPES)
         is_hot = key == {"item_type": "Wiki", "id": 1}
-        actions = ["new_version", "update", "delete_version"] * 4 + ["UPDATE", "approve"] + ["delete_all"] * (not is_hot)
+        actions = ["new_version", "update", "delete_version"] * 4 + ["UPDATE", "approve"]
+        actions += [] if is_hot else ["delete_all"]
         fields = self.random.sample([*EDITABLE, "lang", "author_id", None], self.random.randrange(6))
         version = self.pick([None, *(range(194, 210) if is_hot else range(9))])
-        return key | self.content() | {"action": self.pick(actions), "version": version, "set_fields": self.pick([None, fields, fields])}
+        row = key | self.content() | {"action": self.pick(actions), "version": version}
+        return row | {"set_fields": self.pick([None, fields, fields])}
 
     def request(self) -> dict:
         command = self.command()
@@ -164,11 +171,13 @@ class HostileSite:
 
     def line(self) -> str | None:
         values = {"title": self.pick(TEXTS), "body": self.pick(TEXTS), "extra": {"id": "x"}}
-        values |= {score: self.pick([None, 0, 1, 0.7, 10.0, 1e300, -2.5]) for score in ("spam_score", "moderation_score")}
+        values |= {score: self.pick([None, 0, 1, 0.7, 10.0, 1e300, -2.5]) for score in SCORES}
         members = self.key(FLAT_TYPES) | dict(self.random.sample(list(values.items()), self.random.randrange(5)))
-        wrong = [{"id": "7"}, {"id": 7.0}, {"id": 2**63}, {"id": None}, {"item_type": 3}, {"title": 5}, {"spam_score": "1"}]
+        wrong = [{"id": value} for value in ("7", 7.0, 2**63, None)]
+        wrong += [{"item_type": 3}, {"title": 5}, {"spam_score": "1"}]
         line = json.dumps(members | self.pick([{}] * 25 + wrong), ensure_ascii=self.pick([True, False]))
-        return self.pick([line] * 25 + [f" {line}\n", None, "", "null", line[:-1], f"{line} x", f"{line},1", f"[{line}]", f"{line}]"])
+        broken = [None, "", "null", line[:-1], f"{line} x", f"{line},1", f"[{line}]", f"{line}]"]
+        return self.pick([line] * 25 + [f" {line}\n", *broken])
 
     def search(self, number: int) -> dict:
         return {

@@ -74,8 +74,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
     columns, rows = run_sql(sql, folder)
     assert result.columns == columns
     actual, expected = rows_in(result), bag(rows)
-    surplus, missing = list(actual - expected), list(expected - actual)
-    assert not surplus and not missing, f"surplus {sorted(surplus, key=repr)[:3]}, missing {sorted(missing, key=repr)[:3]}"
+    surplus, missing = sorted(actual - expected, key=repr), sorted(expected - actual, key=repr)
+    assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
 def _frozen(value):

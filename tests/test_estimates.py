@@ -49,12 +49,14 @@ def test_quantiles_are_stored_values_of_about_the_right_rank(spark, folder):
 
 
 def test_top_spam_sources_include_all_large_ones_and_no_small_ones(spark, folder):
-    sql = f"WITH {FLAT} SELECT client.address, count(*) FROM flat WHERE state = 'spam' AND client.address <> '' GROUP BY ALL"
+    sql = f"""WITH {FLAT} SELECT client.address, count(*)
+        FROM flat WHERE state = 'spam' AND client.address <> '' GROUP BY ALL"""
     exact = dict(run_sql(sql, folder)[1])
     total, reported = sum(exact.values()), scores.approx_top_spam_sources(spark, folder).collect()
     assert {address for address, count in exact.items() if count >= 0.005 * total} <= {row.address for row in reported}
     for address, estimate, total_spam in reported:
-        assert total_spam == total and exact[address] >= 0.004 * total and abs(estimate - exact[address]) <= total / 1000
+        assert total_spam == total and exact[address] >= 0.004 * total
+        assert estimate == pytest.approx(exact[address], abs=total / 1000)
 
 
 def test_sketches_hold_their_bounds_when_they_overflow(spark):
@@ -86,4 +88,5 @@ def test_spot_checks_are_even_and_depend_only_on_the_seed(spark, folder):
         assert len(ids) < 200 or 0.3 < sum(ids.index(row.id) for row in drawn) / len(drawn) / len(ids) < 0.7
     shuffled = site.table("submissions").repartition(5)
     assert rows_in(spot_check_sample(shuffled, site.types)) == rows_in(sample)
-    assert rows_in(spot_check_sample(shuffled, site.types, 5, seed=1)) != rows_in(spot_check_sample(shuffled, site.types, 5))
+    first, second = (rows_in(spot_check_sample(shuffled, site.types, 5, seed)) for seed in (0, 1))
+    assert first != second

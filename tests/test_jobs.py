@@ -11,6 +11,7 @@ from anteroom.functions.scores import nan_as_null
 from anteroom.jobs import records as record_jobs
 from anteroom.jobs import versions as version_jobs
 from anteroom.jobs.endpoint import moderate_requests
+from anteroom.jobs.handlers import notify_about_records
 from anteroom.jobs.monthly import MonthlyReplay
 from anteroom.operators.stages import live_of, stage_of
 from anteroom.plans.shared_sql import FLAT_COMMANDS, flat_replay
@@ -34,8 +35,9 @@ def test_a_wrong_schema_stops_a_job_before_it_writes(site, tmp_path):
     records = site.table("submissions").selectExpr("item_type", "string(id) AS id", "spam_score")
     with pytest.raises(schemas.SchemaError, match="records: id is string, not bigint; moderation_score is missing"):
         record_jobs.apply_command_log(records, site.table("commands"), site.types, tmp_path)
+    edits = site.table("revision_edits").drop("set_fields")
     with pytest.raises(schemas.SchemaError, match="edits: set_fields is missing"):
-        version_jobs.apply_edit_log(site.table("revisions"), site.table("revision_edits").drop("set_fields"), site.types, tmp_path)
+        version_jobs.apply_edit_log(site.table("revisions"), edits, site.types, tmp_path)
     assert not list(tmp_path.iterdir())
 
 
@@ -77,7 +79,7 @@ def test_handlers_get_whole_records_once_even_after_a_failure(site, tmp_path):
         raise ConnectionError
 
     def notify(log, handler):
-        return record_jobs.notify_handlers(records, log, site.types, {"Comment": handler}, tmp_path)
+        return notify_about_records(records, log, site.types, {"Comment": handler}, tmp_path)
 
     def listen(calls):
         heard.extend(calls.collect())
@@ -91,7 +93,9 @@ def test_handlers_get_whole_records_once_even_after_a_failure(site, tmp_path):
     assert set(rows_in(outbox, "seq").values()) == {1}
 
 
-def test_monthly_runs_survive_a_stop_and_put_late_commands_in_their_place(site, hostile_folder, tmp_path, monkeypatch, either_path):
+def test_monthly_runs_survive_a_stop_and_put_late_commands_in_their_place(
+    site, hostile_folder, tmp_path, monkeypatch, either_path
+):
     records, commands = site.table("submissions"), site.table("commands")
     MonthlyReplay(records, site.types, tmp_path).catch_up(commands, through=date(2024, 3, 1))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -117,7 +121,8 @@ def test_the_endpoint_stores_tables_that_agree_with_its_outcomes(site, tmp_path)
     run = moderate_requests(site.table("request_log"), records, history, site.types, tmp_path)
     outcomes = run.read("outcomes")
     assert_stores_agree_with(run.read("history"), run, site.types)
-    assert rows_in(run.read("quarantine"), "request_id") == rows_in(outcomes.where("outcome = 'malformed'"), "request_id")
+    malformed = outcomes.where("outcome = 'malformed'")
+    assert rows_in(run.read("quarantine"), "request_id") == rows_in(malformed, "request_id")
     lost = records.count() + history.count() - run.read("records").count() - run.read("history").count()
     assert lost == outcomes.where("outcome = 'applied' AND new_state IS NULL").count() > 0
     heard = outcomes.where("old_state <> new_state AND item_type IN ('Comment', 'Note', 'Wiki', 'Loop')")
@@ -138,8 +143,8 @@ def test_the_edit_log_leaves_consistent_stores_and_a_quarantine(site, tmp_path):
 
 
 def test_repaired_stores_need_no_further_repair(site, tmp_path):
-    history = site.table("revisions")
-    first = version_jobs.repair_stores(history, site.table("stage_copies"), site.table("live_copies"), site.types, tmp_path)
+    history, stage, live = (site.table(name) for name in ("revisions", "stage_copies", "live_copies"))
+    first = version_jobs.repair_stores(history, stage, live, site.types, tmp_path)
     assert_stores_agree_with(history, first, site.types)
     second = version_jobs.repair_stores(history, first.read("stage"), first.read("live"), site.types, tmp_path)
     assert not first.read("repairs").isEmpty() and second.read("repairs").isEmpty()

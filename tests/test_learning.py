@@ -21,7 +21,8 @@ def test_spam_scores_rank_unseen_verdicts_well_and_the_stored_model_repeats_them
     run = Output(spark, tmp_path).run(0)
     assert area >= 0.8 and run.read("quality").first().area_under_roc == pytest.approx(area, abs=0.005)
 
-    later = classifier.with_probability(features.submission_tokens(site.table("submissions")), classifier.load_model(run))
+    model = classifier.load_model(run)
+    later = classifier.with_probability(features.submission_tokens(site.table("submissions")), model)
     both = later.toPandas().merge(scored, on=["item_type", "id"])
     assert (both.probability == both.spam_probability).all()
 
@@ -34,7 +35,9 @@ def test_approval_odds_beat_the_base_rate_on_later_drafts(spark, data_dir):
     assert error <= 0.7 * ((train.was_approved.mean() - test.was_approved) ** 2).mean()
 
 
-@pytest.mark.parametrize("query", [learning.learn_spam_scores, learning.learn_approval_odds, learning.learn_user_moderation])
+@pytest.mark.parametrize(
+    "query", [learning.learn_spam_scores, learning.learn_approval_odds, learning.learn_user_moderation]
+)
 def test_odd_rows_all_get_a_probability(spark, hostile_folder, tiny_limits, query):
     scored = query(spark, hostile_folder).toPandas()
     assert len(scored) and scored.iloc[:, -1].between(0, 1).all() and not scored.duplicated(["item_type", "id"]).any()
@@ -68,8 +71,12 @@ def test_weighted_votes_beat_a_majority_of_careless_users(spark):
     random = Random(3)
     truth = [random.random() < 0.5 for _ in range(600)]
     reliability = [0.95] * 8 + [0.5] * 14 + [0.2] * 2
+
+    def judge(user: int, good: bool) -> str:
+        return "approve" if good == (random.random() < reliability[user]) else "isspam"
+
     rows = [
-        (number * 100 + user, "Note", number, "any", "approve" if good == (random.random() < reliability[user]) else "isspam", user)
+        (number * 100 + user, "Note", number, "any", judge(user, good), user)
         for number, good in enumerate(truth)
         for user in random.sample(range(len(reliability)), 7)
     ]

@@ -56,7 +56,8 @@ def test_sorted_tables_are_in_order_across_their_files(spark, tmp_path):
 
 def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
     output, expected = Output(spark, tmp_path), {1: "initial", 2: "initial"}
-    keyed = KeyedTable(output, "notes", ["id"], table(spark, "id int, text string", list(expected.items())), snapshot_every=4)
+    initial = table(spark, "id int, text string", list(expected.items()))
+    keyed = KeyedTable(output, "notes", ["id"], initial, snapshot_every=4)
     for number, text in [(1, "a"), (2, None), (2, "b"), (1, None), (3, "c"), (3, "d")]:
         changes = table(spark, "id int, text string, _deleted boolean", [(number, text, text is None)])
         output.publish(**keyed.updated(changes))

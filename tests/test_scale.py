@@ -67,7 +67,10 @@ def test_pages_match_slices_of_a_sorted_list(spark, ordered, groups):
     wanted = [("hot", page) for page in (0, 1, 1, 17, len(groups["hot"]) // 7, 900)] + [('key"3', 0), ("absent", 0)]
     pages = ordered.pages(table(spark, "key string, page bigint", wanted), 7)
     assert rows_in(pages, "page", "position", "serial") == bag(
-        (page, index + 1, row[2]) for key, page in wanted for index, row in enumerate(groups.get(key, [])) if index // 7 == page
+        (page, index + 1, row[2])
+        for key, page in wanted
+        for index, row in enumerate(groups.get(key, []))
+        if index // 7 == page
     )
 
 

@@ -61,7 +61,8 @@ def test_stage_and_live_follow_version_numbers(history, types):
     ],
 )
 def test_views_overlap_while_a_draft_waits(history, types, view, shown):
-    assert versions_in(stages.versioned_view(stages.stage_of(history), stages.live_of(history, types), types, view)) == shown
+    stage, live = stages.stage_of(history), stages.live_of(history, types)
+    assert versions_in(stages.versioned_view(stage, live, types, view)) == shown
 
 
 def test_the_default_view_is_live_and_unknown_views_are_refused(history, types):
@@ -81,7 +82,9 @@ def test_a_search_never_brings_back_a_superseded_version(spark, history, types):
 def test_publishing_replaces_even_a_newer_row_and_skips_unknown_versions(spark, history):
     named = table(spark, schemas.VERSION_KEYS, [("Wiki", 8, 1), ("Wiki", 8, 2), ("Wiki", 6, 7), ("Wiki", 1, 1)])
     published = stages.publish_versions(history, named, stages.stage_of(history).where("id IN (6, 8)"))
-    assert rows_in(published, "id", "title", "change") == bag([(8, "v2", "replaced"), (6, "v3", "kept"), (1, "v1", "inserted")])
+    assert rows_in(published, "id", "title", "change") == bag(
+        [(8, "v2", "replaced"), (6, "v3", "kept"), (1, "v1", "inserted")]
+    )
 
 
 @pytest.mark.parametrize("reset_scores, score", [(False, 1.0), (True, 0.0)])
