@@ -9,7 +9,7 @@ from anteroom.operators.requests import MALFORMED, parse_requests
 from anteroom.operators.tables import union_of
 from anteroom.operators.version_replay import command_entries, replay_versions
 from anteroom.rules import KEY
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import parked
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Run, Split
 
@@ -37,7 +37,7 @@ def moderate_requests(
     malformed = parsed.where(MALFORMED).drop(*KEY, "expected_state", "command")
     commands = parsed.where(f"NOT {MALFORMED}").selectExpr("request_id AS seq", *KEY, "expected_state", "command")
 
-    flat = checkpointed(replay_commands(records, commands, types))
+    flat = parked(replay_commands(records, commands, types))
     versioned = replay_versions(history, command_entries(commands, types), types).computed()
     applied = flat.where("outcome = 'applied'").withColumnRenamed("found_state", "old_state")
     outcomes = union_of(
@@ -62,4 +62,4 @@ def moderate_requests(
 
 def _parsed_once_each(requests: DataFrame) -> DataFrame:
     schemas.require(requests, schemas.REQUESTS, "requests")
-    return checkpointed(parse_requests(requests.dropDuplicates(["request_id"])))
+    return parked(parse_requests(requests.dropDuplicates(["request_id"])))

@@ -8,7 +8,7 @@ from anteroom.operators import flat_replay, intake
 from anteroom.operators.states import put_under_moderation
 from anteroom.operators.tables import shaped_like
 from anteroom.rules import KEY
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import parked
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Run, Split
 
@@ -28,7 +28,7 @@ def ingest_writes(records: DataFrame, writes: DataFrame, folder: str | None) ->
     """Upsert raw JSON writes. Invalid ones go to ``quarantine``; ``written`` counts the others per record."""
     schemas.require(records, schemas.WRITABLE_RECORDS, "records")
     schemas.require(writes, schemas.WRITES, "writes")
-    parsed = checkpointed(intake.parse_writes(writes))
+    parsed = parked(intake.parse_writes(writes))
     return store_records(
         shaped_like(intake.merge_writes(intake.with_write_marks(records), parsed), records),
         folder,
@@ -41,7 +41,7 @@ def apply_command_log(records: DataFrame, commands: DataFrame, types: ContentTyp
     """Replay commands. Those that did not apply go to ``refused``; ``applied`` counts the others per record."""
     schemas.require(records, schemas.RECORDS, "records")
     schemas.require(commands, schemas.COMMANDS, "commands")
-    steps = checkpointed(flat_replay.replay_commands(records, commands, types))
+    steps = parked(flat_replay.replay_commands(records, commands, types))
     return store_records(
         flat_replay.records_after(records, steps, types),
         folder,

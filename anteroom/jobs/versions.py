@@ -10,7 +10,7 @@ from anteroom.operators import stages
 from anteroom.operators.tables import apply_changes, labelled, rows_of
 from anteroom.operators.version_replay import VersionReplay, command_entries, edit_entries, replay_versions
 from anteroom.rules import KEY
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import parked
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Run, Split
 
@@ -50,7 +50,7 @@ def refresh_stores(
     _require_histories(history=history, stage=stage, live=live)
     if isinstance(changed, datetime):
         changed = stages.changed_since(history, stage, live, changed)
-    changed = checkpointed(changed.select(KEY).distinct())
+    changed = parked(changed.select(KEY).distinct())
     fresh = stages.stores_of(rows_of(history, changed), types)
     return Output(history.sparkSession, folder).publish(
         stage=stages.refresh_store(stage, fresh["stage"], changed),
@@ -70,7 +70,7 @@ def repair_stores(
     stored = {"stage": stage, "live": live}
     wanted = stages.stores_of(history, types)
     drift = {store: stages.find_drift(wanted[store], stored[store]) for store in stored}
-    repairs = checkpointed(labelled("store", drift))
+    repairs = parked(labelled("store", drift))
     with Output(history.sparkSession, folder).new_run() as run:
         run.write(
             repairs=repairs.selectExpr("store", *KEY, "action", "stored_version", "version AS wanted_version"),

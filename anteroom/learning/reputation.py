@@ -69,11 +69,10 @@ def _judged_by_others(weighted: DataFrame, busy_records: HeavyKeys) -> DataFrame
     is_right = F.expr(f"IF(voters > 1, 1 / (1 + exp(weight - vote * total - {_PRIOR_WEIGHT}D)), NULL)")
     right_votes = f"coalesce(sum(is_right), 0) + {_PRIOR_VOTES * _PRIOR_RELIABILITY}D"
     reliability = F.expr(f"({right_votes}) / (count(is_right) + {_PRIOR_VOTES}) AS reliability")
-    reputations, _ = parked(
+    return parked(
         busy_records.join(weighted, totals, "inner", ["user_id"])
         .withColumn("is_right", is_right)
         .groupBy("user_id")
         .agg(F.expr("count(*) AS votes"), reliability)
         .withColumn("weight", F.expr("greatest(ln(reliability / (1 - reliability)), 0D)"))
     )
-    return reputations

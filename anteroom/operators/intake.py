@@ -7,7 +7,7 @@ remember which write that was, so writes may be merged in any order and any numb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.operators.tables import shaped_like
+from anteroom.operators.tables import shaped_like, union_of
 from anteroom.rules import EDITABLE, KEY, SCORES
 
 # For each member of a line: its column type, and the JSON types it may have as Spark names them.
@@ -87,5 +87,7 @@ def merge_writes(records: DataFrame, parsed: DataFrame) -> DataFrame:
         mark, kept = f"{field}_written_by", f"nvl2(_stored, {field}, 0D)" if field in SCORES else field
         values[field] = f"IF(_{field}.write_id = greatest(_{field}.write_id, {mark}), _{field}.value, {kept})"
         values[mark] = f"greatest(_{field}.write_id, {mark})"
-    merged = records.withColumn("_stored", F.lit(True)).join(patches, KEY, "full")
+    # Unlike a full outer join, these two leave the stored rows unshuffled when the writes are few.
+    existing = records.withColumn("_stored", F.lit(True)).join(patches, KEY, "left")
+    merged = union_of([existing, patches.join(records, KEY, "left_anti")])
     return shaped_like(merged.withColumns({name: F.expr(value) for name, value in values.items()}), records)

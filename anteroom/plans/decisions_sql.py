@@ -1,6 +1,6 @@
 """The results of the queries in ``decisions``, stated in DuckDB's SQL."""
 
-from anteroom.plans.shared_sql import FLAT, REQUESTS, VERSIONED_TYPES, flat_replay, state, version_replay
+from anteroom.plans.shared_sql import FLAT, FLAT_COMMANDS, REQUESTS, VERSIONED_TYPES, flat_replay, state, version_replay
 
 
 def _in_bulk(command: str, spam_score: str, moderation_score: str) -> str:
@@ -41,6 +41,18 @@ SELECT seq, item_type, id, new_state, steps.spam_score, steps.moderation_score,
 FROM steps JOIN flat USING (item_type, id) WHERE found_state <> new_state AND has_handler
 """
 
+# Each month's table is a fresh replay of everything received up to its end.
+RESUME_COMMAND_REPLAY = f"""
+WITH RECURSIVE months AS (SELECT DISTINCT date_trunc('month', received_at)::DATE AS run_month FROM commands),
+received AS (FROM {FLAT_COMMANDS} JOIN months ON date_trunc('month', received_at) <= run_month),
+{flat_replay("received", "(SELECT *, unnest(ARRAY(FROM months)) AS run_month FROM flat)", "run_month, item_type, id")}
+SELECT run_month, count(*) FILTER (state = 'approved') AS approved,
+       count(*) FILTER (state = 'unapproved') AS unapproved, count(*) FILTER (state = 'spam') AS spam,
+       (SELECT count(*) FROM submissions) - count(state) AS deleted
+FROM months LEFT JOIN survivors USING (run_month)
+GROUP BY run_month
+"""
+
 PARSE_COMMAND_PATHS = f"WITH {REQUESTS} FROM requests"
 
 MODERATE_REQUEST_LOG = f"""

@@ -94,16 +94,16 @@ written AS (
 FLAT_COMMANDS = f"(SELECT DISTINCT * FROM commands WHERE item_type NOT IN {VERSIONED_TYPES})"
 
 
-def flat_replay(commands: str = FLAT_COMMANDS) -> str:
+def flat_replay(commands: str = FLAT_COMMANDS, records: str = "flat", key: str = "item_type, id") -> str:
     """``steps`` and the ``survivors`` of a replay of distinct commands on submissions."""
     return f"""{FLAT},
-flat_log AS (SELECT *, row_number() OVER (PARTITION BY item_type, id ORDER BY seq) AS n FROM {commands}),
+flat_log AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY seq) AS n FROM {commands}),
 flat_walk AS (
-    SELECT item_type, id, 0::BIGINT AS n, s, m, NULL::VARCHAR AS found_state, false AS applied,
+    SELECT {key}, 0::BIGINT AS n, s, m, NULL::VARCHAR AS found_state, false AS applied,
            spam_score, moderation_score, state
-    FROM flat
+    FROM {records}
     UNION ALL
-    SELECT w.item_type, w.id, c.n, s, m, state,
+    SELECT {key}, n, s, m, state,
            state IS NOT NULL AND command IN {COMMAND_NAMES}
                AND if(expected_state = 'approved_if_latest', 'approved', expected_state) IN ('any', state) AS hit,
            CASE WHEN NOT hit OR command = 'unapprove' THEN spam_score
@@ -112,17 +112,17 @@ flat_walk AS (
                 WHEN command = 'approve' THEN m ELSE 0 END AS next_moderation,
            CASE WHEN state IS NOT NULL AND NOT (hit AND command = 'delete')
                 THEN {state('next_spam', 'next_moderation')} END
-    FROM flat_walk w JOIN flat_log c ON c.item_type = w.item_type AND c.id = w.id AND c.n = w.n + 1),
+    FROM (SELECT * REPLACE (n + 1 AS n) FROM flat_walk) JOIN flat_log USING ({key}, n)),
 steps AS (
     SELECT c.*, found_state, state AS new_state, spam_score, moderation_score,
            CASE WHEN command NOT IN {COMMAND_NAMES} THEN 'invalid_command'
                 WHEN found_state IS NULL THEN 'not_found'
                 WHEN NOT applied THEN 'state_mismatch' ELSE 'applied' END AS outcome
-    FROM flat_log c LEFT JOIN flat_walk USING (item_type, id, n)),
+    FROM flat_log c LEFT JOIN flat_walk USING ({key}, n)),
 survivors AS (
-    SELECT item_type, id, spam_score, moderation_score, state, count(nullif(applied, false)) OVER record AS applied
+    SELECT {key}, spam_score, moderation_score, state, count(nullif(applied, false)) OVER record AS applied
     FROM flat_walk
-    WINDOW record AS (PARTITION BY item_type, id)
+    WINDOW record AS (PARTITION BY {key})
     QUALIFY n = max(n) OVER record AND state IS NOT NULL)"""
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.scale.lineage import parked
+from anteroom.scale.lineage import parked, parked_and_counted
 from anteroom.scale.skew import group_limit, lookup_join
 
 
@@ -15,25 +15,25 @@ def follow_to_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     Nodes are unique, and link to each other, within the ``scope`` columns. Chains that break off or run
     into a cycle give no row. Each pass lets a node jump to where its target points, doubling its reach.
     """
-    pointers = nodes.selectExpr(
+    first_hops = nodes.selectExpr(
         *scope,
         "node",
         "coalesce(parent, node) AS target",
         "bigint(parent IS NOT NULL) AS steps",
         "parent IS NULL AS done",
     )
-    pointers, counts = parked(pointers, arrived="done", underway="NOT done")
+    pointers, (arrived, remaining) = parked_and_counted(first_hops, "done", "NOT done")
     finished = pointers.where("done")
     # Depths have no gaps, so after a pass in which nobody arrives, nobody ever will.
-    while counts["arrived"] and counts["underway"]:
+    while arrived and remaining:
         underway = pointers.where("NOT done")
         onward = finished.unionByName(underway).selectExpr(
             *scope, "node AS target", "struct(target, steps, done) AS hop"
         )
-        jumped = _join(underway, counts["underway"], onward, [*scope, "target"], "inner", ["node"]).selectExpr(
+        jumped = _join(underway, remaining, onward, [*scope, "target"], "inner", ["node"]).selectExpr(
             *scope, "node", "hop.target", "steps + hop.steps AS steps", "hop.done"
         )
-        pointers, counts = parked(jumped, arrived="done", underway="NOT done")
+        pointers, (arrived, remaining) = parked_and_counted(jumped, "done", "NOT done")
         finished = finished.unionByName(pointers.where("done"))
     return finished.selectExpr(*scope, "node", "target AS root", "steps")
 
@@ -46,17 +46,16 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     """
     known = nodes.join(nodes.selectExpr("node AS parent"), "parent", "left_semi")
     found = nodes.selectExpr("node", "node AS ancestor", "0L AS steps").unionByName(
-        known.where("node <> parent").selectExpr("node", "parent AS ancestor", "1L AS steps")
+        known.selectExpr("node", "parent AS ancestor", "1L AS steps")
     )
-    reach = 1
-    while True:
+    reach, unfinished = 1, True
+    while unfinished:
         jumps = found.where(f"steps = {reach}").selectExpr("node AS ancestor", "ancestor AS beyond")
         further = found.join(jumps, "ancestor").selectExpr("node", "beyond AS ancestor", f"steps + {reach} AS steps")
         nearest = found.unionByName(further).groupBy("node", "ancestor").agg(F.expr("min(steps) AS steps"))
         reach *= 2
-        found, counts = parked(nearest, unfinished=f"steps = {reach}")
-        if not counts["unfinished"]:
-            return found.drop("steps")
+        found, (unfinished,) = parked_and_counted(nearest, f"steps = {reach}")
+    return found.drop("steps")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -78,16 +77,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         if components is None:
             components = roots.withColumnRenamed("root", "component")
         else:
-            components, _ = parked(_renamed(components, node_bound, "component", roots, "node"))
+            components = parked(_renamed(components, node_bound, "component", roots, "node"))
         links = _renamed(links, link_count, "a", roots, "b").distinct()
         links, link_count = _distinct_links(_renamed(links, link_count, "b", roots, "a"))
     return links.selectExpr("a AS node", "b AS component") if components is None else components
 
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
-    ordered = links.where("a <> b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high").toDF("a", "b")
-    stored, counts = parked(ordered.distinct(), links="true")
-    return stored, counts["links"]
+    """Each link between two different nodes once, with the lower one as ``a``, and their number."""
+    ordered = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    stored, (count,) = parked_and_counted(ordered.distinct(), "true")
+    return stored, count
 
 
 def _renamed(rows: DataFrame, at_most: int, column: str, roots: DataFrame, spread_by: str) -> DataFrame:

@@ -31,14 +31,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def parked(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """Write rows as a table and read it back, counting on the way the rows that meet each condition.
+def parked(rows: DataFrame) -> DataFrame:
+    """Compute rows once by writing them as a table, for when the joins that follow depend on their size.
 
-    Loops use this instead of a checkpoint, which would inherit a size estimate that every self-join
-    squares. A written table has its true size, so Spark can choose each join well.
+    A checkpoint inherits its plan's size estimate, which every join multiplies. A written table has its true
+    size, so Spark can broadcast it if it is small and leave a large table unshuffled.
     """
-    spark = rows.sparkSession
-    folder, observation = scratch_folder(spark), Observation()
-    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
-    (rows.observe(observation, *counts) if counts else rows).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get if counts else {}
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def parked_and_counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
+    """Park rows, and count on the way how many meet each SQL condition."""
+    observation = Observation()
+    counts = {f"count{index}": condition for index, condition in enumerate(conditions)}
+    stored = parked(rows.observe(observation, *(F.count_if(F.expr(test)).alias(name) for name, test in counts.items())))
+    return stored, [observation.get[name] for name in counts]

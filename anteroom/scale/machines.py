@@ -27,10 +27,11 @@ def run_machine(
     """
     if not heavy:
         return _walk(events, starts, keys, serial, absent)
-    ordinary, long_logs = heavy.split(events)
+    ordinary, long_logs = heavy.split(events, [serial])
     lowest, highest = long_logs.agg(F.min(serial), F.max(serial)).first()
     span = 0 if lowest is None else highest - lowest
-    in_blocks = _walk_in_blocks(long_logs, heavy.split(starts)[1], keys, serial, absent, span)
+    _, their_starts = heavy.split(starts, keys)
+    in_blocks = _walk_in_blocks(long_logs, their_starts, keys, serial, absent, span)
     return _walk(ordinary, starts, keys, serial, absent).unionByName(in_blocks)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from anteroom.scale.lineage import checkpointed
 from anteroom.scale.skew import estimated_sizes, group_limit, join_few
 
 _MIN_SLICES, _MAX_SLICES = 2**11, 2**15
@@ -49,7 +50,9 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
     The order must tell the rows of a group apart. Group sizes are estimated on construction, from
-    ``like`` if given: a cheaper table in which the same columns are spread in about the same way.
+    ``like`` if the rows are costly to compute: a table in which the same columns are spread in about the same
+    way. Such rows are checkpointed if a group has to be cut, since they are then read more than once.
+
     What slices carry over is at most two rows per cut, and is broadcast unless ``large_totals`` says
     that the totals hold values of unbounded size, such as texts.
     """
@@ -67,7 +70,7 @@ class OrderedGroups:
         self._cuts = self._cut_points(rows if like is None else like)
         self._rows = rows
         if self._cuts:
-            self._rows = self._sliced(rows)
+            self._rows = self._sliced(rows if like is None else checkpointed(rows))
             cuts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.concat(*self._cuts)))
             cut_keys = cuts.select(F.struct(*keys).alias("_keys"))
             self._cut_groups = self._rows.join(F.broadcast(cut_keys), "_keys", "left_semi")

@@ -42,52 +42,61 @@ def estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 class HeavyKeys:
     """The keys of a table that exceed the group limit; false if there are none.
 
-    Finding them reads only the key columns and shuffles only a sample. The list is broadcast if it is
-    short, and joined from the checkpoint folder otherwise.
+    Finding them reads only the key columns and shuffles only a sample. If there are more than may be
+    broadcast, only the heaviest are salted in joins: each of the others then holds a tiny share of the table.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         limit, most = group_limit(spark), broadcast_limit(spark)
-        heavy = (
-            estimated_sizes(rows, keys)
-            .where(f"_size > {limit}")
-            .selectExpr("_group", f"int(least(ceil(4 * _size / {limit}), {_MAX_SALTS})) AS _salts")
-        )
-        first = heavy.limit(most + 1).toArrow()
+        heavy = estimated_sizes(rows, keys).where(f"_size > {limit}")
         self._keys = list(keys)
-        self._table = None
-        if first.num_rows > most:
-            self._table = checkpointed(heavy)
-        elif first.num_rows:
-            self._table = F.broadcast(spark.createDataFrame(first, heavy.schema))
+        self._all = self._salted = None
+        heaviest = heavy.limit(most + 1).toArrow()
+        if heaviest.num_rows > most:
+            self._all = checkpointed(heavy)
+            heaviest = self._all.orderBy(F.desc("_size")).limit(most).toArrow()
+        if heaviest.num_rows:
+            salts = f"int(least(ceil(4 * _size / {limit}), {_MAX_SALTS})) AS _salts"
+            self._salted = F.broadcast(spark.createDataFrame(heaviest, heavy.schema).selectExpr("_group", salts))
 
     def __bool__(self) -> bool:
-        return self._table is not None
+        return self._salted is not None or self._all is not None
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split(self, rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of heavy keys."""
-        marked = self._with_salts(rows)
-        return marked.where("_salts IS NULL").drop("_salts"), marked.where("_salts > 0").drop("_salts")
+        if self._all is None:
+            marked = self._with_salts(rows).withColumnRenamed("_salts", "_heavy")
+        else:
+            marked = self.join(rows, self._all.selectExpr("_group.*", "1 AS _heavy"), "left", spread_by)
+        return marked.where("_heavy IS NULL").drop("_heavy"), marked.where("_heavy IS NOT NULL").drop("_heavy")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
-        """Join ``rows`` (inner, left, semi or anti) to a table that has few rows per key.
+        """Join ``rows`` to a table that has few rows per key. For a right join, they must be the rows sampled.
 
         The rows of a heavy key are dealt out by a hash of ``spread_by``, and only that key's lookup rows
         are repeated to meet them. A hash, unlike a random salt, sends a retried task's rows the same way.
         """
-        if not self:
+        if self._salted is None:
             return rows.join(lookup, self._keys, how)
         salt = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_salts, 1)"))
-        every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
         dealt = self._with_salts(rows).withColumn("_salt", salt).drop("_salts")
-        repeated = self._with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
-        return dealt.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+        can_match = " AND ".join(f"{key} IS NOT NULL" for key in self._keys)
+        repeated = (
+            self._with_salts(lookup)
+            .withColumn("_salts", F.expr(f"IF({can_match}, _salts, NULL)"))
+            .withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
+        )
+        joined = dealt.withColumn("_dealt", F.lit(True)).join(repeated, [*self._keys, "_salt"], how)
+        if how == "right":
+            # A heavy key does have rows, so a repetition that met none is no unmatched lookup row.
+            joined = joined.where("_dealt OR _salts IS NULL")
+        return joined.drop("_salt", "_salts", "_dealt")
 
     def _with_salts(self, rows: DataFrame) -> DataFrame:
-        if not self:
+        if self._salted is None:
             return rows.withColumn("_salts", F.expr("int(NULL)"))
-        return rows.withColumn("_group", F.struct(*self._keys)).join(self._table, "_group", "left").drop("_group")
+        return rows.withColumn("_group", F.struct(*self._keys)).join(self._salted, "_group", "left").drop("_group")
 
 
 def lookup_join(

@@ -51,9 +51,13 @@ class ReviewDeadlines(StreamJob):
 
 
 def _near(rows: DataFrame, events: DataFrame, days: int) -> DataFrame:
-    """The rows that share their record with an event and fall on its day, or ``days`` from it."""
+    """The rows that share their record with an event and fall on its day, or ``days`` from it.
+
+    A plain bound on time comes first, so that the scan skips old files.
+    """
     around = events.selectExpr(*KEY, f"explode(array(date(ts), date_add(date(ts), {days}))) AS day").distinct()
-    return join_few(rows.selectExpr("*", "date(ts) AS day"), around, [*KEY, "day"], "left_semi", ["seq"]).drop("day")
+    recent = rows.where(F.col("ts") >= events.selectExpr("min(ts) - INTERVAL 2 DAYS").scalar())
+    return join_few(recent.selectExpr("*", "date(ts) AS day"), around, [*KEY, "day"], "left_semi", ["seq"]).drop("day")
 
 
 def _first_answers(events: DataFrame) -> DataFrame:

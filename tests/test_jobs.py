@@ -13,6 +13,7 @@ from anteroom.jobs import versions as version_jobs
 from anteroom.jobs.endpoint import moderate_requests
 from anteroom.jobs.handlers import notify_about_records
 from anteroom.jobs.monthly import MonthlyReplay
+from anteroom.jobs.retention import prune_history
 from anteroom.operators.stages import live_of, stage_of
 from anteroom.plans.shared_sql import FLAT_COMMANDS, flat_replay
 from anteroom.rules import KEY, SCORES, STATES
@@ -158,10 +159,10 @@ def test_refreshing_every_key_equals_a_full_rebuild(site, tmp_path):
 
 def test_pruning_loses_nothing_and_a_second_time_removes_nothing(site, tmp_path):
     history = site.table("revisions")
-    first = version_jobs.prune_history(history, site.types, tmp_path)
+    first = prune_history(history, site.types, tmp_path)
     assert rows_in(first.read("history")) + rows_in(first.read("archive")) == rows_in(history)
     assert rows_in(live_of(first.read("history"), site.types)) == rows_in(live_of(history, site.types))
-    assert version_jobs.prune_history(first.read("history"), site.types, tmp_path).read("archive").isEmpty()
+    assert prune_history(first.read("history"), site.types, tmp_path).read("archive").isEmpty()
 
 
 def test_the_command_line_runs_jobs_and_saves_reports(spark, hostile_folder, tmp_path, capsys):

@@ -5,8 +5,12 @@ import re
 import pytest
 
 from anteroom import Output, Site
+from anteroom.operators.decisions import decide
+from anteroom.operators.flat_replay import records_after, replay_commands
 from anteroom.operators.states import flat_view
+from anteroom.operators.version_replay import edit_entries, replay_versions
 from anteroom.plans import decisions, queues, scores
+from anteroom.sources.catalog import save_bucketed
 from anteroom.sources.outputs import Split
 from tests.support import settings
 
@@ -62,3 +66,23 @@ def test_nine_threshold_candidates_cost_one_scan_per_table(spark, site, plan_of)
 def test_searches_meet_entries_through_an_equi_join(spark, site, plan_of):
     plan = plan_of(queues.queue_page_summary(spark, site.folder))
     assert "BroadcastHashJoin" in plan and not re.search("NestedLoop|Cartesian", plan)
+
+
+def shuffles_text(plan: str) -> bool:
+    return bool(re.search(r"Exchange\nInput .*\blang#", plan))
+
+
+def test_changes_to_bucketed_tables_do_not_shuffle_their_content(site, plan_of, tmp_path):
+    commands, edits, types = site.table("commands"), site.table("revision_edits"), site.types
+    records = save_bucketed(site.table("submissions"), "bucketed_records", 8, str(tmp_path / "records"))
+    history = save_bucketed(site.table("revisions"), "bucketed_history", 8, str(tmp_path / "history"))
+    assert shuffles_text(plan_of(decide(site.table("submissions"), commands, types, "approve")))
+    assert not shuffles_text(plan_of(decide(records, commands, types, "approve")))
+    assert not shuffles_text(plan_of(records_after(records, replay_commands(records, commands, types), types)))
+    assert not shuffles_text(plan_of(replay_versions(history, edit_entries(edits), types).computed().edited_history()))
+
+
+def test_a_replay_of_edits_reads_the_stored_texts_once(site, plan_of):
+    replay = replay_versions(site.table("revisions"), edit_entries(site.table("revision_edits")), site.types)
+    assert "lang" not in plan_of(replay.steps)
+    assert plan_of(replay.computed().edited_history()).count("revisions.parquet") == 1

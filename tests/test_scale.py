@@ -87,7 +87,7 @@ def test_a_dominant_key_is_joined_by_many_tasks(spark):
         assert largest_share(lookup_join(rows, lookup, ["key"], "left", ["id"])) < 0.2
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_rows", ["1000", "1"])
 def test_a_salted_join_equals_a_plain_one(spark, tiny_limits, how, broadcast_rows):
     rows = spark.range(300).selectExpr("CASE WHEN id % 4 = 0 THEN id WHEN id % 4 < 3 THEN id % 4 END AS key", "id")
@@ -98,10 +98,12 @@ def test_a_salted_join_equals_a_plain_one(spark, tiny_limits, how, broadcast_row
         assert rows_in(join_few(rows, lookup, ["key"], how, ["id"])) == expected
 
 
-def test_only_keys_above_the_limit_are_heavy(spark, tiny_limits):
-    rows = spark.range(100).selectExpr("greatest(id, 80) AS key")
-    ordinary, heavy = HeavyKeys(rows, ["key"]).split(rows)
-    assert (ordinary.count(), heavy.count()) == (19, 81)
+@pytest.mark.parametrize("broadcast_rows", ["1000", "1"])
+def test_only_keys_above_the_limit_are_heavy(spark, tiny_limits, broadcast_rows):
+    rows = spark.range(130).selectExpr("least(greatest(id, 80), 100) AS key", "id")
+    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        ordinary, heavy = HeavyKeys(rows, ["key"]).split(rows, ["id"])
+    assert (ordinary.count(), heavy.count()) == (19, 111)
     assert not HeavyKeys(ordinary, ["key"])
 
 
