@@ -35,6 +35,7 @@ class MonthlyReplay:
     def catch_up(self, commands: DataFrame, through: date = date.max) -> None:
         """Do the runs that are not finished, oldest first. Use ``through`` to leave out a month still open."""
         schemas.require(commands, f"{schemas.COMMANDS}, received_at timestamp_ntz", "commands")
+        # One row per month, so the calendar bounds what is collected.
         months = sorted(row[0] for row in commands.select(month_of("received_at")).distinct().collect())
         log = self._types.unversioned(commands).select(*COMMAND_COLUMNS, "received_at")
         heavy = HeavyKeys(log, KEY)

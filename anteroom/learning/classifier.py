@@ -32,18 +32,14 @@ def train_and_score(examples: DataFrame, folder: str | None, penalty: float = 0.
     model = _fit(examples.where("split = 'train'"), penalty)
     with Output(examples.sparkSession, folder).new_run() as run:
         model.save(f"{run.folder}/model")
-        run.write(scores=with_probability(examples, load_model(run)))
+        run.write(scores=score_with_stored_model(examples, run))
         run.write(quality=_quality(run.read("scores").where("split = 'test'")))
     return run
 
 
-def load_model(run: Run) -> LogisticRegressionModel:
-    """The model that an earlier run stored."""
-    return LogisticRegressionModel.load(f"{run.folder}/model")
-
-
-def with_probability(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """The rows with the ``probability`` of a true label in place of their tokens."""
+def score_with_stored_model(examples: DataFrame, run: Run) -> DataFrame:
+    """The rows with the ``probability`` of a true label in place of their tokens, by the model that a run holds."""
+    model = LogisticRegressionModel.load(f"{run.folder}/model")
     kept = [column for column in examples.columns if column != "tokens"]
     scored = model.transform(_hashed(examples, model.numFeatures))
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -1,12 +1,13 @@
-"""One decision for many flat records at once."""
+"""One decision for many records at once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.functions.scores import state_of, written_score
+from anteroom.operators.states import history_view
 from anteroom.operators.tables import shaped_like
-from anteroom.rules import DECISIONS, KEY, SCORES
+from anteroom.rules import DECISIONS, KEY, SCORES, VERSION_KEY
 from anteroom.scale.skew import lookup_join
 
 
@@ -26,6 +27,17 @@ def decide_for_authors(records: DataFrame, authors: DataFrame, types: ContentTyp
     return _rescore(lookup_join(records, chosen, ["author_id"], "left", KEY), records, types, decision)
 
 
+def decide_versions(history: DataFrame, targets: DataFrame, types: ContentTypes, decision: str, view: str) -> DataFrame:
+    """Like ``decide``, for the version that a view shows of each targeted record, if it shows one.
+
+    This cannot always be repeated without effect: a second ``unapprove`` meets the next older live version.
+    """
+    versions = history.select(*VERSION_KEY, *SCORES)
+    shown = history_view(versions, types, view).join(targets.select(KEY).distinct(), KEY)
+    chosen = shown.selectExpr(*VERSION_KEY, "true AS _chosen")
+    return _rescore(history.join(chosen, VERSION_KEY, "left"), history, types, decision)
+
+
 def delete_records(records: DataFrame, targets: DataFrame) -> DataFrame:
     """The records that ``targets`` does not name."""
     return shaped_like(records.join(targets.select(KEY).distinct(), KEY, "left_anti"), records)

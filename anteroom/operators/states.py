@@ -1,4 +1,4 @@
-"""Scores, states and views of flat records."""
+"""Scores, states and views of records."""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from anteroom.content_types import ContentTypes
 from anteroom.functions.scores import state_of, view_shows
 from anteroom.functions.text import quoted, sql_list
-from anteroom.operators.stages import stage_of
+from anteroom.operators.stages import live_of, stage_of
 from anteroom.operators.tables import shaped_like, union_of
 from anteroom.rules import DEFAULT_VIEW, SCORES, STATES, VIEWS, check_view
 
@@ -61,6 +61,11 @@ def flat_views(records: DataFrame, types: ContentTypes, views: Sequence[str] = (
     )
 
 
+def history_view(history: DataFrame, types: ContentTypes, view: str = DEFAULT_VIEW) -> DataFrame:
+    """The version that one view shows of each record, taken straight from the history."""
+    return live_of(history, types) if view == "approved" else flat_view(stage_of(history), types, view)
+
+
 def managed_records(sources: Iterable[DataFrame], types: ContentTypes) -> DataFrame:
     """Every record of a flat or versioned type, whatever its state, in one table with its ``kind``.
 

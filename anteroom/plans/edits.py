@@ -8,6 +8,7 @@ from anteroom.functions.scores import nan_as_null
 from anteroom.jobs import versions
 from anteroom.jobs.handlers import Handlers, notify_about_versions
 from anteroom.operators import edits
+from anteroom.operators.decisions import decide_versions
 from anteroom.operators.stages import STORES, version_numbers
 from anteroom.operators.tables import shaped_like
 from anteroom.operators.version_replay import command_entries, replay_versions
@@ -59,6 +60,19 @@ def delete_versions(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
+def bulk_approve_drafts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Approve the waiting draft of every record that some ``approve`` command names; the versions made live."""
+    site = Site(spark, folder)
+    history, targets = site.table("revisions"), site.table("commands").where("command = 'approve'")
+    decided = decide_versions(history, targets, site.types, "approve", "unapproved")
+    approved = (
+        decided.where("targeted")
+        .join(version_numbers(history, site.types), KEY)
+        .selectExpr(*VERSION_KEY, "live_version AS old_live", "author_id", "title", *SCORES)
+    )
+    return versions.store_history(shaped_like(decided, history), site.types, output, approved=approved).read("approved")
+
+
 def apply_revision_edits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replay the whole edit log in order and store history, Stage and Live; every surviving version."""
     site = Site(spark, folder)

@@ -1,6 +1,6 @@
 """The results of the queries in ``edits``, stated in DuckDB's SQL."""
 
-from anteroom.plans.shared_sql import EDIT_LOG, HISTORY, VERSION_COMMAND_LOG, state, version_replay
+from anteroom.plans.shared_sql import EDIT_LOG, HEADS, HISTORY, VERSION_COMMAND_LOG, state, version_replay
 
 _OWN_SCORES = (f"if(list_contains(set_fields, '{name}'), v.{name}, 0)" for name in ("spam_score", "moderation_score"))
 
@@ -35,6 +35,15 @@ FROM (SELECT *, EXISTS (FROM revision_edits e WHERE e.item_type = h.item_type AN
 GROUP BY ALL HAVING bool_or(gone)
 """
 
+BULK_APPROVE_DRAFTS = f"""
+WITH {HEADS}
+SELECT item_type, id, version, old_live, author_id, title, 0::DOUBLE AS spam_score, m AS moderation_score
+FROM heads
+SEMI JOIN (FROM commands WHERE command = 'approve') USING (item_type, id)
+LEFT JOIN (SELECT item_type, id, version AS old_live FROM heads WHERE store = 'live') USING (item_type, id)
+WHERE store = 'stage' AND state = 'unapproved'
+"""
+
 APPLY_REVISION_EDITS = f"""
 WITH RECURSIVE {version_replay(EDIT_LOG)}
 SELECT item_type, id, version, title, body, spam_score, moderation_score, last_edited, is_stage, is_live FROM replayed

@@ -9,7 +9,8 @@ from anteroom.functions.text import contains_text
 from anteroom.functions.times import moment
 from anteroom.operators import queues, searches
 from anteroom.operators.flat_replay import records_after, replay_commands
-from anteroom.rules import ALL_TYPES, COMMAND_COLUMNS, KEY, PAGE_SIZE, SCORES
+from anteroom.operators.version_replay import command_entries, replay_versions
+from anteroom.rules import ALL_TYPES, COMMAND_COLUMNS, KEY, PAGE_SIZE, SCORES, VERSION_KEY
 from anteroom.scale.lineage import checkpointed
 from anteroom.sources.outputs import Output, Split
 from anteroom.sources.site import Site
@@ -93,6 +94,16 @@ def refresh_queue_pages(spark: SparkSession, folder: str, page_size: int = PAGE_
     return searches.refresh_pages(site.types.classify(before, "queue"), site.types.classify(after, "queue"), page_size)
 
 
+def refresh_versioned_queue_pages(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """What each page of the versioned types' queues shows once the command log has been applied."""
+    site = Site(spark, folder)
+    history = site.table("revisions").select(*VERSION_KEY, "created", *SCORES)
+    replay = replay_versions(history, command_entries(site.table("commands"), site.types), site.types)
+    before = checkpointed(queues.versioned_entries(history, site.types))
+    after = checkpointed(queues.versioned_entries(replay.decided_history(), site.types))
+    return searches.refresh_pages(before, after, page_size)
+
+
 def queue_backlog_report(spark: SparkSession, folder: str, due: datetime = datetime(2024, 6, 1)) -> DataFrame:
     """Size, authors and age of every queue, per type and in total. Entries created before ``due`` are overdue."""
     site = Site(spark, folder)

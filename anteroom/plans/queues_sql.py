@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from anteroom.plans.shared_sql import ENTRIES, flat_replay
+from anteroom.plans.shared_sql import ENTRIES, VERSION_COMMAND_LOG, flat_replay, heads_of, version_replay
 
 _ORDER = "menu_order, item_type, created NULLS FIRST, id"
 
@@ -94,14 +94,11 @@ SELECT queue, item_type, id, action_order, queue_title, command, label,
 FROM entries JOIN actions USING (queue)
 """
 
-REFRESH_QUEUE_PAGES = f"""
-WITH RECURSIVE {flat_replay()},
-paged AS (
+# Follows ``queued``, which has the entries before and after the commands.
+_REFRESHED_PAGES = """paged AS (
     SELECT is_old, item_type, state AS queue, id,
            (row_number() OVER (PARTITION BY is_old, item_type, state ORDER BY created NULLS FIRST, id) - 1) // 4 AS page
-    FROM (SELECT true AS is_old, item_type, id, state FROM flat
-          UNION ALL SELECT false, item_type, id, state FROM survivors)
-    JOIN submissions USING (item_type, id)),
+    FROM queued),
 shown AS (
     SELECT item_type, queue, page, if(bool_and(is_old), greatest(page - 1, 0), page) AS shown_page
     FROM paged GROUP BY item_type, queue, page HAVING bool_or(is_old))
@@ -111,6 +108,22 @@ JOIN paged n ON NOT n.is_old AND n.item_type = s.item_type AND n.queue = s.queue
 LEFT JOIN paged o ON o.is_old AND o.item_type = s.item_type AND o.queue = s.queue AND o.page = s.page AND o.id = n.id
 """
 
+REFRESH_QUEUE_PAGES = f"""
+WITH RECURSIVE {flat_replay()},
+queued AS (
+    SELECT true AS is_old, item_type, id, created, state FROM flat
+    UNION ALL SELECT false, item_type, id, created, state FROM survivors JOIN submissions USING (item_type, id)),
+{_REFRESHED_PAGES}"""
+
+REFRESH_VERSIONED_QUEUE_PAGES = f"""
+WITH RECURSIVE {version_replay(VERSION_COMMAND_LOG)},
+decided AS (SELECT replayed.*, created FROM replayed JOIN revisions USING (item_type, id, version)),
+queued AS (
+    FROM (SELECT true AS is_old, * FROM {heads_of("history")}
+          UNION ALL BY NAME SELECT false AS is_old, * FROM {heads_of("decided")})
+    WHERE kind = 'versioned' AND (store = 'live' OR state <> 'approved')),
+{_REFRESHED_PAGES}"""
+
 QUEUE_BACKLOG_REPORT = f"""
 WITH {ENTRIES},
 queues AS (

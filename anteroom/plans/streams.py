@@ -1,7 +1,8 @@
 """The streaming jobs, each run until it has caught up with the files of a site's folder.
 
 Calling one again with the same ``output`` processes only the files that have arrived since.
-``files_per_batch`` limits how many are taken at a time, oldest first.
+``files_per_batch`` limits how many are taken at a time, oldest first. ``disorder``, such as ``1 day``, promises
+that files come in the order of ``received_at`` to within that time, so that older serial numbers can be forgotten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,17 +71,27 @@ def stream_submission_intake(
 
 
 def stream_decision_rates(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    disorder: str | None = None,
 ) -> DataFrame:
     """Hourly counts of each command and of bad requests, from the raw request stream."""
-    return RequestRates(spark, output).catch_up(Site(spark, folder).stream("request_log", files_per_batch)).table()
+    job = RequestRates(spark, output, disorder=disorder)
+    return job.catch_up(Site(spark, folder).stream("request_log", files_per_batch)).table()
 
 
 def stream_moderator_sessions(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    disorder: str | None = None,
 ) -> DataFrame:
     """Moderators' working sessions, which end after more than 30 minutes without a command."""
-    return ModeratorSessions(spark, output).catch_up(Site(spark, folder).stream("commands", files_per_batch)).table()
+    job = ModeratorSessions(spark, output, disorder=disorder)
+    return job.catch_up(Site(spark, folder).stream("commands", files_per_batch)).table()
 
 
 def stream_review_deadlines(

@@ -69,6 +69,7 @@ class Run:
             write.result()
 
     def has(self, name: str) -> bool:
+        """Whether the run wrote a table of this name."""
         return self._files.exists(f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
@@ -107,8 +108,16 @@ class Output:
         return sorted(int(match[1]) for match in matches if match)
 
     def run(self, number: int) -> Run:
+        """The run with this number."""
         return Run(self.spark, self._files, f"{self.folder}/run-{number:06d}")
 
+    def latest(self) -> Run:
+        """The finished run with the highest number."""
+        numbers = self.numbers()
+        if not numbers:
+            raise FileNotFoundError(f"no finished run in {self.folder}")
+        return self.run(numbers[-1])
+
     @contextmanager
     def new_run(self, number: int | None = None) -> Iterator[Run]:
         """A run that becomes visible when the block ends without an error; by default the next one."""
@@ -128,10 +137,7 @@ class Output:
 
     def read(self, name: str) -> DataFrame:
         """A table as the latest finished run left it."""
-        numbers = self.numbers()
-        if not numbers:
-            raise FileNotFoundError(f"no finished run in {self.folder}")
-        return self.run(numbers[-1]).read(name)
+        return self.latest().read(name)
 
     def read_log(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows that all finished runs added to an unsplit table, with the columns of ``schema``."""

@@ -42,15 +42,19 @@ class CommandStream(StreamJob):
         self._table = DecidedRecords(self.output, schemas.require(records, schemas.RECORDS, "records"))
 
     def records(self) -> DataFrame:
+        """The flat table after the last finished micro-batch."""
         return self._table.read()
 
     def outcomes(self) -> DataFrame:
+        """Every command answered so far."""
         return self.output.read_log("outcomes", f"seq bigint, {schemas.KEYS}, outcome string")
 
     def state_changes(self) -> DataFrame:
+        """Every state change so far."""
         return self.output.read_log("state_changes", f"seq bigint, {schemas.KEYS}, old_state string, new_state string")
 
     def late_commands(self) -> DataFrame:
+        """The commands that were set aside for a person to look at."""
         return self.output.read_log("late", schemas.SITE_TABLES["commands"])
 
     def _process(self, batch: DataFrame, run: Run) -> None:

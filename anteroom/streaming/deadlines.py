@@ -32,6 +32,7 @@ class ReviewDeadlines(StreamJob):
         self._answers = KeyedTable(self.output, "answers", ["edit_seq"], schemas.no_rows(spark, _ANSWERS))
 
     def answers(self) -> DataFrame:
+        """Every new version so far, with the best answer known; null where there is none."""
         return self._answers.read()
 
     def _prepare(self, edits: DataFrame, commands: DataFrame) -> DataFrame:

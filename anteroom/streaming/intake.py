@@ -24,9 +24,11 @@ class IntakeStream(StreamJob):
         self._table = KeyedTable(self.output, "records", KEY, intake.with_write_marks(records))
 
     def records(self) -> DataFrame:
+        """The flat table after the last finished micro-batch."""
         return shaped_like(self._table.read(), self._initial)
 
     def quarantine(self) -> DataFrame:
+        """The invalid writes so far, once each."""
         return self.output.read_log("quarantine", "write_id bigint, reason string, line string")
 
     def queue_sizes(self) -> DataFrame:

@@ -29,9 +29,11 @@ class _HistoryStream(StreamJob):
         self._history = KeyedTable(self.output, "history", VERSION_KEY, history)
 
     def history(self) -> DataFrame:
+        """The history after the last finished micro-batch."""
         return self._history.read()
 
     def outcomes(self) -> DataFrame:
+        """Every entry answered so far."""
         return self.output.read_log("outcomes", f"seq bigint, {schemas.VERSION_KEYS}, outcome string")
 
 
@@ -39,6 +41,7 @@ class VersionCommandStream(_HistoryStream):
     """Applies commands to versioned records and reports each change of the live version."""
 
     def live_changes(self) -> DataFrame:
+        """Every command so far that changed which version of its record is live."""
         return self.output.read_log("live_changes", f"seq bigint, {schemas.KEYS}, old_live bigint, new_live bigint")
 
     def _process(self, batch: DataFrame, run: Run) -> None:
@@ -63,9 +66,11 @@ class EditStream(_HistoryStream):
         }
 
     def stage(self) -> DataFrame:
+        """Stage after the last finished micro-batch."""
         return self._stores["stage"].read()
 
     def live(self) -> DataFrame:
+        """Live after the last finished micro-batch."""
         return self._stores["live"].read()
 
     def _process(self, batch: DataFrame, run: Run) -> None:

@@ -18,11 +18,10 @@ def test_spam_scores_rank_unseen_verdicts_well_and_the_stored_model_repeats_them
     test = scored[scored.split == "test"]
     is_spam, spam = test.is_spam.astype(bool), test.is_spam.sum()
     area = (test.spam_probability.rank()[is_spam].sum() - spam * (spam + 1) / 2) / spam / (len(test) - spam)
-    run = Output(spark, tmp_path).run(0)
+    run = Output(spark, tmp_path).latest()
     assert area >= 0.8 and run.read("quality").first().area_under_roc == pytest.approx(area, abs=0.005)
 
-    model = classifier.load_model(run)
-    later = classifier.with_probability(features.submission_tokens(site.table("submissions")), model)
+    later = classifier.score_with_stored_model(features.submission_tokens(site.table("submissions")), run)
     both = later.toPandas().merge(scored, on=["item_type", "id"])
     assert (both.probability == both.spam_probability).all()
 

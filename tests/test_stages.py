@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from anteroom.operators import stages
+from anteroom.operators.decisions import decide_versions
 from anteroom.operators.edits import new_versions, patch_versions, remove_versions
 from anteroom.operators.queues import search_queues
+from anteroom.operators.states import history_view
 from anteroom.sources import schemas
 from tests.support import bag, content_types, rows_in, table
 
@@ -63,6 +65,7 @@ def test_stage_and_live_follow_version_numbers(history, types):
 def test_views_overlap_while_a_draft_waits(history, types, view, shown):
     stage, live = stages.stage_of(history), stages.live_of(history, types)
     assert versions_in(stages.versioned_view(stage, live, types, view)) == shown
+    assert versions_in(history_view(history, types, view)) == shown
 
 
 def test_the_default_view_is_live_and_unknown_views_are_refused(history, types):
@@ -116,3 +119,25 @@ def test_stage_and_live_fall_back_after_deletes(spark, history, types):
     )
     numbers = stages.version_numbers(remove_versions(history, edits), types).where("id IN (2, 3, 6, 8)")
     assert rows_in(numbers, "id", "stage_version", "live_version") == bag([(2, 1, 1), (3, 2, None), (6, 2, 1)])
+
+
+@pytest.mark.parametrize(
+    "record, decision, view, live_version",
+    [
+        (3, "approve", "unapproved", 2),
+        (8, "unapprove", "approved", 1),
+        (3, "isspam", "approved", None),
+        (4, "isham", "spam", 1),
+        (9, "isham", "spam", 2),
+        (4, "approve", "unapproved", 1),
+    ],
+)
+def test_a_decision_hits_the_version_that_its_view_shows(history, types, record, decision, view, live_version):
+    decided = decide_versions(history, history.where(F.col("id") == record), types, decision, view)
+    expected = {number: version for number, version in (LIVE | {record: live_version}).items() if version}
+    assert versions_in(stages.live_of(decided, types)) == expected
+
+
+def test_payload_columns_named_like_results_survive_in_stage_and_live(history, types):
+    shops = history.selectExpr("*", "'Ohio' AS state", "7 AS store")
+    assert rows_in(stages.stores_of(shops, types)["live"], "state", "store") == bag([("Ohio", 7)] * len(LIVE))

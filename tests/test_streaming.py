@@ -1,6 +1,7 @@
 """Streams fed in several files, with a crash before one batch is published and after another."""
 
 import os
+from datetime import datetime, timedelta
 from operator import itemgetter
 
 import pyarrow.parquet as pq
@@ -11,11 +12,14 @@ from anteroom import Output, Site
 from anteroom.functions.scores import nan_as_null
 from anteroom.plans import decisions_sql, records_sql, sql_of, streams, streams_sql
 from anteroom.rules import KEY, SCORES
+from anteroom.sources import schemas
 from anteroom.sources.files import Files
 from anteroom.streaming.commands import CommandStream
 from anteroom.streaming.intake import IntakeStream
-from anteroom.streaming.monitors import RequestRates
-from tests.support import assert_matches_sql, bag, rows_in, run_sql
+from anteroom.streaming.monitors import ModeratorSessions, RequestRates
+from tests.support import arrow_table, assert_matches_sql, bag, rows_in, run_sql
+
+NOON = datetime(2024, 1, 1, 12)
 
 # For each query, its streamed tables and the order in which their rows arrive; none means any order.
 ARRIVALS = {
@@ -105,3 +109,23 @@ def test_old_serial_numbers_can_be_forgotten_when_files_arrive_in_order(spark, h
     site = Site(spark, feed(hostile_folder, tmp_path / "site", {"request_log": ["received_at"]}))
     job = RequestRates(spark, tmp_path / "output", disorder="1 minute").catch_up(site.stream("request_log", 1))
     assert_matches_sql(job.table(), streams_sql.STREAM_DECISION_RATES, hostile_folder)
+
+
+def test_a_running_stream_picks_up_a_late_file_that_joins_two_sessions(spark, tmp_path):
+    (tmp_path / "commands.parquet").mkdir()
+    job = ModeratorSessions(spark, tmp_path / "output")
+    query = job.start(Site(spark, tmp_path).stream("commands"), every="100 milliseconds")
+
+    def sessions_after(*minutes: int):
+        rows = [{"seq": minute, "moderator_id": 1, "ts": NOON + timedelta(minutes=minute)} for minute in minutes]
+        pq.write_table(arrow_table(schemas.SITE_TABLES["commands"], rows), tmp_path / "upload")
+        (tmp_path / "upload").rename(tmp_path / "commands.parquet" / f"{minutes[0]}.parquet")
+        query.processAllAvailable()
+        return rows_in(job.table(), "session_start", "sent")
+
+    try:
+        assert job.table().isEmpty()
+        assert sessions_after(0, 60) == bag([(NOON, 1), (NOON + timedelta(hours=1), 1)])
+        assert sessions_after(30) == bag([(NOON, 3)])
+    finally:
+        query.stop()
