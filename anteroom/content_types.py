@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from anteroom.functions.scores import state_of
 from anteroom.rules import DEFAULT_MODERATION_THRESHOLD, DEFAULT_SPAM_THRESHOLD, THRESHOLDS
+from anteroom.scale.skew import broadcast_limit
 from anteroom.sources import schemas
 
 INLINE_LIMIT = 64
@@ -25,7 +26,8 @@ class ContentTypes:
     Nothing is inherited from a parent type.
 
     Up to ``inline_limit`` types become literals of the query plan: classifying rows then needs no
-    join, and filters on the kind of a type reach the scan. A longer list is joined instead.
+    join, and filters on the kind of a type reach the scan. A longer list is joined instead, and broadcast
+    if its count allows.
     """
 
     def __init__(self, table: DataFrame, inline_limit: int = INLINE_LIMIT):
@@ -38,6 +40,10 @@ class ContentTypes:
         )
         first_rows = self.table.take(inline_limit + 1)
         self._inlined = first_rows if len(first_rows) <= inline_limit else None
+        if self._inlined is None and self.table.count() <= broadcast_limit(table.sparkSession):
+            self._joinable = F.broadcast(self.table)
+        else:
+            self._joinable = self.table
         self._lookups: dict[str, Column] = {}
 
     def attach(self, rows: DataFrame, *settings: str) -> DataFrame:
@@ -45,7 +51,7 @@ class ContentTypes:
         settings = settings or THRESHOLDS
         if self._inlined is not None:
             return rows.withColumns({name: self._lookup(name) for name in settings})
-        joined = rows.drop(*settings).join(self.table.select("item_type", *settings), "item_type", "left")
+        joined = rows.drop(*settings).join(self._joinable.select("item_type", *settings), "item_type", "left")
         return joined.withColumns({name: F.coalesce(name, F.lit(_DEFAULTS.get(name))) for name in settings})
 
     def classify(self, rows: DataFrame, name: str = "state") -> DataFrame:
@@ -55,13 +61,13 @@ class ContentTypes:
     def of_kind(self, rows: DataFrame, kind: str) -> DataFrame:
         """Keep the rows whose type is listed with this kind, ``flat`` or ``versioned``."""
         if self._inlined is None:
-            return rows.join(self.table.where(F.col("kind") == kind), "item_type", "left_semi")
+            return rows.join(self._joinable.where(F.col("kind") == kind), "item_type", "left_semi")
         return rows.where(self._has_kind(kind))
 
     def unversioned(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose type has no history: flat and unlisted types, and those without a kind."""
         if self._inlined is None:
-            return rows.join(self.table.where("kind = 'versioned'"), "item_type", "left_anti")
+            return rows.join(self._joinable.where("kind = 'versioned'"), "item_type", "left_anti")
         return rows.where(~self._has_kind("versioned"))
 
     def lowest(self, threshold: str) -> float:

@@ -1,13 +1,14 @@
 """Tables that many successive runs keep current without each rewriting them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.operators.flat_replay import tracked
-from anteroom.operators.tables import apply_changes, as_changes, shaped_like
+from anteroom.operators.tables import apply_changes, as_changes, rows_of, shaped_like, union_of
 from anteroom.rules import KEY, SCORES
+from anteroom.scale.lineage import checkpointed
 from anteroom.scale.ordered import first_per_group
 from anteroom.sources.outputs import Output, Run
 
@@ -28,13 +29,22 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table after the last finished run."""
-        snapshot, later = self._runs_since_snapshot()
-        table = snapshot.read(self._name) if snapshot else self._initial
-        if not later:
-            return table
-        reader = self._output.spark.read.schema(later[0].read(self._changes_name).schema)
-        changes = reader.parquet(*(f"{run.folder}/{self._changes_name}" for run in later))
-        return apply_changes(table, first_per_group(changes, self._keys, [F.desc("_run")]), self._keys)
+        table, changes = self._snapshot_and_changes()
+        return table if changes is None else apply_changes(table, self._latest(changes), self._keys)
+
+    def read_part(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``select`` keeps. It must go by columns that never change for a key.
+
+        Selecting before the changes are merged means that only the selected rows are ever shuffled.
+        """
+        table, changes = self._snapshot_and_changes()
+        if changes is None:
+            return shaped_like(select(table), table)
+        return shaped_like(self._latest(select(union_of([table, changes]))).where("_deleted IS NOT TRUE"), table)
+
+    def read_records(self, named: DataFrame) -> DataFrame:
+        """The current rows of the named records, computed now."""
+        return checkpointed(self.read_part(lambda rows: rows_of(rows, named)))
 
     def updated(self, changes: DataFrame) -> dict[str, DataFrame]:
         """What the current run has to write, by table name, for these changes to take effect."""
@@ -44,6 +54,17 @@ class KeyedTable:
         numbered = shaped_like(changes, self._initial, "_deleted").withColumn("_run", F.lit(len(later)))
         return {self._changes_name: numbered}
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self._keys, [F.desc_nulls_last("_run")])
+
+    def _snapshot_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
+        snapshot, later = self._runs_since_snapshot()
+        table = snapshot.read(self._name) if snapshot else self._initial
+        if not later:
+            return table, None
+        reader = self._output.spark.read.schema(later[0].read(self._changes_name).schema)
+        return table, reader.parquet(*(f"{run.folder}/{self._changes_name}" for run in later))
+
     def _runs_since_snapshot(self) -> tuple[Run | None, list[Run]]:
         later = []
         for run in map(self._output.run, reversed(self._output.numbers())):
@@ -54,19 +75,15 @@ class KeyedTable:
 
 
 class DecidedRecords:
-    """A flat table under a continuing command log.
+    """A flat table under a continuing command log, with its ``tracked`` columns kept apart as ``scores``.
 
     Commands change only scores, so the first run stores the ``content`` once and later ones never read it.
     """
 
     def __init__(self, output: Output, initial: DataFrame):
+        self.scores = KeyedTable(output, "scores", KEY, tracked(initial))
         self._output = output
         self._initial = initial
-        self._scores = KeyedTable(output, "scores", KEY, tracked(initial))
-
-    def scores(self) -> DataFrame:
-        """The ``tracked`` scores after the last finished run."""
-        return self._scores.read()
 
     def content(self) -> DataFrame:
         """All columns but the scores, also of records deleted since."""
@@ -75,9 +92,9 @@ class DecidedRecords:
 
     def read(self) -> DataFrame:
         """The whole table after the last finished run."""
-        return shaped_like(self.content().join(self.scores().where("_present"), KEY), self._initial)
+        return shaped_like(self.content().join(self.scores.read().where("_present"), KEY), self._initial)
 
     def updated(self, scores: DataFrame) -> dict[str, DataFrame]:
         """What the current run has to write, by table name, for these tracked scores to take effect."""
         content = {} if self._output.numbers() else {"content": self.content()}
-        return content | self._scores.updated(as_changes(scores))
+        return content | self.scores.updated(as_changes(scores))

@@ -60,7 +60,8 @@ class MonthlyReplay:
         arrived = log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH").drop("received_at")
 
         firsts = arrived.groupBy(KEY).agg(F.expr("min(seq) AS _first_seq"))
-        named = checkpointed(self._table.scores().join(firsts, KEY))
+        stored = self._table.scores.read_part(lambda scores: scores.join(firsts, KEY, "left_semi"))
+        named = checkpointed(stored.join(firsts, KEY))
         overtaken = named.where("_last_seq >= _first_seq").select(KEY)
         continued = named.where("(_last_seq >= _first_seq) IS NOT TRUE").drop("_first_seq")
         before = continued.unionByName(tracked(self._original).join(overtaken, KEY, "left_semi"))

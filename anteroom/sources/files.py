@@ -12,15 +12,22 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
         """Names of the entries of a folder; none if there is no such folder."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        if not paths:
+            return []
+        # Fetching all paths as one string, "{first,second}", saves a call into the JVM for each.
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anteroom.sources.outputs import Output, Run
+from anteroom.jobs.incremental import KeyedTable
+from anteroom.operators.tables import as_changes
+from anteroom.scale.lineage import checkpointed
+from anteroom.sources.outputs import Output
+from anteroom.sources.schemas import no_rows
 
 
 class StreamJob(ABC):
@@ -44,8 +48,8 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def _process(self, batch: DataFrame, run: Run) -> None:
-        """Write what one micro-batch changes."""
+    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """The tables to write for one micro-batch, by name."""
 
     def _publish(self, batch: DataFrame, number: int) -> None:
         if number in self.output.numbers():
@@ -53,13 +57,25 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
             return
         with self.output.new_run(number) as run:
-            self._process(batch, run)
+            run.write(**self._process(batch))
 
 
-def first_deliveries(batch: DataFrame, answered: DataFrame) -> DataFrame:
-    """Once each, the log rows whose ``seq`` no earlier batch answered. Older answers are skipped by the scan."""
-    recent = answered.where(F.col("seq") >= batch.selectExpr("min(seq)").scalar())
-    return batch.dropDuplicates(["seq"]).join(recent, "seq", "left_anti")
+class LogJob(StreamJob):
+    """A job on a log whose entries must take effect once, although any may be delivered again at any time."""
+
+    def __init__(self, spark: SparkSession, folder: str | None):
+        super().__init__(spark, folder)
+        self._seen = KeyedTable(self.output, "seen", ["seq"], no_rows(spark, "seq bigint"))
+
+    @abstractmethod
+    def _apply(self, entries: DataFrame) -> dict[str, DataFrame]:
+        """The tables to write for entries that are distinct and new."""
+
+    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
+        lowest = batch.selectExpr("min(seq)").scalar()
+        recent = self._seen.read_part(lambda seen: seen.where(F.col("seq") >= lowest))
+        entries = checkpointed(batch.dropDuplicates(["seq"]).join(recent, "seq", "left_anti"))
+        return self._apply(entries) | self._seen.updated(as_changes(entries.select("seq")))
 
 
 def without_repeats(log: DataFrame, serial: str, disorder: str | None) -> DataFrame:

@@ -9,22 +9,23 @@ from anteroom.content_types import ContentTypes
 from anteroom.jobs.handlers import Handlers, deliver
 from anteroom.jobs.incremental import DecidedRecords
 from anteroom.operators import flat_replay
-from anteroom.operators.tables import rows_of, shaped_like, union_of
+from anteroom.operators.tables import shaped_like, union_of
 from anteroom.rules import KEY, SCORES
 from anteroom.scale.lineage import checkpointed
 from anteroom.scale.ordered import OrderedGroups, max_of
-from anteroom.scale.skew import HeavyKeys
+from anteroom.scale.skew import HeavyKeys, join_few
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Run
-from anteroom.streaming.base import StreamJob, first_deliveries
+from anteroom.streaming.base import LogJob
 
 
-class CommandStream(StreamJob):
+class CommandStream(LogJob):
     """Applies each command once, keeps the flat table current and reports outcomes and state changes.
 
     A command is ``late``, and set aside, if one with a higher ``seq`` reached its record first: in an earlier
     micro-batch, or earlier by ``arrival_order`` in the same one. Records keep their state in a stored table
     and not in Spark's state store, where one busy record's commands would all meet in one task.
+
+    Handlers are called before a micro-batch is published, so after a crash they may hear of a ``seq`` again.
     """
 
     def __init__(
@@ -57,20 +58,21 @@ class CommandStream(StreamJob):
         """The commands that were set aside for a person to look at."""
         return self.output.read_log("late", schemas.SITE_TABLES["commands"])
 
-    def _process(self, batch: DataFrame, run: Run) -> None:
-        commands = checkpointed(first_deliveries(self._types.unversioned(batch), self.outcomes()))
-        named = checkpointed(rows_of(self._table.scores(), commands))
+    def _prepare(self, commands: DataFrame) -> DataFrame:
+        return self._types.unversioned(commands)
+
+    def _apply(self, commands: DataFrame) -> dict[str, DataFrame]:
+        named = self._table.scores.read_records(commands)
         answers = checkpointed(self._answer(commands, named))
         steps = answers.where("outcome <> 'late'")
-        run.write(
-            outcomes=answers.select("seq", *KEY, "outcome"),
-            late=shaped_like(answers.where("outcome = 'late'"), batch),
-            state_changes=flat_replay.state_change_steps(steps),
-            **self._table.updated(flat_replay.tracked_after(named, steps, self._types)),
-        )
         if self._handlers:
-            records = self._table.content().join(named.select(*KEY, *SCORES), KEY)
+            records = join_few(self._table.content(), named.select(*KEY, *SCORES), KEY, "inner", KEY)
             deliver(checkpointed(flat_replay.handler_calls(records, steps, self._types)), self._handlers)
+        return self._table.updated(flat_replay.tracked_after(named, steps, self._types)) | {
+            "outcomes": answers.select("seq", *KEY, "outcome"),
+            "late": shaped_like(answers.where("outcome = 'late'"), commands),
+            "state_changes": flat_replay.state_change_steps(steps),
+        }
 
     def _answer(self, commands: DataFrame, named: DataFrame) -> DataFrame:
         heavy = HeavyKeys(commands, KEY)

@@ -12,7 +12,6 @@ from anteroom.scale.lineage import checkpointed
 from anteroom.scale.ordered import OrderedGroups, min_of
 from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Run
 from anteroom.streaming.base import StreamJob
 
 _EVENTS = f"seq bigint, {schemas.KEYS}, ts timestamp_ntz, is_command boolean, command string"
@@ -30,6 +29,7 @@ class ReviewDeadlines(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
         self._answers = KeyedTable(self.output, "answers", ["edit_seq"], schemas.no_rows(spark, _ANSWERS))
+        self._commands = KeyedTable(self.output, "commands", ["seq"], schemas.no_rows(spark, _EVENTS))
 
     def answers(self) -> DataFrame:
         """Every new version so far, with the best answer known; null where there is none."""
@@ -40,15 +40,20 @@ class ReviewDeadlines(StreamJob):
         valid = commands.where(f"command IN ({sql_list(COMMANDS)})")
         return union_of([versions, valid.selectExpr("seq", *KEY, "ts", "true AS is_command", "command")])
 
-    def _process(self, batch: DataFrame, run: Run) -> None:
-        events = checkpointed(batch.distinct())
-        commands = events.where("is_command")
-        if self.output.numbers():
-            stored_edits = self.answers().selectExpr("edit_seq AS seq", *KEY, "ts", "false AS is_command")
-            edits = checkpointed(union_of([events.where("NOT is_command"), _near(stored_edits, commands, -1)]))
-            stored_commands = _near(self.output.read_log("commands", _EVENTS), edits, 1)
-            events = checkpointed(union_of([edits, commands, stored_commands]).distinct())
-        run.write(commands=commands, **self._answers.updated(as_changes(_first_answers(events))))
+    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
+        arrived = checkpointed(batch.distinct())
+        answers = _first_answers(self._with_stored_neighbours(arrived) if self.output.numbers() else arrived)
+        commands = arrived.where("is_command")
+        return self._answers.updated(as_changes(answers)) | self._commands.updated(as_changes(commands))
+
+    def _with_stored_neighbours(self, arrived: DataFrame) -> DataFrame:
+        """Add the stored edits that a new command may answer, and the stored commands that may answer any of these."""
+        commands = arrived.where("is_command")
+        reopened = self._answers.read_part(lambda answers: _near(answers, commands, -1))
+        reopened = reopened.selectExpr("edit_seq AS seq", *KEY, "ts", "false AS is_command")
+        edits = checkpointed(union_of([arrived.where("NOT is_command"), reopened]))
+        stored_commands = self._commands.read_part(lambda stored: _near(stored, edits, 1))
+        return checkpointed(union_of([edits, commands, stored_commands]).distinct())
 
 
 def _near(rows: DataFrame, events: DataFrame, days: int) -> DataFrame:

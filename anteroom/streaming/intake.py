@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from anteroom.content_types import ContentTypes
 from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators import intake
-from anteroom.operators.tables import as_changes, rows_of, shaped_like, union_of
+from anteroom.operators.tables import as_changes, shaped_like, union_of
 from anteroom.rules import KEY
 from anteroom.scale.lineage import checkpointed
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Run
 from anteroom.streaming.base import StreamJob
 
 
@@ -22,6 +21,8 @@ class IntakeStream(StreamJob):
         self._initial = schemas.require(records, schemas.WRITABLE_RECORDS, "records")
         self._types = types
         self._table = KeyedTable(self.output, "records", KEY, intake.with_write_marks(records))
+        no_writes = schemas.no_rows(records.sparkSession, f"{schemas.WRITES}, reason string")
+        self._quarantine = KeyedTable(self.output, "quarantine", ["write_id"], no_writes)
 
     def records(self) -> DataFrame:
         """The flat table after the last finished micro-batch."""
@@ -29,7 +30,7 @@ class IntakeStream(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The invalid writes so far, once each."""
-        return self.output.read_log("quarantine", "write_id bigint, reason string, line string")
+        return self._quarantine.read()
 
     def queue_sizes(self) -> DataFrame:
         """Per type and state: all ``records``, and the ``new_records`` that the stream inserted."""
@@ -37,15 +38,15 @@ class IntakeStream(StreamJob):
             return self.output.read("queue_sizes")
         return _summed(self._counted(self._table.read(), 1))
 
-    def _process(self, batch: DataFrame, run: Run) -> None:
+    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
         parsed = checkpointed(intake.parse_writes(batch))
-        before = checkpointed(rows_of(self._table.read(), parsed.where("reason IS NULL")))
+        before = self._table.read_records(parsed.where("reason IS NULL"))
         after = checkpointed(intake.merge_writes(before, parsed))
-        run.write(
-            quarantine=intake.invalid_writes(parsed).join(self.quarantine(), "write_id", "left_anti"),
-            queue_sizes=_summed(union_of([self.queue_sizes(), self._counted(before, -1), self._counted(after, 1)])),
+        return {
+            "queue_sizes": _summed(union_of([self.queue_sizes(), self._counted(before, -1), self._counted(after, 1)])),
             **self._table.updated(as_changes(after)),
-        )
+            **self._quarantine.updated(as_changes(intake.invalid_writes(parsed))),
+        }
 
     def _counted(self, records: DataFrame, sign: int) -> DataFrame:
         return self._types.classify(records).selectExpr(

@@ -14,7 +14,6 @@ from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.requests import MALFORMED, parse_requests
 from anteroom.operators.tables import as_changes, upsert
 from anteroom.scale.lineage import checkpointed
-from anteroom.sources.outputs import Run
 from anteroom.sources.schemas import no_rows
 from anteroom.streaming.base import StreamJob, without_repeats
 
@@ -30,8 +29,8 @@ class _Monitor(StreamJob):
         """The stored result after the last finished micro-batch."""
         return self._table.read()
 
-    def _process(self, batch: DataFrame, run: Run) -> None:
-        run.write(**self._table.updated(as_changes(checkpointed(batch))))
+    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
+        return self._table.updated(as_changes(checkpointed(batch)))
 
 
 class RequestRates(_Monitor):
@@ -104,16 +103,18 @@ class ModeratorSessions(_Monitor):
             .selectExpr("* EXCEPT (window)", "window.start AS slot")
         )
 
-    def _process(self, batch: DataFrame, run: Run) -> None:
+    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
         slots = checkpointed(batch)
-        active = slots.select("moderator_id").distinct()
-        stored = self.table().join(active, "moderator_id", "left_semi")
-        stored_slots = self._slots.read().join(active, "moderator_id", "left_semi")
-        sessions = self._chained(upsert(stored_slots, slots, self._SLOT_KEY))
+
+        def of_active_moderators(rows: DataFrame) -> DataFrame:
+            return rows.join(slots.select("moderator_id").distinct(), "moderator_id", "left_semi")
+
+        stored = self._table.read_part(of_active_moderators)
+        sessions = self._chained(upsert(self._slots.read_part(of_active_moderators), slots, self._SLOT_KEY))
         # A late command can move a session's start or join two sessions, which retires the old keys.
         retired = stored.join(sessions, self._SESSION_KEY, "left_anti").withColumn("_deleted", F.lit(True))
         changes = as_changes(sessions.join(stored, stored.columns, "left_anti")).unionByName(retired)
-        run.write(**self._slots.updated(as_changes(slots)), **self._table.updated(changes))
+        return self._slots.updated(as_changes(slots)) | self._table.updated(changes)
 
     def _chained(self, slots: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("moderator_id").orderBy("slot")

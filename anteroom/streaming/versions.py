@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from anteroom.content_types import ContentTypes
 from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.stages import live_of, stage_of, stores_of
-from anteroom.operators.tables import apply_changes, rows_of
+from anteroom.operators.tables import apply_changes
 from anteroom.operators.version_replay import command_entries, edit_entries, replay_versions
 from anteroom.rules import KEY, VERSION_KEY
 from anteroom.scale.lineage import checkpointed
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Run
-from anteroom.streaming.base import StreamJob, first_deliveries
+from anteroom.streaming.base import LogJob
 
 
-class _HistoryStream(StreamJob):
+class _HistoryStream(LogJob):
     """Applies a log that arrives by ascending ``seq``. Entries that were answered before are skipped."""
 
     def __init__(self, history: DataFrame, types: ContentTypes, folder: str | None):
@@ -44,15 +43,13 @@ class VersionCommandStream(_HistoryStream):
         """Every command so far that changed which version of its record is live."""
         return self.output.read_log("live_changes", f"seq bigint, {schemas.KEYS}, old_live bigint, new_live bigint")
 
-    def _process(self, batch: DataFrame, run: Run) -> None:
-        entries = checkpointed(first_deliveries(command_entries(batch, self._types), self.outcomes()))
-        replay = replay_versions(self.history(), entries, self._types).computed()
-        moves = replay.steps.where("old_live IS DISTINCT FROM new_live")
-        run.write(
-            outcomes=replay.steps,
-            live_changes=moves.select("seq", *KEY, "old_live", "new_live"),
-            **self._history.updated(replay.changes()),
-        )
+    def _prepare(self, commands: DataFrame) -> DataFrame:
+        return command_entries(commands, self._types)
+
+    def _apply(self, entries: DataFrame) -> dict[str, DataFrame]:
+        replay = replay_versions(self._history.read_records(entries), entries, self._types).computed()
+        moves = replay.steps.where("old_live IS DISTINCT FROM new_live").select("seq", *KEY, "old_live", "new_live")
+        return self._history.updated(replay.changes()) | {"outcomes": replay.steps, "live_changes": moves}
 
 
 class EditStream(_HistoryStream):
@@ -73,9 +70,11 @@ class EditStream(_HistoryStream):
         """Live after the last finished micro-batch."""
         return self._stores["live"].read()
 
-    def _process(self, batch: DataFrame, run: Run) -> None:
-        entries = checkpointed(first_deliveries(edit_entries(batch), self.outcomes()))
-        before = checkpointed(rows_of(self.history(), entries))
+    def _prepare(self, edits: DataFrame) -> DataFrame:
+        return edit_entries(edits)
+
+    def _apply(self, entries: DataFrame) -> dict[str, DataFrame]:
+        before = self._history.read_records(entries)
         replay = replay_versions(before, entries, self._types).computed()
         changes = checkpointed(replay.changes())
         fresh = stores_of(apply_changes(before, changes, VERSION_KEY), self._types)
@@ -85,4 +84,4 @@ class EditStream(_HistoryStream):
         for store, table in self._stores.items():
             rows = named.join(fresh[store], KEY, "left")
             tables |= table.updated(rows.withColumn("_deleted", F.expr("version IS NULL")))
-        run.write(**tables)
+        return tables

@@ -63,4 +63,5 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
         output.publish(**keyed.updated(changes))
         expected[number] = text
         assert rows_in(keyed.read()) == bag(row for row in expected.items() if row[1])
+        assert rows_in(keyed.read_part(lambda rows: rows.where("id < 3"))) == rows_in(keyed.read().where("id < 3"))
     assert [number for number in output.numbers() if output.run(number).has("notes")] == [0, 4]

@@ -1,21 +1,44 @@
 """Every query that SQL can state, against that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from anteroom.plans import all_queries, sql_of
-from tests.support import assert_matches_sql, settings
+from tests.support import TINY_LIMITS, assert_matches_sql, settings
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
+def compare_selected(spark, folder: Path, request) -> dict[str, Future]:
+    """Compare the queries of all selected tests that use a fixture, several at a time as each is small."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, str(folder)), sql_of(QUERIES[name]), folder)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_site(spark, data_dir, request):
+    return compare_selected(spark, data_dir / "sf0.01", request)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, hostile_folder, request):
+    with settings(spark, TINY_LIMITS | {"spark.sql.session.timeZone": "America/New_York"}):
+        return compare_selected(spark, hostile_folder, request)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_result_on_the_sample_site(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), sql_of(QUERIES[name]), folder)
+def test_result_on_the_sample_site(on_sample_site, name):
+    on_sample_site[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_on_odd_rows_with_heavy_keys_in_another_time_zone(spark, hostile_folder, tiny_limits, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(QUERIES[name](spark, str(hostile_folder)), sql_of(QUERIES[name]), hostile_folder)
+def test_result_on_odd_rows_with_heavy_keys_in_another_time_zone(on_odd_rows, name):
+    on_odd_rows[name].result()
