@@ -10,21 +10,26 @@ from anteroom.operators.tables import apply_changes, as_changes, rows_of, shaped
 from anteroom.rules import KEY, SCORES
 from anteroom.scale.lineage import checkpointed
 from anteroom.scale.ordered import first_per_group
+from anteroom.scale.skew import join_few
 from anteroom.sources.outputs import Output, Run
+from anteroom.sources.schemas import no_rows
 
 
 class KeyedTable:
     """The first run and every ``snapshot_every``-th write the whole table, the others only their changes.
 
-    Until a run has finished, the table equals ``initial``.
+    Until a run has finished, the table equals ``initial``. A schema in its place stands for an empty table.
     """
 
-    def __init__(self, output: Output, name: str, keys: Sequence[str], initial: DataFrame, snapshot_every: int = 50):
+    def __init__(
+        self, output: Output, name: str, keys: Sequence[str], initial: DataFrame | str, snapshot_every: int = 50
+    ):
         self._output = output
         self._name = name
         self._changes_name = f"{name}_changes"
         self._keys = keys
-        self._initial = initial
+        self._starts_empty = isinstance(initial, str)
+        self._initial = no_rows(output.spark, initial) if self._starts_empty else initial
         self._snapshot_every = snapshot_every
 
     def read(self) -> DataFrame:
@@ -49,10 +54,14 @@ class KeyedTable:
     def updated(self, changes: DataFrame) -> dict[str, DataFrame]:
         """What the current run has to write, by table name, for these changes to take effect."""
         snapshot, later = self._runs_since_snapshot()
-        if snapshot is None or len(later) + 1 >= self._snapshot_every:
-            return {self._name: apply_changes(self.read(), changes, self._keys)}
-        numbered = shaped_like(changes, self._initial, "_deleted").withColumn("_run", F.lit(len(later)))
-        return {self._changes_name: numbered}
+        if snapshot and len(later) + 1 < self._snapshot_every:
+            numbered = shaped_like(changes, self._initial, "_deleted").withColumn("_run", F.lit(len(later)))
+            return {self._changes_name: numbered}
+        rows = shaped_like(changes.where("NOT _deleted"), self._initial)
+        if snapshot or not self._starts_empty:
+            kept = join_few(self.read(), changes.select(*self._keys), self._keys, "left_anti", self._keys)
+            rows = rows.unionByName(kept)
+        return {self._name: rows}
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self._keys, [F.desc_nulls_last("_run")])

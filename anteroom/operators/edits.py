@@ -9,6 +9,7 @@ from anteroom.functions.text import quoted
 from anteroom.operators.stages import stage_of
 from anteroom.operators.tables import rows_of, shaped_like
 from anteroom.rules import EDITABLE, KEY, SCORES, THRESHOLDS, VERSION_KEY
+from anteroom.scale.lineage import parked
 from anteroom.scale.ordered import OrderedGroups, max_of, min_of, sum_of
 from anteroom.scale.skew import HeavyKeys, lookup_join
 
@@ -52,7 +53,7 @@ def with_reset_state(added: DataFrame, types: ContentTypes) -> DataFrame:
 
 def net_updates(edits: DataFrame) -> DataFrame:
     """Per version that ``update`` edits name: the number of ``updates`` and the last write to each field."""
-    return (
+    return parked(
         edits.where("action = 'update' AND version IS NOT NULL")
         .dropDuplicates(["seq"])
         .groupBy(VERSION_KEY)
@@ -64,11 +65,11 @@ def net_updates(edits: DataFrame) -> DataFrame:
     )
 
 
-def patch_versions(history: DataFrame, edits: DataFrame) -> DataFrame:
-    """The history after the ``update`` edits. The last edit to set a field decides its value, even null."""
+def patch_versions(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The history after some ``net_updates``. The last edit to set a field decides its value, even null."""
     fields = [field for field in (*EDITABLE, "last_edited") if field in history.columns]
     values = {field: F.expr(f"nvl2(_{field}, _{field}.value, {field})") for field in fields}
-    patched = history.join(net_updates(edits).drop("updates"), VERSION_KEY, "left")
+    patched = history.join(updates.drop("updates"), VERSION_KEY, "left")
     return shaped_like(patched.withColumns(values), history)
 
 
@@ -78,7 +79,7 @@ def remove_versions(history: DataFrame, edits: DataFrame) -> DataFrame:
     records = edits.where("action = 'delete_all'").select(KEY).distinct()
     # Whole records are first spelled out as version keys, so that the wide rows are joined only once.
     whole = lookup_join(history.select(VERSION_KEY), records, KEY, "left_semi", ["version"])
-    return shaped_like(history.join(versions.unionByName(whole), VERSION_KEY, "left_anti"), history)
+    return shaped_like(history.join(parked(versions.unionByName(whole)), VERSION_KEY, "left_anti"), history)
 
 
 def _own(score: str) -> str:

@@ -34,14 +34,11 @@ def append_versions(
 def update_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply the ``update`` edits in place; each version that they name, with its state before and after."""
     site = Site(spark, folder)
-    history, log = site.table("revisions"), site.table("revision_edits")
-    run = Output(spark, output).publish(history=edits.patch_versions(history, log))
-    before = site.types.classify(history, "old_state").join(edits.net_updates(log), VERSION_KEY)
-    return (
-        site.types.classify(nan_as_null(run.read("history")), "new_state")
-        .join(before.select(*VERSION_KEY, "updates", "old_state"), VERSION_KEY)
-        .select(*VERSION_KEY, "title", "body", *SCORES, "last_edited", "updates", "old_state", "new_state")
-    )
+    history, updates = site.table("revisions"), edits.net_updates(site.table("revision_edits"))
+    Output(spark, output).publish(history=edits.patch_versions(history, updates))
+    before = site.types.classify(history, "old_state").join(updates.select(*VERSION_KEY, "updates"), VERSION_KEY)
+    after = site.types.classify(nan_as_null(edits.patch_versions(before, updates)), "new_state")
+    return after.select(*VERSION_KEY, "title", "body", *SCORES, "last_edited", "updates", "old_state", "new_state")
 
 
 def delete_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

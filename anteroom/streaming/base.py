@@ -11,7 +11,6 @@ from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.tables import as_changes
 from anteroom.scale.lineage import checkpointed
 from anteroom.sources.outputs import Output
-from anteroom.sources.schemas import no_rows
 
 
 class StreamJob(ABC):
@@ -65,7 +64,7 @@ class LogJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self._seen = KeyedTable(self.output, "seen", ["seq"], no_rows(spark, "seq bigint"))
+        self._seen = KeyedTable(self.output, "seen", ["seq"], "seq bigint")
 
     @abstractmethod
     def _apply(self, entries: DataFrame) -> dict[str, DataFrame]:

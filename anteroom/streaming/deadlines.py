@@ -28,8 +28,8 @@ class ReviewDeadlines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self._answers = KeyedTable(self.output, "answers", ["edit_seq"], schemas.no_rows(spark, _ANSWERS))
-        self._commands = KeyedTable(self.output, "commands", ["seq"], schemas.no_rows(spark, _EVENTS))
+        self._answers = KeyedTable(self.output, "answers", ["edit_seq"], _ANSWERS)
+        self._commands = KeyedTable(self.output, "commands", ["seq"], _EVENTS)
 
     def answers(self) -> DataFrame:
         """Every new version so far, with the best answer known; null where there is none."""

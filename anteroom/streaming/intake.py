@@ -21,8 +21,7 @@ class IntakeStream(StreamJob):
         self._initial = schemas.require(records, schemas.WRITABLE_RECORDS, "records")
         self._types = types
         self._table = KeyedTable(self.output, "records", KEY, intake.with_write_marks(records))
-        no_writes = schemas.no_rows(records.sparkSession, f"{schemas.WRITES}, reason string")
-        self._quarantine = KeyedTable(self.output, "quarantine", ["write_id"], no_writes)
+        self._quarantine = KeyedTable(self.output, "quarantine", ["write_id"], f"{schemas.WRITES}, reason string")
 
     def records(self) -> DataFrame:
         """The flat table after the last finished micro-batch."""

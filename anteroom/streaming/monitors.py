@@ -14,7 +14,6 @@ from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.requests import MALFORMED, parse_requests
 from anteroom.operators.tables import as_changes, upsert
 from anteroom.scale.lineage import checkpointed
-from anteroom.sources.schemas import no_rows
 from anteroom.streaming.base import StreamJob, without_repeats
 
 
@@ -23,7 +22,7 @@ class _Monitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None, name: str, keys: Sequence[str], schema: str):
         super().__init__(spark, folder)
-        self._table = KeyedTable(self.output, name, keys, no_rows(spark, schema))
+        self._table = KeyedTable(self.output, name, keys, schema)
 
     def table(self) -> DataFrame:
         """The stored result after the last finished micro-batch."""
@@ -84,8 +83,8 @@ class ModeratorSessions(_Monitor):
 
     def __init__(self, spark: SparkSession, folder: str | None, gap_minutes: int = 30, disorder: str | None = None):
         super().__init__(spark, folder, "sessions", self._SESSION_KEY, f"moderator_id bigint, {self._TOTALS}")
-        no_slots = no_rows(spark, f"moderator_id bigint, slot timestamp_ntz, {self._TOTALS}")
-        self._slots = KeyedTable(self.output, "slots", self._SLOT_KEY, no_slots)
+        slot_schema = f"moderator_id bigint, slot timestamp_ntz, {self._TOTALS}"
+        self._slots = KeyedTable(self.output, "slots", self._SLOT_KEY, slot_schema)
         self._gap = f"{gap_minutes} minutes"
         self._disorder = disorder
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from anteroom.operators import stages
 from anteroom.operators.decisions import decide_versions
-from anteroom.operators.edits import new_versions, patch_versions, remove_versions
+from anteroom.operators.edits import net_updates, new_versions, patch_versions, remove_versions
 from anteroom.operators.queues import search_queues
 from anteroom.operators.states import history_view
 from anteroom.sources import schemas
@@ -104,7 +104,7 @@ def test_a_new_version_carries_approval_unless_scores_are_reset(spark, history,
 
 def test_an_update_can_write_null_into_an_old_version(spark, history, types):
     edits = edits_of(spark, {"id": 8, "action": "update", "version": 2, "set_fields": ["moderation_score"]})
-    patched = patch_versions(history, edits)
+    patched = patch_versions(history, net_updates(edits))
     assert rows_in(patched, "id", "version", "title") == rows_in(history, "id", "version", "title")
     assert versions_in(stages.live_of(patched, types)) == LIVE | {8: 1}
 

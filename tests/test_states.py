@@ -72,7 +72,7 @@ def test_the_default_view_is_approved_and_unknown_views_are_refused(records, typ
         flat_views(records, types, ["any", "pending"])
 
 
-@pytest.mark.parametrize("column, decision", enumerate(DECISIONS, start=3))
+@pytest.mark.parametrize("column, decision", list(enumerate(DECISIONS, start=3)))
 def test_a_decision_gives_its_state_keeps_the_payload_and_can_be_repeated(records, types, column, decision):
     once = decide(records, records.unionAll(records), types, decision)
     assert rows_in(once, "id", "new_state", "`odd.name`") == bag(
