@@ -14,9 +14,9 @@ from anteroom.rules import COMMAND_COLUMNS, KEY, SCORES, STATES
 from anteroom.scale.lineage import checkpointed
 from anteroom.scale.skew import HeavyKeys
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Output, Run
+from anteroom.sources.outputs import Output
 
-_PROGRESS = "run_month date, approved bigint, unapproved bigint, spam bigint, deleted bigint"
+_PROGRESS = "run_month date, received bigint, approved bigint, unapproved bigint, spam bigint, deleted bigint"
 
 
 class MonthlyReplay:
@@ -33,28 +33,39 @@ class MonthlyReplay:
         self._table = DecidedRecords(self._output, records)
 
     def catch_up(self, commands: DataFrame, through: date = date.max) -> None:
-        """Do the runs that are not finished, oldest first. Use ``through`` to leave out a month still open."""
+        """Do the runs that are not finished, oldest first.
+
+        A month is run only once, so use ``through`` to leave out one that is still open. If a finished month
+        has gained commands since, that is an error: they would otherwise never be applied.
+        """
         schemas.require(commands, f"{schemas.COMMANDS}, received_at timestamp_ntz", "commands")
-        # One row per month, so the calendar bounds what is collected.
-        months = sorted(row[0] for row in commands.select(month_of("received_at")).distinct().collect())
+        # Both have one row per month, so the calendar bounds what is collected.
+        received = dict(commands.groupBy(month_of("received_at")).agg(F.count_distinct("seq")).collect())
+        finished = dict(self.progress().select("run_month", "received").collect())
+        last = max(finished, default=date.min)
+        if grown := [month for month in received if month <= last and received[month] > finished.get(month, 0)]:
+            raise ValueError(f"commands were added to {min(grown):%Y-%m} after the run for {last:%Y-%m}")
+
         log = self._types.unversioned(commands).select(*COMMAND_COLUMNS, "received_at")
         heavy = HeavyKeys(log, KEY)
-        finished = max(self._output.numbers(), default=0)
-        for month in months:
-            number = 100 * month.year + month.month
-            if number > finished and month <= through:
-                with self._output.new_run(number) as run:
-                    self._advance(run, month, log, heavy)
+        for month in sorted(month for month in received if last < month <= through):
+            replaced, written = self._advance(month, log, heavy)
+            progress = self._counts_after(replaced, written).selectExpr(
+                f"DATE '{month}' AS run_month", f"{received[month]}L AS received", "*"
+            )
+            with self._output.new_run(100 * month.year + month.month) as run:
+                run.write(progress=progress, **self._table.updated(written))
 
     def records(self) -> DataFrame:
         """The table after the last finished run."""
         return self._table.read()
 
     def progress(self) -> DataFrame:
-        """Per finished run: the records in each state, and those deleted so far."""
+        """Per finished run: the commands received in its month, the records in each state, and those deleted so far."""
         return self._output.read_log("progress", _PROGRESS)
 
-    def _advance(self, run: Run, month: date, log: DataFrame, heavy: HeavyKeys) -> None:
+    def _advance(self, month: date, log: DataFrame, heavy: HeavyKeys) -> tuple[DataFrame, DataFrame]:
+        """The tracked rows of the records that a month's commands name, before and after them."""
         start = f"TIMESTAMP_NTZ '{month}'"
         earlier = log.where(f"received_at < {start}").drop("received_at")
         arrived = log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH").drop("received_at")
@@ -68,14 +79,12 @@ class MonthlyReplay:
         due = arrived.unionByName(heavy.join(earlier, overtaken, "left_semi", ["seq"]))
 
         steps = replay_commands(before.where("_present"), due, self._types, heavy)
-        after = checkpointed(tracked_after(before, steps, self._types))
-        run.write(progress=self._progress_after(month, named, after), **self._table.updated(after))
+        return named, checkpointed(tracked_after(before, steps, self._types))
 
-    def _progress_after(self, month: date, replaced: DataFrame, written: DataFrame) -> DataFrame:
+    def _counts_after(self, replaced: DataFrame, written: DataFrame) -> DataFrame:
         """The previous run's counts, less the replaced rows and plus the written ones."""
-        numbers = self._output.numbers()
-        if numbers:
-            previous = self._output.run(numbers[-1]).read("progress")
+        if self._output.numbers():
+            previous = self._output.read("progress")
         else:
             previous = self._tallies(self._original.selectExpr("item_type", *SCORES, "1 AS sign", "0 AS deleted"))
         moved = union_of(
@@ -83,7 +92,7 @@ class MonthlyReplay:
             for rows, sign in ((replaced, -1), (written, 1))
         )
         return union_of([previous, self._tallies(moved)]).selectExpr(
-            f"DATE '{month}' AS run_month", *(f"coalesce(sum({count}), 0) AS {count}" for count in (*STATES, "deleted"))
+            *(f"coalesce(sum({count}), 0) AS {count}" for count in (*STATES, "deleted"))
         )
 
     def _tallies(self, signed: DataFrame) -> DataFrame:

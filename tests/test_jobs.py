@@ -112,9 +112,11 @@ def test_monthly_runs_survive_a_stop_and_put_late_commands_in_their_place(
         _, survivors = run_sql(f"WITH RECURSIVE {flat_replay(received)} FROM survivors", hostile_folder)
         counts = Counter(row[4] for row in survivors)
         expected.append((date(2024, month, 1), *(counts[state] for state in STATES), records.count() - len(survivors)))
-    assert rows_in(replay.progress()) == bag(expected)
+    assert rows_in(replay.progress().drop("received")) == bag(expected)
     assert replay.records().dtypes == records.dtypes
     assert rows_in(nan_as_null(replay.records()), *KEY, *SCORES) == bag(row[:4] for row in survivors)
+    with pytest.raises(ValueError, match="added to 2024-02"):
+        replay.catch_up(commands.unionByName(commands.withColumn("seq", commands.seq + 10_000)))
 
 
 def test_the_endpoint_stores_tables_that_agree_with_its_outcomes(site, tmp_path):
