@@ -31,3 +31,9 @@ def words(*texts: str) -> Column:
     """All runs of letters, marks and digits in the named columns, with ASCII case folded."""
     joined = fold_ascii_case(F.concat_ws(" ", *texts))
     return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def exact_json(value: Column | str) -> Column:
+    """A struct as JSON, with times to the microsecond and not to the millisecond."""
+    time = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    return F.to_json(value, {"timestampNTZFormat": time, "timestampFormat": f"{time}XXX"})

@@ -11,7 +11,6 @@ from anteroom.jobs.versions import store_history
 from anteroom.operators.histories import with_live_version
 from anteroom.operators.tables import shaped_like
 from anteroom.rules import KEY
-from anteroom.scale.lineage import checkpointed
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Run, Split
 
@@ -19,11 +18,11 @@ from anteroom.sources.outputs import Output, Run, Split
 def prune_history(history: DataFrame, types: ContentTypes, folder: str | None) -> Run:
     """Move the versions below each record's Live from the ``history`` to an ``archive``."""
     schemas.require(history, schemas.HISTORY, "history")
-    marked = checkpointed(with_live_version(history, types))
-    return Output(history.sparkSession, folder).publish(
-        history=shaped_like(marked.where("(version < live_version) IS NOT TRUE"), history),
-        archive=shaped_like(marked.where("version < live_version"), history),
-    )
+    shelf = F.expr("IF(version < live_version, 'archive', 'history')")
+    shelved = shaped_like(with_live_version(history, types).withColumn("_shelf", shelf), history, "_shelf")
+    with Output(history.sparkSession, folder).new_run() as run:
+        run.write_divided(shelved, "_shelf", ["history", "archive"])
+    return run
 
 
 def purge_spam(

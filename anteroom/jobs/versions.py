@@ -19,7 +19,7 @@ def store_history(history: DataFrame, types: ContentTypes, folder: str | None, *
     """Publish a history and any other tables, with the Stage and Live of the history as it was written."""
     with Output(history.sparkSession, folder).new_run() as run:
         run.write(history=history, **others)
-        run.write(**stages.stores_of(run.read("history"), types))
+        run.write_divided(stages.heads_of(run.read("history"), types), "_store", stages.STORES)
     return run
 
 
@@ -32,7 +32,9 @@ def start_history(records: DataFrame, types: ContentTypes, folder: str | None) -
 def rebuild_stores(history: DataFrame, types: ContentTypes, folder: str | None) -> Run:
     """Derive Stage and Live from the whole history, which stays as it is."""
     schemas.require(history, schemas.HISTORY, "history")
-    return Output(history.sparkSession, folder).publish(**stages.stores_of(history, types))
+    with Output(history.sparkSession, folder).new_run() as run:
+        run.write_divided(stages.heads_of(history, types), "_store", stages.STORES)
+    return run
 
 
 def refresh_stores(
@@ -70,13 +72,12 @@ def repair_stores(
     stored = {"stage": stage, "live": live}
     wanted = stages.stores_of(history, types)
     drift = {store: stages.find_drift(wanted[store], stored[store]) for store in stored}
-    repairs = parked(labelled("store", drift))
+    repairs = parked(labelled("_store", drift))
+    report = repairs.selectExpr("_store AS store", *KEY, "action", "stored_version", "version AS wanted_version")
+    repaired = {store: apply_changes(stored[store], repairs.where(f"_store = '{store}'"), KEY) for store in stored}
     with Output(history.sparkSession, folder).new_run() as run:
-        run.write(
-            repairs=repairs.selectExpr("store", *KEY, "action", "stored_version", "version AS wanted_version"),
-            **{store: apply_changes(stored[store], repairs.where(f"store = '{store}'"), KEY) for store in stored},
-        )
-        remaining = labelled("store", {store: stages.find_drift(wanted[store], run.read(store)) for store in stored})
+        run.write(repairs=report, **repaired)
+        remaining = labelled("_store", {store: stages.find_drift(wanted[store], run.read(store)) for store in stored})
         if wrong := remaining.count():
             raise RuntimeError(f"{wrong} rows of the repaired tables still differ from the history")
     return run

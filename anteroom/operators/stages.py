@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.functions.scores import nan_as_null, state_of
-from anteroom.functions.text import quoted
+from anteroom.functions.text import exact_json, quoted
 from anteroom.functions.times import moment
 from anteroom.operators.tables import shaped_like
 from anteroom.rules import DEFAULT_VIEW, KEY, VERSION_KEY, check_view
@@ -37,15 +37,22 @@ def live_of(history: DataFrame, types: ContentTypes) -> DataFrame:
     return stage_of(approved_versions(history, types))
 
 
+def heads_of(history: DataFrame, types: ContentTypes) -> DataFrame:
+    """The rows of Stage and of Live, told apart by ``_store``, from one scan and one shuffle of the history."""
+    stores = F.expr("explode(IF(_state = 'approved', array('stage', 'live'), array('stage')))")
+    candidates = shaped_like(types.classify(history, "_state").withColumn("_store", stores), history, "_store")
+    return first_per_group(candidates, ["_store", *KEY], [F.desc("version")]).drop("_rank")
+
+
 def stores_of(history: DataFrame, types: ContentTypes) -> dict[str, DataFrame]:
-    """``stage`` and ``live`` by name, computed now from one scan and one shuffle of the history."""
-    heads = checkpointed(_heads(history, types))
+    """``stage`` and ``live`` by name, computed now."""
+    heads = checkpointed(heads_of(history, types))
     return {store: shaped_like(heads.where(f"_store = '{store}'"), history) for store in STORES}
 
 
 def stage_and_live(history: DataFrame, types: ContentTypes) -> DataFrame:
     """The rows of both tables as one, each with its ``store`` and ``state``."""
-    return _heads(history, types).withColumnsRenamed({"_store": "store", "_state": "state"})
+    return types.classify(heads_of(history, types).withColumnRenamed("_store", "store"))
 
 
 def latest_matching(history: DataFrame, **filters: Column) -> DataFrame:
@@ -148,10 +155,12 @@ def find_drift(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     (another version is stored) or ``refresh`` (the same version with other values).
     """
     payload = [f"_wanted.{quoted(column)}" for column in stored.columns if column not in KEY]
+    # Spark cannot compare maps, so rows that hold one are compared as JSON.
+    comparable = exact_json if "map<" in stored.schema.simpleString() else F.col
     return (
         _packed(nan_as_null(shaped_like(wanted, stored)), "_wanted")
         .join(_packed(nan_as_null(stored), "_stored"), KEY, "full")
-        .where("_wanted IS DISTINCT FROM _stored")
+        .where(~comparable("_wanted").eqNullSafe(comparable("_stored")))
         .selectExpr(
             *KEY,
             *payload,
@@ -165,11 +174,5 @@ def find_drift(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _heads(history: DataFrame, types: ContentTypes) -> DataFrame:
-    stores = F.expr("explode(IF(_state = 'approved', array('stage', 'live'), array('stage')))")
-    candidates = types.classify(history, "_state").withColumn("_store", stores)
-    return first_per_group(candidates, [*KEY, "_store"], [F.desc("version")]).drop("_rank")
-
-
 def _packed(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr(*KEY, f"struct(*) AS {name}")

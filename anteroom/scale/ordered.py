@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from anteroom.functions.text import exact_json
 from anteroom.scale.lineage import checkpointed
 from anteroom.scale.skew import estimated_sizes, group_limit, join_few
 
 _MIN_SLICES, _MAX_SLICES = 2**11, 2**15
 _SAMPLES_PER_SLICE = 8
 _SLICE = ["_slice", "_keys"]
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
 class Total(NamedTuple):
@@ -128,7 +128,7 @@ class OrderedGroups:
         depth = ceil(log2(min(2 * total / limit, useful, _MAX_SLICES)))
         wanted = _SAMPLES_PER_SLICE << depth
         places = rows.select(F.struct(*self._keys, *self._order).alias("place"))
-        in_order = F.transform(F.sort_array(F.collect_list("place")), lambda place: F.to_json(place, _EXACT_TIMES))
+        in_order = F.transform(F.sort_array(F.collect_list("place")), exact_json)
         sample = places.sample(min(1.0, wanted / total), seed=1).limit(2 * wanted).select(in_order).first()[0]
 
         def level(width: int) -> Column:

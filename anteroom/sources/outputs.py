@@ -8,7 +8,7 @@ abandoned attempts is left to the owner of the folder. One job at a time may wri
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -68,6 +68,15 @@ class Run:
         for write in writes:
             write.result()
 
+    def write_divided(self, rows: DataFrame, column: str, names: Sequence[str]) -> None:
+        """Write several tables of one schema in a single pass. ``column`` holds the name of each row's table."""
+        folder = f"{self.folder}/_{'-'.join(names)}"
+        rows.withColumnRenamed(column, "_table").write.partitionBy("_table").parquet(folder)
+        for name in names:
+            if self._files.exists(f"{folder}/_table={name}"):
+                self._files.rename(f"{folder}/_table={name}", f"{self.folder}/{name}")
+            self._describe(name, rows.drop(column).schema, None)
+
     def has(self, name: str) -> bool:
         """Whether the run wrote a table of this name."""
         return self._files.exists(f"{self.folder}/{name}")
@@ -86,11 +95,14 @@ class Run:
 
     def _write(self, name: str, table: DataFrame | Split) -> None:
         if isinstance(table, Split):
-            rows, column, writer = table.rows, table.column, table.writer()
+            table.writer().parquet(f"{self.folder}/{name}")
+            self._describe(name, table.rows.schema, table.column)
         else:
-            rows, column, writer = table, None, table.write
-        writer.parquet(f"{self.folder}/{name}")
-        layout = {"schema": rows.schema.jsonValue(), "split_by": column}
+            table.write.parquet(f"{self.folder}/{name}")
+            self._describe(name, table.schema, None)
+
+    def _describe(self, name: str, schema: StructType, split_by: str | None) -> None:
+        layout = {"schema": schema.jsonValue(), "split_by": split_by}
         self._files.create_text(f"{self.folder}/{name}/_layout.json", json.dumps(layout))
 
 

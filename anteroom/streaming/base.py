@@ -51,7 +51,10 @@ class StreamJob(ABC):
         """The tables to write for one micro-batch, by name."""
 
     def _publish(self, batch: DataFrame, number: int) -> None:
-        if number in self.output.numbers():
+        published = max(self.output.numbers(), default=-1)
+        if number not in (published, published + 1):
+            raise RuntimeError(f"batch {number} does not follow run {published}: checkpoint and output do not match")
+        if number == published:
             # State stores commit only when their batch has been read to the end.
             batch.write.format("noop").mode("append").save()
             return

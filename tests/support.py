@@ -80,7 +80,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
 
 def _frozen(value):
     if isinstance(value, dict):
-        return tuple(sorted(value.items()))
+        return _frozen(sorted(value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(map(_frozen, value))
     return "NaN" if value != value else value

@@ -173,3 +173,20 @@ def test_the_command_line_runs_jobs_and_saves_reports(spark, hostile_folder, tmp
     assert "has_approved_version" in capsys.readouterr().out
     assert not Output(spark, tmp_path / "stores").read("live").isEmpty()
     assert not spark.read.parquet(str(tmp_path / "flags")).isEmpty()
+
+
+def test_payload_of_any_type_and_name_passes_through_replays_and_repairs(site, tmp_path):
+    payload = {"`a.b c`": "map(title IS NULL, array(id))", "state": "CAST(id AS decimal(30, 2))", "store": "item_type"}
+    history, stage, records = (
+        site.table(name).selectExpr("*", *(f"{value} AS {column}" for column, value in payload.items()))
+        for name in ("revisions", "stage_copies", "submissions")
+    )
+    commands, edits = site.table("commands"), site.table("revision_edits").where("action <> 'new_version'")
+    results = [
+        (records, record_jobs.apply_command_log(records, commands, site.types, tmp_path).read("records")),
+        (history, version_jobs.recover_history(history, edits, commands, site.types, tmp_path).read("live")),
+        (history, version_jobs.repair_stores(history, stage, stage, site.types, tmp_path).read("stage")),
+    ]
+    for given, stored in results:
+        assert stored.dtypes == given.dtypes
+        assert bag([]) < rows_in(stored, *KEY, *payload) <= rows_in(given, *KEY, *payload)

@@ -65,3 +65,11 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
         assert rows_in(keyed.read()) == bag(row for row in expected.items() if row[1])
         assert rows_in(keyed.read_part(lambda rows: rows.where("id < 3"))) == rows_in(keyed.read().where("id < 3"))
     assert [number for number in output.numbers() if output.run(number).has("notes")] == [0, 4]
+
+
+def test_one_pass_can_write_several_tables_even_empty_ones(spark, tmp_path):
+    with Output(spark, tmp_path / "with, comma").new_run() as run:
+        run.write_divided(spark.range(4).selectExpr("id", "IF(id = 0, 'a', 'b') AS target"), "target", ["a", "b", "c"])
+    tables = {name: Output(spark, tmp_path / "with, comma").read(name) for name in "abc"}
+    assert {name: rows.count() for name, rows in tables.items()} == {"a": 1, "b": 3, "c": 0}
+    assert all(rows.columns == ["id"] for rows in tables.values())

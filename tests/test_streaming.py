@@ -129,3 +129,9 @@ def test_a_running_stream_picks_up_a_late_file_that_joins_two_sessions(spark, tm
         assert sessions_after(30) == bag([(NOON, 3)])
     finally:
         query.stop()
+
+
+def test_a_stream_refuses_an_output_that_is_ahead_of_its_checkpoint(spark, hostile_folder, tmp_path):
+    (tmp_path / "run-000007").mkdir()
+    with pytest.raises(StreamingQueryException, match="do not match"):
+        streams.stream_review_deadlines(spark, hostile_folder, tmp_path)
