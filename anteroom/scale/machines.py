@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.functions.text import quoted
+from anteroom.scale.ordered import names_last
 from anteroom.scale.skew import HeavyKeys, group_limit
 
 _MAX_BLOCK_BITS = 12
@@ -78,4 +79,4 @@ def _in_order(events: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:
     """One row per key with its sorted ``_events``. Copies fall together before the shuffle."""
     others = [quoted(column) for column in events.columns if column not in (*keys, serial)]
     event = ", ".join([serial, *others])
-    return events.groupBy(*keys).agg(F.expr(f"sort_array(collect_set(struct({event}))) AS _events"))
+    return events.groupBy(names_last(events, keys)).agg(F.expr(f"sort_array(collect_set(struct({event}))) AS _events"))

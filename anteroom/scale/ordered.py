@@ -12,7 +12,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from anteroom.functions.text import exact_json
 from anteroom.scale.lineage import checkpointed
@@ -112,7 +112,7 @@ class OrderedGroups:
 
     @property
     def _partition(self) -> list[str]:
-        return _SLICE if self._cuts else self._keys
+        return _SLICE if self._cuts else names_last(self._rows, self._keys)
 
     def _cut_points(self, rows: DataFrame) -> list[Column]:
         """The places to cut at as a binary search tree, one constant array per level; empty if no group needs it.
@@ -197,5 +197,13 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark applies the limit before the
     shuffle too, so even a huge group sends only ``count`` rows per input partition.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(names_last(rows, keys)).orderBy(*order))
     return rows.withColumn("_rank", rank).where(f"_rank <= {count}")
+
+
+def names_last(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Grouping keys in the order that sorts fastest.
+
+    Spark compares whole rows only where their first sort column ties, as an id seldom does and a type name mostly.
+    """
+    return sorted(keys, key=lambda key: isinstance(rows.schema[key].dataType, StringType))
