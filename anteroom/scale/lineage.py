@@ -1,11 +1,18 @@
 """Intermediate results that outlive any executor, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from anteroom.sources.files import Files
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -20,7 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/anteroom-{uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/anteroom-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the tables that a block parks when it ends. What outlives the block must be stored elsewhere."""
+    parent = shared_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -29,13 +48,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def parked(rows: DataFrame) -> DataFrame:
+def parked(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once by writing them as a table, for when the joins that follow depend on their size.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies. A written table has its true
     size, so Spark can broadcast it if it is small and leave a large table unshuffled.
     """
-    folder = scratch_folder(rows.sparkSession)
+    folder = folder or scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import checkpointed, parked, parked_and_counted
 
 GROUP_ROWS_SETTING = "spark.anteroom.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000
@@ -52,16 +52,16 @@ class HeavyKeys:
         heavy = estimated_sizes(rows, keys).where(f"_size > {limit}")
         self._keys = list(keys)
         self._all = self._salted = None
-        heaviest = heavy.limit(most + 1).toArrow()
-        if heaviest.num_rows > most:
-            self._all = checkpointed(heavy)
-            heaviest = self._all.orderBy(F.desc("_size")).limit(most).toArrow()
-        if heaviest.num_rows:
-            salts = f"int(least(ceil(4 * _size / {limit}), {_MAX_SALTS})) AS _salts"
-            self._salted = F.broadcast(spark.createDataFrame(heaviest, heavy.schema).selectExpr("_group", salts))
+        if heavy.isEmpty():
+            return
+        heaviest, (count,) = parked_and_counted(heavy, "true")
+        if count > most:
+            self._all, heaviest = heaviest, parked(heaviest.orderBy(F.desc("_size")).limit(most))
+        salts = f"int(least(ceil(4 * _size / {limit}), {_MAX_SALTS})) AS _salts"
+        self._salted = F.broadcast(heaviest.selectExpr("_group", salts))
 
     def __bool__(self) -> bool:
-        return self._salted is not None or self._all is not None
+        return self._salted is not None
 
     def split(self, rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of heavy keys."""

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit the library's jobs."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -15,7 +18,23 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("anteroom").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("anteroom").config(map=RECOMMENDED_SETTINGS | (overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings of the session for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,5 +1,9 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -48,3 +52,13 @@ class Files:
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name under ``parent``, and remove that folder when the block ends."""
+        folder = f"{parent}/anteroom-{uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from anteroom.session import build_session
+from anteroom.session import build_session, settings
 from tests.hostile_site import HostileSite
-from tests.support import TINY_LIMITS, settings
+from tests.support import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")

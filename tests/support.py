@@ -1,7 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -18,21 +17,6 @@ from anteroom.sources import schemas
 TINY_LIMITS = {GROUP_ROWS_SETTING: "16", TURN_ROWS_SETTING: "60"}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows as tuples, or as dicts in which null columns may be left out."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -6,8 +6,9 @@ import pytest
 from anteroom import Output
 from anteroom.jobs.incremental import KeyedTable
 from anteroom.scale.lineage import shared_folder
+from anteroom.session import settings
 from anteroom.sources.outputs import Split
-from tests.support import bag, rows_in, settings, table
+from tests.support import bag, rows_in, table
 
 
 def test_readers_see_the_latest_finished_run_and_nothing_of_a_failed_one(spark, tmp_path):

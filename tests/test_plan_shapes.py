@@ -10,9 +10,9 @@ from anteroom.operators.flat_replay import records_after, replay_commands
 from anteroom.operators.states import flat_view
 from anteroom.operators.version_replay import edit_entries, replay_versions
 from anteroom.plans import decisions, queues, scores
+from anteroom.session import settings
 from anteroom.sources.catalog import save_bucketed
 from anteroom.sources.outputs import Split
-from tests.support import settings
 
 
 @pytest.fixture

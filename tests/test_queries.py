@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from anteroom.plans import all_queries, sql_of
-from tests.support import TINY_LIMITS, assert_matches_sql, settings
+from anteroom.session import settings
+from tests.support import TINY_LIMITS, assert_matches_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]

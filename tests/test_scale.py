@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from anteroom.scale.graphs import ancestors, connected_components, follow_to_roots
 from anteroom.scale.ordered import OrderedGroups, max_of, min_of, sum_of
 from anteroom.scale.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING, HeavyKeys, join_few, lookup_join
-from tests.support import bag, rows_in, settings, table
+from anteroom.session import settings
+from tests.support import bag, rows_in, table
 
 # Makes the final partitions of a small job show how its rows would be spread over a cluster.
 SHOW_SPREAD = {
