@@ -72,9 +72,10 @@ class ContentTypes:
 
     def lowest(self, threshold: str) -> float:
         """A value that no type's threshold lies below, for filters that a scan can apply."""
-        if self._inlined is None:
-            return float("-inf")
-        return min([_DEFAULTS[threshold], *(row[threshold] for row in self._inlined)])
+        rows = self._inlined
+        if rows is None:
+            rows = self.table.select(F.min(threshold).alias(threshold)).collect()
+        return min([_DEFAULTS[threshold], *(row[threshold] for row in rows)])
 
     def _has_kind(self, kind: str) -> Column:
         return F.col("item_type").isin([row.item_type for row in self._inlined if row.kind == kind])

@@ -10,21 +10,24 @@ from anteroom.functions.text import sql_list
 from anteroom.rules import DECISIONS, SCORES, THRESHOLDS, VIEWS, Write
 
 
-def state_of(
+def state_sql(
     spam_score: str = "spam_score",
     moderation_score: str = "moderation_score",
     spam_threshold: str = "spam_threshold",
     moderation_threshold: str = "moderation_threshold",
-) -> Column:
-    """``spam``, ``approved`` or ``unapproved``. Each argument is a column name or SQL expression.
+) -> str:
+    """SQL for ``spam``, ``approved`` or ``unapproved``. Each argument is a column name or SQL expression.
 
     A score equal to its threshold reaches it, null and NaN reach nothing, and spam beats approval.
     """
-    return F.expr(
-        f"""CASE WHEN nanvl({spam_score}, NULL) >= {spam_threshold} THEN 'spam'
-                 WHEN nanvl({moderation_score}, NULL) >= {moderation_threshold} THEN 'approved'
-                 ELSE 'unapproved' END"""
-    )
+    return f"""CASE WHEN nanvl({spam_score}, NULL) >= {spam_threshold} THEN 'spam'
+                    WHEN nanvl({moderation_score}, NULL) >= {moderation_threshold} THEN 'approved'
+                    ELSE 'unapproved' END"""
+
+
+def state_of(*values: str, **named_values: str) -> Column:
+    """``state_sql`` as a column."""
+    return F.expr(state_sql(*values, **named_values))
 
 
 def view_shows(view: str, state: str) -> Column:

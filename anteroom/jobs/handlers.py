@@ -11,7 +11,7 @@ from anteroom.operators.tables import shaped_like
 from anteroom.operators.version_replay import command_entries, replay_versions
 from anteroom.rules import COMMAND_COLUMNS
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Output
+from anteroom.sources.outputs import Added, Output
 
 # By type, a function that receives that type's calls: whole records, each with its ``new_state`` and the
 # command's ``seq``. They come as a DataFrame, so that the handler can work on them in parallel.
@@ -21,7 +21,7 @@ Handlers = Mapping[str, Callable[[DataFrame], None]]
 def notify_about_records(
     records: DataFrame, commands: DataFrame, types: ContentTypes, handlers: Handlers, folder: str | None
 ) -> DataFrame:
-    """Deliver the state changes of flat records that are not in the ``outbox`` yet; return the whole outbox."""
+    """Put new state changes of flat records in the ``outbox``, deliver those that are due, and return it whole."""
     schemas.require(records, schemas.RECORDS, "records")
     log = schemas.require(commands, schemas.COMMANDS, "commands").select(COMMAND_COLUMNS)
     return _send(handler_calls(records, replay_commands(records, log, types), types, like=log), handlers, folder)
@@ -43,13 +43,18 @@ def deliver(calls: DataFrame, handlers: Handlers) -> None:
 
 
 def _send(calls: DataFrame, handlers: Handlers, folder: str | None) -> DataFrame:
-    """Calls enter the outbox once the handlers have returned.
+    """Every call enters the outbox once, and is listed as ``delivered`` when its type's handler has returned.
 
-    If the job stops in between, they are delivered again, which a handler can tell by ``seq``.
+    So a handler that is given only later still hears of all earlier calls. If the job stops before it has recorded
+    a delivery, that is repeated, which a handler can tell by ``seq``.
     """
     output = Output(calls.sparkSession, folder)
-    undelivered = calls.join(output.read_log("outbox", "seq bigint"), "seq", "left_anti")
     with output.new_run() as run:
-        run.write(outbox=shaped_like(undelivered, calls))
-        deliver(run.read("outbox"), handlers)
-    return output.read_log("outbox", calls.schema)
+        known = output.read_all("outbox", calls.schema)
+        run.write(outbox=Added(shaped_like(calls.join(known, "seq", "left_anti"), calls)))
+        if handlers:
+            addressed = known.unionByName(run.read("outbox")).where(F.col("item_type").isin(list(handlers)))
+            due = addressed.join(output.read_all("delivered", calls.select("seq").schema), "seq", "left_anti")
+            deliver(shaped_like(due, calls), handlers)
+            run.write(delivered=Added(due.select("seq")))
+    return output.read_all("outbox", calls.schema)

@@ -7,94 +7,93 @@ from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.functions.times import month_of
-from anteroom.jobs.incremental import DecidedRecords
 from anteroom.operators.flat_replay import replay_commands, tracked, tracked_after
-from anteroom.operators.tables import union_of
+from anteroom.operators.tables import shaped_like, upsert
 from anteroom.rules import COMMAND_COLUMNS, KEY, SCORES, STATES
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import parked, scratch_scope
 from anteroom.scale.skew import HeavyKeys
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Output
+from anteroom.sources.outputs import Output, Split
 
-_PROGRESS = "run_month date, received bigint, approved bigint, unapproved bigint, spam bigint, deleted bigint"
+_PROGRESS = """run_month date, run_number int, received bigint,
+    approved bigint, unapproved bigint, spam bigint, deleted bigint"""
 
 
 class MonthlyReplay:
-    """After each run, the stored table equals a replay by ``seq`` of all commands received so far.
+    """After each run, its ``records`` equal a replay by ``seq`` of all commands received through its month.
 
-    A run continues from the stored rows. Only a record whose new commands belong before one already applied
-    is replayed again from its row in ``records``, which must therefore stay the same from run to run.
+    A run continues from the ``scores`` that the one before it stored. Only a record whose new commands belong
+    before one already applied is replayed again from its row in ``records``, which must therefore stay the same.
     """
 
     def __init__(self, records: DataFrame, types: ContentTypes, folder: str | None):
         self._original = schemas.require(records, schemas.RECORDS, "records")
         self._types = types
         self._output = Output(records.sparkSession, folder)
-        self._table = DecidedRecords(self._output, records)
 
     def catch_up(self, commands: DataFrame, through: date = date.max) -> None:
-        """Do the runs that are not finished, oldest first.
+        """Do the runs that are not finished, oldest first, up to the month ``through``.
 
-        A month is run only once, so use ``through`` to leave out one that is still open. If a finished month
-        has gained commands since, that is an error: they would otherwise never be applied.
+        A month that has gained commands since its run is unfinished again, and so are all after it.
         """
         schemas.require(commands, f"{schemas.COMMANDS}, received_at timestamp_ntz", "commands")
         # Both have one row per month, so the calendar bounds what is collected.
         received = dict(commands.groupBy(month_of("received_at")).agg(F.count_distinct("seq")).collect())
-        finished = dict(self.progress().select("run_month", "received").collect())
-        last = max(finished, default=date.min)
-        if grown := [month for month in received if month <= last and received[month] > finished.get(month, 0)]:
-            raise ValueError(f"commands were added to {min(grown):%Y-%m} after the run for {last:%Y-%m}")
+        done = {row.run_month: row for row in self.progress().collect()}
+        grown = [month for month, count in received.items() if month not in done or count > done[month].received]
+        first = min(grown, default=date.max)
+        standing = [month for month in done if month < first]
+        previous = self._output.run(done[max(standing)].run_number) if standing else None
 
         log = self._types.unversioned(commands).select(*COMMAND_COLUMNS, "received_at")
         heavy = HeavyKeys(log, KEY)
-        for month in sorted(month for month in received if last < month <= through):
-            replaced, written = self._advance(month, log, heavy)
-            progress = self._counts_after(replaced, written).selectExpr(
-                f"DATE '{month}' AS run_month", f"{received[month]}L AS received", "*"
-            )
-            with self._output.new_run(100 * month.year + month.month) as run:
-                run.write(progress=progress, **self._table.updated(written))
+        for month in sorted(month for month in received if first <= month <= through):
+            with scratch_scope(self._output.spark), self._output.new_run() as run:
+                scores = previous.read("scores") if previous else tracked(self._original)
+                run.write(scores=shaped_like(upsert(scores, self._decided(scores, month, log, heavy), KEY), scores))
+                counts = self._counts(run.read("scores")).selectExpr(
+                    f"DATE '{month}' AS run_month",
+                    f"{run.number} AS run_number",
+                    f"{received[month]}L AS received",
+                    "*",
+                )
+                progress = previous.read("progress").unionByName(counts) if previous else counts
+                run.write(records=Split(self._records(run.read("scores"))), progress=progress.repartition(1))
+            previous = run
 
     def records(self) -> DataFrame:
         """The table after the last finished run."""
-        return self._table.read()
+        return self._output.read("records") if self._output.numbers() else self._original
 
     def progress(self) -> DataFrame:
-        """Per finished run: the commands received in its month, the records in each state, and those deleted so far."""
-        return self._output.read_log("progress", _PROGRESS)
+        """Per finished month: the commands received in it, the records in each state, and those deleted so far."""
+        if self._output.numbers():
+            return self._output.read("progress")
+        return schemas.no_rows(self._output.spark, _PROGRESS)
 
-    def _advance(self, month: date, log: DataFrame, heavy: HeavyKeys) -> tuple[DataFrame, DataFrame]:
-        """The tracked rows of the records that a month's commands name, before and after them."""
+    def _decided(self, scores: DataFrame, month: date, log: DataFrame, heavy: HeavyKeys) -> DataFrame:
+        """The tracked rows of the records that a month's commands name, after those commands."""
         start = f"TIMESTAMP_NTZ '{month}'"
         earlier = log.where(f"received_at < {start}").drop("received_at")
         arrived = log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH").drop("received_at")
 
-        firsts = arrived.groupBy(KEY).agg(F.expr("min(seq) AS _first_seq"))
-        stored = self._table.scores.read_part(lambda scores: scores.join(firsts, KEY, "left_semi"))
-        named = checkpointed(stored.join(firsts, KEY))
+        named = parked(scores.join(arrived.groupBy(KEY).agg(F.expr("min(seq) AS _first_seq")), KEY))
         overtaken = named.where("_last_seq >= _first_seq").select(KEY)
         continued = named.where("(_last_seq >= _first_seq) IS NOT TRUE").drop("_first_seq")
         before = continued.unionByName(tracked(self._original).join(overtaken, KEY, "left_semi"))
         due = arrived.unionByName(heavy.join(earlier, overtaken, "left_semi", ["seq"]))
 
         steps = replay_commands(before.where("_present"), due, self._types, heavy)
-        return named, checkpointed(tracked_after(before, steps, self._types))
-
-    def _counts_after(self, replaced: DataFrame, written: DataFrame) -> DataFrame:
-        """The previous run's counts, less the replaced rows and plus the written ones."""
-        if self._output.numbers():
-            previous = self._output.read("progress")
-        else:
-            previous = self._tallies(self._original.selectExpr("item_type", *SCORES, "1 AS sign", "0 AS deleted"))
-        moved = union_of(
-            rows.where("_present").selectExpr("item_type", *SCORES, f"{sign} AS sign", f"{-sign} AS deleted")
-            for rows, sign in ((replaced, -1), (written, 1))
-        )
-        return union_of([previous, self._tallies(moved)]).selectExpr(
-            *(f"coalesce(sum({count}), 0) AS {count}" for count in (*STATES, "deleted"))
-        )
-
-    def _tallies(self, signed: DataFrame) -> DataFrame:
-        by_state = (f"IF(state = '{state}', sign, 0) AS {state}" for state in STATES)
-        return self._types.classify(signed).selectExpr(*by_state, "deleted")
+        return parked(tracked_after(before, steps, self._types))
+
+    def _records(self, scores: DataFrame) -> DataFrame:
+        """The whole table. Only the records that commands have reached are joined to it."""
+        decided = scores.where("_last_seq IS NOT NULL").select(*KEY, F.struct("_present", *SCORES).alias("_now"))
+        rows = self._original.join(decided, KEY, "left").where("_now._present IS NOT FALSE")
+        current = {score: F.expr(f"nvl2(_now, _now.{score}, {score})") for score in SCORES}
+        return shaped_like(rows.withColumns(current), self._original)
+
+    def _counts(self, scores: DataFrame) -> DataFrame:
+        by_state = (F.expr(f"count_if(state = '{state}') AS {state}") for state in STATES)
+        counts = self._types.classify(scores.where("_present")).agg(*by_state)
+        return counts.withColumn("deleted", self._original.groupBy().count().scalar() - F.expr(" + ".join(STATES)))

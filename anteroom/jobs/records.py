@@ -28,7 +28,7 @@ def ingest_writes(records: DataFrame, writes: DataFrame, folder: str | None) ->
     """Upsert raw JSON writes. Invalid ones go to ``quarantine``; ``written`` counts the others per record."""
     schemas.require(records, schemas.WRITABLE_RECORDS, "records")
     schemas.require(writes, schemas.WRITES, "writes")
-    parsed = parked(intake.parse_writes(writes))
+    parsed = intake.parse_writes(writes)
     return store_records(
         shaped_like(intake.merge_writes(intake.with_write_marks(records), parsed), records),
         folder,

@@ -6,22 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
+from anteroom.functions.text import exact_json
 from anteroom.functions.times import moment
 from anteroom.jobs.versions import store_history
 from anteroom.operators.histories import with_live_version
 from anteroom.operators.tables import shaped_like
-from anteroom.rules import KEY
+from anteroom.rules import KEY, VERSION_KEY
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Output, Run, Split
+from anteroom.sources.outputs import Added, Output, Run, Split
 
 
 def prune_history(history: DataFrame, types: ContentTypes, folder: str | None) -> Run:
-    """Move the versions below each record's Live from the ``history`` to an ``archive``."""
+    """Store the ``history`` without the versions below each record's Live, which the run lists as ``removed``.
+
+    They are added to ``<folder>/archive``, which holds what all runs have removed, each row once.
+    """
     schemas.require(history, schemas.HISTORY, "history")
-    shelf = F.expr("IF(version < live_version, 'archive', 'history')")
+    shelf = F.expr("IF(version < live_version, 'removed', 'history')")
     shelved = shaped_like(with_live_version(history, types).withColumn("_shelf", shelf), history, "_shelf")
-    with Output(history.sparkSession, folder).new_run() as run:
-        run.write_divided(shelved, "_shelf", ["history", "archive"])
+    output = Output(history.sparkSession, folder)
+    with output.new_run() as run:
+        run.write_divided(shelved, "_shelf", ["history", "removed"])
+        # A record that was deleted and begun again uses its numbers anew, so the content is compared too.
+        removed, archived = (
+            rows.withColumn("_content", F.xxhash64(exact_json(F.struct("*"))))
+            for rows in (run.read("removed"), output.read_all("archive", history.schema))
+        )
+        run.write(archive=Added(shaped_like(removed.join(archived, [*VERSION_KEY, "_content"], "left_anti"), history)))
     return run
 
 

@@ -1,5 +1,6 @@
 """Jobs on versioned records. ``history``, ``stage`` and ``live`` of one run always agree with each other."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.operators import stages
-from anteroom.operators.tables import apply_changes, labelled, rows_of
+from anteroom.operators.tables import apply_changes, labelled, rows_of, shaped_like
 from anteroom.operators.version_replay import VersionReplay, command_entries, edit_entries, replay_versions
-from anteroom.rules import KEY
+from anteroom.rules import KEY, SCORES, VERSION_KEY
 from anteroom.scale.lineage import parked
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Run, Split
@@ -37,6 +38,31 @@ def rebuild_stores(history: DataFrame, types: ContentTypes, folder: str | None)
     return run
 
 
+def rebuild_subtype_stores(
+    history: DataFrame, subtypes: Mapping[str, stages.Subtype], types: ContentTypes, folder: str | None
+) -> Run:
+    """Derive ``stage`` and ``live``, and for the same versions ``<name>_stage`` and ``<name>_live`` of each subtype.
+
+    A version counts only if it has the subtype rows that its type requires. Versions are chosen from keys and
+    scores alone, and whole rows are fetched only for the chosen ones.
+    """
+    schemas.require(history, schemas.HISTORY, "history")
+    for name, subtype in subtypes.items():
+        schemas.require(subtype.details, schemas.VERSION_KEYS, name)
+    required = {
+        name: subtype._replace(details=subtype.details.select(VERSION_KEY))
+        for name, subtype in subtypes.items()
+        if subtype.required
+    }
+    counting = stages.join_subtypes(history.select(*VERSION_KEY, *SCORES), required)
+    chosen = parked(stages.heads_of(counting, types).select(*VERSION_KEY, "_store"))
+    with Output(history.sparkSession, folder).new_run() as run:
+        for prefix, rows in ({"": history} | {f"{name}_": subtype.rows for name, subtype in subtypes.items()}).items():
+            named = rows.join(chosen, VERSION_KEY).withColumn("_store", F.concat(F.lit(prefix), "_store"))
+            run.write_divided(shaped_like(named, rows, "_store"), "_store", [prefix + store for store in stages.STORES])
+    return run
+
+
 def refresh_stores(
     history: DataFrame,
     stage: DataFrame,

@@ -1,5 +1,6 @@
 """A logistic model over sets of tokens, trained on the past and judged on what came after."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.functions.times import moment
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import checkpointed, scratch_folder, scratch_scope
 from anteroom.sources.outputs import Output, Run
 
 # Tokens are hashed, so the model has this size however large the vocabulary grows.
 _FEATURES = 2**16
-_ITERATIONS = 15
+# Spark wants a limit on iterations. This is the highest it takes, so that only convergence ends a fit.
+_NO_LIMIT = 2**31 - 1
 
 
 def with_split(examples: DataFrame, time_column: str, cutoff: datetime) -> DataFrame:
@@ -24,12 +26,14 @@ def with_split(examples: DataFrame, time_column: str, cutoff: datetime) -> DataF
     return examples.withColumn("split", F.when(F.expr("label IS NULL"), "unlabelled").otherwise(by_time))
 
 
-def train_and_score(examples: DataFrame, folder: str | None, penalty: float = 0.005) -> Run:
+def train_and_score(examples: DataFrame, folder: str | None, penalties: Sequence[float] = (0.1, 0.01, 0.001)) -> Run:
     """Fit the train split of rows with ``tokens`` and a boolean ``label``, and publish the outcome.
 
+    The penalty is the one of ``penalties`` with which three quarters of the train split best predict the rest.
     The run holds the ``model``, the ``scores`` of all rows and the ``quality`` on the test split.
     """
-    model = _fit(examples.where("split = 'train'"), penalty)
+    train = checkpointed(examples.where("split = 'train'").select("tokens", "label"))
+    model = _fit(train, min(penalties, key=lambda penalty: _validation_error(train, penalty)))
     with Output(examples.sparkSession, folder).new_run() as run:
         model.save(f"{run.folder}/model")
         run.write(scores=score_with_stored_model(examples, run))
@@ -39,19 +43,33 @@ def train_and_score(examples: DataFrame, folder: str | None, penalty: float = 0.
 
 def score_with_stored_model(examples: DataFrame, run: Run) -> DataFrame:
     """The rows with the ``probability`` of a true label in place of their tokens, by the model that a run holds."""
-    model = LogisticRegressionModel.load(f"{run.folder}/model")
+    return _scored(examples, f"{run.folder}/model")
+
+
+def _scored(examples: DataFrame, folder: str) -> DataFrame:
+    """Models are always loaded for scoring: a freshly fitted one holds its session, which tasks cannot be sent."""
+    model = LogisticRegressionModel.load(folder)
     kept = [column for column in examples.columns if column != "tokens"]
     scored = model.transform(_hashed(examples, model.numFeatures))
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
+def _validation_error(train: DataFrame, penalty: float) -> float:
+    held_back = F.expr("pmod(xxhash64(tokens), 4) = 0")
+    with scratch_scope(train.sparkSession):
+        folder = scratch_folder(train.sparkSession)
+        _fit(train.where(~held_back), penalty).save(folder)
+        scored = _scored(train.where(held_back), folder)
+        return scored.selectExpr("coalesce(avg(pow(probability - double(label), 2)), 0)").first()[0]
+
+
 def _fit(train: DataFrame, penalty: float) -> LogisticRegressionModel:
     # One blank example of each class keeps the fit defined when the data lacks a class, or any row.
     blanks = train.sparkSession.range(2, numPartitions=1).selectExpr("array() AS tokens", "double(id) AS target")
     regression = LogisticRegression(
         labelCol="target",
         regParam=penalty,
-        maxIter=_ITERATIONS,
+        maxIter=_NO_LIMIT,
         tol=1e-4,
         standardization=False,
         rawPredictionCol="",

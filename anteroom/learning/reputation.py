@@ -10,8 +10,9 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anteroom.operators.votes import standing_votes
 from anteroom.rules import KEY
-from anteroom.scale.lineage import checkpointed, parked
+from anteroom.scale.lineage import checkpointed, parked, parked_and_counted
 from anteroom.scale.skew import HeavyKeys, lookup_join
 
 # Everybody starts as if they had cast this many votes, with this share of them right.
@@ -20,28 +21,35 @@ _PRIOR_RELIABILITY = 0.75
 _PRIOR_WEIGHT = log(_PRIOR_RELIABILITY / (1 - _PRIOR_RELIABILITY))
 
 
-def standing_votes(records: DataFrame, commands: DataFrame) -> DataFrame:
-    """Each user's last ``vote`` on each existing record: 1 for approving, -1 for rejecting it in any way."""
-    return checkpointed(
-        commands.where("moderator_id IS NOT NULL AND command IN ('approve', 'unapprove', 'isspam', 'delete')")
-        .groupBy(*KEY, F.col("moderator_id").alias("user_id"))
-        .agg(F.expr("max_by(IF(command = 'approve', 1, -1), seq) AS vote"))
-        .transform(HeavyKeys(commands, KEY).join, records.select(KEY), "left_semi", ["user_id"])
-    )
+def votes_on(records: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each user's standing ``vote`` on each existing record, unless it was withdrawn."""
+    cast = standing_votes(votes).where("vote <> 0").drop("vote_id")
+    return checkpointed(HeavyKeys(votes, KEY).join(cast, records.select(KEY), "left_semi", ["user_id"]))
 
 
-def learn_reputations(votes: DataFrame, passes: int = 3) -> DataFrame:
+def learn_reputations(votes: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Per user: the estimated ``reliability``, and the ``weight`` of their vote as its log-odds.
 
     A user who is wrong more often than right gets no weight rather than a negative one, so that voting
-    badly on purpose gives no influence.
+    badly on purpose gives no influence. Passes go on until none moves a reliability by more than ``tolerance``.
     """
     busy_users, busy_records = HeavyKeys(votes, ["user_id"]), HeavyKeys(votes, KEY)
     reputations = _judged_by_others(votes.withColumn("weight", F.lit(_PRIOR_WEIGHT)), busy_records)
-    for _ in range(passes - 1):
-        weighted = busy_users.join(votes, reputations.select("user_id", "weight"), "inner", KEY)
-        reputations = _judged_by_others(weighted, busy_records)
-    return reputations
+    reputations, pace = parked(reputations.withColumn("move", F.lit(0.0))), 1.0
+    while True:
+        weighted = busy_users.join(votes, _with_weight(reputations).select("user_id", "weight"), "inner", KEY)
+        before = reputations.selectExpr("user_id", "reliability AS old", "move AS old_move")
+        compared = _judged_by_others(weighted, busy_records).join(before, "user_id")
+        moved = compared.withColumn("move", pace * F.expr("reliability - old"))
+        reputations, (unsettled, swinging) = parked_and_counted(
+            moved.withColumn("reliability", F.expr("old + move")),
+            f"abs(move) > {tolerance}D",
+            f"abs(move) > {tolerance}D AND try_divide(move, old_move) < -0.5",
+        )
+        if not unsettled:
+            return _with_weight(reputations.select("user_id", "votes", "reliability"))
+        # Users who are judged by each other can swing back and forth, which shorter steps bring to rest.
+        pace *= 1 - swinging / unsettled / 2
 
 
 def weighted_scores(records: DataFrame, votes: DataFrame, reputations: DataFrame) -> DataFrame:
@@ -69,10 +77,13 @@ def _judged_by_others(weighted: DataFrame, busy_records: HeavyKeys) -> DataFrame
     is_right = F.expr(f"IF(voters > 1, 1 / (1 + exp(weight - vote * total - {_PRIOR_WEIGHT}D)), NULL)")
     right_votes = f"coalesce(sum(is_right), 0) + {_PRIOR_VOTES * _PRIOR_RELIABILITY}D"
     reliability = F.expr(f"({right_votes}) / (count(is_right) + {_PRIOR_VOTES}) AS reliability")
-    return parked(
+    return (
         busy_records.join(weighted, totals, "inner", ["user_id"])
         .withColumn("is_right", is_right)
         .groupBy("user_id")
         .agg(F.expr("count(*) AS votes"), reliability)
-        .withColumn("weight", F.expr("greatest(ln(reliability / (1 - reliability)), 0D)"))
     )
+
+
+def _with_weight(reputations: DataFrame) -> DataFrame:
+    return reputations.withColumn("weight", F.expr("greatest(ln(reliability / (1 - reliability)), 0D)"))

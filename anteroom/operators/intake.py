@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from anteroom.operators.tables import shaped_like, union_of
 from anteroom.rules import EDITABLE, KEY, SCORES
+from anteroom.scale.lineage import parked
+from anteroom.session import settings
 
 # For each member of a line: its column type, and the JSON types it may have as Spark names them.
 _TEXT, _NUMBER = "ABSENT|VOID|STRING", "ABSENT|VOID|BIGINT|DOUBLE|DECIMAL"
@@ -27,9 +29,14 @@ WRITE_MARKS = ["inserted_by", *(f"{field}_written_by" for field in EDITABLE)]
 def parse_writes(writes: DataFrame) -> DataFrame:
     """Each write with its typed members and the list of those it ``sets``, or the ``reason`` it is invalid.
 
-    Types are checked strictly: ``"7"`` is no id and ``7`` no title. Unknown members are ignored, but none
-    may be named twice. Only invalid writes keep their ``line``.
+    Types are checked strictly: ``"7"`` is no id and ``7`` no title. Unknown members are ignored, and of a
+    member that is named twice the last value counts. Only invalid writes keep their ``line``. Computed now.
     """
+    with settings(writes.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return parked(_parsed(writes))
+
+
+def _parsed(writes: DataFrame) -> DataFrame:
     # The parser stops after the first value. Inside an array, followed by a seal that the line cannot
     # imitate, anything that trails the object shows up.
     seal = "xxhash64(line)"

@@ -10,6 +10,7 @@ from anteroom.functions.scores import view_shows
 from anteroom.functions.text import sql_list
 from anteroom.functions.times import moment
 from anteroom.operators.stages import stage_and_live
+from anteroom.operators.tables import union_of
 from anteroom.rules import KEY, PAGE_SIZE, STATES, VIEWS
 from anteroom.scale.graphs import ancestors
 from anteroom.scale.lineage import checkpointed
@@ -53,7 +54,11 @@ def queue_entries(records: DataFrame, history: DataFrame, types: ContentTypes) -
 
 def search_queues(records: DataFrame, history: DataFrame, types: ContentTypes, test: Column | str) -> DataFrame:
     """The queue entries that pass any filter. Only the queued version is tested, never an older one."""
-    return queue_entries(records, history, types).where(test)
+    flat = flat_entries(records, types)
+    # Every version is tested as if it were queued, so that only the verdict has to go through the shuffle.
+    versions = types.attach(types.classify(history, "queue"), "menu_order")
+    tested = union_of([versions, flat.limit(0)]).withColumn("_passes", F.expr(test) if isinstance(test, str) else test)
+    return union_of([flat.where(test), versioned_entries(tested.drop("queue"), types).where("_passes").drop("_passes")])
 
 
 def with_positions(entries: DataFrame) -> DataFrame:

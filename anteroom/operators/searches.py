@@ -1,34 +1,31 @@
 """Answering many saved queue searches in one pass over the queues.
 
-A search has a ``search_id``, an ``item_type`` (or ``All``), a ``state`` and a ``page``. It may also have
-the criteria ``author_id`` and ``lang``, which must be equal, and ``term``, which the body must contain
-literally, ignoring ASCII case. Null and empty criteria are ignored.
+A search has a ``search_id``, an ``item_type`` (or ``All``), a ``state`` and a ``page``. Its other columns are
+criteria. One with the name of a column of the entries must be equal to it. ``<column>_term`` must be contained in that
+column literally, ignoring ASCII case, and a plain ``term`` in the body. Null and empty criteria are ignored.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from anteroom.functions.text import fold_ascii_case
+from anteroom.functions.text import exact_json, fold_ascii_case, quoted
 from anteroom.operators.queues import QUEUE_ORDER
+from anteroom.operators.tables import union_of
 from anteroom.rules import ALL_TYPES, KEY, PAGE_SIZE
-from anteroom.scale.lineage import checkpointed
-from anteroom.scale.ordered import OrderedGroups
-from anteroom.scale.skew import join_few
+from anteroom.scale.ordered import OrderedGroups, first_per_group
+from anteroom.scale.skew import broadcast_limit, join_few, lookup_join
 from anteroom.sources import schemas
 
+# How far into its ranking a page may reach for Spark to drop the rows beyond it before the shuffle.
+_TOP_K_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 # No state means the waiting queue; any unknown one means the spam queue.
 _ASKED_QUEUE = """CASE WHEN state IS NULL THEN 'unapproved'
                        WHEN state IN ('approved', 'unapproved') THEN state ELSE 'spam' END"""
 
-# For each column that must be equal: its value in a search, and the value that leaves it open.
-_EQUAL_CRITERIA = {
-    "item_type": ("item_type", f"'{ALL_TYPES}'"),
-    "author_id": ("author_id", "NULL"),
-    "lang": ("nullif(lang, '')", "NULL"),
-}
-
 
 def serve_pages(
     entries: DataFrame,
@@ -42,9 +39,12 @@ def serve_pages(
 
     ``columns`` names what to show of an entry besides its queue and the columns it is ordered by. With
     ``families``, a search on a type also finds the records of its subtypes. Searches that differ only in
-    their page share one ranking.
+    their page share one ranking. Early pages are a top-k; deep ones are found by counting slices of the ranking.
     """
-    questions, asked = _questions(searches, page_size)
+    asked = _asked(entries, searches, page_size)
+    top_k = int(entries.sparkSession.conf.get(_TOP_K_SETTING))
+    asked = asked.withColumn("_deep", F.col("page") >= top_k // page_size)
+    questions = _questions(asked, "_deep")
     if families is not None:
         member = F.coalesce("member", "_pattern.item_type")
         questions = (
@@ -52,14 +52,27 @@ def serve_pages(
             .withColumn("_pattern", F.col("_pattern").withField("item_type", member))
             .select(questions.columns)
         )
-    matches = checkpointed(_matches(entries, questions).select("question", "queue", *order, *columns))
-    return OrderedGroups(matches, ["question"], order).pages(asked, page_size).drop("question", "menu_order")
+
+    def pages(deep: bool, needs: Row) -> DataFrame:
+        wanted = asked.where(F.col("_deep") == deep).select("search_id", "question", "page")
+        matches = _matches(entries, questions.where(F.col("_deep") == deep), needs)
+        matches = matches.select("question", "queue", *order, *columns)
+        if deep:
+            return OrderedGroups(matches, ["question"], order).pages(wanted, page_size)
+        first = first_per_group(matches, ["question"], order, (needs.last_page + 1) * page_size)
+        placed = first.selectExpr("* EXCEPT (_rank)", "bigint(_rank) AS position")
+        return placed.withColumn("page", F.expr(f"(position - 1) DIV {page_size}")).join(wanted, ["question", "page"])
+
+    kinds = {needs["_deep"]: needs for needs in questions.groupBy("_deep").agg(*_needs(questions)).collect()}
+    kinds = kinds or {False: questions.agg(*_needs(questions)).first()}
+    return union_of(pages(deep, needs) for deep, needs in sorted(kinds.items())).drop("question", "menu_order")
 
 
 def summarize_pages(entries: DataFrame, searches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """For each search, its number of matches and what a pager needs to know. Pages count from 1 here."""
-    questions, asked = _questions(searches, page_size)
-    counts = _matches(entries, questions).groupBy("question").count()
+    asked = _asked(entries, searches, page_size)
+    questions = _questions(asked)
+    counts = _matches(entries, questions, questions.agg(*_needs(questions)).first()).groupBy("question").count()
     return (
         asked.join(counts, "question", "left")
         .selectExpr("search_id", "coalesce(count, 0) AS matches", "page + 1 AS current_page")
@@ -97,43 +110,71 @@ def refresh_pages(before: DataFrame, after: DataFrame, page_size: int = PAGE_SIZ
     )
 
 
-def _questions(searches: DataFrame, page_size: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets of criteria, each numbered as a ``question``, and every search's question and page."""
+def _asked(entries: DataFrame, searches: DataFrame, page_size: int) -> DataFrame:
+    """Each search's ``page``, the values that must be equal as ``_pattern``, its ``_terms``, and a hash of both."""
     if page_size < 1:
         raise ValueError("a page must hold at least one entry")
     schemas.require(searches, schemas.SEARCHES, "searches")
-    equal = (f"{value} AS {name}" for name, (value, _) in _EQUAL_CRITERIA.items() if name in searches.columns)
-    parts = [F.expr(f"struct({_ASKED_QUEUE} AS queue, {', '.join(equal)}) AS _pattern")]
-    if "term" in searches.columns:
-        parts.append(fold_ascii_case(F.expr("nullif(term, '')")).alias("_term"))
-    cleaned = searches.select("search_id", F.expr("greatest(page, 0L) AS page"), F.struct(*parts).alias("criteria"))
-    questions = cleaned.groupBy("criteria").agg(F.expr("min(search_id) AS question"))
-    return questions.select("question", "criteria.*"), cleaned.join(questions, "criteria").drop("criteria")
-
-
-def _matches(entries: DataFrame, questions: DataFrame) -> DataFrame:
+    equal = [F.expr(f"{_ASKED_QUEUE} AS queue"), F.expr(f"nullif(item_type, '{ALL_TYPES}') AS item_type")]
+    terms = []
+    for field in searches.drop("search_id", "item_type", "state", "page").schema:
+        value = F.col(quoted(field.name))
+        value = F.nullif(value, F.lit("")) if isinstance(field.dataType, StringType) else value
+        searched = "body" if field.name == "term" else field.name.removesuffix("_term")
+        if searched not in entries.columns:
+            raise schemas.SchemaError(f"searches: the queue entries have no column {searched}")
+        if searched == field.name:
+            equal.append(value.cast(entries.schema[searched].dataType).alias(searched))
+        else:
+            terms.append(fold_ascii_case(value).alias(searched))
+    criteria = F.struct(*equal).alias("_pattern"), F.struct(*terms).alias("_terms")
+    asked = searches.select("search_id", F.expr("greatest(page, 0L) AS page"), *criteria)
+    return asked.withColumn("question", F.xxhash64(exact_json(F.struct("_pattern", "_terms"))))
+
+
+def _questions(asked: DataFrame, *apart: str) -> DataFrame:
+    return asked.groupBy("question", "_pattern", "_terms", *apart).agg(F.max("page").alias("_last_page"))
+
+
+def _needs(questions: DataFrame) -> list[Column]:
+    """What a plan has to know of some questions. There is at most one shape for each choice of criteria."""
+    return [
+        F.count("*").alias("questions"),
+        F.expr("coalesce(max(_last_page), 0) AS last_page"),
+        F.collect_set(_given(questions, "_pattern")).alias("shapes"),
+        F.collect_set(_given(questions, "_terms")).alias("searched"),
+    ]
+
+
+def _given(questions: DataFrame, struct: str) -> Column:
+    """The names of the struct's fields that are not null."""
+    names = (F.when(F.col(struct)[name].isNotNull(), name) for name in questions.schema[struct].dataType.names)
+    return F.array_compact(F.array(*names).cast("array<string>"))
+
+
+def _matches(entries: DataFrame, questions: DataFrame, needs: Row) -> DataFrame:
     """Each entry once per question that it answers.
 
-    An entry is not compared with every search of its queue. It lists the few patterns that fit it, and meets
-    the questions through an equi-join on those; only the terms of questions that get this far are tested.
+    An entry is not compared with every search of its queue. It fills in each shape of pattern that some question
+    has, and meets the questions through an equi-join on those. Terms are tested only for those that it meets.
     """
-    has_terms = "_term" in questions.columns
-    if has_terms:
-        entries = entries.withColumn("_text", fold_ascii_case("body"))
-    patterns = _with_patterns(entries, questions.schema["_pattern"].dataType.names[1:])
-    matches = join_few(patterns, questions, ["_pattern"], "inner", KEY)
-    return matches.where("_term IS NULL OR contains(_text, _term)") if has_terms else matches
-
-
-def _with_patterns(entries: DataFrame, criteria: Sequence[str]) -> DataFrame:
-    """One row per entry and way of either naming its value or leaving it open, for each of the criteria."""
-    parts, repeats = [], []
-    for bit, name in enumerate(criteria):
-        is_named, left_open = f"getbit(_choice, {bit}) = 1", _EQUAL_CRITERIA[name][1]
-        parts.append(f"IF({is_named}, {name}, {left_open}) AS {name}")
-        repeats.append(f"({is_named} AND {name} <=> {left_open})")
-    return (
-        entries.withColumn("_choice", F.expr(f"explode(sequence(0, {2 ** len(criteria) - 1}))"))
-        .where(f"NOT ({' OR '.join(repeats)})")
-        .withColumn("_pattern", F.expr(f"struct(queue, {', '.join(parts)})"))
+    names = questions.schema["_pattern"].dataType.names
+    filled = (
+        F.when(
+            F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in shape)),
+            F.struct(*(F.when(F.lit(name in shape), F.col(quoted(name))).alias(name) for name in names)),
+        )
+        for shape in sorted(needs.shapes) or [names]
     )
+    searched = sorted(set().union(*needs.searched))
+    texts = F.struct(*(fold_ascii_case(quoted(name)).alias(name) for name in searched))
+    patterns = entries.withColumn("_texts", texts).withColumn("_pattern", F.explode(F.array(*filled)))
+    questions = questions.select("question", "_pattern", "_terms")
+    if needs.questions <= broadcast_limit(entries.sparkSession):
+        matches = patterns.join(F.broadcast(questions), "_pattern")
+    else:
+        matches = lookup_join(patterns, questions, ["_pattern"], "inner", KEY)
+    for name in searched:
+        term = F.col("_terms")[name]
+        matches = matches.where(term.isNull() | F.col("_texts")[name].contains(term))
+    return matches

@@ -4,15 +4,16 @@ The history is the source of truth. Versions are compared by number only, becaus
 rewritten in place and their edit times say nothing about their order.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.functions.scores import nan_as_null, state_of
-from anteroom.functions.text import exact_json, quoted
+from anteroom.functions.text import exact_json, quoted, sql_list
 from anteroom.functions.times import moment
 from anteroom.operators.tables import shaped_like
 from anteroom.rules import DEFAULT_VIEW, KEY, VERSION_KEY, check_view
@@ -22,6 +23,22 @@ from anteroom.scale.ordered import first_per_group
 STORES = ("stage", "live")
 
 
+class Subtype(NamedTuple):
+    """A table with further columns for the versions of some ``item_types``, or of all, which may be ``required``."""
+
+    details: DataFrame
+    item_types: Sequence[str] | None = None
+    required: bool = False
+
+    @property
+    def applies(self) -> Column:
+        return F.lit(True) if self.item_types is None else F.col("item_type").isin(list(self.item_types))
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.details.where(self.applies)
+
+
 def stage_of(history: DataFrame) -> DataFrame:
     """Each record's highest version."""
     return first_per_group(history, KEY, [F.desc("version")]).drop("_rank")
@@ -29,7 +46,9 @@ def stage_of(history: DataFrame) -> DataFrame:
 
 def approved_versions(history: DataFrame, types: ContentTypes) -> DataFrame:
     """The versions whose own scores approve them."""
-    return shaped_like(types.attach(history).where(state_of() == "approved"), history)
+    # Thresholds differ by type, so the scan is given the loosest bound and the state decides the rest.
+    candidates = history.where(F.col("moderation_score") >= types.lowest("moderation_threshold"))
+    return shaped_like(types.attach(candidates).where(state_of() == "approved"), history)
 
 
 def live_of(history: DataFrame, types: ContentTypes) -> DataFrame:
@@ -74,11 +93,16 @@ def version_numbers(history: DataFrame, types: ContentTypes) -> DataFrame:
     )
 
 
-def join_subtypes(history: DataFrame, subtypes: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """Add each subtype's columns to the very version they belong to, and a flag ``has_<name>``."""
-    for name, details in subtypes.items():
+def join_subtypes(history: DataFrame, subtypes: Mapping[str, Subtype]) -> DataFrame:
+    """Add each subtype's columns to the very version they belong to, and a flag ``has_<name>``.
+
+    Versions that lack a row which their type requires are left out.
+    """
+    for name, subtype in subtypes.items():
         flag = f"has_{name}"
-        history = history.join(details.withColumn(flag, F.lit(True)), VERSION_KEY, how).fillna({flag: False})
+        history = history.join(subtype.rows.withColumn(flag, F.lit(True)), VERSION_KEY, "left").fillna({flag: False})
+        if subtype.required:
+            history = history.where(F.col(flag) | ~subtype.applies)
     return history
 
 
@@ -96,10 +120,30 @@ def versioned_view(stage: DataFrame, live: DataFrame, types: ContentTypes, view:
     caught_up = F.expr("stage.item_type = live.item_type AND stage.id = live.id AND stage.version <= live.version")
     if view == "approved_if_latest":
         return live.alias("live").join(stage.alias("stage"), caught_up, "left_semi")
+    if view == "spam":
+        stage = stage.where(F.col("spam_score") >= types.lowest("spam_threshold"))
     drafts = shaped_like(types.attach(stage).where(state_of(moderation_score="NULL") == view), stage)
     return drafts.alias("stage").join(live.alias("live"), caught_up, "left_anti")
 
 
+def versioned_views(
+    stage: DataFrame, live: DataFrame, types: ContentTypes, views: Sequence[str] = (DEFAULT_VIEW,)
+) -> DataFrame:
+    """Several views from one join of Stage and Live: a row per record and ``view_name`` that shows it."""
+    for view in views:
+        check_view(view)
+    paired = types.attach(_packed(stage, "_stage")).join(_packed(shaped_like(live, stage), "_live"), KEY, "full")
+    draft_view = F.when(F.expr("_stage.version <= _live.version"), "approved_if_latest").when(
+        F.expr("_stage IS NOT NULL"), state_of("_stage.spam_score", "NULL")
+    )
+    return (
+        paired.withColumn("view_name", F.expr(f"explode(array({sql_list(views)}))"))
+        .withColumn("_row", F.expr("IF(view_name IN ('approved', 'approved_if_latest'), _live, _stage)"))
+        .where(F.expr("view_name IN ('approved', 'any') AND _row IS NOT NULL") | (F.col("view_name") == draft_view))
+        .select("view_name", "_row.*")
+    )
+
+
 def publication_flags(stage: DataFrame, live: DataFrame) -> DataFrame:
     """Per record in either stored table: whether a version is published, and whether a newer one is not."""
     staged = stage.selectExpr(*KEY, "version AS stage_version")

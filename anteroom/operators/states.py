@@ -21,6 +21,8 @@ def put_under_moderation(table: DataFrame, id_column: str = "id", item_type: str
     """
     if id_column != "id" and "id" in table.columns and not {"item_type", *SCORES} <= set(table.columns):
         raise ValueError(f"the table has a column named id; rename it before using {id_column} as the id")
+    if item_type is not None and "item_type" in table.columns and not {"id", *SCORES} <= set(table.columns):
+        raise ValueError(f"the table has a column named item_type; rename it before using {item_type} as the type")
     added = {"id": F.col(quoted(id_column)).cast("bigint")}
     if item_type is not None:
         added["item_type"] = F.lit(item_type)

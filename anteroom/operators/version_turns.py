@@ -1,0 +1,150 @@
+"""Replaying the logs of heavy records, which have too many entries or versions for one row.
+
+A log is cut after each ``delete_all``. The pieces, a record's lives, do not depend on each other and run in
+parallel. Within a life, deletes can uncover any older version, so entries have to be followed in order. No task holds
+a long log or history whole: lives advance in turns of bounded length, given only the versions within reach of a turn.
+Texts stay in the JVM; the ``seq`` of the edit that wrote one stands in for it until the end.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from anteroom import rules
+from anteroom.content_types import ContentTypes
+from anteroom.operators import version_walk
+from anteroom.operators.tables import union_of, upsert
+from anteroom.operators.version_fold import WRITABLE, writes_of
+from anteroom.operators.version_walk import INPUT_COLUMNS, LIFE, OUTPUT_COLUMNS, PATCH_COLUMNS
+from anteroom.rules import KEY, SCORES
+from anteroom.scale.lineage import checkpointed, parked
+from anteroom.scale.ordered import OrderedGroups, names_last, sum_of
+from anteroom.scale.skew import HeavyKeys, lookup_join
+from anteroom.sources.schemas import no_rows
+
+TURN_ROWS_SETTING = "spark.anteroom.replayTurnRows"
+DEFAULT_TURN_ROWS = 200_000
+PARTS_PER_STRETCH = 8
+
+# Tasks receive this code with their work, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(rules)
+cloudpickle.register_pickle_by_value(version_walk)
+
+_TEXTS = ("title", "body")
+_WIPES = "kind = 'edit' AND action = 'delete_all'"
+_VERSION = [*LIFE, "version"]
+_PATCH = [*_VERSION, *SCORES, *PATCH_COLUMNS]
+_ALL_COLUMNS = """item_type string, id bigint, life bigint, kind string, seq bigint, action string, view string,
+    version bigint, source_version bigint, spam_score double, moderation_score double, written string,
+    values struct<title: bigint, body: bigint, spam_score: double, moderation_score: double,
+                  author_id: bigint, last_edited: timestamp_ntz, created: timestamp_ntz>,
+    outcome string, old_state string, new_state string, old_live bigint, new_live bigint, _deleted boolean"""
+
+
+def walk_in_turns(
+    versions: DataFrame, entries: DataFrame, types: ContentTypes, order: Sequence[str], heavy: HeavyKeys
+) -> DataFrame:
+    """The same trace as ``fold_logs`` gives, in time that is about linear in the length of a log."""
+    log = parked(_numbered_by_life(entries, order))
+    longest = log.selectExpr("coalesce(max(_position), 0)").first()[0]
+    turns = _Turns(_without_texts(log), types, order)
+    trace = turns.walk(versions.withColumn("life", F.lit(0).cast("long")), 0, longest)
+    steps, patches = trace.where("kind <> 'version'"), trace.where("kind = 'version'")
+    if "values" in log.columns:
+        ended = log.where(_WIPES).select(LIFE)
+        wiped = heavy.join(versions, ended.where("life = 0").select(KEY), "left_semi", ["version"])
+        lasting = parked(lookup_join(patches, ended, LIFE, "left_anti", ["version"]))
+        deletes = wiped.selectExpr(*KEY, "version", "'version' AS kind", "true AS _deleted")
+        patches = upsert(deletes, _with_writes(lasting, log), [*KEY, "version"])
+    return union_of([steps, patches]).drop("life", "written", "values")
+
+
+def _numbered_by_life(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The distinct entries, each with its ``life`` and its ``_position`` in it."""
+    distinct = entries.dropDuplicates(["kind", "seq"])
+    if "values" in entries.columns:
+        lives = OrderedGroups(distinct, KEY, order, like=entries).before(life=sum_of(f"int({_WIPES})")).rows
+    else:
+        lives = distinct.withColumn("life", F.lit(0).cast("long"))
+    return OrderedGroups(parked(lives), LIFE, order).numbered("_position").rows
+
+
+def _without_texts(log: DataFrame) -> DataFrame:
+    for name in _TEXTS if "values" in log.columns else ():
+        log = log.withColumn("values", F.col("values").withField(name, F.col("seq")))
+    return log
+
+
+def _with_writes(patches: DataFrame, log: DataFrame) -> DataFrame:
+    """Fetch the texts that the patches name by ``seq``. Many versions may have inherited the same one."""
+    rows = patches = patches.withColumns({f"{name}_seq": F.col("values")[name] for name in _TEXTS})
+    for name in _TEXTS:
+        texts = log.where("kind = 'edit'").selectExpr(f"seq AS {name}_seq", f"values.{name}")
+        rows = HeavyKeys(patches, [f"{name}_seq"]).join(rows, texts, "left", _VERSION)
+    writes = writes_of({name: name if name in _TEXTS else f"values.{name}" for name in WRITABLE})
+    return rows.select(*_PATCH, "kind", writes.alias("writes"))
+
+
+class _Turns:
+    """Numbered logs that advance together turn by turn.
+
+    Looking for the versions within reach in the whole history before every turn would take quadratic time.
+    So the logs are divided into a few parts, and those again until a part is one turn; each part looks only
+    among the versions within reach of the stretch that it belongs to.
+    """
+
+    def __init__(self, entries: DataFrame, types: ContentTypes, order: Sequence[str]):
+        self._entries, self._types, self._order = entries, types, order
+        self._turn_rows = int(entries.sparkSession.conf.get(TURN_ROWS_SETTING, str(DEFAULT_TURN_ROWS)))
+
+    def walk(self, versions: DataFrame, done: int, end: int) -> DataFrame:
+        """The trace of the entries after position ``done`` up to ``end``, with patches relative to ``versions``."""
+        part = self._turn_rows
+        while part * PARTS_PER_STRETCH < end - done:
+            part *= PARTS_PER_STRETCH
+        steps, patches = [], no_rows(versions.sparkSession, _ALL_COLUMNS).select(_PATCH)
+        for start in range(done, end, part):
+            stop = min(start + part, end)
+            due = self._entries.where(f"_position > {start} AND _position <= {stop}")
+            near = self._within_reach(upsert(versions, patches, _VERSION).where("_deleted IS NOT TRUE"), due)
+            is_turn = stop - start <= self._turn_rows
+            trace = parked(self._turn(near, due) if is_turn else self.walk(parked(near), start, stop))
+            patches = parked(upsert(patches, trace.where("kind = 'version'").select(_PATCH), _VERSION))
+            steps.append(trace.where("kind <> 'version'"))
+        return union_of([*steps, patches.withColumn("kind", F.lit("version"))])
+
+    def _turn(self, versions: DataFrame, entries: DataFrame) -> DataFrame:
+        template = no_rows(entries.sparkSession, _ALL_COLUMNS)
+        rows = union_of([template, versions.withColumn("kind", F.lit("version")), entries])
+        schema = rows.select(OUTPUT_COLUMNS).schema.toNullable()
+        return (
+            self._types.attach(rows)
+            .repartition(*LIFE)
+            .sortWithinPartitions(*names_last(rows, LIFE), F.expr("kind <> 'version'"), *self._order)
+            .select(INPUT_COLUMNS)
+            .mapInArrow(partial(version_walk.walk_partition, schema=to_arrow_schema(schema)), schema)
+        )
+
+    def _within_reach(self, versions: DataFrame, due: DataFrame) -> DataFrame:
+        """The versions that the entries name, or that could become Stage or Live in their course.
+
+        Short of deleting them all, an entry touches one version. So after d deletes, Stage is new or among the
+        d + 1 highest versions. After c changes, Live is new, changed, or among the c + 1 highest approved ones.
+        """
+        workload = due.groupBy(LIFE).agg(
+            F.expr("count_if(action IN ('delete', 'delete_version')) AS _deletes"),
+            F.expr("count_if(action <> 'new_version') AS _changes"),
+        )
+        loaded = checkpointed(lookup_join(versions, workload, LIFE, "inner", ["version"]))
+        named = due.where("version IS NOT NULL").select(_VERSION).distinct().withColumn("_named", F.lit(True))
+        return (
+            OrderedGroups(self._types.classify(loaded, "_state"), LIFE, ["version"])
+            .after(_newer=sum_of("1"), _newer_approved=sum_of("int(_state = 'approved')"))
+            .rows.join(named, _VERSION, "left")
+            .where("_named OR _newer <= _deletes OR (_state = 'approved' AND _newer_approved <= _changes)")
+            .select(_PATCH)
+        )

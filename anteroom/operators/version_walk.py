@@ -1,7 +1,7 @@
-"""The part of a version replay that runs inside a task: following one record's log, entry by entry.
+"""One turn of a heavy record's replay, inside a task. Heaps make each entry's cost independent of the log's length.
 
-Spark delivers each record's rows together, first its versions and then its log in order. Only numbers,
-scores and the values that edits write come this way; stored texts stay in the JVM.
+Spark delivers the rows of each life of a record together, first its versions and then its log in order. No text
+comes this way.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,10 +15,11 @@ from anteroom.rules import COMMANDS, DECISIONS, KEY, SCORES, THRESHOLDS, VIEWS,
 
 # A row's ``kind`` says whether it is a version, a command or an edit; the other kinds' columns are null.
 # ``written`` names those fields of the struct ``values`` that count, separated by spaces.
+LIFE = [*KEY, "life"]
 STEP_COLUMNS = ["seq", "outcome", "old_state", "new_state", "old_live", "new_live"]
 PATCH_COLUMNS = ["_deleted", "source_version", "written", "values"]
-INPUT_COLUMNS = [*KEY, *THRESHOLDS, "kind", "version", *SCORES, "seq", "action", "view", *PATCH_COLUMNS[1:]]
-OUTPUT_COLUMNS = [*KEY, "kind", "version", *SCORES, *STEP_COLUMNS, *PATCH_COLUMNS]
+INPUT_COLUMNS = [*LIFE, *THRESHOLDS, "kind", "version", *SCORES, "seq", "action", "view", *PATCH_COLUMNS[1:]]
+OUTPUT_COLUMNS = [*LIFE, "kind", "version", *SCORES, *STEP_COLUMNS, *PATCH_COLUMNS]
 
 _NO_STEP, _NO_PATCH = (None,) * len(STEP_COLUMNS), (None,) * len(PATCH_COLUMNS)
 _ROWS_PER_BATCH = 10_000
@@ -130,9 +131,9 @@ class Record:
 
 def walk_partition(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Turn sorted ``INPUT_COLUMNS`` into ``OUTPUT_COLUMNS``, holding one record in memory at a time."""
-    rows = (row for batch in batches for row in zip(_to_rows(batch.columns[:4]), _to_rows(batch.columns[4:])))
+    rows = (row for batch in batches for row in zip(_to_rows(batch.columns[:5]), _to_rows(batch.columns[5:])))
     records = groupby(rows, lambda row: row[0])
-    results = (result for head, group in records for result in _walk_record(head[:2], Record(head[2:]), group))
+    results = (result for head, group in records for result in _walk_record(head[:3], Record(head[3:]), group))
     for chunk in batched(results, _ROWS_PER_BATCH):
         yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*chunk), schema)], schema)
 

@@ -77,7 +77,7 @@ def resume_command_replay(spark: SparkSession, folder: str, output: str | None =
     site = Site(spark, folder)
     replay = MonthlyReplay(site.table("submissions"), site.types, output)
     replay.catch_up(site.table("commands"))
-    return replay.progress().drop("received")
+    return replay.progress().drop("run_number", "received")
 
 
 def parse_command_paths(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

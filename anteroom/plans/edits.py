@@ -58,9 +58,10 @@ def delete_versions(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def bulk_approve_drafts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Approve the waiting draft of every record that some ``approve`` command names; the versions made live."""
+    """Approve the waiting draft of each record of a versioned type that an ``approve`` names; what went live."""
     site = Site(spark, folder)
-    history, targets = site.table("revisions"), site.table("commands").where("command = 'approve'")
+    history = site.table("revisions")
+    targets = site.types.of_kind(site.table("commands").where("command = 'approve'"), "versioned")
     decided = decide_versions(history, targets, site.types, "approve", "unapproved")
     approved = (
         decided.where("targeted")

@@ -41,7 +41,7 @@ SELECT item_type, id, version, old_live, author_id, title, 0::DOUBLE AS spam_sco
 FROM heads
 SEMI JOIN (FROM commands WHERE command = 'approve') USING (item_type, id)
 LEFT JOIN (SELECT item_type, id, version AS old_live FROM heads WHERE store = 'live') USING (item_type, id)
-WHERE store = 'stage' AND state = 'unapproved'
+WHERE store = 'stage' AND state = 'unapproved' AND kind = 'versioned'
 """
 
 APPLY_REVISION_EDITS = f"""

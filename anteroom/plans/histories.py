@@ -76,7 +76,7 @@ def prune_superseded_versions(spark: SparkSession, folder: str, output: str | No
     site = Site(spark, folder)
     run = prune_history(site.table("revisions"), site.types, output)
     removed = (
-        run.read("archive")
+        run.read("removed")
         .groupBy(KEY)
         .agg(F.expr("count(*) AS versions_removed"), F.expr("sum(octet_length(body)) AS bytes_removed"))
     )
@@ -102,5 +102,5 @@ def purge_old_spam(
 
 
 def _whole_versions(site: Site) -> DataFrame:
-    subtypes = {"review": site.table("review_details"), "listing": site.table("listing_details")}
+    subtypes = {name: stages.Subtype(site.table(f"{name}_details")) for name in ("review", "listing")}
     return stages.join_subtypes(site.table("revisions"), subtypes)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anteroom.learning import calibration, classifier, features, reputation
 from anteroom.operators.thresholds import spam_verdicts
+from anteroom.operators.votes import commands_as_votes
 from anteroom.rules import KEY, VERSION_KEY
 from anteroom.scale.lineage import checkpointed
 from anteroom.sources.outputs import Output
@@ -53,8 +54,17 @@ def calibrate_spam_scores(spark: SparkSession, folder: str) -> DataFrame:
 def learn_user_moderation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Treat commands as users' votes and store their reputations; every submission's weighted score."""
     site = Site(spark, folder)
-    records = site.table("submissions")
-    votes = reputation.standing_votes(records, site.table("commands"))
+    return _weigh_votes(site.table("submissions"), commands_as_votes(site.table("commands")), output)
+
+
+def learn_voter_reputations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Learn from the log of votes whose judgment to trust, and store that; every submission's weighted score."""
+    site = Site(spark, folder)
+    return _weigh_votes(site.table("submissions"), site.table("user_votes"), output)
+
+
+def _weigh_votes(records: DataFrame, log: DataFrame, output: str | None) -> DataFrame:
+    votes = reputation.votes_on(records, log)
     reputations = reputation.learn_reputations(votes)
     scores = reputation.weighted_scores(records, votes, reputations)
-    return Output(spark, output).publish(reputations=reputations, scores=scores).read("scores")
+    return Output(records.sparkSession, output).publish(reputations=reputations, scores=scores).read("scores")

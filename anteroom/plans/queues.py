@@ -1,5 +1,6 @@
 """Serving, exporting and measuring the review queues."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +9,26 @@ from pyspark.sql import functions as F
 from anteroom.functions.text import contains_text
 from anteroom.functions.times import moment
 from anteroom.operators import queues, searches
+from anteroom.operators.field_searches import FieldSearch, serve_field_searches
 from anteroom.operators.flat_replay import records_after, replay_commands
+from anteroom.operators.stages import Subtype, join_subtypes
+from anteroom.operators.tables import union_of
 from anteroom.operators.version_replay import command_entries, replay_versions
 from anteroom.rules import ALL_TYPES, COMMAND_COLUMNS, KEY, PAGE_SIZE, SCORES, VERSION_KEY
 from anteroom.scale.lineage import checkpointed
 from anteroom.sources.outputs import Output, Split
 from anteroom.sources.site import Site
 
+STANDING_SEARCHES = (
+    FieldSearch(1, "Review", "unapproved", [("rating", "<=", 2)]),
+    FieldSearch(2, "Review", "approved", [("rating", "=", 5), ("title", "contains", "EL")]),
+    FieldSearch(3, "Listing", "approved", [("price", ">=", 20), ("price", "<=", 100), ("place.district", "<=", 10)]),
+    FieldSearch(4, "Listing", "spam", [("price", ">", 500)]),
+    FieldSearch(5, "Comment", "spam", [("client.agent", "=", "formfetch/0.3")]),
+    FieldSearch(6, "ForumPost", "unapproved", [("title", "contains", "zax")]),
+    FieldSearch(7, "Comment", "approved", [("title", "contains", "_")]),
+)
+
 
 def serve_queue_pages(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The requested page for every saved search on a flat type, oldest entry first."""
@@ -56,6 +70,19 @@ def serve_family_queue_pages(spark: SparkSession, folder: str, page_size: int =
     return pages.select("search_id", "position", "queue", *KEY, "version", "created", "title")
 
 
+def serve_field_search_pages(
+    spark: SparkSession, folder: str, searches: Sequence[FieldSearch] = STANDING_SEARCHES, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The pages of searches on the types' own fields, those of review and listing details included."""
+    site = Site(spark, folder)
+    details = {name: Subtype(site.table(f"{name}_details")) for name in ("review", "listing")}
+    versioned = join_subtypes(queues.versioned_entries(site.table("revisions"), site.types), details)
+    entries = union_of([queues.flat_entries(site.table("submissions"), site.types), versioned])
+    shown = ["version", "title", "rating", "price"]
+    pages = serve_field_searches(entries, searches, shown, page_size)
+    return pages.select("search_id", "position", "page", "total_pages", *KEY, *shown)
+
+
 def queue_page_summary(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """For every saved search: its matches, its pages, and whether there is one before and one after."""
     site = Site(spark, folder)

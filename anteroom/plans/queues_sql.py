@@ -145,3 +145,23 @@ SELECT head AS item_type, count(DISTINCT member) AS family_types,
 FROM families LEFT JOIN entries ON entries.item_type = member
 GROUP BY head
 """
+
+SERVE_FIELD_SEARCH_PAGES = f"""
+WITH {ENTRIES},
+whole AS (
+    SELECT * FROM entries
+    LEFT JOIN review_details USING (item_type, id, version) LEFT JOIN listing_details USING (item_type, id, version)),
+matches AS (
+    SELECT * FROM whole, range(1, 8) AS searches(search_id)
+    WHERE [item_type = 'Review' AND queue = 'unapproved' AND rating <= 2,
+           item_type = 'Review' AND queue = 'approved' AND rating = 5 AND contains({_folded("title")}, 'el'),
+           item_type = 'Listing' AND queue = 'approved' AND price BETWEEN 20 AND 100 AND place.district <= 10,
+           item_type = 'Listing' AND queue = 'spam' AND price > 500,
+           item_type = 'Comment' AND queue = 'spam' AND client.agent = 'formfetch/0.3',
+           item_type = 'ForumPost' AND queue = 'unapproved' AND contains({_folded("title")}, 'zax'),
+           item_type = 'Comment' AND queue = 'approved' AND contains(title, '_')][search_id])
+SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY created NULLS FIRST, id) AS position,
+       (position - 1) // 4 AS page, (count(*) OVER (PARTITION BY search_id) + 3) // 4 AS total_pages,
+       item_type, id, version, title, rating, price
+FROM matches
+"""

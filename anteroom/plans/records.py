@@ -8,7 +8,7 @@ from anteroom.operators import queues, states
 from anteroom.operators.stages import live_of
 from anteroom.operators.tables import labelled, union_of
 from anteroom.rules import KEY, SCORES, VIEWS
-from anteroom.sources.outputs import Output, Split
+from anteroom.sources.outputs import Current, Output, Split
 from anteroom.sources.site import Site
 
 
@@ -38,7 +38,7 @@ def ingest_submission_writes(spark: SparkSession, folder: str, output: str | Non
 
 
 def publish_approved_content(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export what visitors may see: approved flat records, and the live version of versioned ones."""
+    """Replace the export in ``<output>/published`` with the approved flat records and the live versions."""
     site = Site(spark, folder)
     types = site.types
     visible = union_of(
@@ -49,7 +49,9 @@ def publish_approved_content(spark: SparkSession, folder: str, output: str | Non
     )
     # The export is public, so scores and client addresses stay out of it.
     public = visible.select(*KEY, "version", "created", "author_id", "title", "body")
-    return Output(spark, output).publish(published=Split(public)).read("published")
+    export = Output(spark, output)
+    export.publish(published=Current(Split(public)))
+    return export.read("published")
 
 
 def scan_managed_types(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,25 @@ def reconcile_stages(spark: SparkSession, folder: str, output: str | None = None
     )
 
 
+def reconcile_subtype_stages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish Stage and Live with reviews' required details and listings' optional ones; the joined rows."""
+    site = Site(spark, folder)
+    subtypes = {
+        "review": stages.Subtype(site.table("review_details"), ["Review", "VerifiedReview"], required=True),
+        "listing": stages.Subtype(site.table("listing_details"), ["Listing"]),
+    }
+    run = versions.rebuild_subtype_stores(site.table("revisions"), subtypes, site.types, output)
+    whole = {
+        store: stages.join_subtypes(
+            run.read(store), {name: stages.Subtype(run.read(f"{name}_{store}")) for name in subtypes}
+        )
+        for store in stages.STORES
+    }
+    return site.types.classify(labelled("store", whole)).select(
+        "store", *VERSION_KEY, "state", "title", "subject_id", "rating", "aspects", "price", "place.*"
+    )
+
+
 def reconcile_changed(
     spark: SparkSession, folder: str, output: str | None = None, changed: DataFrame | datetime = datetime(2024, 5, 1)
 ) -> DataFrame:
@@ -62,9 +81,9 @@ def publish_staged_versions(spark: SparkSession, folder: str, output: str | None
 def read_versioned_views(spark: SparkSession, folder: str) -> DataFrame:
     """The row that each of the five views shows of each record in the stored Stage and Live."""
     site = Site(spark, folder)
-    stage, live = site.table("stage_copies"), site.table("live_copies")
-    shown = labelled("view_name", {view: stages.versioned_view(stage, live, site.types, view) for view in VIEWS})
-    return shown.select("view_name", *VERSION_KEY, "created", "title")
+    columns = [*VERSION_KEY, "created", "title", "spam_score"]
+    stage, live = (site.table(name).select(columns) for name in ("stage_copies", "live_copies"))
+    return stages.versioned_views(stage, live, site.types, list(VIEWS)).drop("spam_score")
 
 
 def version_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the queries in ``stages``, stated in DuckDB's SQL."""
 
-from anteroom.plans.shared_sql import FLAT, HEADS, HISTORY, scored
+from anteroom.plans.shared_sql import FLAT, HEADS, HISTORY, heads_of, scored
 
 _COPIES = f"""copies AS (
     SELECT 'stage' AS store, * FROM {scored('stage_copies')}
@@ -73,3 +73,15 @@ SELECT item_type, id, stage.version AS stage_version, live.version AS live_versi
        stage.version IS NOT NULL AND (live.version IS NULL OR stage.version > live.version) AS has_unapproved_version
 FROM stage_copies stage FULL JOIN live_copies live USING (item_type, id)
 """
+
+RECONCILE_SUBTYPE_STAGES = f"""
+WITH {HISTORY},
+reviews AS (SELECT *, true AS found FROM review_details WHERE item_type IN ('Review', 'VerifiedReview')),
+whole AS (
+    SELECT * FROM history
+    LEFT JOIN reviews USING (item_type, id, version)
+    LEFT JOIN (FROM listing_details WHERE item_type = 'Listing') USING (item_type, id, version)
+    WHERE found OR item_type NOT IN ('Review', 'VerifiedReview'))
+SELECT store, item_type, id, version, state, title, subject_id, rating, aspects, price, place.town, place.district
+FROM {heads_of("whole")}
+"""

@@ -1,8 +1,7 @@
 """The streaming jobs, each run until it has caught up with the files of a site's folder.
 
 Calling one again with the same ``output`` processes only the files that have arrived since.
-``files_per_batch`` limits how many are taken at a time, oldest first. ``disorder``, such as ``1 day``, promises
-that files come in the order of ``received_at`` to within that time, so that older serial numbers can be forgotten.
+``files_per_batch`` limits how many are taken at a time, oldest first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from anteroom.functions.scores import nan_as_null
 from anteroom.jobs.handlers import Handlers
 from anteroom.operators.tables import labelled
-from anteroom.rules import SCORES, VERSION_KEY
+from anteroom.rules import KEY, SCORES, VERSION_KEY
 from anteroom.sources.site import Site
 from anteroom.streaming.commands import CommandStream
 from anteroom.streaming.deadlines import ReviewDeadlines
 from anteroom.streaming.intake import IntakeStream
 from anteroom.streaming.monitors import ModeratorSessions, RequestRates, SpamBursts
 from anteroom.streaming.versions import EditStream, VersionCommandStream
+from anteroom.streaming.votes import VoteStream
 
 
 def stream_state_changes(
@@ -71,26 +71,18 @@ def stream_submission_intake(
 
 
 def stream_decision_rates(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    disorder: str | None = None,
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Hourly counts of each command and of bad requests, from the raw request stream."""
-    job = RequestRates(spark, output, disorder=disorder)
+    job = RequestRates(spark, output)
     return job.catch_up(Site(spark, folder).stream("request_log", files_per_batch)).table()
 
 
 def stream_moderator_sessions(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    disorder: str | None = None,
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Moderators' working sessions, which end after more than 30 minutes without a command."""
-    job = ModeratorSessions(spark, output, disorder=disorder)
+    job = ModeratorSessions(spark, output)
     return job.catch_up(Site(spark, folder).stream("commands", files_per_batch)).table()
 
 
@@ -109,3 +101,13 @@ def stream_spam_bursts(
     """The hours in which one author created three or more spam submissions."""
     site = Site(spark, folder)
     return SpamBursts(spark, site.types, output).catch_up(site.stream("submissions", files_per_batch)).table()
+
+
+def stream_user_votes(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Add users' standing votes to the submissions' moderation scores; each voted record and its change of state."""
+    site = Site(spark, folder)
+    job = VoteStream(site.table("submissions"), site.types, output).catch_up(site.stream("user_votes", files_per_batch))
+    voted = job.tallies().where("votes_for IS NOT NULL")
+    return voted.select(*KEY, "votes_for", "votes_against", "moderation_score", "old_state", "new_state")

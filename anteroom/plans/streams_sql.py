@@ -11,6 +11,7 @@ from anteroom.plans.shared_sql import (
     flat_replay,
     heads_of,
     scored,
+    state,
     version_replay,
 )
 
@@ -78,3 +79,17 @@ FROM (SELECT *, time_bucket(INTERVAL 15 MINUTES, created) - to_minutes(unnest([0
       FROM flat WHERE author_id IS NOT NULL AND created IS NOT NULL)
 GROUP BY ALL HAVING spam_records >= 3
 """
+
+STREAM_USER_VOTES = f"""
+WITH {FLAT},
+standing AS (
+    SELECT item_type, id, arg_max(vote, vote_id) AS vote
+    FROM user_votes WHERE user_id IS NOT NULL AND vote IN (1, -1, 0) GROUP BY item_type, id, user_id),
+counted AS (
+    SELECT item_type, id, count(*) FILTER (vote = 1) AS votes_for, count(*) FILTER (vote = -1) AS votes_against
+    FROM standing GROUP BY ALL)
+SELECT item_type, id, votes_for, votes_against, voted AS moderation_score, state AS old_state,
+       {state(moderation_score="voted")} AS new_state
+FROM (SELECT *, coalesce(moderation_score, 0) + (votes_for - votes_against) AS voted
+      FROM flat JOIN counted USING (item_type, id))
+"""

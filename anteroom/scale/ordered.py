@@ -121,7 +121,7 @@ class OrderedGroups:
         """
         spark = rows.sparkSession
         limit = group_limit(spark)
-        largest, total = estimated_sizes(rows, self._keys).selectExpr("max(_size)", "sum(_size)").first()
+        largest, total = estimated_sizes(rows, self._keys, limit).selectExpr("max(_size)", "sum(_size)").first()
         if not largest or largest <= limit:
             return []
         useful = max(_MIN_SLICES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))

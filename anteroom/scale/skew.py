@@ -32,24 +32,24 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def estimated_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """``_group`` (the keys as a struct) and its estimated ``_size``, for the groups that a sample hits."""
-    fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / group_limit(rows.sparkSession))
+    fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / limit)
     sample = rows.select(F.struct(*keys).alias("_group")).sample(fraction, seed=0)
     return sample.groupBy("_group").agg(F.expr(f"count(*) / {fraction}D AS _size"))
 
 
 class HeavyKeys:
-    """The keys of a table that exceed the group limit; false if there are none.
+    """The keys of a table that exceed a limit, by default that for groups; false if there are none.
 
     Finding them reads only the key columns and shuffles only a sample. If there are more than may be
     broadcast, only the heaviest are salted in joins: each of the others then holds a tiny share of the table.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
         spark = rows.sparkSession
-        limit, most = group_limit(spark), broadcast_limit(spark)
-        heavy = estimated_sizes(rows, keys).where(f"_size > {limit}")
+        limit, most = limit or group_limit(spark), broadcast_limit(spark)
+        heavy = estimated_sizes(rows, keys, limit).where(f"_size > {limit}")
         self._keys = list(keys)
         self._all = self._salted = None
         if heavy.isEmpty():

@@ -46,10 +46,15 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless it exists."""
+        self._system.mkdirs(self._path(path))
+
     def rename(self, source: str, target: str) -> None:
         """Give a folder its final name; fail if that name is taken."""
         if self.exists(target):
             raise FileExistsError(target)
+        self.make_folder(target.rpartition("/")[0])
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
@@ -57,7 +62,7 @@ class Files:
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a new name under ``parent``, and remove that folder when the block ends."""
         folder = f"{parent}/anteroom-{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         try:
             yield folder
         finally:

@@ -1,9 +1,10 @@
-"""Output folders whose readers see either all tables of a run or none.
+"""Output folders of plain Parquet tables, in which a stopped job leaves nothing that a reader would pick up.
 
-A job writes plain Parquet tables into ``_attempt-<random>`` and, once all are complete, renames that
-folder to ``run-<number>``. A stopped job therefore leaves nothing that a reader would pick up, and a
-rerun cannot mix its rows with older ones. Nothing is ever overwritten or deleted: expiring old runs and
-abandoned attempts is left to the owner of the folder. One job at a time may write to an output.
+A job writes its tables into ``_attempt-<random>`` and, once all are complete, renames that folder to
+``run-<number>``. Most tables stay there. Those marked ``Current``, ``Added`` or ``Parts`` then move on to
+``<output>/<table>``, a path that stays the same from run to run; a stop between two moves is made good by the next
+run. Nothing is ever deleted: what a run replaces goes to its hidden folder ``_replaced``, and expiring old runs is
+left to the owner. One job at a time may write to an output.
 """
 
 import json
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,42 +24,91 @@ from anteroom.scale.lineage import scratch_folder
 from anteroom.sources.files import Files
 from anteroom.sources.schemas import no_rows
 
-_PLAIN_NAME = r"\A[A-Za-z][A-Za-z0-9_]{0,99}\z"
-_OTHER_NAMES = "_other"
+PART = "table_part"
+
+_STAND_IN = "__SHA256__"
 
 
 @dataclass(frozen=True)
 class Split:
     """A table to be written with one folder per value of a string column, its files optionally in order.
 
-    Values come from users and need not make usable folder names. Any that is not a plain word goes to
-    the folder ``_other`` and is kept in a column of its own, so that it is read back exactly.
+    Spark escapes the values in folder names. The few that no folder can stand for, such as empty and very long
+    ones, are replaced by a digest, which the hidden table ``_names`` explains.
     """
 
     rows: DataFrame
     column: str = "item_type"
     sorted_by: str | None = None
 
-    def writer(self) -> DataFrameWriter:
+    def folder_name(self) -> Column:
         value = F.col(self.column)
-        odd = ~value.rlike(_PLAIN_NAME)
-        rows = self.rows.withColumns(
-            {"_exact_name": F.when(odd, value), self.column: F.when(odd, _OTHER_NAMES).otherwise(value)}
-        )
-        if self.sorted_by:
-            rows = rows.orderBy(self.column, self.sorted_by)
-        return rows.write.partitionBy(self.column)
+        # An escaped character takes three bytes, and a file name may have 255.
+        escaped = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(r"[\p{Cntrl}\p{Punct}&&[^-_.]]"))
+        too_long = (F.octet_length(value) > 64) & (escaped > 254 - len(self.column))
+        reserved = value.isin("", "__HIVE_DEFAULT_PARTITION__") | value.startswith(_STAND_IN) | value.contains("\0")
+        return F.when(too_long | reserved, F.concat(F.lit(_STAND_IN), F.sha2(value, 256))).otherwise(value)
 
 
-class Run:
-    """The tables that one run of a job wrote, or is writing."""
+@dataclass(frozen=True)
+class Current:
+    """A table that takes the place of the output's table of its name."""
+
+    table: DataFrame | Split
+
+
+@dataclass(frozen=True)
+class Added:
+    """Rows that are added to the output's table of their name."""
+
+    rows: DataFrame
+
 
+@dataclass(frozen=True)
+class Parts:
+    """The new rows of some partitions, by the column ``PART``, of the output's table of their name.
+
+    The partitions that ``numbers`` names are replaced even if they have no rows any more.
+    """
+
+    rows: DataFrame
+    numbers: Sequence[int] = ()
+
+
+type Table = DataFrame | Split | Current | Added | Parts
+
+
+class _Folder:
     def __init__(self, spark: SparkSession, files: Files, folder: str):
         self.spark = spark
         self.folder = folder
         self._files = files
 
-    def write(self, **tables: DataFrame | Split) -> None:
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table of this name."""
+        return self._files.exists(f"{self.folder}/{name}")
+
+    def _read(self, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        layout = json.loads(self._files.read_text(f"{path}/_layout.json"))
+        schema, column = StructType.fromJson(layout["schema"]), layout["split_by"]
+        rows = self.spark.read.schema(schema).parquet(path)
+        if column and self.has(f"{name}/_names"):
+            names = self.spark.read.schema("_folder string, _name string").parquet(f"{path}/_names/digests")
+            rows = rows.join(names, F.col(column) == F.col("_folder"), "left")
+            rows = rows.withColumn(column, F.coalesce("_name", column))
+        return rows.to(schema.toNullable()) if column else rows
+
+
+class Run(_Folder):
+    """The tables that one run of a job wrote, or is writing."""
+
+    def __init__(self, spark: SparkSession, files: Files, folder: str, number: int):
+        super().__init__(spark, files, folder)
+        self.number = number
+        self.moves: list[tuple[str, str]] = []
+
+    def write(self, **tables: Table) -> None:
         """Write tables side by side, so that the tail of one job does not leave the cluster idle."""
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
@@ -77,42 +127,52 @@ class Run:
                 self._files.rename(f"{folder}/_table={name}", f"{self.folder}/{name}")
             self._describe(name, rows.drop(column).schema, None)
 
-    def has(self, name: str) -> bool:
-        """Whether the run wrote a table of this name."""
-        return self._files.exists(f"{self.folder}/{name}")
-
     def read(self, name: str) -> DataFrame:
-        """A written table with the columns it was given, also if it has no rows."""
+        """A table that stays in the run, with the columns it was given, also if it has no rows."""
+        return self._read(name)
+
+    def _write(self, name: str, table: Table) -> None:
         path = f"{self.folder}/{name}"
-        layout = json.loads(self._files.read_text(f"{path}/_layout.json"))
-        schema, column = StructType.fromJson(layout["schema"]), layout["split_by"]
-        if column is None:
-            return self.spark.read.schema(schema).parquet(path)
-        rows = self.spark.read.schema(StructType(list(schema)).add("_exact_name", "string")).parquet(path)
-        if self._files.exists(f"{path}/{column}={_OTHER_NAMES}"):
-            rows = rows.withColumn(column, F.coalesce("_exact_name", column))
-        return rows.to(schema.toNullable())
-
-    def _write(self, name: str, table: DataFrame | Split) -> None:
-        if isinstance(table, Split):
-            table.writer().parquet(f"{self.folder}/{name}")
-            self._describe(name, table.rows.schema, table.column)
-        else:
-            table.write.parquet(f"{self.folder}/{name}")
-            self._describe(name, table.schema, None)
+        match table:
+            case Current():
+                self._write(name, table.table)
+                self.moves.append((name, name))
+            case Added():
+                self._write(name, table.rows)
+                self.moves.append((name, f"{name}/run_number={self.number}"))
+            case Parts():
+                table.rows.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+                for number in table.numbers:
+                    self._files.make_folder(f"{path}/{PART}={number}")
+                parts = [f"{name}/{part}" for part in self._files.names_in(path) if part.startswith(PART)]
+                self.moves.extend(zip(parts, parts))
+            case Split():
+                self._write_split(path, table)
+                self._describe(name, table.rows.schema, table.column)
+            case _:
+                table.write.parquet(path)
+                self._describe(name, table.schema, None)
+
+    def _write_split(self, path: str, table: Split) -> None:
+        rows = table.rows.withColumn(table.column, table.folder_name())
+        if table.sorted_by:
+            rows = rows.orderBy(table.column, table.sorted_by)
+        rows.write.partitionBy(table.column).parquet(path)
+        if any(folder.startswith(f"{table.column}={_STAND_IN}") for folder in self._files.names_in(path)):
+            names = table.rows.select(table.folder_name().alias("_folder"), F.col(table.column).alias("_name"))
+            names.where("_folder <> _name").distinct().write.parquet(f"{path}/_names/digests")
 
     def _describe(self, name: str, schema: StructType, split_by: str | None) -> None:
         layout = {"schema": schema.jsonValue(), "split_by": split_by}
         self._files.create_text(f"{self.folder}/{name}/_layout.json", json.dumps(layout))
 
 
-class Output:
+class Output(_Folder):
     """The numbered runs of one job. Without a folder, a new one under ``spark.checkpoint.dir`` is used."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
-        self._files = Files(spark, self.folder)
+        folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
+        super().__init__(spark, Files(spark, folder), folder)
 
     def numbers(self) -> list[int]:
         """Numbers of the finished runs, ascending."""
@@ -121,7 +181,7 @@ class Output:
 
     def run(self, number: int) -> Run:
         """The run with this number."""
-        return Run(self.spark, self._files, f"{self.folder}/run-{number:06d}")
+        return Run(self.spark, self._files, f"{self.folder}/run-{number:06d}", number)
 
     def latest(self) -> Run:
         """The finished run with the highest number."""
@@ -130,28 +190,54 @@ class Output:
             raise FileNotFoundError(f"no finished run in {self.folder}")
         return self.run(numbers[-1])
 
+    def resume(self) -> int:
+        """Make the moves that a stop kept the latest run from making, and return the number of the next run."""
+        if not (numbers := self.numbers()):
+            return 0
+        self._move_tables(self.run(numbers[-1]))
+        return numbers[-1] + 1
+
     @contextmanager
     def new_run(self, number: int | None = None) -> Iterator[Run]:
         """A run that becomes visible when the block ends without an error; by default the next one."""
-        if number is None:
-            number = max(self.numbers(), default=-1) + 1
-        run = Run(self.spark, self._files, f"{self.folder}/_attempt-{uuid4().hex}")
+        number = self.resume() if number is None else number
+        run = Run(self.spark, self._files, f"{self.folder}/_attempt-{uuid4().hex}", number)
         yield run
+        if run.moves:
+            self._files.create_text(f"{run.folder}/_moves.json", json.dumps(sorted(run.moves)))
         final = self.run(number).folder
         self._files.rename(run.folder, final)
         run.folder = final
+        self._move_tables(run)
 
-    def publish(self, **tables: DataFrame | Split) -> Run:
+    def publish(self, **tables: Table) -> Run:
         """Write independent tables as the next run."""
         with self.new_run() as run:
             run.write(**tables)
         return run
 
     def read(self, name: str) -> DataFrame:
-        """A table as the latest finished run left it."""
-        return self.latest().read(name)
-
-    def read_log(self, name: str, schema: StructType | str) -> DataFrame:
-        """The rows that all finished runs added to an unsplit table, with the columns of ``schema``."""
-        paths = [f"{self.run(number).folder}/{name}" for number in self.numbers()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        """A ``Current`` table, or else the latest run's table of this name."""
+        return self._read(name) if self.has(name) else self.latest().read(name)
+
+    def read_all(self, name: str, schema: StructType | str) -> DataFrame:
+        """The rows that all runs have ``Added`` to a table or left in its ``Parts``, with the columns of ``schema``."""
+        empty = no_rows(self.spark, schema)
+        if not self.has(name):
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(f"{self.folder}/{name}").to(empty.schema)
+
+    def fixed(self, name: str, value: str) -> str:
+        """The value that was first given for this name, for choices that must hold as long as the output does."""
+        if not self.has(f"_{name}"):
+            self._files.create_text(f"{self.folder}/_{name}", value)
+        return self._files.read_text(f"{self.folder}/_{name}")
+
+    def _move_tables(self, run: Run) -> None:
+        if not run.has("_moves.json"):
+            return
+        for source, target in json.loads(self._files.read_text(f"{run.folder}/_moves.json")):
+            if run.has(source):
+                if self.has(target):
+                    self._files.rename(f"{self.folder}/{target}", f"{run.folder}/_replaced/{target}")
+                self._files.rename(f"{run.folder}/{source}", f"{self.folder}/{target}")

@@ -21,6 +21,7 @@ EDITS = f"""seq bigint, ts timestamp_ntz, {KEYS}, action string, version bigint,
     set_fields array<string>, title string, body string, spam_score double, moderation_score double"""
 WRITES = "write_id bigint, ts timestamp_ntz, line string"
 REQUESTS = "request_id bigint, ts timestamp_ntz, moderator_id bigint, path string"
+VOTES = f"vote_id bigint, {KEYS}, user_id bigint, vote int"
 
 _CONTENT = "created timestamp_ntz, author_id bigint, lang string, title string, body string"
 _VERSIONS = f"{HISTORY}, last_edited timestamp_ntz, {_CONTENT}"
@@ -40,6 +41,7 @@ SITE_TABLES = {
     "revision_edits": f"{EDITS}, received_at timestamp_ntz",
     "submission_writes": f"{WRITES}, received_at timestamp_ntz",
     "request_log": f"{REQUESTS}, received_at timestamp_ntz",
+    "user_votes": f"{VOTES}, ts timestamp_ntz, received_at timestamp_ntz",
 }
 
 _INTERCHANGEABLE = (T.IntegralType, (T.TimestampNTZType, T.TimestampType))

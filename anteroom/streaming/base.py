@@ -4,13 +4,19 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anteroom.jobs.incremental import KeyedTable
-from anteroom.operators.tables import as_changes
-from anteroom.scale.lineage import checkpointed
-from anteroom.sources.outputs import Output
+from anteroom.scale.lineage import scratch_scope
+from anteroom.session import settings
+from anteroom.sources.outputs import Output, Table
+
+# Rows may be late or repeated after any time, so no state ever expires. RocksDB keeps it off the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -24,18 +30,21 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self.output = Output(spark, folder)
+        self._next_run = 0
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start in the background: at an interval such as ``1 minute``, or until all input is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        self._next_run = self.output.resume()
+        writer = (
             self._prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output.folder}/_checkpoint")
             .foreachBatch(self._publish)
             .trigger(**trigger)
-            .start()
         )
+        with settings(self.output.spark, _STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> Self:
         """Process all input that has arrived since the last time, and stop."""
@@ -47,46 +56,16 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """The tables to write for one micro-batch, by name."""
+    def _process(self, batch: DataFrame) -> dict[str, Table]:
+        """The tables to write for one micro-batch, by name. A batch that went through state must be read once."""
 
     def _publish(self, batch: DataFrame, number: int) -> None:
-        published = max(self.output.numbers(), default=-1)
-        if number not in (published, published + 1):
-            raise RuntimeError(f"batch {number} does not follow run {published}: checkpoint and output do not match")
-        if number == published:
+        if number == self._next_run - 1:
             # State stores commit only when their batch has been read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        with self.output.new_run(number) as run:
+        if number != self._next_run:
+            raise RuntimeError(f"batch {number} is not run {self._next_run}: checkpoint and output do not match")
+        with scratch_scope(self.output.spark), self.output.new_run(number) as run:
             run.write(**self._process(batch))
-
-
-class LogJob(StreamJob):
-    """A job on a log whose entries must take effect once, although any may be delivered again at any time."""
-
-    def __init__(self, spark: SparkSession, folder: str | None):
-        super().__init__(spark, folder)
-        self._seen = KeyedTable(self.output, "seen", ["seq"], "seq bigint")
-
-    @abstractmethod
-    def _apply(self, entries: DataFrame) -> dict[str, DataFrame]:
-        """The tables to write for entries that are distinct and new."""
-
-    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
-        lowest = batch.selectExpr("min(seq)").scalar()
-        recent = self._seen.read_part(lambda seen: seen.where(F.col("seq") >= lowest))
-        entries = checkpointed(batch.dropDuplicates(["seq"]).join(recent, "seq", "left_anti"))
-        return self._apply(entries) | self._seen.updated(as_changes(entries.select("seq")))
-
-
-def without_repeats(log: DataFrame, serial: str, disorder: str | None) -> DataFrame:
-    """A log stream with each serial number once.
-
-    A repeat has the ``received_at`` of its original. If files are known to come in that order to within
-    ``disorder``, older numbers can be forgotten. By default all are remembered and any order is safe.
-    """
-    if disorder:
-        log = log.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", disorder)
-        return log.dropDuplicates([serial, "_arrival"]).drop("_arrival")
-    return log.dropDuplicates([serial])
+        self._next_run += 1

@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.jobs.handlers import Handlers, deliver
-from anteroom.jobs.incremental import DecidedRecords
 from anteroom.operators import flat_replay
-from anteroom.operators.tables import shaped_like, union_of
+from anteroom.operators.tables import as_changes, shaped_like, union_of
 from anteroom.rules import KEY, SCORES
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import parked
 from anteroom.scale.ordered import OrderedGroups, max_of
 from anteroom.scale.skew import HeavyKeys, join_few
 from anteroom.sources import schemas
-from anteroom.streaming.base import LogJob
+from anteroom.sources.outputs import Added, Table
+from anteroom.streaming.base import StreamJob
+from anteroom.streaming.tables import StoredTable
 
 
-class CommandStream(LogJob):
+class CommandStream(StreamJob):
     """Applies each command once, keeps the flat table current and reports outcomes and state changes.
 
     A command is ``late``, and set aside, if one with a higher ``seq`` reached its record first: in an earlier
     micro-batch, or earlier by ``arrival_order`` in the same one. Records keep their state in a stored table
-    and not in Spark's state store, where one busy record's commands would all meet in one task.
+    and not in Spark's state store, where one busy record's commands would all meet in one task. Commands
+    change only ``scores``, so the other columns are stored once, as ``content``, and read only for handlers.
 
     Handlers are called before a micro-batch is published, so after a crash they may hear of a ``seq`` again.
     """
@@ -40,38 +42,43 @@ class CommandStream(LogJob):
         self._types = types
         self._arrival_order = list(arrival_order)
         self._handlers = handlers
-        self._table = DecidedRecords(self.output, schemas.require(records, schemas.RECORDS, "records"))
+        self._initial = schemas.require(records, schemas.RECORDS, "records")
+        self._scores = StoredTable(self.output, "scores", KEY, flat_replay.tracked(records))
+        self._content = StoredTable(self.output, "content", KEY, records.drop(*SCORES))
 
     def records(self) -> DataFrame:
         """The flat table after the last finished micro-batch."""
-        return self._table.read()
+        return shaped_like(self._content.read().join(self._scores.read().where("_present"), KEY), self._initial)
 
     def outcomes(self) -> DataFrame:
         """Every command answered so far."""
-        return self.output.read_log("outcomes", f"seq bigint, {schemas.KEYS}, outcome string")
+        return self.output.read_all("outcomes", f"seq bigint, {schemas.KEYS}, outcome string")
 
     def state_changes(self) -> DataFrame:
         """Every state change so far."""
-        return self.output.read_log("state_changes", f"seq bigint, {schemas.KEYS}, old_state string, new_state string")
+        return self.output.read_all("state_changes", f"seq bigint, {schemas.KEYS}, old_state string, new_state string")
 
     def late_commands(self) -> DataFrame:
         """The commands that were set aside for a person to look at."""
-        return self.output.read_log("late", schemas.SITE_TABLES["commands"])
+        return self.output.read_all("late", schemas.SITE_TABLES["commands"])
 
     def _prepare(self, commands: DataFrame) -> DataFrame:
-        return self._types.unversioned(commands)
+        return self._types.unversioned(commands).dropDuplicates(["seq"])
 
-    def _apply(self, commands: DataFrame) -> dict[str, DataFrame]:
-        named = self._table.scores.read_records(commands)
-        answers = checkpointed(self._answer(commands, named))
+    def _process(self, batch: DataFrame) -> dict[str, Table]:
+        commands = parked(batch)
+        named = self._scores.read_records(commands)
+        answers = parked(self._answer(commands, named))
         steps = answers.where("outcome <> 'late'")
         if self._handlers:
-            records = join_few(self._table.content(), named.select(*KEY, *SCORES), KEY, "inner", KEY)
-            deliver(checkpointed(flat_replay.handler_calls(records, steps, self._types)), self._handlers)
-        return self._table.updated(flat_replay.tracked_after(named, steps, self._types)) | {
-            "outcomes": answers.select("seq", *KEY, "outcome"),
-            "late": shaped_like(answers.where("outcome = 'late'"), commands),
-            "state_changes": flat_replay.state_change_steps(steps),
+            records = join_few(self._content.around(named), named.select(*KEY, *SCORES), KEY, "inner", KEY)
+            deliver(parked(flat_replay.handler_calls(records, steps, self._types)), self._handlers)
+        return {
+            "outcomes": Added(answers.select("seq", *KEY, "outcome")),
+            "late": Added(shaped_like(answers.where("outcome = 'late'"), commands)),
+            "state_changes": Added(flat_replay.state_change_steps(steps)),
+            **self._scores.updated(as_changes(parked(flat_replay.tracked_after(named, steps, self._types)))),
+            **self._content.unchanged(),
         }
 
     def _answer(self, commands: DataFrame, named: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from anteroom.functions.text import sql_list
 from anteroom.functions.times import seconds_between
-from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.tables import as_changes, union_of
 from anteroom.rules import COMMANDS, KEY
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import parked
 from anteroom.scale.ordered import OrderedGroups, min_of
 from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
+from anteroom.sources.outputs import Table
 from anteroom.streaming.base import StreamJob
+from anteroom.streaming.tables import StoredTable, week_of
 
 _EVENTS = f"seq bigint, {schemas.KEYS}, ts timestamp_ntz, is_command boolean, command string"
 _ANSWERS = f"edit_seq bigint, {schemas.KEYS}, ts timestamp_ntz, command_seq bigint, command string, wait_seconds bigint"
@@ -28,8 +29,8 @@ class ReviewDeadlines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self._answers = KeyedTable(self.output, "answers", ["edit_seq"], _ANSWERS)
-        self._commands = KeyedTable(self.output, "commands", ["seq"], _EVENTS)
+        self._answers = StoredTable(self.output, "answers", ["edit_seq"], _ANSWERS, week_of("ts"))
+        self._commands = StoredTable(self.output, "commands", ["seq"], _EVENTS, week_of("ts"))
 
     def answers(self) -> DataFrame:
         """Every new version so far, with the best answer known; null where there is none."""
@@ -40,30 +41,28 @@ class ReviewDeadlines(StreamJob):
         valid = commands.where(f"command IN ({sql_list(COMMANDS)})")
         return union_of([versions, valid.selectExpr("seq", *KEY, "ts", "true AS is_command", "command")])
 
-    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
-        arrived = checkpointed(batch.distinct())
-        answers = _first_answers(self._with_stored_neighbours(arrived) if self.output.numbers() else arrived)
+    def _process(self, batch: DataFrame) -> dict[str, Table]:
+        arrived = parked(batch.distinct())
+        events = self._with_stored_neighbours(arrived) if self.output.has("answers") else arrived
+        answers = parked(_first_answers(events))
         commands = arrived.where("is_command")
         return self._answers.updated(as_changes(answers)) | self._commands.updated(as_changes(commands))
 
     def _with_stored_neighbours(self, arrived: DataFrame) -> DataFrame:
         """Add the stored edits that a new command may answer, and the stored commands that may answer any of these."""
         commands = arrived.where("is_command")
-        reopened = self._answers.read_part(lambda answers: _near(answers, commands, -1))
+        reopened = _near(self._answers, commands, -1)
         reopened = reopened.selectExpr("edit_seq AS seq", *KEY, "ts", "false AS is_command")
-        edits = checkpointed(union_of([arrived.where("NOT is_command"), reopened]))
-        stored_commands = self._commands.read_part(lambda stored: _near(stored, edits, 1))
-        return checkpointed(union_of([edits, commands, stored_commands]).distinct())
+        edits = parked(union_of([arrived.where("NOT is_command"), reopened]))
+        stored_commands = _near(self._commands, edits, 1)
+        return parked(union_of([edits, commands, stored_commands]).distinct())
 
 
-def _near(rows: DataFrame, events: DataFrame, days: int) -> DataFrame:
-    """The rows that share their record with an event and fall on its day, or ``days`` from it.
-
-    A plain bound on time comes first, so that the scan skips old files.
-    """
-    around = events.selectExpr(*KEY, f"explode(array(date(ts), date_add(date(ts), {days}))) AS day").distinct()
-    recent = rows.where(F.col("ts") >= events.selectExpr("min(ts) - INTERVAL 2 DAYS").scalar())
-    return join_few(recent.selectExpr("*", "date(ts) AS day"), around, [*KEY, "day"], "left_semi", ["seq"]).drop("day")
+def _near(table: StoredTable, events: DataFrame, days: int) -> DataFrame:
+    """The rows that share their record with an event and fall on its day, or ``days`` from it."""
+    wanted = events.selectExpr(*KEY, f"explode(array(date(ts), date_add(date(ts), {days}))) AS day").distinct()
+    rows = table.around(wanted.selectExpr("day AS ts")).selectExpr("*", "date(ts) AS day")
+    return join_few(rows, wanted, [*KEY, "day"], "left_semi", ["ts"]).drop("day")
 
 
 def _first_answers(events: DataFrame) -> DataFrame:

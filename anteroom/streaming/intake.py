@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
-from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators import intake
 from anteroom.operators.tables import as_changes, shaped_like, union_of
 from anteroom.rules import KEY
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import parked
 from anteroom.sources import schemas
+from anteroom.sources.outputs import Current, Table
 from anteroom.streaming.base import StreamJob
+from anteroom.streaming.tables import StoredTable
 
 
 class IntakeStream(StreamJob):
@@ -20,8 +21,10 @@ class IntakeStream(StreamJob):
         super().__init__(records.sparkSession, folder)
         self._initial = schemas.require(records, schemas.WRITABLE_RECORDS, "records")
         self._types = types
-        self._table = KeyedTable(self.output, "records", KEY, intake.with_write_marks(records))
-        self._quarantine = KeyedTable(self.output, "quarantine", ["write_id"], f"{schemas.WRITES}, reason string")
+        self._table = StoredTable(self.output, "records", KEY, intake.with_write_marks(records))
+        self._quarantine = StoredTable(
+            self.output, "quarantine", ["write_id"], f"{schemas.WRITES}, reason string", "write_id DIV 65536"
+        )
 
     def records(self) -> DataFrame:
         """The flat table after the last finished micro-batch."""
@@ -33,16 +36,17 @@ class IntakeStream(StreamJob):
 
     def queue_sizes(self) -> DataFrame:
         """Per type and state: all ``records``, and the ``new_records`` that the stream inserted."""
-        if self.output.numbers():
+        if self.output.has("queue_sizes"):
             return self.output.read("queue_sizes")
         return _summed(self._counted(self._table.read(), 1))
 
-    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
-        parsed = checkpointed(intake.parse_writes(batch))
+    def _process(self, batch: DataFrame) -> dict[str, Table]:
+        parsed = intake.parse_writes(batch)
         before = self._table.read_records(parsed.where("reason IS NULL"))
-        after = checkpointed(intake.merge_writes(before, parsed))
+        after = parked(intake.merge_writes(before, parsed))
+        sizes = union_of([self.queue_sizes(), self._counted(before, -1), self._counted(after, 1)])
         return {
-            "queue_sizes": _summed(union_of([self.queue_sizes(), self._counted(before, -1), self._counted(after, 1)])),
+            "queue_sizes": Current(_summed(sizes)),
             **self._table.updated(as_changes(after)),
             **self._quarantine.updated(as_changes(intake.invalid_writes(parsed))),
         }

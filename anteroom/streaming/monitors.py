@@ -10,41 +10,43 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
-from anteroom.jobs.incremental import KeyedTable
 from anteroom.operators.requests import MALFORMED, parse_requests
 from anteroom.operators.tables import as_changes, upsert
-from anteroom.scale.lineage import checkpointed
-from anteroom.streaming.base import StreamJob, without_repeats
+from anteroom.scale.lineage import parked
+from anteroom.sources.outputs import Table
+from anteroom.streaming.base import StreamJob
+from anteroom.streaming.tables import StoredTable, week_of
 
 
 class _Monitor(StreamJob):
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str | None, name: str, keys: Sequence[str], schema: str):
+    def __init__(
+        self, spark: SparkSession, folder: str | None, name: str, keys: Sequence[str], schema: str, ranges: str
+    ):
         super().__init__(spark, folder)
-        self._table = KeyedTable(self.output, name, keys, schema)
+        self._table = StoredTable(self.output, name, keys, schema, ranges)
 
     def table(self) -> DataFrame:
         """The stored result after the last finished micro-batch."""
         return self._table.read()
 
-    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
-        return self._table.updated(as_changes(checkpointed(batch)))
+    def _process(self, batch: DataFrame) -> dict[str, Table]:
+        return self._table.updated(as_changes(parked(batch)))
 
 
 class RequestRates(_Monitor):
     """Requests per clock hour and category: a command, ``invalid_command`` or ``malformed``."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, disorder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None):
         schema = "hour_start timestamp_ntz, category string, requests bigint, last_ts timestamp_ntz"
-        super().__init__(spark, folder, "hourly_counts", ["hour_start", "category"], schema)
-        self._disorder = disorder
+        super().__init__(spark, folder, "hourly_counts", ["hour_start", "category"], schema, week_of("hour_start"))
 
     def _prepare(self, requests: DataFrame) -> DataFrame:
         category = f"CASE WHEN {MALFORMED} THEN 'malformed' WHEN status = 'ok' THEN command ELSE status END"
-        narrow = parse_requests(requests).selectExpr("request_id", "received_at", "ts", f"{category} AS category")
+        narrow = parse_requests(requests).selectExpr("request_id", "ts", f"{category} AS category")
         return (
-            without_repeats(narrow, "request_id", self._disorder)
+            narrow.dropDuplicates(["request_id"])
             .groupBy(F.window("ts", "1 hour"), "category")
             .agg(F.expr("count(*) AS requests"), F.expr("max(ts) AS last_ts"))
             .selectExpr("window.start AS hour_start", "category", "requests", "last_ts")
@@ -56,7 +58,7 @@ class SpamBursts(_Monitor):
 
     def __init__(self, spark: SparkSession, types: ContentTypes, folder: str | None, least_spam: int = 3):
         schema = "author_id bigint, window_start timestamp_ntz, spam_records bigint, records bigint"
-        super().__init__(spark, folder, "alerts", ["author_id", "window_start"], schema)
+        super().__init__(spark, folder, "alerts", ["author_id", "window_start"], schema, week_of("window_start"))
         self._types = types
         self._least_spam = least_spam
 
@@ -81,17 +83,17 @@ class ModeratorSessions(_Monitor):
     _SLOT_KEY = ["moderator_id", "slot"]
     _SESSION_KEY = ["moderator_id", "session_start"]
 
-    def __init__(self, spark: SparkSession, folder: str | None, gap_minutes: int = 30, disorder: str | None = None):
-        super().__init__(spark, folder, "sessions", self._SESSION_KEY, f"moderator_id bigint, {self._TOTALS}")
+    def __init__(self, spark: SparkSession, folder: str | None, gap_minutes: int = 30):
+        ranges = "moderator_id DIV 64"
+        super().__init__(spark, folder, "sessions", self._SESSION_KEY, f"moderator_id bigint, {self._TOTALS}", ranges)
         slot_schema = f"moderator_id bigint, slot timestamp_ntz, {self._TOTALS}"
-        self._slots = KeyedTable(self.output, "slots", self._SLOT_KEY, slot_schema)
+        self._slots = StoredTable(self.output, "slots", self._SLOT_KEY, slot_schema, ranges)
         self._gap = f"{gap_minutes} minutes"
-        self._disorder = disorder
 
     def _prepare(self, commands: DataFrame) -> DataFrame:
-        narrow = commands.select("seq", "received_at", "ts", "moderator_id", "command").dropna(subset="moderator_id")
+        narrow = commands.select("seq", "ts", "moderator_id", "command").dropna(subset="moderator_id")
         return (
-            without_repeats(narrow, "seq", self._disorder)
+            narrow.dropDuplicates(["seq"])
             .groupBy("moderator_id", F.window("ts", self._gap))
             .agg(
                 F.expr("min(ts) AS session_start"),
@@ -102,18 +104,18 @@ class ModeratorSessions(_Monitor):
             .selectExpr("* EXCEPT (window)", "window.start AS slot")
         )
 
-    def _process(self, batch: DataFrame) -> dict[str, DataFrame]:
-        slots = checkpointed(batch)
+    def _process(self, batch: DataFrame) -> dict[str, Table]:
+        slots = parked(batch)
 
-        def of_active_moderators(rows: DataFrame) -> DataFrame:
-            return rows.join(slots.select("moderator_id").distinct(), "moderator_id", "left_semi")
+        def of_active_moderators(table: StoredTable) -> DataFrame:
+            return table.around(slots).join(slots.select("moderator_id").distinct(), "moderator_id", "left_semi")
 
-        stored = self._table.read_part(of_active_moderators)
-        sessions = self._chained(upsert(self._slots.read_part(of_active_moderators), slots, self._SLOT_KEY))
+        stored = of_active_moderators(self._table)
+        sessions = self._chained(upsert(of_active_moderators(self._slots), slots, self._SLOT_KEY))
         # A late command can move a session's start or join two sessions, which retires the old keys.
         retired = stored.join(sessions, self._SESSION_KEY, "left_anti").withColumn("_deleted", F.lit(True))
         changes = as_changes(sessions.join(stored, stored.columns, "left_anti")).unionByName(retired)
-        return self._slots.updated(as_changes(slots)) | self._table.updated(changes)
+        return self._slots.updated(as_changes(slots)) | self._table.updated(parked(changes))
 
     def _chained(self, slots: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("moderator_id").orderBy("slot")

@@ -1,31 +1,41 @@
 """Keeping version histories current under streams of edits and of commands.
 
 Live moves backwards when its version is deleted or loses approval, so the newest versions are not enough
-state. These jobs keep the whole history as a stored table and write only what each micro-batch changes.
+state. These jobs store the whole ``history``, and beside it just its numbers and ``scores``. A micro-batch is
+replayed on the scores, and reads or rewrites whole rows only around the versions that it changes or publishes.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
-from anteroom.jobs.incremental import KeyedTable
-from anteroom.operators.stages import live_of, stage_of, stores_of
-from anteroom.operators.tables import apply_changes
-from anteroom.operators.version_replay import command_entries, edit_entries, replay_versions
-from anteroom.rules import KEY, VERSION_KEY
-from anteroom.scale.lineage import checkpointed
+from anteroom.operators.stages import heads_of, live_of, stage_of
+from anteroom.operators.tables import apply_changes, as_changes, rows_of, shaped_like, union_of
+from anteroom.operators.version_replay import VersionReplay, command_entries, edit_entries, replay_versions
+from anteroom.rules import KEY, SCORES, VERSION_KEY
+from anteroom.scale.lineage import parked
+from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
-from anteroom.streaming.base import LogJob
+from anteroom.sources.outputs import Added, Table
+from anteroom.streaming.base import StreamJob
+from anteroom.streaming.tables import ID_RANGE, StoredTable
+
 
+class _HistoryStream(StreamJob):
+    """Applies a log that arrives by ascending ``seq``. Repeated entries are skipped.
 
-class _HistoryStream(LogJob):
-    """Applies a log that arrives by ascending ``seq``. Entries that were answered before are skipped."""
+    An entry is ``late``, and not applied, if an earlier micro-batch brought its record a higher ``seq``.
+    """
 
     def __init__(self, history: DataFrame, types: ContentTypes, folder: str | None):
         super().__init__(history.sparkSession, folder)
         schemas.require(history, schemas.HISTORY, "history")
         self._types = types
-        self._history = KeyedTable(self.output, "history", VERSION_KEY, history)
+        self._history = StoredTable(self.output, "history", VERSION_KEY, history, f"{ID_RANGE} + version DIV 1024")
+        self._scores = StoredTable(self.output, "scores", VERSION_KEY, history.select(*VERSION_KEY, *SCORES))
+        self._progress = StoredTable(self.output, "progress", KEY, f"{schemas.KEYS}, last_seq bigint")
 
     def history(self) -> DataFrame:
         """The history after the last finished micro-batch."""
@@ -33,7 +43,28 @@ class _HistoryStream(LogJob):
 
     def outcomes(self) -> DataFrame:
         """Every entry answered so far."""
-        return self.output.read_log("outcomes", f"seq bigint, {schemas.VERSION_KEYS}, outcome string")
+        return self.output.read_all("outcomes", f"seq bigint, {schemas.VERSION_KEYS}, outcome string")
+
+    @abstractmethod
+    def _consequences(self, replay: VersionReplay, changes: DataFrame) -> dict[str, Table]:
+        """The further tables to write, given the replay on the named records' scores and the changed rows."""
+
+    def _process(self, batch: DataFrame) -> dict[str, Table]:
+        entries = parked(batch)
+        arrivals = join_few(entries, self._progress.read_records(entries), KEY, "left", ["seq"])
+        on_time = parked(shaped_like(arrivals.where("(last_seq > seq) IS NOT TRUE"), entries))
+        late = arrivals.where("last_seq > seq").selectExpr("seq", *KEY, "'late' AS outcome")
+
+        replay = replay_versions(rows_of(self._scores.around(on_time), on_time), on_time, self._types).computed()
+        sources = self._history.around(replay.patches.selectExpr("id", "source_version AS version"))
+        changes = parked(VersionReplay(sources, replay.trace).changes())
+        return {
+            "outcomes": Added(union_of([replay.steps, late])),
+            **self._history.updated(changes),
+            **self._scores.updated(changes),
+            **self._progress.updated(as_changes(on_time.groupBy(KEY).agg(F.max("seq").alias("last_seq")))),
+            **self._consequences(replay, changes),
+        }
 
 
 class VersionCommandStream(_HistoryStream):
@@ -41,15 +72,14 @@ class VersionCommandStream(_HistoryStream):
 
     def live_changes(self) -> DataFrame:
         """Every command so far that changed which version of its record is live."""
-        return self.output.read_log("live_changes", f"seq bigint, {schemas.KEYS}, old_live bigint, new_live bigint")
+        return self.output.read_all("live_changes", f"seq bigint, {schemas.KEYS}, old_live bigint, new_live bigint")
 
     def _prepare(self, commands: DataFrame) -> DataFrame:
-        return command_entries(commands, self._types)
+        return command_entries(commands, self._types).dropDuplicates(["seq"])
 
-    def _apply(self, entries: DataFrame) -> dict[str, DataFrame]:
-        replay = replay_versions(self._history.read_records(entries), entries, self._types).computed()
+    def _consequences(self, replay: VersionReplay, changes: DataFrame) -> dict[str, Table]:
         moves = replay.steps.where("old_live IS DISTINCT FROM new_live").select("seq", *KEY, "old_live", "new_live")
-        return self._history.updated(replay.changes()) | {"outcomes": replay.steps, "live_changes": moves}
+        return {"live_changes": Added(moves)}
 
 
 class EditStream(_HistoryStream):
@@ -58,8 +88,8 @@ class EditStream(_HistoryStream):
     def __init__(self, history: DataFrame, types: ContentTypes, folder: str | None):
         super().__init__(history, types, folder)
         self._stores = {
-            "stage": KeyedTable(self.output, "stage", KEY, stage_of(history)),
-            "live": KeyedTable(self.output, "live", KEY, live_of(history, types)),
+            "stage": StoredTable(self.output, "stage", KEY, stage_of(history)),
+            "live": StoredTable(self.output, "live", KEY, live_of(history, types)),
         }
 
     def stage(self) -> DataFrame:
@@ -71,17 +101,16 @@ class EditStream(_HistoryStream):
         return self._stores["live"].read()
 
     def _prepare(self, edits: DataFrame) -> DataFrame:
-        return edit_entries(edits)
+        return edit_entries(edits).dropDuplicates(["seq"])
 
-    def _apply(self, entries: DataFrame) -> dict[str, DataFrame]:
-        before = self._history.read_records(entries)
-        replay = replay_versions(before, entries, self._types).computed()
-        changes = checkpointed(replay.changes())
-        fresh = stores_of(apply_changes(before, changes, VERSION_KEY), self._types)
+    def _consequences(self, replay: VersionReplay, changes: DataFrame) -> dict[str, Table]:
+        scores = apply_changes(replay.history, changes, VERSION_KEY)
+        heads = parked(heads_of(scores, self._types).select(*VERSION_KEY, "_store"))
+        nearby = apply_changes(self._history.around(heads), changes, VERSION_KEY)
+        fresh = parked(join_few(nearby, heads, VERSION_KEY, "inner", VERSION_KEY))
 
-        tables = {"outcomes": replay.steps, **self._history.updated(changes)}
-        named = entries.select(KEY).distinct()
+        tables, named = {}, replay.steps.select(KEY).distinct()
         for store, table in self._stores.items():
-            rows = named.join(fresh[store], KEY, "left")
+            rows = named.join(fresh.where(F.col("_store") == store), KEY, "left")
             tables |= table.updated(rows.withColumn("_deleted", F.expr("version IS NULL")))
         return tables

@@ -63,6 +63,7 @@ class HostileSite:
             "queue_searches": [self.search(number) for number in range(150)],
             "documents": [(number, text, "web") for number, text in enumerate(TEXTS)],
             "pages": list(enumerate(TEXTS)),
+            "user_votes": self.log("vote_id", 500, self.vote),
         }
 
     def hot(self, others: int):
@@ -162,6 +163,9 @@ class HostileSite:
         row = key | self.content() | {"action": self.pick(actions), "version": version}
         return row | {"set_fields": self.pick([None, fields, fields])}
 
+    def vote(self) -> dict:
+        return self.key(FLAT_TYPES) | {"user_id": self.hot(8), "vote": self.pick([1, 1, 1, -1, -1, 0, 2, None])}
+
     def request(self) -> dict:
         command = self.command()
         path = "{item_type}/{id}/{expected_state}/{command}".format(**command)

@@ -2,8 +2,11 @@
 
 from collections import Counter
 from datetime import date
+from shutil import copytree
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from anteroom import Output, Site
 from anteroom.__main__ import main
@@ -15,11 +18,14 @@ from anteroom.jobs.handlers import notify_about_records
 from anteroom.jobs.monthly import MonthlyReplay
 from anteroom.jobs.retention import prune_history
 from anteroom.operators.stages import live_of, stage_of
+from anteroom.plans import decisions, sql_of
+from anteroom.plans import records as record_plans
 from anteroom.plans.shared_sql import FLAT_COMMANDS, flat_replay
 from anteroom.rules import KEY, SCORES, STATES
 from anteroom.sources import schemas
 from anteroom.sources.files import Files
-from tests.support import bag, rows_in, run_sql, table
+from anteroom.streaming.intake import IntakeStream
+from tests.support import arrow_table, assert_matches_sql, bag, rows_in, run_sql, table
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +91,7 @@ def test_handlers_get_whole_records_once_even_after_a_failure(site, tmp_path):
     def listen(calls):
         heard.extend(calls.collect())
 
+    notify_about_records(records, commands.where("seq < 500"), site.types, {}, tmp_path)
     notify(commands.where("seq < 1000"), listen)
     with pytest.raises(ConnectionError):
         notify(commands, fail)
@@ -112,11 +119,39 @@ def test_monthly_runs_survive_a_stop_and_put_late_commands_in_their_place(
         _, survivors = run_sql(f"WITH RECURSIVE {flat_replay(received)} FROM survivors", hostile_folder)
         counts = Counter(row[4] for row in survivors)
         expected.append((date(2024, month, 1), *(counts[state] for state in STATES), records.count() - len(survivors)))
-    assert rows_in(replay.progress().drop("received")) == bag(expected)
+    assert rows_in(replay.progress().drop("run_number", "received")) == bag(expected)
     assert replay.records().dtypes == records.dtypes
     assert rows_in(nan_as_null(replay.records()), *KEY, *SCORES) == bag(row[:4] for row in survivors)
-    with pytest.raises(ValueError, match="added to 2024-02"):
-        replay.catch_up(commands.unionByName(commands.withColumn("seq", commands.seq + 10_000)))
+
+
+def test_a_month_that_has_grown_is_run_again_with_those_after_it(spark, site, hostile_folder, tmp_path):
+    commands, replay = site.table("commands"), MonthlyReplay(site.table("submissions"), site.types, tmp_path)
+    replay.catch_up(commands.where("received_at < TIMESTAMP_NTZ '2024-03-10 03:00:00'"))
+    assert Output(spark, tmp_path).numbers() == [0, 1]
+    replay.catch_up(commands)
+    replay.catch_up(commands)
+    assert rows_in(replay.progress(), "run_number") == bag([(0,), (2,), (3,), (4,)])
+    counts = replay.progress().drop("run_number", "received")
+    assert_matches_sql(counts, sql_of(decisions.resume_command_replay), hostile_folder)
+
+
+def test_a_rerun_takes_withdrawn_records_out_of_the_export(spark, site, hostile_folder, tmp_path):
+    export, withdrawn = str(tmp_path / "export"), copytree(hostile_folder, tmp_path / "site")
+    all_spam = site.table("submissions").withColumn("spam_score", F.lit(99.0))
+    pq.write_table(all_spam.toArrow(), withdrawn / "submissions.parquet")
+    before = record_plans.publish_approved_content(spark, hostile_folder, export).count()
+    after = record_plans.publish_approved_content(spark, withdrawn, export)
+    assert rows_in(spark.read.parquet(f"{export}/published"), *after.columns) == rows_in(after)
+    assert 0 < spark.read.parquet(export, recursiveFileLookup=True).count() == after.count() < before
+
+
+def test_repeats_among_ignored_members_do_not_spoil_a_write_in_batch_or_stream(spark, site, tmp_path):
+    line = '{"item_type": "Note", "id": 2, "title": "t", "meta": {"a": 1, "a": 2}, "meta": 3}'
+    pq.write_table(arrow_table(schemas.WRITES, [(1, None, line)]), tmp_path / "submission_writes.parquet")
+    records, writes = table(spark, schemas.WRITABLE_RECORDS, []), table(spark, schemas.WRITES, [(1, None, line)])
+    batch = record_jobs.ingest_writes(records, writes, None).read("records")
+    stream = IntakeStream(records, site.types, None).catch_up(Site(spark, tmp_path).stream("submission_writes"))
+    assert rows_in(batch, "id", "title") == rows_in(stream.records(), "id", "title") == bag([(2, "t")])
 
 
 def test_the_endpoint_stores_tables_that_agree_with_its_outcomes(site, tmp_path):
@@ -159,12 +194,14 @@ def test_refreshing_every_key_equals_a_full_rebuild(site, tmp_path):
     assert_stores_agree_with(history, run, site.types)
 
 
-def test_pruning_loses_nothing_and_a_second_time_removes_nothing(site, tmp_path):
+def test_pruning_loses_nothing_and_the_archive_outlives_later_runs(spark, site, tmp_path):
     history = site.table("revisions")
     first = prune_history(history, site.types, tmp_path)
-    assert rows_in(first.read("history")) + rows_in(first.read("archive")) == rows_in(history)
     assert rows_in(live_of(first.read("history"), site.types)) == rows_in(live_of(history, site.types))
-    assert prune_history(first.read("history"), site.types, tmp_path).read("archive").isEmpty()
+    assert prune_history(first.read("history"), site.types, tmp_path).read("removed").isEmpty()
+    prune_history(history, site.types, tmp_path)
+    archive = spark.read.parquet(str(tmp_path / "archive"))
+    assert rows_in(first.read("history")) + rows_in(archive, *history.columns) == rows_in(history)
 
 
 def test_the_command_line_runs_jobs_and_saves_reports(spark, hostile_folder, tmp_path, capsys):

@@ -1,10 +1,14 @@
 from datetime import datetime
+from math import exp
 from random import Random
 
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 
 from anteroom import Output, Site
 from anteroom.learning import calibration, classifier, features, reputation
+from anteroom.operators.votes import commands_as_votes
 from anteroom.plans import learning
 from anteroom.sources import schemas
 from tests.support import table
@@ -35,7 +39,13 @@ def test_approval_odds_beat_the_base_rate_on_later_drafts(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [learning.learn_spam_scores, learning.learn_approval_odds, learning.learn_user_moderation]
+    "query",
+    [
+        learning.learn_spam_scores,
+        learning.learn_approval_odds,
+        learning.learn_user_moderation,
+        learning.learn_voter_reputations,
+    ],
 )
 def test_odd_rows_all_get_a_probability(spark, hostile_folder, tiny_limits, query):
     scored = query(spark, hostile_folder).toPandas()
@@ -53,6 +63,22 @@ def test_later_labels_do_not_leak_and_one_class_is_enough(spark):
     assert first == pytest.approx(probabilities(False)) and set(first) == {"train", "test", "unlabelled"}
 
 
+def test_a_fit_goes_on_until_the_gradient_has_vanished(spark):
+    random, penalty = Random(1), 1e-4
+    rows = [([f"t{token}" for token in range(40) if random.random() < 2 / (2 + token)], "train") for _ in range(300)]
+    rows = [(tokens, split, ("t1" in tokens) != ("t9" in tokens)) for tokens, split in rows]
+    examples = table(spark, "tokens array<string>, split string, label boolean", rows)
+    model = LogisticRegressionModel.load(f"{classifier.train_and_score(examples, None, [penalty]).folder}/model")
+    hashing = HashingTF(numFeatures=model.numFeatures)
+    places = {f"t{token}": hashing.indexOf(f"t{token}") for token in range(40)}
+    weights = model.coefficients.toArray()
+    gradient = penalty * weights
+    for tokens, _, label in rows:
+        used = [places[token] for token in tokens]
+        gradient[used] += (1 / (1 + exp(-weights[used].sum() - model.intercept)) - label) / (len(rows) + 2)
+    assert abs(gradient).max() < 2e-4
+
+
 def test_calibration_pools_across_stretches(spark, tiny_limits):
     random = Random(2)
     verdicts = [random.random() < number / 400 for number in range(300)]
@@ -80,7 +106,8 @@ def test_weighted_votes_beat_a_majority_of_careless_users(spark):
         for user in random.sample(range(len(reliability)), 7)
     ]
     records = table(spark, schemas.KEYS, [("Note", number) for number in range(len(truth) + 1)])
-    votes = reputation.standing_votes(records, table(spark, f"{schemas.COMMANDS}, moderator_id bigint", rows * 2))
+    commands = table(spark, f"{schemas.COMMANDS}, moderator_id bigint", rows * 2)
+    votes = reputation.votes_on(records, commands_as_votes(commands))
     reputations = reputation.learn_reputations(votes)
     weights = [row.weight for row in reputations.orderBy("user_id").collect()]
     assert min(weights[:8]) > max(weights[8:])

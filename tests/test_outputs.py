@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from anteroom import Output
-from anteroom.jobs.incremental import KeyedTable
-from anteroom.scale.lineage import shared_folder
+from anteroom.scale.lineage import parked, scratch_scope, shared_folder
 from anteroom.session import settings
-from anteroom.sources.outputs import Split
+from anteroom.sources.files import Files
+from anteroom.sources.outputs import Added, Current, Split
+from anteroom.streaming.tables import TABLE_PARTS_SETTING, StoredTable
 from tests.support import bag, rows_in, table
 
 
@@ -22,7 +23,23 @@ def test_readers_see_the_latest_finished_run_and_nothing_of_a_failed_one(spark,
     assert output.read("numbers").count() == 3
     output.publish(numbers=spark.range(2))
     assert output.read("numbers").count() == 2
-    assert output.read_log("numbers", "id bigint").count() == 5
+
+
+def test_tables_at_stable_paths_are_completed_after_a_stop_between_two_moves(spark, tmp_path, monkeypatch):
+    output, rename = Output(spark, tmp_path), Files.rename
+    output.publish(latest=Current(spark.range(3)), log=Added(spark.range(3)))
+
+    def stop_after_retiring(files, source, target):
+        rename(files, source, target)
+        if "_replaced" in target:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "rename", stop_after_retiring)
+        output.publish(latest=Current(spark.range(2)), log=Added(spark.range(2)))
+    assert output.resume() == 2
+    assert output.read("latest").count() == spark.read.parquet(f"{tmp_path}/latest").count() == 2
+    assert output.read_all("log", "id bigint").count() == spark.read.parquet(f"{tmp_path}/log").count() == 5
 
 
 def test_a_finished_run_is_never_replaced(spark, tmp_path):
@@ -38,11 +55,15 @@ def test_without_a_folder_results_go_to_the_shared_one(spark):
 
 
 def test_any_type_name_survives_being_a_folder(spark, tmp_path):
-    names = ["Comment", "comment", "007", "", "a/b=c", "é", "_other", "x" * 400, "NULL", "__HIVE_DEFAULT_PARTITION__"]
+    storable = ["Comment", "comment", "blog-post", "007", "a/b=c", "a b", "é", "_other", "NULL", "x" * 200, "%" * 80]
+    names = [*storable, "", "x" * 400, "%" * 90, "\0", "__HIVE_DEFAULT_PARTITION__"]
     rows = table(spark, "item_type string, id int", [(name, number) for number, name in enumerate(names)])
     run = Output(spark, tmp_path).publish(records=Split(rows), nothing=Split(rows.limit(0)))
     assert rows_in(run.read("records")) == rows_in(rows)
-    assert "item_type=Comment" in os.listdir(f"{run.folder}/records")
+    assert {"item_type=Comment", "item_type=blog-post"} < set(os.listdir(f"{run.folder}/records"))
+    plain = spark.read.parquet(f"{run.folder}/records")
+    assert plain.columns == ["id", "item_type"] and len(rows_in(plain, "item_type")) == len(names)
+    assert rows_in(plain.where(f"id < {len(storable)}")) == bag(enumerate(storable))
     assert run.read("nothing").dtypes == rows.dtypes and run.read("nothing").isEmpty()
 
 
@@ -55,17 +76,24 @@ def test_sorted_tables_are_in_order_across_their_files(spark, tmp_path):
     assert [number for file in files for number in pq.read_table(file)["id"].to_pylist()] == list(range(1, 1000, 2))
 
 
-def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
+def test_a_stored_table_follows_its_changes_and_keeps_its_first_partitioning(spark, tmp_path):
     output, expected = Output(spark, tmp_path), {1: "initial", 2: "initial"}
     initial = table(spark, "id int, text string", list(expected.items()))
-    keyed = KeyedTable(output, "notes", ["id"], initial, snapshot_every=4)
-    for number, text in [(1, "a"), (2, None), (2, "b"), (1, None), (3, "c"), (3, "d")]:
+    for parts, (number, text) in enumerate([(1, "a"), (2, None), (1, None), (2, "b"), (3, "c"), (3, "d")], start=2):
+        stored = StoredTable(output, "notes", ["id"], initial, ranges="id")
         changes = table(spark, "id int, text string, _deleted boolean", [(number, text, text is None)])
-        output.publish(**keyed.updated(changes))
+        with settings(spark, {TABLE_PARTS_SETTING: str(parts)}):
+            output.publish(**stored.updated(changes))
         expected[number] = text
-        assert rows_in(keyed.read()) == bag(row for row in expected.items() if row[1])
-        assert rows_in(keyed.read_part(lambda rows: rows.where("id < 3"))) == rows_in(keyed.read().where("id < 3"))
-    assert [number for number in output.numbers() if output.run(number).has("notes")] == [0, 4]
+        assert rows_in(stored.read()) == bag(row for row in expected.items() if row[1])
+        assert rows_in(stored.around(changes)) == rows_in(stored.read().where(f"id % 2 = {number % 2}"))
+
+
+def test_a_scope_releases_only_the_tables_parked_inside_it(spark):
+    outside = parked(spark.range(2))
+    with scratch_scope(spark):
+        inside = parked(spark.range(3)).inputFiles()
+    assert outside.count() == 2 and inside and not any(map(Files(spark, inside[0]).exists, inside))
 
 
 def test_one_pass_can_write_several_tables_even_empty_ones(spark, tmp_path):

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
-from anteroom import Output, Site
+from anteroom import ContentTypes, Output, Site
 from anteroom.operators.decisions import decide
 from anteroom.operators.flat_replay import records_after, replay_commands
+from anteroom.operators.queues import flat_entries
+from anteroom.operators.searches import serve_pages
+from anteroom.operators.stages import live_of, versioned_view
 from anteroom.operators.states import flat_view
 from anteroom.operators.version_replay import edit_entries, replay_versions
-from anteroom.plans import decisions, queues, scores
+from anteroom.plans import decisions, queues, scores, stages
 from anteroom.session import settings
 from anteroom.sources.catalog import save_bucketed
 from anteroom.sources.outputs import Split
@@ -84,5 +87,28 @@ def test_changes_to_bucketed_tables_do_not_shuffle_their_content(site, plan_of,
 
 def test_a_replay_of_edits_reads_the_stored_texts_once(site, plan_of):
     replay = replay_versions(site.table("revisions"), edit_entries(site.table("revision_edits")), site.types)
-    assert "lang" not in plan_of(replay.steps)
+    assert not re.search("lang#|Python|Arrow|Pandas", plan_of(replay.steps))
     assert plan_of(replay.computed().edited_history()).count("revisions.parquet") == 1
+
+
+@pytest.mark.parametrize("inline_limit", [64, 1])
+def test_score_bounds_reach_the_scans_of_versions_however_many_types_there_are(site, plan_of, inline_limit):
+    types = ContentTypes(site.table("content_types"), inline_limit)
+    assert re.search(r"GreaterThanOrEqual\(moderation_score,\d", plan_of(live_of(site.table("revisions"), types)))
+    spam = versioned_view(site.table("stage_copies"), site.table("live_copies"), types, "spam")
+    assert re.search(r"GreaterThanOrEqual\(spam_score,\d", plan_of(spam))
+
+
+def test_all_five_versioned_views_come_from_one_join(spark, site, plan_of):
+    plan = plan_of(stages.read_versioned_views(spark, site.folder))
+    assert (count_of("Scan parquet", plan), count_of("Exchange", plan)) == (2, 2)
+
+
+def test_a_search_tests_bodies_before_the_shuffle(spark, site, plan_of):
+    assert not re.search(r"Exchange\nInput .*\bbody#", plan_of(queues.search_in_state(spark, site.folder)))
+
+
+def test_early_pages_are_cut_before_the_shuffle_and_no_matches_are_stored(site, plan_of):
+    entries, searches = flat_entries(site.table("submissions"), site.types), site.table("queue_searches")
+    assert "row_number(), 12, Partial" in plan_of(serve_pages(entries, searches.where("page <= 2")))
+    assert not re.search("ExistingRDD|anteroom-", plan_of(serve_pages(entries, searches)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from anteroom.scale.graphs import ancestors, connected_components, follow_to_roots
 from anteroom.scale.ordered import OrderedGroups, max_of, min_of, sum_of
+from anteroom.scale.sieve import Sieve
 from anteroom.scale.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING, HeavyKeys, join_few, lookup_join
 from anteroom.session import settings
 from tests.support import bag, rows_in, table
@@ -128,3 +129,10 @@ def test_components_of_a_shuffled_path_and_a_star(spark, tiny_limits):
     assert rows_in(connected_components(table(spark, "a bigint, b bigint", links)), "node", "component") == bag(
         [*((node, 0) for node in path), *((node, 100) for node in [*range(100, 140), 199])]
     )
+
+
+def test_a_sieve_lets_through_every_wanted_key_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
+    likely, others = Sieve(rows.where("id IS NULL OR id % 4 = 0"), ["id"]).split(rows)
+    assert others.where("id IS NULL OR id % 4 = 0").isEmpty()
+    assert likely.count() + others.count() == 200_000 and likely.count() < 50_100

@@ -103,6 +103,8 @@ def test_enabling_moderation_adds_what_is_missing_and_can_be_repeated(spark):
 def test_enabling_moderation_does_not_overwrite_another_id(spark):
     with pytest.raises(ValueError, match="named id"):
         put_under_moderation(table(spark, "note_id int, id string", [(1, "a")]), "note_id", "Note")
+    with pytest.raises(ValueError, match="column named item_type"):
+        put_under_moderation(table(spark, "note_id int, item_type string", [(1, "a")]), "note_id", "Note")
 
 
 def test_managed_records_unite_different_payloads_and_skip_unscored_sources(spark, types):

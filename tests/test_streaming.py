@@ -1,8 +1,11 @@
-"""Streams fed in several files, with a crash before one batch is published and after another."""
+"""Streams fed in several files, with a crash before a batch is published and one while its tables are moved."""
 
 import os
 from datetime import datetime, timedelta
 from operator import itemgetter
+from pathlib import Path
+from urllib.parse import urlparse
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,12 +15,15 @@ from anteroom import Output, Site
 from anteroom.functions.scores import nan_as_null
 from anteroom.plans import decisions_sql, records_sql, sql_of, streams, streams_sql
 from anteroom.rules import KEY, SCORES
+from anteroom.scale.lineage import shared_folder
 from anteroom.sources import schemas
 from anteroom.sources.files import Files
 from anteroom.streaming.commands import CommandStream
 from anteroom.streaming.intake import IntakeStream
 from anteroom.streaming.monitors import ModeratorSessions, RequestRates
-from tests.support import arrow_table, assert_matches_sql, bag, rows_in, run_sql
+from anteroom.streaming.versions import EditStream
+from anteroom.streaming.votes import VoteStream
+from tests.support import arrow_table, assert_matches_sql, bag, content_types, rows_in, run_sql, table
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -32,6 +38,7 @@ ARRIVALS = {
     streams.stream_moderator_sessions: {"commands": []},
     streams.stream_review_deadlines: {"revision_edits": [], "commands": []},
     streams.stream_spam_bursts: {"submissions": []},
+    streams.stream_user_votes: {"user_votes": []},
 }
 
 
@@ -58,14 +65,14 @@ def feed(source, target, arrivals: dict[str, list[str]], repeats: int = 5, files
 @pytest.mark.parametrize("query", ARRIVALS, ids=lambda query: query.__name__)
 def test_batch_boundaries_and_crashes_do_not_change_the_result(spark, hostile_folder, tmp_path, monkeypatch, query):
     folder, output = feed(hostile_folder, tmp_path / "site", ARRIVALS[query]), tmp_path / "output"
-    rename, fates = Files.rename, iter(["fine", "crash before", "crash after", "fine"])
+    rename, crashes = Files.rename, ["crash before", "crash after"]
 
-    def unreliable_rename(*arguments):
-        fate = next(fates)
-        if fate != "crash before":
-            rename(*arguments)
-        if fate != "fine":
-            raise OSError(fate)
+    def unreliable_rename(files, source, target):
+        if target.endswith("run-000001") and "crash before" in crashes:
+            raise OSError(crashes.pop(0))
+        rename(files, source, target)
+        if crashes and "run-000001" in source + target and not files.exists(f"{target}/_moves.json"):
+            raise OSError(crashes.pop(0))
 
     monkeypatch.setattr(Files, "rename", unreliable_rename)
     for crash in ("crash before", "crash after"):
@@ -105,10 +112,66 @@ def test_writes_in_any_order_give_the_table_that_the_batch_job_gives(spark, host
     assert job.quarantine().count() + sum(row[-1] for row in rows) == site.table("submission_writes").distinct().count()
 
 
-def test_old_serial_numbers_can_be_forgotten_when_files_arrive_in_order(spark, hostile_folder, tmp_path):
-    site = Site(spark, feed(hostile_folder, tmp_path / "site", {"request_log": ["received_at"]}))
-    job = RequestRates(spark, tmp_path / "output", disorder="1 minute").catch_up(site.stream("request_log", 1))
+def test_every_request_counts_once_when_the_newest_file_arrives_first(spark, hostile_folder, tmp_path):
+    folder = feed(hostile_folder, tmp_path / "site", {"request_log": ["received_at"]})
+    for file in (folder / "request_log.parquet").iterdir():
+        os.utime(file, (file.stat().st_mtime - 10 * int(file.stem),) * 2)
+    job = RequestRates(spark, tmp_path / "output")
+    query = job.start(Site(spark, folder).stream("request_log", 1))
+    query.awaitTermination()
     assert_matches_sql(job.table(), streams_sql.STREAM_DECISION_RATES, hostile_folder)
+    assert all("rocksdbSstFileSize" in state["customMetrics"] for state in query.lastProgress["stateOperators"])
+
+
+def arrive(folder, name: str, rows: list[dict]) -> None:
+    (folder / f"{name}.parquet").mkdir(exist_ok=True)
+    pq.write_table(arrow_table(schemas.SITE_TABLES[name], rows), folder / f"{name}.parquet" / f"{uuid4()}.parquet")
+
+
+def test_a_small_batch_touches_only_its_partitions_and_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    types = content_types(spark, Wiki={"kind": "versioned"})
+    versions = [("Wiki", 1024 * number, 0.0, 1.0, 1, "old") for number in range(8)]
+    job = EditStream(table(spark, f"{schemas.HISTORY}, title string", versions), types, tmp_path / "output")
+
+    def edit(seq: int, number: int) -> None:
+        values = {"action": "new_version", "set_fields": ["title"], "title": f"edit {seq}", "ts": NOON}
+        arrive(tmp_path, "revision_edits", [{"seq": seq, "item_type": "Wiki", "id": number, **values}])
+        job.catch_up(Site(spark, tmp_path).stream("revision_edits"))
+
+    edit(5, 0)
+    # Files of other partitions are spoilt on purpose, so that reading one would fail the batch.
+    others = {file: file.read_bytes() for file in tmp_path.glob("output/*/table_part=[3-7]/*.parquet")}
+    for file in others:
+        file.write_bytes(b"spoilt")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    parked_before, listings, numbers = set(shared.glob("anteroom-*")), [], Output.numbers
+    monkeypatch.setattr(Output, "numbers", lambda output: listings.append(output) or numbers(output))
+    edit(6, 2048)
+    assert len(others) >= 20 and len(listings) == 1 and set(shared.glob("anteroom-*")) == parked_before
+
+    edit(4, 0)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert rows_in(job.outcomes(), "seq", "outcome") == bag([(5, "applied"), (6, "applied"), (4, "late")])
+    live = spark.read.parquet(str(tmp_path / "output" / "live"))
+    assert rows_in(live.where("version > 1"), "id", "version", "title") == bag([(0, 2, "edit 5"), (2048, 2, "edit 6")])
+    assert live.count() == 8 and job.history().count() == 10
+
+
+def test_changed_and_withdrawn_votes_move_a_score_back(spark, tmp_path):
+    records = table(spark, schemas.RECORDS, [("Note", 1, 0.0, None), ("Note", 2, 10.0, 0.5), ("Note", 3, 0.0, 0.0)])
+    job = VoteStream(records, content_types(spark), tmp_path / "output")
+
+    def tallies_after(*votes: tuple):
+        rows = [dict(zip(("vote_id", "id", "user_id", "vote"), vote), item_type="Note") for vote in votes]
+        arrive(tmp_path, "user_votes", rows)
+        voted = job.catch_up(Site(spark, tmp_path).stream("user_votes")).tallies().dropna(subset="votes_for")
+        return rows_in(voted, "id", "votes_for", "votes_against", "moderation_score", "new_state")
+
+    spam = (2, 1, 0, 1.5, "spam")
+    first = tallies_after((5, 1, 7, 1), (6, 1, 8, 1), (7, 2, 7, 1), (8, 404, 7, 1))
+    assert first == bag([(1, 2, 0, 2.0, "approved"), spam])
+    assert tallies_after((9, 1, 7, -1), (10, 1, 8, 0), (1, 2, 7, -1)) == bag([(1, 0, 1, -1.0, "unapproved"), spam])
 
 
 def test_a_running_stream_picks_up_a_late_file_that_joins_two_sessions(spark, tmp_path):
