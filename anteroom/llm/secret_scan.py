@@ -21,7 +21,12 @@ class Kind(NamedTuple):
 
 # Matches of these are always reported.
 BASE_KINDS = [
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Kind(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Kind("access", "AKIA[A-Z0-9]{16,}"),
     Kind("hex", "[0-9a-f]{24,}"),
 ]
@@ -31,7 +36,7 @@ BASE_KINDS = [
 SUSPECT_KINDS = [
     Kind("vendor", r"(?<![\w-])(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{16,}"),
     Kind("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
-    Kind("url", r"://[^\s:/@]++:([^\s:/@]++)@", 1, 6),
+    Kind("url", r"://[^\s:/@]++:([^\s:/@]++)@", group=1, min_length=6),
     Kind("opaque", "[A-Za-z0-9+]{32,}"),
 ]
 
