@@ -1,7 +1,9 @@
 """From raw documents to training shards: quality rules, deduplication, decontamination, mixing and sharding.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
-``documents``, ``benchmark`` and ``labels``. Stages pass every column through, and return no rows for no rows.
+``documents``, ``benchmark`` and ``labels``. Every stage reads texts of any length whole, passes all columns through
+whatever their names, treats a null id like any other, and returns no rows for no rows. Repeated rows share one fate,
+except that deduplication keeps only one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +59,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before it left.
 
-    The shards go to the new folder ``output``, or to one under ``spark.checkpoint.dir``.
+    The shards go to the new folder ``output``, or to one under ``spark.checkpoint.dir``. The tables between the
+    stages are released at the end.
     """
-    docs = Site(spark, sf_dir).table("documents")
+    docs, output = Site(spark, sf_dir).table("documents"), output or scratch_folder(spark)
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = parked(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir, output)
+    with scratch_scope(spark):
+        for _, stage in filters:
+            docs = parked(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir, output)
