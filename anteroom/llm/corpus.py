@@ -70,7 +70,7 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
 def with_findings(docs: DataFrame, findings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, beside its document's findings, or nulls if it has none.
 
-    ``findings`` has at most one row per ``KEY``. Documents without findings go round the join, so their texts
+    ``findings`` has at most one row per ``KEY``. Documents without findings bypass the join, so their texts
     are not shuffled.
     """
     rows = docs.select(*document_key(*also), F.struct("*").alias("row"))

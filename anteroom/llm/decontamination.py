@@ -28,7 +28,8 @@ def contamination(
     places off, as after an insertion) and ``contaminated``: at least ``min_hit_percent`` of the words are hit.
 
     A document without words is clean, and an item without words matches nothing. Rows with one ``item_id`` are
-    one item. An item with a null id hits words but is not listed.
+    one item. An item with a null id hits words but is not listed. Each row gets a result, also if it is repeated or
+    its id is null, so an empty table gives none. Texts are read whole, and other columns are ignored.
     """
     index = index or PositionalIndex.build(docs, scratch_folder(docs.sparkSession))
     windows = parked(_windows(benchmark, window))

@@ -34,7 +34,8 @@ def resample_by_importance(
 
     The noise is a hash of the document and the ``seed``, so rows that repeat a document get adjacent ranks. Texts
     without words have null ratios and weights; they rank last and are never selected. If the target has no words,
-    all weights are equal and the sample is uniform.
+    all weights are equal and the sample is uniform. A null id is an id like any other, texts are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")

@@ -81,7 +81,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text outside the language's radius is ``rejected``, and its ``language`` is then ``und`` and not the nearest.
     A text without a letter, or any text if the model knows no language, is ``und`` in both and has the score 0.
-    Of equally near languages, the first in the alphabet wins.
+    Of equally near languages, the first in the alphabet wins. Each row gets a result, also if it is repeated or its id
+    is null, so an empty table gives none. Texts are read whole, and no other column plays a part.
     """
     # A plain tuple, since executors cannot look up the class of a broadcast value.
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
@@ -132,7 +133,7 @@ def _nearest(model: Broadcast, text: str | None) -> tuple[str, float, bool]:
 def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``k`` unit centroids, and each vector's cosine with its nearest one.
 
-    The vectors come in random order and start out dealt round. Every pass raises the mean cosine, until it settles.
+    The vectors come in random order and start out in the clusters by turns. Every pass raises the mean cosine, until it settles.
     """
     clusters, fit = np.arange(len(vectors)) % k, 0.0
     while True:

@@ -42,7 +42,8 @@ def find_licenses(
     of the template's words that were found in order, which is at least ``min_coverage``. Case and punctuation are
     ignored, and words may drift by ``band`` places. Six unchanged words in a row, or the whole of a shorter template,
     are sure to be noticed. Of overlapping matches, the best aligned one is kept, then the more complete one, then
-    the first in the text and in the alphabet. A text without words has no matches.
+    the first in the text and in the alphabet. A null or empty text has no matches. Each row gets a result, also if it
+    is repeated or its id is null, so an empty table gives none. Texts are read whole, and other columns are ignored.
 
     Each template needs three words, and all together may have ``MAX_TEMPLATE_WORDS``.
     """

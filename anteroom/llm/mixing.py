@@ -36,7 +36,8 @@ def mixture_rates(
 
     Returns ``domain_posteriors`` with each document's ``rate`` and its ``copies``, a whole number drawn with that
     mean. Each row that repeats a document counts for its tokens and gets its copies. Documents without words have
-    the rate 0. With a model that knows no domain, all others have the rate ``token_share``.
+    the rate 0. With a model that knows no domain, all others have the rate ``token_share``. A null id is an id like
+    any other, texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     targets = _target_shares(model, weights)
     if token_share < 0 or max_rate <= 0 or tolerance <= 0:
@@ -68,7 +69,7 @@ def _descend(rated: DataFrame, shares: np.ndarray, max_rate: float, tolerance: f
 
     Misses are measured with the inverse of the posteriors' Gram matrix. In that measure small domains converge as
     fast as large ones, a step of length 1 is safe, and it is exact unless a rate meets a bound. Each step is one
-    aggregate over the documents, and sends the driver one number per domain.
+    aggregate over the documents, which gives one number per domain.
     """
     gram = _gram_matrix(rated, len(shares))
     targets, whitening = shares * gram.sum(), np.linalg.pinv(gram, rcond=1e-12, hermitian=True)

@@ -41,7 +41,9 @@ def quality_report(
     - ``kept``: it is neither of the two.
 
     Documents with the same text count once, so a page is not taken for boilerplate because it was copied. Rows with
-    a null host are one host. Blank lines are never removed. A text without words fails, with all counts 0.
+    a null host are one host. Blank lines are never removed. A text without words fails, with all counts 0. Each row
+    gets a result, also if it is repeated or its id is null, so an empty table gives none. Texts are read whole, and
+    other columns are ignored.
     """
     texts = docs.select(*document_key(host), "doc_id", F.xxhash64(host).alias("host"), "text")
     lines = parked(_hashed_lines(texts))

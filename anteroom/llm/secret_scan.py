@@ -62,6 +62,7 @@ def find_secrets(
 
     Each kind's matches are the leftmost ones that do not overlap. Suspect kinds are reported only if they are live
     and not inside another span. Null is one owner, and one repository of each owner. Repeated rows count once.
+    Null and empty texts give no rows, as does an empty table. Texts are read whole, and other columns are ignored.
     """
     places = [F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository")]
     candidates = parked(_candidates(docs.select(*document_key(), "doc_id", *places, "text")))

@@ -50,7 +50,8 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) ->
     The new column ``shard`` is ``b`` followed by the bucket's bits. Rows lie in the order of their addresses, which
     is a repeatable shuffle. No shard has more than ``max_bytes`` of UTF-8 text, except that a longer text gets a
     shard to itself. Null texts have no bytes. Rows that repeat a document have one address; if they alone exceed
-    the limit, they are dealt into overflow shards, whose names have a suffix.
+    the limit, they are dealt into overflow shards, whose names have a suffix. Other columns pass through, but for
+    one named ``shard``, which is replaced. An empty table gives no shards.
     """
     with corpus_work(docs.sparkSession):
         placed = _with_shards(docs, oversized_buckets(docs, max_bytes), max_bytes)

@@ -32,7 +32,7 @@ def classes_by_all_pairs(texts: list[str]) -> list[tuple[int, int]]:
 
 
 def test_classes_equal_those_of_comparing_all_pairs(spark, either_path):
-    """Each text is an edit of an earlier one, so similarities are spread all round the threshold."""
+    """Each text is an edit of an earlier one, so similarities are spread on both sides of the threshold."""
     random, texts = Random(3), [prose(n, 90) for n in range(4)] + ["la " * 24, "la " * 29, "la " * 36]
     while len(texts) < 220:
         words = random.choice(texts).split()
