@@ -27,7 +27,7 @@ class StoredTable:
     """The folder ``<output>/<name>``, which any Parquet reader can read. Until it is written, it equals ``initial``.
 
     ``ranges`` is SQL for a number that never changes for a key, and that rows which tend to change together share.
-    The ranges are dealt round a number of partitions that the output's first run fixes. A schema in place of
+    The ranges are dealt out to a number of partitions that the output's first run fixes. A schema in place of
     ``initial`` stands for an empty table.
     """
 
