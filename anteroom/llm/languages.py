@@ -133,7 +133,8 @@ def _nearest(model: Broadcast, text: str | None) -> tuple[str, float, bool]:
 def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``k`` unit centroids, and each vector's cosine with its nearest one.
 
-    The vectors come in random order and start out in the clusters by turns. Every pass raises the mean cosine, until it settles.
+    The vectors come in random order and start out in the clusters by turns. Every pass raises the mean cosine,
+    until it settles.
     """
     clusters, fit = np.arange(len(vectors)) % k, 0.0
     while True:
