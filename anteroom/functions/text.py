@@ -18,8 +18,9 @@ def quoted(column: str) -> str:
 
 
 def fold_ascii_case(text: Column | str) -> Column:
-    """Lower-case A to Z and leave every other character alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """Lower-case A to Z and leave every other character alone. For plain ASCII, ``lower`` does that far faster."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def contains_text(text: Column | str, term: str) -> Column:

@@ -9,11 +9,12 @@ from anteroom.operators.requests import MALFORMED, parse_requests
 from anteroom.operators.tables import union_of
 from anteroom.operators.version_replay import command_entries, replay_versions
 from anteroom.rules import KEY
-from anteroom.scale.lineage import parked
+from anteroom.scale.lineage import parked, releases_scratch
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Run, Split
 
 
+@releases_scratch
 def extract_commands(requests: DataFrame, folder: str | None) -> Run:
     """Store the sound requests as ``commands``, and the others with their raw path in ``quarantine``."""
     parsed = _parsed_once_each(requests)
@@ -23,6 +24,7 @@ def extract_commands(requests: DataFrame, folder: str | None) -> Run:
     )
 
 
+@releases_scratch
 def moderate_requests(
     requests: DataFrame, records: DataFrame, history: DataFrame, types: ContentTypes, folder: str | None
 ) -> Run:

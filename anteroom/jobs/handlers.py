@@ -10,6 +10,7 @@ from anteroom.operators.flat_replay import handler_calls, replay_commands
 from anteroom.operators.tables import shaped_like
 from anteroom.operators.version_replay import command_entries, replay_versions
 from anteroom.rules import COMMAND_COLUMNS
+from anteroom.scale.lineage import releases_scratch
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Added, Output
 
@@ -18,6 +19,7 @@ from anteroom.sources.outputs import Added, Output
 Handlers = Mapping[str, Callable[[DataFrame], None]]
 
 
+@releases_scratch
 def notify_about_records(
     records: DataFrame, commands: DataFrame, types: ContentTypes, handlers: Handlers, folder: str | None
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def notify_about_records(
     return _send(handler_calls(records, replay_commands(records, log, types), types, like=log), handlers, folder)
 
 
+@releases_scratch
 def notify_about_versions(
     history: DataFrame, commands: DataFrame, types: ContentTypes, handlers: Handlers, folder: str | None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from anteroom.operators import flat_replay, intake
 from anteroom.operators.states import put_under_moderation
 from anteroom.operators.tables import shaped_like
 from anteroom.rules import KEY
-from anteroom.scale.lineage import parked
+from anteroom.scale.lineage import parked, releases_scratch
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Run, Split
 
@@ -24,6 +24,7 @@ def enable_table(table: DataFrame, id_column: str, item_type: str | None, folder
     return store_records(records, folder)
 
 
+@releases_scratch
 def ingest_writes(records: DataFrame, writes: DataFrame, folder: str | None) -> Run:
     """Upsert raw JSON writes. Invalid ones go to ``quarantine``; ``written`` counts the others per record."""
     schemas.require(records, schemas.WRITABLE_RECORDS, "records")
@@ -37,6 +38,7 @@ def ingest_writes(records: DataFrame, writes: DataFrame, folder: str | None) ->
     )
 
 
+@releases_scratch
 def apply_command_log(records: DataFrame, commands: DataFrame, types: ContentTypes, folder: str | None) -> Run:
     """Replay commands. Those that did not apply go to ``refused``; ``applied`` counts the others per record."""
     schemas.require(records, schemas.RECORDS, "records")

@@ -12,10 +12,12 @@ from anteroom.jobs.versions import store_history
 from anteroom.operators.histories import with_live_version
 from anteroom.operators.tables import shaped_like
 from anteroom.rules import KEY, VERSION_KEY
+from anteroom.scale.lineage import releases_scratch
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Added, Output, Run, Split
 
 
+@releases_scratch
 def prune_history(history: DataFrame, types: ContentTypes, folder: str | None) -> Run:
     """Store the ``history`` without the versions below each record's Live, which the run lists as ``removed``.
 

@@ -11,7 +11,7 @@ from anteroom.operators import stages
 from anteroom.operators.tables import apply_changes, labelled, rows_of, shaped_like
 from anteroom.operators.version_replay import VersionReplay, command_entries, edit_entries, replay_versions
 from anteroom.rules import KEY, SCORES, VERSION_KEY
-from anteroom.scale.lineage import parked
+from anteroom.scale.lineage import parked, releases_scratch
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Run, Split
 
@@ -38,6 +38,7 @@ def rebuild_stores(history: DataFrame, types: ContentTypes, folder: str | None)
     return run
 
 
+@releases_scratch
 def rebuild_subtype_stores(
     history: DataFrame, subtypes: Mapping[str, stages.Subtype], types: ContentTypes, folder: str | None
 ) -> Run:
@@ -63,6 +64,7 @@ def rebuild_subtype_stores(
     return run
 
 
+@releases_scratch
 def refresh_stores(
     history: DataFrame,
     stage: DataFrame,
@@ -87,6 +89,7 @@ def refresh_stores(
     )
 
 
+@releases_scratch
 def repair_stores(
     history: DataFrame, stage: DataFrame, live: DataFrame, types: ContentTypes, folder: str | None
 ) -> Run:
@@ -109,6 +112,7 @@ def repair_stores(
     return run
 
 
+@releases_scratch
 def apply_edit_log(history: DataFrame, edits: DataFrame, types: ContentTypes, folder: str | None) -> Run:
     """Replay authors' edits. Unknown actions, and edits of unknown versions, go to ``quarantine``."""
     schemas.require(history, schemas.HISTORY, "history")
@@ -117,6 +121,7 @@ def apply_edit_log(history: DataFrame, edits: DataFrame, types: ContentTypes, fo
     return store_history(replay.edited_history(), types, folder, quarantine=_not_applied(edits, replay))
 
 
+@releases_scratch
 def apply_version_commands(history: DataFrame, commands: DataFrame, types: ContentTypes, folder: str | None) -> Run:
     """Replay moderators' commands on versioned types. Those that did not apply go to ``refused``."""
     schemas.require(history, schemas.HISTORY, "history")
@@ -125,6 +130,7 @@ def apply_version_commands(history: DataFrame, commands: DataFrame, types: Conte
     return store_history(replay.decided_history(), types, folder, refused=_not_applied(commands, replay))
 
 
+@releases_scratch
 def recover_history(
     history: DataFrame, edits: DataFrame, commands: DataFrame, types: ContentTypes, folder: str | None
 ) -> Run:

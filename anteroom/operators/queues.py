@@ -54,11 +54,12 @@ def queue_entries(records: DataFrame, history: DataFrame, types: ContentTypes) -
 
 def search_queues(records: DataFrame, history: DataFrame, types: ContentTypes, test: Column | str) -> DataFrame:
     """The queue entries that pass any filter. Only the queued version is tested, never an older one."""
-    flat = flat_entries(records, types)
+    flat, versions = flat_entries(records, types), types.attach(types.classify(history, "queue"), "menu_order")
+    passes = F.expr(test) if isinstance(test, str) else test
     # Every version is tested as if it were queued, so that only the verdict has to go through the shuffle.
-    versions = types.attach(types.classify(history, "queue"), "menu_order")
-    tested = union_of([versions, flat.limit(0)]).withColumn("_passes", F.expr(test) if isinstance(test, str) else test)
-    return union_of([flat.where(test), versioned_entries(tested.drop("queue"), types).where("_passes").drop("_passes")])
+    tested = union_of([versions, flat.limit(0)]).withColumn("_passes", passes).drop("queue")
+    queued = versioned_entries(tested, types).where("_passes").drop("_passes")
+    return union_of([flat, versions.limit(0)]).where(passes).unionByName(queued, allowMissingColumns=True)
 
 
 def with_positions(entries: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def serve_pages(
         placed = first.selectExpr("* EXCEPT (_rank)", "bigint(_rank) AS position")
         return placed.withColumn("page", F.expr(f"(position - 1) DIV {page_size}")).join(wanted, ["question", "page"])
 
-    kinds = {needs["_deep"]: needs for needs in questions.groupBy("_deep").agg(*_needs(questions)).collect()}
-    kinds = kinds or {False: questions.agg(*_needs(questions)).first()}
+    kinds = {needs["_deep"]: needs for needs in questions.groupBy("_deep").agg(*_needs()).collect()}
+    kinds = kinds or {False: questions.agg(*_needs()).first()}
     return union_of(pages(deep, needs) for deep, needs in sorted(kinds.items())).drop("question", "menu_order")
 
 
@@ -72,7 +72,7 @@ def summarize_pages(entries: DataFrame, searches: DataFrame, page_size: int = PA
     """For each search, its number of matches and what a pager needs to know. Pages count from 1 here."""
     asked = _asked(entries, searches, page_size)
     questions = _questions(asked)
-    counts = _matches(entries, questions, questions.agg(*_needs(questions)).first()).groupBy("question").count()
+    counts = _matches(entries, questions, questions.agg(*_needs()).first()).groupBy("question").count()
     return (
         asked.join(counts, "question", "left")
         .selectExpr("search_id", "coalesce(count, 0) AS matches", "page + 1 AS current_page")
@@ -136,20 +136,19 @@ def _questions(asked: DataFrame, *apart: str) -> DataFrame:
     return asked.groupBy("question", "_pattern", "_terms", *apart).agg(F.max("page").alias("_last_page"))
 
 
-def _needs(questions: DataFrame) -> list[Column]:
+def _needs() -> list[Column]:
     """What a plan has to know of some questions. There is at most one shape for each choice of criteria."""
     return [
         F.count("*").alias("questions"),
         F.expr("coalesce(max(_last_page), 0) AS last_page"),
-        F.collect_set(_given(questions, "_pattern")).alias("shapes"),
-        F.collect_set(_given(questions, "_terms")).alias("searched"),
+        F.collect_set(_given("_pattern")).alias("shapes"),
+        F.collect_set(_given("_terms")).alias("searched"),
     ]
 
 
-def _given(questions: DataFrame, struct: str) -> Column:
+def _given(struct: str) -> Column:
     """The names of the struct's fields that are not null."""
-    names = (F.when(F.col(struct)[name].isNotNull(), name) for name in questions.schema[struct].dataType.names)
-    return F.array_compact(F.array(*names).cast("array<string>"))
+    return F.json_object_keys(F.to_json(struct, {"ignoreNullFields": "true"}))
 
 
 def _matches(entries: DataFrame, questions: DataFrame, needs: Row) -> DataFrame:
@@ -159,16 +158,16 @@ def _matches(entries: DataFrame, questions: DataFrame, needs: Row) -> DataFrame:
     has, and meets the questions through an equi-join on those. Terms are tested only for those that it meets.
     """
     names = questions.schema["_pattern"].dataType.names
-    filled = (
-        F.when(
-            F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in shape)),
-            F.struct(*(F.when(F.lit(name in shape), F.col(quoted(name))).alias(name) for name in names)),
-        )
-        for shape in sorted(needs.shapes) or [names]
-    )
+
+    def filled(shape: Sequence[str]) -> str:
+        known = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in shape)
+        values = ", ".join(f"IF({name in shape}, {quoted(name)}, NULL) AS {quoted(name)}" for name in names)
+        return f"IF({known}, struct({values}), NULL)"
+
+    shapes = ", ".join(map(filled, sorted(needs.shapes) or [names]))
     searched = sorted(set().union(*needs.searched))
     texts = F.struct(*(fold_ascii_case(quoted(name)).alias(name) for name in searched))
-    patterns = entries.withColumn("_texts", texts).withColumn("_pattern", F.explode(F.array(*filled)))
+    patterns = entries.withColumn("_texts", texts).withColumn("_pattern", F.expr(f"explode(array({shapes}))"))
     questions = questions.select("question", "_pattern", "_terms")
     if needs.questions <= broadcast_limit(entries.sparkSession):
         matches = patterns.join(F.broadcast(questions), "_pattern")

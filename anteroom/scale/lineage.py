@@ -1,9 +1,10 @@
 """Intermediate results that outlive any executor, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,9 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet, and that no scope releases."""
+    return f"{shared_folder(spark)}/anteroom-{uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{_scope.get() or shared_folder(spark)}/anteroom-{uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. Inside a ``scratch_scope``, it is released with that."""
+    return f"{_scope.get()}/{uuid4().hex}" if _scope.get() else lasting_folder(spark)
 
 
 @contextmanager
@@ -42,6 +48,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def releases_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Give a job on DataFrames a ``scratch_scope``. What it returns must read only from its output."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> R:
+        rows = next(value for value in (*arguments, *options.values()) if isinstance(value, DataFrame))
+        with scratch_scope(rows.sparkSession):
+            return job(*arguments, **options)
+
+    return run
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers."""
     shared_folder(rows.sparkSession)

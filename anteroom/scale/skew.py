@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anteroom.scale.lineage import checkpointed, parked, parked_and_counted
+from anteroom.scale.lineage import parked, parked_and_counted
 
 GROUP_ROWS_SETTING = "spark.anteroom.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000
@@ -108,7 +108,7 @@ def lookup_join(
 
 def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
     """A lookup join to a narrow table that is often short: broadcast if a count agrees, else salted."""
-    few = checkpointed(few)
-    if few.count() <= broadcast_limit(rows.sparkSession):
+    few, (count,) = parked_and_counted(few, "true")
+    if count <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(few), list(keys), how)
     return lookup_join(rows, few, keys, how, spread_by)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from anteroom.scale.lineage import scratch_folder
+from anteroom.scale.lineage import lasting_folder
 from anteroom.sources.files import Files
 from anteroom.sources.schemas import no_rows
 
@@ -171,7 +171,7 @@ class Output(_Folder):
     """The numbered runs of one job. Without a folder, a new one under ``spark.checkpoint.dir`` is used."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
+        folder = str(folder).rstrip("/") if folder else lasting_folder(spark)
         super().__init__(spark, Files(spark, folder), folder)
 
     def numbers(self) -> list[int]:

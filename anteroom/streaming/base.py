@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from anteroom.scale.lineage import scratch_scope
+from anteroom.scale.lineage import parked, scratch_folder, scratch_scope
 from anteroom.session import settings
 from anteroom.sources.outputs import Output, Table
 
@@ -57,7 +57,12 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _process(self, batch: DataFrame) -> dict[str, Table]:
-        """The tables to write for one micro-batch, by name. A batch that went through state must be read once."""
+        """The tables to write for one micro-batch, by name."""
+
+    def _read_once(self, batch: DataFrame) -> DataFrame:
+        """Park a batch that went through state, and hand it to the job's session, where plans can adapt."""
+        folder = scratch_folder(self.output.spark)
+        return self.output.spark.read.schema(parked(batch, folder).schema).parquet(folder)
 
     def _publish(self, batch: DataFrame, number: int) -> None:
         if number == self._next_run - 1:

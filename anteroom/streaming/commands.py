@@ -66,7 +66,7 @@ class CommandStream(StreamJob):
         return self._types.unversioned(commands).dropDuplicates(["seq"])
 
     def _process(self, batch: DataFrame) -> dict[str, Table]:
-        commands = parked(batch)
+        commands = self._read_once(batch)
         named = self._scores.read_records(commands)
         answers = parked(self._answer(commands, named))
         steps = answers.where("outcome <> 'late'")

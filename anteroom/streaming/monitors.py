@@ -32,7 +32,7 @@ class _Monitor(StreamJob):
         return self._table.read()
 
     def _process(self, batch: DataFrame) -> dict[str, Table]:
-        return self._table.updated(as_changes(parked(batch)))
+        return self._table.updated(as_changes(self._read_once(batch)))
 
 
 class RequestRates(_Monitor):
@@ -105,7 +105,7 @@ class ModeratorSessions(_Monitor):
         )
 
     def _process(self, batch: DataFrame) -> dict[str, Table]:
-        slots = parked(batch)
+        slots = self._read_once(batch)
 
         def of_active_moderators(table: StoredTable) -> DataFrame:
             return table.around(slots).join(slots.select("moderator_id").distinct(), "moderator_id", "left_semi")

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from anteroom.operators.tables import rows_of, shaped_like
 from anteroom.scale.lineage import parked
-from anteroom.scale.skew import join_few
 from anteroom.sources.outputs import PART, Output, Parts
 from anteroom.sources.schemas import no_rows
 
 TABLE_PARTS_SETTING = "spark.anteroom.tableParts"
-DEFAULT_TABLE_PARTS = 256
+MIN_TABLE_PARTS = 16
 
 ID_RANGE = "id DIV 1024"
 
@@ -61,7 +60,7 @@ class StoredTable:
         rows = shaped_like(changes.where("NOT _deleted"), self._initial)
         if stored or not self._starts_empty:
             old = self._read_parts(numbers) if stored else self._initial
-            kept = join_few(old, changes.select(*self._keys), self._keys, "left_anti", self._keys)
+            kept = old.join(changes.select(*self._keys), list(self._keys), "left_anti")
             rows = shaped_like(kept, self._initial).unionByName(rows)
         return {self._name: Parts(rows.to(self._initial.schema.toNullable()).withColumn(PART, self._part), numbers)}
 
@@ -71,7 +70,8 @@ class StoredTable:
 
     @cached_property
     def _part(self) -> Column:
-        wanted = self._output.spark.conf.get(TABLE_PARTS_SETTING, str(DEFAULT_TABLE_PARTS))
+        conf = self._output.spark.conf
+        wanted = conf.get(TABLE_PARTS_SETTING, str(max(int(conf.get("spark.sql.shuffle.partitions")), MIN_TABLE_PARTS)))
         return F.expr(f"int(pmod({self._ranges}, {int(self._output.fixed('table_parts', wanted))}))")
 
     def _is_stored(self) -> bool:

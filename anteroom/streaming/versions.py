@@ -50,7 +50,7 @@ class _HistoryStream(StreamJob):
         """The further tables to write, given the replay on the named records' scores and the changed rows."""
 
     def _process(self, batch: DataFrame) -> dict[str, Table]:
-        entries = parked(batch)
+        entries = self._read_once(batch)
         arrivals = join_few(entries, self._progress.read_records(entries), KEY, "left", ["seq"])
         on_time = parked(shaped_like(arrivals.where("(last_seq > seq) IS NOT TRUE"), entries))
         late = arrivals.where("last_seq > seq").selectExpr("seq", *KEY, "'late' AS outcome")
