@@ -17,7 +17,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # No word is empty, so the empty term can close every text. Its postings are the documents' lengths.
 _END_OF_TEXT = ""
 
-_PLACE = [*KEY, "position", "term"]
+# Lists are intersected in blocks of this many positions, which bounds the work for a word that a text keeps repeating.
+_BLOCK_WORDS = 32
+_BLOCK = [*KEY, "block"]
 
 
 def terms_of(text: Column | str) -> Column:
@@ -62,19 +64,28 @@ class PositionalIndex:
         ``phrase``, the word positions ``start`` and ``end`` (exclusive) that the phrase would take if it stood
         there unchanged, and whether it does (``exact``).
         """
-        candidates = parked(self._intersect_rarest(phrases, slop))
-        expected = (
-            join_few(candidates, phrases.select("phrase", "terms"), ["phrase"], "inner", KEY)
-            .withColumn("length", F.size("terms"))
-            .select(*KEY, "phrase", "start", "length", F.posexplode("terms").alias("offset", "term"))
-            .withColumn("position", _around(F.expr("start + offset"), slop))
+        starts = parked(self._intersect_rarest(phrases, slop))
+        candidates = (
+            join_few(starts, phrases.select("phrase", "terms"), ["phrase"], "inner", KEY)
+            .withColumn("end", F.expr("start + size(terms)"))
+            .withColumn("block", _blocks(F.col("start") - slop, F.col("end") - 1 + slop))
+        )
+        nearby = Sieve(candidates, _BLOCK).filter(_in_blocks(self.postings)).distinct()
+        in_place = F.expr("position - start")
+        found = (
+            candidates.join(nearby, _BLOCK)
+            .where("array_contains(terms, term)")
+            .withColumn("offset", F.explode(F.sequence(in_place - slop, in_place + slop)))
+            .where("get(terms, offset) = term")
         )
-        found = expected.join(Sieve(candidates, KEY).filter(self.postings), _PLACE, "left_semi")
         return (
-            found.groupBy(*KEY, "phrase", "start", "length")
-            .agg(F.expr("size(collect_set(offset)) AS near"), F.expr("count_if(position = start + offset) AS in_place"))
-            .where("near = length")
-            .selectExpr(*KEY, "phrase", "start", "start + length AS end", "in_place = length AS exact")
+            found.groupBy(*KEY, "phrase", "start", "end")
+            .agg(
+                F.size(F.collect_set("offset")).alias("near"),
+                F.count_if(F.col("offset") == in_place).alias("in_place"),
+            )
+            .where("near = end - start")
+            .selectExpr(*KEY, "phrase", "start", "end", "in_place = near AS exact")
         )
 
     def _intersect_rarest(self, phrases: DataFrame, slop: int) -> DataFrame:
@@ -90,13 +101,21 @@ class PositionalIndex:
             .selectExpr("phrase", "pair[0].term AS term", "pair[0].offset AS offset", "element_at(pair, -1) AS second")
         )
         rare_terms = rarest.selectExpr("explode(array(term, second.term)) AS term")
-        lists = parked(Sieve(rare_terms, ["term"]).filter(self.postings).select(_PLACE))
-        anchored = join_few(lists, rarest, ["term"], "inner", KEY).withColumn("start", F.expr("position - offset"))
-        expected = anchored.select(
-            *KEY, "phrase", "start", "second.term", _around(F.expr("start + second.offset"), slop).alias("position")
+        lists = parked(_in_blocks(Sieve(rare_terms, ["term"]).filter(self.postings)))
+        expected = (
+            join_few(lists, rarest, ["term"], "inner", KEY)
+            .withColumn("start", F.expr("position - offset"))
+            .selectExpr(*KEY, "phrase", "start", "second.term", "start + second.offset AS place")
+            .withColumn("block", _blocks(F.col("place") - slop, F.col("place") + slop))
         )
-        return expected.join(lists, _PLACE, "left_semi").select(*KEY, "phrase", "start").distinct()
+        agreed = expected.join(lists.distinct(), [*_BLOCK, "term"]).where(F.expr("abs(position - place)") <= slop)
+        return agreed.select(*KEY, "phrase", "start").distinct()
+
+
+def _in_blocks(postings: DataFrame) -> DataFrame:
+    return postings.select(*KEY, "term", "position", F.floor(F.col("position") / _BLOCK_WORDS).alias("block"))
 
 
-def _around(position: Column, slop: int) -> Column:
-    return F.explode(F.sequence(position - slop, position + slop))
+def _blocks(first: Column, last: Column) -> Column:
+    """A row for each block that the positions from ``first`` to ``last`` reach into."""
+    return F.explode(F.sequence(F.floor(first / _BLOCK_WORDS), F.floor(last / _BLOCK_WORDS)))
