@@ -5,13 +5,14 @@ the level below leaves possible, starting at half the length that counts as a re
 
 1. Every full window is represented by the half window inside it that has the lowest hash. Neighbours mostly agree
    on that witness, so the first level, which sees the whole corpus, shuffles about one row per 13 words.
-2. Full windows whose witness repeats form stretches. Equal stretches, as in copied documents, go on only once.
+2. Full windows whose witness repeats form stretches. Equal stretches, as in copied documents, repeat as a whole,
+   so one of them goes on, to be compared with the different ones.
 3. At each further level, two adjacent repeated windows make a candidate of twice the length.
 
 Windows are compared by their 64-bit hash, called their name.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from anteroom.llm.corpus import (
     with_findings,
     word_hashes,
 )
+from anteroom.operators.tables import union_of
 from anteroom.scale.lineage import parked, parked_and_counted
 from anteroom.scale.sieve import Sieve
 from anteroom.scale.skew import lookup_join
@@ -53,10 +55,12 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("window must be positive")
     texts = docs.where("doc_id IS NOT NULL").select(*document_key(), "doc_id", "text")
     occurrences = _candidate_stretches(texts, window)
-    stretches = occurrences.groupBy("stretch").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("names").alias("names")
+    stretches = parked(
+        occurrences.groupBy("stretch", "n_windows").agg(
+            F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("names").alias("names")
+        )
     )
-    candidates = parked(stretches.selectExpr("stretch", "first_doc", "last_doc", "posexplode(names) AS (start, name)"))
+    candidates = stretches.selectExpr("stretch", "first_doc", "last_doc", "posexplode(names) AS (start, name)")
 
     levels, length, surviving = [], window, True
     while surviving:
@@ -64,7 +68,10 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         levels.append(level.withColumn("length", F.lit(length)))
         candidates, length = level.where("name IS NOT NULL").drop("owner"), 2 * length
 
-    reached = reduce(DataFrame.unionByName, levels).groupBy("stretch", "first_doc").agg(F.max("length").alias("length"))
+    # A stretch that several documents have repeats at every length that fits in it.
+    doublings = f"length(bin((n_windows + {window - 1}) DIV {window})) - 1"
+    whole = stretches.where("first_doc < last_doc").withColumn("length", F.expr(f"shiftleft({window}, {doublings})"))
+    reached = union_of([*levels, whole]).groupBy("stretch", "first_doc").agg(F.max("length").alias("length"))
     placed = parked(lookup_join(occurrences.drop("names"), parked(reached), ["stretch"], "inner", KEY).distinct())
     longest = placed.groupBy(KEY).agg(F.max("length").cast("long").alias("longest_repeat"))
     spans = _merged(_removed_ranges(placed, levels[0], window))
@@ -132,15 +139,15 @@ def _stretches(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, window:
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
-    """The windows whose name occurs under more than one id, with the smallest such id as ``owner``."""
-    ids = windows.groupBy("name").agg(F.min("first_doc").alias("owner"), F.max("last_doc").alias("latest"))
-    owners = parked(ids.where("owner < latest").drop("latest"))
+    """The windows whose name occurs in several rows and under several ids, with the smallest of those as ``owner``."""
+    ids = F.min("first_doc").alias("owner"), F.max("last_doc").alias("latest"), F.count("*").alias("rows")
+    owners = parked(windows.groupBy("name").agg(*ids).where("owner < latest AND rows > 1").select("name", "owner"))
     return lookup_join(windows, owners, ["name"], "inner", ["first_doc", "start"])
 
 
 def _doubled(repeated: DataFrame, length: int) -> DataFrame:
     """Give each window the name of the one twice as long if its second half repeats too, and else a null name."""
-    end_to_end = Window.partitionBy("stretch").orderBy(F.col("start") % length, "start")
+    end_to_end = Window.partitionBy(F.xxhash64("stretch", F.col("start") % length)).orderBy("start")
     continues = F.lead("start").over(end_to_end) == F.col("start") + length
     return repeated.withColumn("name", F.when(continues, F.xxhash64("name", F.lead("name").over(end_to_end))))
 
