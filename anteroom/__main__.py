@@ -2,16 +2,18 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from anteroom.plans import all_queries
 from anteroom.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m anteroom", description=__doc__)
+def main(
+    arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None, package: str = "anteroom"
+) -> None:
+    parser = argparse.ArgumentParser(prog=f"python -m {package}", description=__doc__)
     choices = parser.add_subparsers(metavar="QUERY", required=True)
-    for name, query in sorted(all_queries().items()):
+    for name, query in sorted((queries or all_queries()).items()):
         summary = inspect.getdoc(query).replace("``", "")
         choice = choices.add_parser(name, help=summary, description=summary)
         choice.add_argument("folder", help="folder with the site's tables")

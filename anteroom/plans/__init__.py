@@ -9,6 +9,7 @@ from collections.abc import Callable
 from importlib import import_module
 from inspect import getmembers, isfunction
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +17,14 @@ from pyspark.sql import DataFrame
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query of this package by name."""
     modules = (import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__))
+    return queries_in(*(module for module in modules if not module.__name__.endswith("_sql")))
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define, by name."""
     return {
         name: query
         for module in modules
-        if not module.__name__.endswith("_sql")
         for name, query in getmembers(module, isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -230,7 +230,9 @@ class Output(_Folder):
     def fixed(self, name: str, value: str) -> str:
         """The value that was first given for this name, for choices that must hold as long as the output does."""
         if not self.has(f"_{name}"):
-            self._files.create_text(f"{self.folder}/_{name}", value)
+            attempt = f"{self.folder}/_attempt-{uuid4().hex}"
+            self._files.create_text(attempt, value)
+            self._files.rename(attempt, f"{self.folder}/_{name}")
         return self._files.read_text(f"{self.folder}/_{name}")
 
     def _move_tables(self, run: Run) -> None:
