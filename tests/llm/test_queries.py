@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from anteroom.llm import queries, queries_sql
+from anteroom.llm.__main__ import main
 from tests.llm.support import BENCHMARK, DOCUMENTS, prose
 from tests.support import arrow_table, bag, rows_in, run_sql
 
@@ -36,3 +37,11 @@ def test_result_equals_that_of_the_sql(spark, folder, query):
     result = query(spark, str(folder))
     assert result.columns[: len(columns)] == columns
     assert rows_in(result, *columns) == bag(rows)
+
+
+def test_the_command_line_writes_shards_and_saves_reports(spark, data_dir, tmp_path):
+    folder, n_documents = str(data_dir / "sf0.001"), pq.read_metadata(data_dir / "sf0.001/documents.parquet").num_rows
+    main(["document_shards", folder, "--output", str(tmp_path / "shards")])
+    for query in ("domain_mixture", "importance_sample"):
+        main([query, folder, "--save", str(tmp_path / query)])
+    assert [spark.read.parquet(str(path)).count() for path in tmp_path.iterdir()] == [n_documents] * 3
