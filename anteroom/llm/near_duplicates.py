@@ -9,8 +9,8 @@ No step lists the pairs of a group of copies:
 2. Bands of a node's signature put it in buckets. Linked nodes share several, so each can stay out of its most crowded
    ones, where it would meet everything that has the same boilerplate.
 3. Each bucket's members are compared with its most central one, which joins up a group of any size.
-4. In buckets that then still hold several classes, nodes are compared across classes, but only if enough of their
-   shingles occur in another class for a link to be possible at all.
+4. The nodes of buckets that then still hold several classes go through an exact prefix filter on their shingles, and
+   only those of different classes that it cannot rule out are compared.
 """
 
 from functools import partial
@@ -18,7 +18,7 @@ from itertools import accumulate
 from math import comb
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anteroom.llm.arrays import LONGS, count_off, hash_pairs, per_document, sliding
@@ -155,50 +155,61 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
 
 
 def _pairs_across_classes(members: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of nodes that share a bucket but not yet a class, and whose counts of shingles allow a link.
+    """Among the nodes that share a bucket with another class: all pairs of different classes that could be linked.
 
-    Linked nodes have ``threshold / (1 + threshold)`` of the sum of their sizes in common, and nodes of different
-    classes can have in common only their ``foreign`` shingles. Large buckets are worked on in blocks.
+    Linked nodes have ``threshold / (1 + threshold)`` of the sum of their sizes in common. So at the rarest shingle
+    that they share, both must have that many ``remaining``. Large circles are worked on in blocks.
     """
-    contested = parked(_in_mixed_buckets(parked(members)))
+    members = parked(members)
+    contested = _in_mixed_groups(members, "bucket").select("node", "component").distinct()
     overlap = threshold / (1 + threshold) * (1 - 1e-9)
-    counts = _foreign_shingles(profiles.join(contested.select("node", "component").distinct(), "node"))
-    able = parked(contested.join(counts.where(f"foreign >= {overlap * (1 + threshold)}D * n_shingles"), "node"))
-    able = parked(
-        _in_mixed_buckets(
-            able,
-            F.min("n_shingles").alias("shortest"),
-            F.max_by("component", "centrality").alias("main"),
-            F.ceil(F.count("*") / _BLOCK_NODES).alias("blocks"),
-        ).where(f"foreign >= {overlap}D * (n_shingles + shortest)")
+    able = _in_mixed_groups(
+        _rarest_circles(profiles.join(contested, "node"), overlap * (1 + threshold)),
+        "circle",
+        F.expr(f"min(n_shingles) FILTER (WHERE remaining >= {overlap}D * 2 * n_shingles) AS shortest_partner"),
+        F.ceil(F.count("*") / _BLOCK_NODES).alias("blocks"),
     )
-    side = F.struct("node", "component", "n_shingles", "foreign")
-    everyone = able.select("bucket", F.expr("pmod(xxhash64(node), blocks) AS block"), "main", side.alias("x"))
-    outsiders = able.where("component <> main").select(
-        "bucket", F.expr("explode(sequence(0L, blocks - 1)) AS block"), side.alias("y")
+    able = parked(able.where(f"remaining >= {overlap}D * (n_shingles + shortest_partner)"))
+    side = F.struct("node", "component", "n_shingles", "remaining")
+    everyone = able.select("circle", F.expr("pmod(xxhash64(node), blocks) AS block"), side.alias("x"))
+    later_classes = able.where("component > first_component").select(
+        "circle", F.expr("explode(sequence(0L, blocks - 1)) AS block"), side.alias("y")
     )
     return (
-        everyone.join(outsiders, ["bucket", "block"])
-        .where("x.component = main OR x.component < y.component")
-        .where(f"least(x.foreign, y.foreign) >= {overlap}D * (x.n_shingles + y.n_shingles)")
-        .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
+        everyone.join(later_classes, ["circle", "block"])
+        .where("x.component < y.component")
+        .where(f"least(x.remaining, y.remaining) >= {overlap}D * (x.n_shingles + y.n_shingles)")
+        .selectExpr("x.node AS a", "y.node AS b")
     )
 
 
-def _in_mixed_buckets(members: DataFrame, *totals: Column) -> DataFrame:
-    """The members of buckets that hold more than one class, with ``totals`` over their bucket."""
-    buckets = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"), *totals)
-    return lookup_join(members, parked(buckets.where("mixed").drop("mixed")), ["bucket"], "inner", ["node"])
+@stored_result
+def _rarest_circles(profiles: DataFrame, min_share: float) -> DataFrame:
+    """Each node's rarest shingles that another class has too, as long as ``min_share`` of its shingles remain.
+
+    Shingles that exactly the same nodes have, as those of one passage do, stand together as one ``circle``.
+    """
+    sized = parked(profiles.select("node", "component", F.size("shingles").alias("n_shingles"), "shingles"))
+    shared = _in_mixed_groups(
+        sized.withColumn("shingle", F.explode("shingles")).drop("shingles"),
+        "shingle",
+        F.count("*").alias("frequency"),
+        F.bit_xor(F.xxhash64("node")).alias("circle"),
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "circle")
+    return (
+        shared.groupBy("node", "component", "n_shingles", "frequency", "circle")
+        .count()
+        .select("node", "component", "n_shingles", "circle", F.sum("count").over(commonest_first).alias("remaining"))
+        .where(F.col("remaining") >= min_share * F.col("n_shingles"))
+    )
 
 
-@stored_result
-def _foreign_shingles(profiles: DataFrame) -> DataFrame:
-    """For each ``node`` with any: how many of its ``n_shingles`` occur in a node of another component."""
-    sized = profiles.select("node", "component", F.size("shingles").alias("n_shingles"), "shingles")
-    shingles = parked(sized).withColumn("shingle", F.explode("shingles")).drop("shingles")
-    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS mixed"))
-    foreign = lookup_join(shingles, parked(spread.where("mixed").drop("mixed")), ["shingle"], "inner", ["node"])
-    return foreign.groupBy("node", "n_shingles").agg(F.count("*").alias("foreign"))
+def _in_mixed_groups(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """The rows of groups that hold more than one class, with their group's ``first_component`` and ``totals``."""
+    extremes = F.min("component").alias("first_component"), F.max("component").alias("last_component")
+    mixed = rows.groupBy(key).agg(*extremes, *totals).where("first_component < last_component")
+    return lookup_join(rows, parked(mixed.drop("last_component")), [key], "inner", ["node"])
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float, min_shared: int) -> DataFrame:
