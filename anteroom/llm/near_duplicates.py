@@ -43,7 +43,8 @@ def duplicate_classes(
 
     A class is represented by its document with the smallest id, which is the ``class_id``; null ids come last, and
     a hash of the text decides between equal ones. Words are compared in lower case. A text with fewer words than a
-    shingle is one shingle, and all texts without words are one class.
+    shingle is one shingle, and all texts without words, null ones included, are one class. Repeated rows get the same
+    result, texts are read whole, other columns are ignored, and an empty table gives no rows.
 
     No false link is made. A link exactly at the threshold is missed with a chance below ``MISS_CHANCE``, and
     stronger ones far more rarely; it is an error to give too few ``bands`` for that.
