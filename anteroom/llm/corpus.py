@@ -89,17 +89,17 @@ def with_current_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
-def sample_per_label(examples: DataFrame, size: int, max_labels: int) -> DataFrame:
-    """A repeatable sample of at most ``size`` different values of ``text`` for each non-null ``label``.
+def sample_per_label(examples: DataFrame, column: str, size: int, max_labels: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` different values of a column for each non-null ``label``.
 
     Raises if there are more than ``max_labels`` labels, so the sample has a bound that is known beforehand.
     """
-    drawn = examples.where("label IS NOT NULL").select("label", "text", uniform("text").alias("draw"))
+    drawn = examples.where("label IS NOT NULL").select("label", column, uniform(column).alias("draw"))
     counts = drawn.groupBy("label").agg(F.approx_count_distinct("draw")).limit(max_labels + 1).collect()
     if len(counts) > max_labels:
         raise ValueError(f"the examples have more than {max_labels} labels")
     if counts:
-        # About twice as many texts as are needed pass these cutoffs, and only they are shuffled.
+        # About twice as many values as are needed pass these cutoffs, and only they are shuffled.
         cutoffs = chain.from_iterable((label, (2 * size + 50) / count) for label, count in counts)
         drawn = drawn.where(F.col("draw") <= F.create_map(*map(F.lit, cutoffs))[F.col("label")])
-    return parked(first_per_group(drawn.distinct(), ["label"], ["draw"], size).select("label", "text", "draw"))
+    return parked(first_per_group(drawn.distinct(), ["label"], ["draw"], size).drop("_rank"))

@@ -13,6 +13,7 @@ from anteroom.scale.lineage import parked, scratch_folder
 
 BUCKETS = 2**16
 MAX_DOMAINS = 64
+EXAMPLES_PER_DOMAIN = 1000
 
 _SMOOTHING = 0.1
 
@@ -24,7 +25,7 @@ class DomainModel(NamedTuple):
     table: DataFrame
 
 
-def fit_domains(examples: DataFrame, examples_per_domain: int = 1000) -> DomainModel:
+def fit_domains(examples: DataFrame, examples_per_domain: int = EXAMPLES_PER_DOMAIN) -> DomainModel:
     """Learn from a sample of at most ``examples_per_domain`` different values of ``text`` for each ``domain``.
 
     Examples without a domain or without words are ignored. Each domain's word distribution is smoothed with a
@@ -33,7 +34,7 @@ def fit_domains(examples: DataFrame, examples_per_domain: int = 1000) -> DomainM
     folder = scratch_folder(examples.sparkSession)
     usable = examples.select(F.col("domain").cast("string").alias("label"), "text").where(F.col("text").rlike(r"\S"))
     with corpus_work(examples.sparkSession):
-        sample = sample_per_label(usable, examples_per_domain, MAX_DOMAINS)
+        sample = sample_per_label(usable, "text", examples_per_domain, MAX_DOMAINS)
         tokens = sample.select("label", F.explode(words("text")).alias("word"))
         counts = parked(tokens.groupBy("label", _bucket().alias("bucket")).count())
         totals = sorted(counts.groupBy("label").sum("count").collect())

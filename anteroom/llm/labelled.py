@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.llm.domains import DomainModel, fit_domains
+from anteroom.llm.corpus import sample_per_label
+from anteroom.llm.domains import EXAMPLES_PER_DOMAIN, MAX_DOMAINS, DomainModel, fit_domains
+from anteroom.scale.lineage import parked
 from anteroom.scale.sieve import Sieve
 
 JUNK = "junk"
@@ -15,19 +17,26 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def language_mixture(
-    docs: DataFrame, labels: DataFrame, junk_weight: float = 0.02, exponent: float = 0.7
+    docs: DataFrame,
+    labels: DataFrame,
+    junk_weight: float = 0.02,
+    exponent: float = 0.7,
+    examples_per_domain: int = EXAMPLES_PER_DOMAIN,
 ) -> tuple[DomainModel, dict[str, float]]:
     """A model of the labelled documents' domains, and target weights for them.
 
     Good documents belong to the domain of their ``lang``, and bad ones to ``junk``, which gets ``junk_weight``.
-    Languages divide the rest by their numbers of examples to the power of ``exponent``, which lifts the small ones.
+    Languages divide the rest by their numbers of labelled documents to the power of ``exponent``, which lifts the
+    small ones. The model learns from at most ``examples_per_domain`` documents of each domain.
     """
-    examples = _joined(docs.select("doc_id", "text", "lang"), _verdicts(docs, labels)).withColumn(
-        "domain", F.expr(f"CASE quality WHEN 1 THEN lang WHEN 0 THEN '{JUNK}' END")
-    )
-    model = fit_domains(examples)
-    languages = examples.where(F.col("domain").isin([domain for domain in model.domains if domain != JUNK]))
-    lifted = {language: count**exponent for language, count in sorted(languages.groupBy("domain").count().collect())}
+    domain = F.expr(f"CASE quality WHEN 1 THEN lang WHEN 0 THEN '{JUNK}' END")
+    labelled = _joined(docs.select("doc_id", "lang"), _verdicts(docs, labels)).select("doc_id", domain.alias("label"))
+    # Ids are drawn before any text is read, and the size of the sample bounds what is broadcast.
+    chosen = F.broadcast(sample_per_label(labelled, "doc_id", examples_per_domain, MAX_DOMAINS))
+    examples = parked(docs.select("doc_id", "text").join(chosen, "doc_id").selectExpr("text", "label AS domain"))
+    model = fit_domains(examples, examples_per_domain)
+    languages = labelled.where(F.col("label").isin([name for name in model.domains if name != JUNK]))
+    lifted = {language: count**exponent for language, count in sorted(languages.groupBy("label").count().collect())}
     weights = {language: (1 - junk_weight) * size / sum(lifted.values()) for language, size in lifted.items()}
     return model, weights | ({JUNK: junk_weight} if JUNK in model.domains else {})
 

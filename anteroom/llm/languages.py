@@ -55,7 +55,7 @@ def fit_languages(
             usable.select(_letters()), lambda text: np.append(_term_counts(text)[0], _BUCKETS), _BUCKETS + 1
         )
         idf = (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
-        sample = sample_per_label(usable, examples_per_language, MAX_LANGUAGES).withColumn("text", _letters())
+        sample = sample_per_label(usable, "text", examples_per_language, MAX_LANGUAGES).withColumn("text", _letters())
 
         def cluster(group: pa.Table) -> pa.Table:
             texts = group.sort_by("draw")["text"].to_pylist()
