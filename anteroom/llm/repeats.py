@@ -56,23 +56,34 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(*document_key(), "doc_id", "text")
     occurrences = _candidate_stretches(texts, window)
     stretches = parked(
-        occurrences.groupBy("stretch", "n_windows").agg(
-            F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("names").alias("names")
+        occurrences.groupBy("content", "n_windows")
+        .agg(
+            F.min("doc_id").alias("first_doc"),
+            F.expr("min(doc_id) < max(doc_id) AS copied"),
+            F.first("names").alias("names"),
         )
+        .withColumn("stretch", F.monotonically_increasing_id())
     )
-    candidates = stretches.selectExpr("stretch", "first_doc", "last_doc", "posexplode(names) AS (start, name)")
+    candidates = stretches.selectExpr("stretch", "first_doc", "copied", "posexplode(names) AS (start, name)")
 
     levels, length, surviving = [], window, True
     while surviving:
-        level, (surviving,) = parked_and_counted(_doubled(_repeated(candidates), length), "name IS NOT NULL")
+        repeated = lookup_join(candidates, _owners(candidates), ["name"], "inner", ["stretch", "start"])
+        repeated = repeated.withColumn("borrowed", F.expr("owner < first_doc")).drop("owner")
+        level, (surviving,) = parked_and_counted(_doubled(repeated, length), "name IS NOT NULL")
         levels.append(level.withColumn("length", F.lit(length)))
-        candidates, length = level.where("name IS NOT NULL").drop("owner"), 2 * length
+        candidates, length = level.where("name IS NOT NULL").drop("borrowed"), 2 * length
 
     # A stretch that several documents have repeats at every length that fits in it.
     doublings = f"length(bin((n_windows + {window - 1}) DIV {window})) - 1"
-    whole = stretches.where("first_doc < last_doc").withColumn("length", F.expr(f"shiftleft({window}, {doublings})"))
-    reached = union_of([*levels, whole]).groupBy("stretch", "first_doc").agg(F.max("length").alias("length"))
-    placed = parked(lookup_join(occurrences.drop("names"), parked(reached), ["stretch"], "inner", KEY).distinct())
+    whole = stretches.withColumn("length", F.expr(f"IF(copied, shiftleft({window}, {doublings}), NULL)"))
+    reached = parked(
+        union_of([*levels, whole])
+        .groupBy("stretch", "first_doc")
+        .agg(F.max("content").alias("content"), F.max("length").alias("length"))
+        .dropna(subset="length")
+    )
+    placed = parked(lookup_join(occurrences.drop("names").distinct(), reached, ["content"], "inner", KEY))
     longest = placed.groupBy(KEY).agg(F.max("length").cast("long").alias("longest_repeat"))
     spans = _merged(_removed_ranges(placed, levels[0], window))
     return longest.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
@@ -82,7 +93,8 @@ def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """All rows, with the spans of ``find_repeats`` cut out of ``text``; what stays keeps its spacing.
 
     Adds ``removed_spans``, ``n_removed`` (words) and ``longest_repeat`` (0 if there is none), and brings ``n_chars``
-    up to date. A text that is repeated in full becomes empty. Texts shorter than the window stay as they are.
+    up to date. A text that is repeated in full becomes empty. Null texts and those shorter than the window stay as they
+    are. Repeated rows are cut alike, other columns pass through, and an empty table gives no rows.
     """
     spans = F.coalesce("spans", F.array())
 
@@ -103,14 +115,15 @@ def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
 @stored_result
 def _candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """The runs of windows whose witness repeats: where each lies, its windows' ``names`` and their hash."""
+    """The runs of windows whose witness repeats: where each lies, its ``names``, and their hash as ``content``."""
     found = per_document(partial(_witnesses, window=window), _WITNESSES)(word_hashes("text"))
     witnesses = parked(
         texts.select(*KEY, "doc_id", found.alias("found")).selectExpr(
             *KEY, "doc_id", "inline(arrays_zip(found.name, found.start, found.end)) AS (name, start, end)"
         )
     )
-    repeated = _repeated(witnesses.withColumns({"first_doc": F.col("doc_id"), "last_doc": F.col("doc_id")}))
+    owners = _owners(witnesses.selectExpr("name", "doc_id AS first_doc", "false AS copied"))
+    repeated = lookup_join(Sieve(owners, ["name"]).filter(witnesses), owners, ["name"], "left_semi", [*KEY, "start"])
     ranges = parked(repeated.groupBy(KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS ranges")))
     runs = per_document(partial(_stretches, window=window), _STRETCHES)
     return (
@@ -118,7 +131,7 @@ def _candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
         .filter(texts)
         .join(ranges, KEY)
         .select(*KEY, "doc_id", F.inline(runs(word_hashes("text"), "ranges.start", "ranges.end")))
-        .withColumns({"stretch": F.xxhash64("names"), "n_windows": F.size("names")})
+        .withColumns({"content": F.xxhash64("names"), "n_windows": F.size("names")})
     )
 
 
@@ -138,16 +151,18 @@ def _stretches(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, window:
     return [(start, names[start:end]) for start, end in joined]
 
 
-def _repeated(windows: DataFrame) -> DataFrame:
-    """The windows whose name occurs in several rows and under several ids, with the smallest of those as ``owner``."""
-    ids = F.min("first_doc").alias("owner"), F.max("last_doc").alias("latest"), F.count("*").alias("rows")
-    owners = parked(windows.groupBy("name").agg(*ids).where("owner < latest AND rows > 1").select("name", "owner"))
-    return lookup_join(windows, owners, ["name"], "inner", ["first_doc", "start"])
+def _owners(windows: DataFrame) -> DataFrame:
+    """Each ``name`` that occurs in several rows and under several ids, with the smallest of those as ``owner``."""
+    repeats = F.expr("count(*) > 1 AND (min(first_doc) < max(first_doc) OR bool_or(copied)) AS repeats")
+    names = windows.groupBy("name").agg(F.min("first_doc").alias("owner"), repeats)
+    return parked(names.where("repeats").drop("repeats"))
 
 
 def _doubled(repeated: DataFrame, length: int) -> DataFrame:
     """Give each window the name of the one twice as long if its second half repeats too, and else a null name."""
-    end_to_end = Window.partitionBy(F.xxhash64("stretch", F.col("start") % length)).orderBy("start")
+    chain = [F.col("stretch"), F.col("start") % length]
+    # The leading hash changes no group, but spares the sort most comparisons of whole rows.
+    end_to_end = Window.partitionBy(F.hash(*chain), *chain).orderBy("start")
     continues = F.lead("start").over(end_to_end) == F.col("start") + length
     return repeated.withColumn("name", F.when(continues, F.xxhash64("name", F.lead("name").over(end_to_end))))
 
@@ -157,7 +172,7 @@ def _removed_ranges(placed: DataFrame, windows: DataFrame, window: int) -> DataF
     later = placed.where("doc_id > first_doc").selectExpr(
         *KEY, "offset AS start", f"offset + n_windows + {window - 1} AS end"
     )
-    borrowed = windows.where("owner < first_doc").select("stretch", "start")
+    borrowed = windows.where("borrowed").select("stretch", "start")
     first = placed.where("doc_id = first_doc").join(borrowed, "stretch")
     return later.unionByName(first.selectExpr(*KEY, "offset + start AS start", f"offset + start + {window} AS end"))
 
