@@ -54,8 +54,13 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) ->
     one named ``shard``, which is replaced. An empty table gives no shards.
     """
     with corpus_work(docs.sparkSession):
-        placed = _with_shards(docs, oversized_buckets(docs, max_bytes), max_bytes)
-        rows = unpacked(placed.repartition("shard").sortWithinPartitions("shard", "address"), shard=F.col("shard"))
+        oversized = oversized_buckets(docs, max_bytes)
+        placed = _with_shards(docs, oversized, max_bytes)
+        # Shards' numbers are nearly consecutive, so each task gets about one, however many there are.
+        added = F.expr(f"sum(IF(split, 1, least(n_rows, n_bytes DIV {max_bytes}) - 1))")
+        tasks = 1 + (oversized.agg(added).first()[0] or 0)
+        spread = placed.repartitionById(tasks, F.pmod("number", F.lit(tasks)).cast("int"))
+        rows = unpacked(spread.sortWithinPartitions("shard", "address"), shard=F.col("shard"))
         rows.write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -96,7 +101,7 @@ def _with_shards(docs: DataFrame, oversized: DataFrame, max_bytes: int) -> DataF
             "row", "address", "depth + coalesce(getbit(bits, int(bucket % 64)), 0) AS depth"
         )
     rows = rows.withColumn("bucket", _bucket(F.col("depth")))
-    rows = rows.withColumn("shard", F.expr("'b' || substring(bin(bucket), 2)"))
+    rows = rows.withColumns({"shard": F.expr("'b' || substring(bin(bucket), 2)"), "number": F.col("bucket")})
     overflowing = oversized.where("NOT split AND n_rows > 1").selectExpr("bucket", "true AS overflows")
     return rows if overflowing.isEmpty() else _with_overflow(rows, overflowing, max_bytes)
 
@@ -104,10 +109,10 @@ def _with_shards(docs: DataFrame, oversized: DataFrame, max_bytes: int) -> DataF
 def _with_overflow(rows: DataFrame, overflowing: DataFrame, max_bytes: int) -> DataFrame:
     """Equal rows differ only in where they were read, so each input partition fills overflow shards of its own."""
     rows = join_few(rows.withColumn("origin", F.spark_partition_id()), overflowing, ["bucket"], "left", ["origin"])
-    number = F.row_number().over(Window.partitionBy("bucket", "origin").orderBy("address")) - 1
+    copy = F.row_number().over(Window.partitionBy("bucket", "origin").orderBy("address")) - 1
     per_shard = F.greatest(F.floor(max_bytes / _bytes(F.col("row.text"))), F.lit(1))
-    name = F.concat_ws("-", "shard", "origin", F.floor(number / per_shard))
-    return rows.where("overflows").withColumn("shard", name).unionByName(rows.where("overflows IS NULL"))
+    named = rows.where("overflows").withColumn("shard", F.concat_ws("-", "shard", "origin", F.floor(copy / per_shard)))
+    return named.withColumn("number", F.xxhash64("shard")).unionByName(rows.where("overflows IS NULL"))
 
 
 def _address() -> Column:
