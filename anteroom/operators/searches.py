@@ -15,6 +15,7 @@ from anteroom.functions.text import exact_json, fold_ascii_case, quoted
 from anteroom.operators.queues import QUEUE_ORDER
 from anteroom.operators.tables import union_of
 from anteroom.rules import ALL_TYPES, KEY, PAGE_SIZE
+from anteroom.scale.lineage import checkpointed
 from anteroom.scale.ordered import OrderedGroups, first_per_group
 from anteroom.scale.skew import broadcast_limit, join_few, lookup_join
 from anteroom.sources import schemas
@@ -52,6 +53,7 @@ def serve_pages(
             .withColumn("_pattern", F.col("_pattern").withField("item_type", member))
             .select(questions.columns)
         )
+    questions = checkpointed(questions)
 
     def pages(deep: bool, needs: Row) -> DataFrame:
         wanted = asked.where(F.col("_deep") == deep).select("search_id", "question", "page")

@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A replay does much work per byte of its shuffle, so small ones should still be spread over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches and passes of a loop repeat the same plans, which have more classes than the default keeps.
@@ -17,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after every stage, even if no web page shows it.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -111,4 +111,4 @@ def test_a_search_tests_bodies_before_the_shuffle(spark, site, plan_of):
 def test_early_pages_are_cut_before_the_shuffle_and_no_matches_are_stored(site, plan_of):
     entries, searches = flat_entries(site.table("submissions"), site.types), site.table("queue_searches")
     assert "row_number(), 12, Partial" in plan_of(serve_pages(entries, searches.where("page <= 2")))
-    assert not re.search("ExistingRDD|anteroom-", plan_of(serve_pages(entries, searches)))
+    assert not re.search(r"ExistingRDD\nOutput .*created#|anteroom-", plan_of(serve_pages(entries, searches)))
