@@ -31,7 +31,7 @@ from anteroom.llm.corpus import (
     word_hashes,
 )
 from anteroom.operators.tables import union_of
-from anteroom.scale.lineage import parked, parked_and_counted
+from anteroom.scale.lineage import parked, parked_and_counted, scratch_folder, scratch_scope
 from anteroom.scale.sieve import Sieve
 from anteroom.scale.skew import lookup_join
 
@@ -54,25 +54,16 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
     texts = docs.where("doc_id IS NOT NULL").select(*document_key(), "doc_id", "text")
-    occurrences = _candidate_stretches(texts, window)
-    stretches = parked(
-        occurrences.groupBy("content", "n_windows")
-        .agg(
-            F.min("doc_id").alias("first_doc"),
-            F.expr("min(doc_id) < max(doc_id) AS copied"),
-            F.first("names").alias("names"),
-        )
-        .withColumn("stretch", F.monotonically_increasing_id())
-    )
+    stretches, occurrences = _distinct_stretches(texts, window)
     candidates = stretches.selectExpr("stretch", "first_doc", "copied", "posexplode(names) AS (start, name)")
 
     levels, length, surviving = [], window, True
     while surviving:
         repeated = lookup_join(candidates, _owners(candidates), ["name"], "inner", ["stretch", "start"])
-        repeated = repeated.withColumn("borrowed", F.expr("owner < first_doc")).drop("owner")
-        level, (surviving,) = parked_and_counted(_doubled(repeated, length), "name IS NOT NULL")
+        level = parked(repeated.withColumn("borrowed", F.expr("owner < first_doc")).drop("owner"))
         levels.append(level.withColumn("length", F.lit(length)))
-        candidates, length = level.where("name IS NOT NULL").drop("borrowed"), 2 * length
+        candidates, (surviving,) = parked_and_counted(_doubled(level.drop("borrowed"), length), "true")
+        length *= 2
 
     # A stretch that several documents have repeats at every length that fits in it.
     doublings = f"length(bin((n_windows + {window - 1}) DIV {window})) - 1"
@@ -83,7 +74,7 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         .agg(F.max("content").alias("content"), F.max("length").alias("length"))
         .dropna(subset="length")
     )
-    placed = parked(lookup_join(occurrences.drop("names").distinct(), reached, ["content"], "inner", KEY))
+    placed = parked(lookup_join(occurrences, reached, ["content"], "inner", KEY))
     longest = placed.groupBy(KEY).agg(F.max("length").cast("long").alias("longest_repeat"))
     spans = _merged(_removed_ranges(placed, levels[0], window))
     return longest.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
@@ -113,6 +104,20 @@ def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     return with_current_lengths(rows)
 
 
+def _distinct_stretches(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each different ``stretch`` with its names, ``first_doc`` and whether it is ``copied``; and where each occurs."""
+    folder = scratch_folder(texts.sparkSession)
+    with scratch_scope(texts.sparkSession):
+        found = _candidate_stretches(texts, window)
+        stretches = found.groupBy("content", "n_windows").agg(
+            F.min("doc_id").alias("first_doc"),
+            F.expr("min(doc_id) < max(doc_id) AS copied"),
+            F.first("names").alias("names"),
+        )
+        numbered = parked(stretches.withColumn("stretch", F.monotonically_increasing_id()), f"{folder}/stretches")
+        return numbered, parked(found.drop("names").distinct(), f"{folder}/occurrences")
+
+
 @stored_result
 def _candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The runs of windows whose witness repeats: where each lies, its ``names``, and their hash as ``content``."""
@@ -159,12 +164,13 @@ def _owners(windows: DataFrame) -> DataFrame:
 
 
 def _doubled(repeated: DataFrame, length: int) -> DataFrame:
-    """Give each window the name of the one twice as long if its second half repeats too, and else a null name."""
+    """The windows of twice the length of which both halves repeat, named after those."""
     chain = [F.col("stretch"), F.col("start") % length]
     # The leading hash changes no group, but spares the sort most comparisons of whole rows.
     end_to_end = Window.partitionBy(F.hash(*chain), *chain).orderBy("start")
     continues = F.lead("start").over(end_to_end) == F.col("start") + length
-    return repeated.withColumn("name", F.when(continues, F.xxhash64("name", F.lead("name").over(end_to_end))))
+    name = F.when(continues, F.xxhash64("name", F.lead("name").over(end_to_end)))
+    return repeated.withColumn("name", name).dropna(subset="name")
 
 
 def _removed_ranges(placed: DataFrame, windows: DataFrame, window: int) -> DataFrame:
