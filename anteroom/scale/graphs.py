@@ -87,7 +87,8 @@ def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     """Each link between two different nodes once, with the lower one as ``a``, and their number."""
     ordered = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     stored, (count,) = parked_and_counted(ordered.distinct(), "true")
-    return stored, count
+    # A few links are not worth a task and a file per shuffle partition in every step that follows.
+    return stored.coalesce(1) if count <= group_limit(links.sparkSession) else stored, count
 
 
 def _renamed(rows: DataFrame, at_most: int, column: str, roots: DataFrame, spread_by: str) -> DataFrame:
