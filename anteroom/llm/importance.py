@@ -19,14 +19,16 @@ def resample_by_importance(
     docs: DataFrame,
     target: DataFrame,
     share: float = 0.75,
-    buckets: int = 10_000,
+    buckets: int = 2**18,
     example_ngrams: int = 512,
     seed: int = 0,
+    prior: float = 10.0,
 ) -> DataFrame:
     """Draw ``share`` of the rows without replacement, each with odds that grow with its likeness to ``target``.
 
     Two generative models count hashed words and word pairs in ``buckets`` buckets, one over all target texts and one
-    over all documents. Each row gets its key, ``doc_id`` and:
+    over all documents. The target's model departs from the raw one only in buckets that it has, or should have, about
+    ``prior`` times or more, so that a small target is not learned by heart. Each row gets its key, ``doc_id`` and:
 
     - ``n_ngrams``, and ``log_ratio``, the log of how much likelier its whole text is under the target's model.
     - ``log_weight``: that ratio, scaled down to ``example_ngrams`` for longer texts so that length alone wins nothing.
@@ -39,12 +41,14 @@ def resample_by_importance(
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
+    if min(buckets, example_ngrams, prior) <= 0:
+        raise ValueError("buckets, example_ngrams and prior must be positive")
 
     def features(words: np.ndarray) -> np.ndarray:
         return np.concatenate([words, sliding(words, 2)]) % buckets
 
     in_target, in_docs = (bucket_totals(rows.select(word_hashes("text")), features, buckets) for rows in (target, docs))
-    log_ratios = _log_ratios(in_target, in_docs)
+    log_ratios = _log_ratios(in_target, in_docs, prior)
     total = per_document(lambda words: log_ratios[features(words)].sum() if len(words) else None, pa.float64())
     scored, (n_rows,) = parked_and_counted(
         docs.select(*document_key(), "doc_id", word_hashes("text").alias("words")).select(
@@ -56,11 +60,17 @@ def resample_by_importance(
     return _gumbel_top_k(weighted, round(share * n_rows), seed)
 
 
-def _log_ratios(in_target: np.ndarray, in_docs: np.ndarray) -> np.ndarray:
-    """The log ratio per bucket. The target's model leans on the raw one, so a lack of evidence gives 0."""
-    prior = len(in_docs)
-    raw = (in_docs + 1) / (in_docs.sum() + prior)
-    return np.log((in_target / raw + prior) / (in_target.sum() + prior))
+def _log_ratios(in_target: np.ndarray, in_docs: np.ndarray, prior: float) -> np.ndarray:
+    """The log ratio per bucket.
+
+    The target's model is the raw one times each bucket's lift, scaled to add up to 1 again. The lift is the count in
+    the target over the count that the raw model expects there, with ``prior`` added to both.
+    """
+    if not in_docs.any():
+        return np.zeros(len(in_docs))
+    expected = in_docs / in_docs.sum() * in_target.sum()
+    lift = (in_target + prior) / (expected + prior)
+    return np.log(lift / np.average(lift, weights=in_docs))
 
 
 def _gumbel_top_k(weighted: DataFrame, k: int, seed: int) -> DataFrame:

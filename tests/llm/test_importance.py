@@ -19,8 +19,9 @@ def ngrams(text: str) -> list:
 def test_ratios_equal_those_of_plain_counts(spark):
     texts, trusted, buckets = [prose(n, 3000 * n, 6) for n in range(1, 6)], prose("target", 9000, 3), 50_021
     raw, target = Counter(gram for text in texts for gram in ngrams(text)), Counter(ngrams(trusted))
-    in_raw = {gram: (count + 1) / (raw.total() + buckets) for gram, count in raw.items()}
-    in_target = {gram: (target[gram] + buckets * share) / (target.total() + buckets) for gram, share in in_raw.items()}
+    in_raw = {gram: count / raw.total() for gram, count in raw.items()}
+    lifted = {gram: share * (target[gram] + 10) / (share * target.total() + 10) for gram, share in in_raw.items()}
+    in_target = {gram: mass / sum(lifted.values()) for gram, mass in lifted.items()}
     found = resample_by_importance(documents(spark, [*enumerate(texts)]), documents(spark, [(1, trusted)]), 1, buckets)
     for row in found.collect():
         assert row.log_ratio == pytest.approx(sum(log(in_target[g] / in_raw[g]) for g in ngrams(texts[row.doc_id])))
@@ -41,10 +42,24 @@ def test_junk_among_held_out_documents_is_left_out(spark, data_dir):
     docs, labels = site.table("documents"), site.table("labels")
     found = resample_by_importance(docs, trusted_documents(docs, labels.where("doc_id % 2 = 0")))
     held_out = found.join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
-    assert np.mean([row.selected for row in held_out if row.quality == 0]) < 0.2
+    assert np.mean([row.selected for row in held_out if row.quality == 0]) < 0.05
     assert np.mean([row.selected for row in held_out if (row.quality, row.toxic) == (1, 0)]) > 0.85
 
 
+def test_rare_words_that_a_small_target_lacks_count_far_less_than_common_ones(spark):
+    usual = [(n, prose(n, 100, 20)) for n in range(100)]
+    adverts = [(100 + n, "buy now " * 50) for n in range(100)]
+    docs = documents(spark, [*usual, *adverts, (200, f"{prose('usual', 70, 20)} {prose('rare', 30)}")])
+    weights = dict(resample_by_importance(docs, documents(spark, usual[:10])).select("doc_id", "log_weight").collect())
+    assert weights[100] < 0 < weights[200] < weights[50]
+
+
+@pytest.mark.parametrize("option", [{"share": 1.1}, {"buckets": 0}, {"example_ngrams": 0}, {"prior": 0}])
+def test_senseless_options_are_refused(spark, option):
+    with pytest.raises(ValueError):
+        resample_by_importance(documents(spark, []), documents(spark, []), **option)
+
+
 def test_odd_rows_and_empty_tables_have_their_stated_results(spark):
     docs = documents(spark, [(None, None), (1, " "), (2, "same"), (2, "same"), (None, prose(1, 100_000))])
     found = resample_by_importance(docs, docs.limit(0), share=1)
