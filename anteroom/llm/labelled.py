@@ -5,15 +5,24 @@ from pyspark.sql import functions as F
 
 from anteroom.llm.corpus import sample_per_label
 from anteroom.llm.domains import EXAMPLES_PER_DOMAIN, MAX_DOMAINS, DomainModel, fit_domains
-from anteroom.scale.lineage import parked
+from anteroom.scale.lineage import parked, parked_and_counted
 from anteroom.scale.sieve import Sieve
+from anteroom.scale.skew import broadcast_limit
 
 JUNK = "junk"
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of the documents that are labelled as of good quality and as not toxic."""
-    return _joined(docs.select("doc_id", "text"), _verdicts(docs, labels).where("quality = 1 AND toxic = 0"))
+    """The ``doc_id`` and ``text`` of the documents that are labelled as of good quality and as not toxic.
+
+    Their texts are shuffled only if there are more such ids than may be broadcast.
+    """
+    trusted = _verdicts(docs, labels).where("quality = 1 AND toxic = 0").select("doc_id")
+    trusted, (count,) = parked_and_counted(trusted, "true")
+    texts = docs.select("doc_id", "text")
+    if count <= broadcast_limit(docs.sparkSession):
+        return texts.join(F.broadcast(trusted), "doc_id")
+    return _joined(texts, trusted)
 
 
 def language_mixture(
