@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 LONGS = pa.list_(pa.int64())
 
@@ -15,6 +16,9 @@ LONGS = pa.list_(pa.int64())
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_BLOCK_BUCKETS = 256
+_PACKED = pa.schema({"block": pa.int64(), "counts": pa.binary()})
+
 
 def hash_pairs(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """A well-mixed 64-bit hash of each hash on the left with the number on the right."""
@@ -50,21 +54,42 @@ def per_document(function: Callable, returns: pa.DataType) -> Callable[..., Colu
 
 
 def bucket_totals(values: DataFrame, buckets_of: Callable[..., np.ndarray], size: int) -> np.ndarray:
-    """How often ``buckets_of`` names each of ``size`` buckets over all rows of a table with one column."""
+    """How often ``buckets_of`` names each of ``size`` buckets over all rows of a table with one column.
+
+    Tasks shuffle their counts in packed blocks, which are added up as they arrive. So no task holds more than
+    ``size`` counts, and no more than that are collected, however many tasks there are.
+    """
+    blocks = ceil(size / _BLOCK_BUCKETS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+        counts = np.zeros(blocks * _BLOCK_BUCKETS, np.int64)
         for batch in batches:
             for value in _values(batch.column(0)):
                 np.add.at(counts, buckets_of(value), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": used, "total": counts[used]})
-
-    per_task = values.mapInArrow(count, "bucket long, total long")
-    summed = per_task.groupBy("bucket").agg(F.sum("total").alias("total")).toArrow()
-    totals = np.zeros(size, np.int64)
-    totals[summed["bucket"].to_numpy()] = summed["total"].to_numpy()
-    return totals
+        yield _packed(counts)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _packed(_summed(batches, blocks))
+
+    schema = from_arrow_schema(_PACKED)
+    merged = values.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
+    return _summed(merged.toArrow().to_batches(), blocks)[:size]
+
+
+def _packed(counts: np.ndarray) -> pa.RecordBatch:
+    """The blocks that are not all zero, each in the narrowest unsigned integers that hold its counts."""
+    blocks = counts.reshape(-1, _BLOCK_BUCKETS)
+    used = np.flatnonzero(blocks.any(axis=1))
+    narrow = [block.astype(f"<u{np.min_scalar_type(block.max()).itemsize}").tobytes() for block in blocks[used]]
+    return pa.record_batch([used, narrow], schema=_PACKED)
+
+
+def _summed(batches: Iterable[pa.RecordBatch], blocks: int) -> np.ndarray:
+    totals = np.zeros((blocks, _BLOCK_BUCKETS), np.int64)
+    for batch in batches:
+        for block, counts in zip(*map(_values, batch.columns), strict=True):
+            totals[block] += np.frombuffer(counts, f"<u{len(counts) // _BLOCK_BUCKETS}").astype(np.int64)
+    return totals.ravel()
 
 
 def _values(column: pa.Array) -> Iterable:
