@@ -7,7 +7,7 @@ slices before it carry over. The rows are still shuffled only once.
 
 from collections.abc import Callable, Sequence
 from copy import copy
-from math import ceil, log2
+from math import ceil, inf, log2
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,7 +54,7 @@ class OrderedGroups:
     way. Such rows are checkpointed if a group has to be cut, since they are then read more than once.
 
     What slices carry over is at most two rows per cut, and is broadcast unless ``large_totals`` says
-    that the totals hold values of unbounded size, such as texts.
+    that the totals hold values of unbounded size, such as texts. ``limit`` lowers the size from which a group is cut.
     """
 
     def __init__(
@@ -64,10 +64,11 @@ class OrderedGroups:
         order: Sequence[str],
         like: DataFrame | None = None,
         large_totals: bool = False,
+        limit: int | None = None,
     ):
         self._keys, self._order = list(keys), list(order)
         self._large_totals = large_totals
-        self._cuts = self._cut_points(rows if like is None else like)
+        self._cuts = self._cut_points(rows if like is None else like, limit)
         self._rows = rows
         if self._cuts:
             self._rows = self._sliced(rows if like is None else checkpointed(rows))
@@ -114,13 +115,13 @@ class OrderedGroups:
     def _partition(self) -> list[str]:
         return _SLICE if self._cuts else names_last(self._rows, self._keys)
 
-    def _cut_points(self, rows: DataFrame) -> list[Column]:
+    def _cut_points(self, rows: DataFrame, limit: int | None) -> list[Column]:
         """The places to cut at as a binary search tree, one constant array per level; empty if no group needs it.
 
         Their number is bounded by that of the shuffle partitions, however large the table is.
         """
         spark = rows.sparkSession
-        limit = group_limit(spark)
+        limit = min(limit or inf, group_limit(spark))
         largest, total = estimated_sizes(rows, self._keys, limit).selectExpr("max(_size)", "sum(_size)").first()
         if not largest or largest <= limit:
             return []

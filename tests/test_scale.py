@@ -131,6 +131,14 @@ def test_components_of_a_shuffled_path_and_a_star(spark, tiny_limits):
     )
 
 
+def test_a_lower_limit_spreads_a_ranking_that_would_fit_one_task(spark):
+    rows = spark.range(400).selectExpr("0 AS everyone", "id")
+    with settings(spark, SHOW_SPREAD):
+        ranked = OrderedGroups(rows, ["everyone"], ["id"], limit=20).numbered().rows
+        assert rows_in(ranked, "id", "position") == bag((n, n + 1) for n in range(400))
+        assert largest_share(ranked) < 0.35
+
+
 def test_a_sieve_lets_through_every_wanted_key_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
     likely, others = Sieve(rows.where("id IS NULL OR id % 4 = 0"), ["id"]).split(rows)
