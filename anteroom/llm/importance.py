@@ -57,7 +57,7 @@ def resample_by_importance(
         "true",
     )
     weighted = scored.withColumn("log_weight", F.expr(f"log_ratio / greatest(n_ngrams / {example_ngrams}, 1)"))
-    return _gumbel_top_k(weighted, round(share * n_rows), seed)
+    return _gumbel_top_k(weighted, n_rows, round(share * n_rows), seed)
 
 
 def _log_ratios(in_target: np.ndarray, in_docs: np.ndarray, prior: float) -> np.ndarray:
@@ -73,9 +73,11 @@ def _log_ratios(in_target: np.ndarray, in_docs: np.ndarray, prior: float) -> np.
     return np.log(lift / np.average(lift, weights=in_docs))
 
 
-def _gumbel_top_k(weighted: DataFrame, k: int, seed: int) -> DataFrame:
+def _gumbel_top_k(weighted: DataFrame, n_rows: int, k: int, seed: int) -> DataFrame:
+    """Rank all rows in slices, of which every shuffle partition gets its share."""
+    per_task = n_rows // int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
     noise = -F.log(-F.log(uniform(F.lit(f"importance {seed}"), *KEY)))
     lateness = F.coalesce(-(F.col("log_weight") + noise), F.lit(float(np.finfo(float).max)))
     drawn = weighted.withColumns({"corpus": F.lit(0), "lateness": lateness})
-    ranked = OrderedGroups(drawn, ["corpus"], ["lateness", *KEY]).numbered("rank").rows
+    ranked = OrderedGroups(drawn, ["corpus"], ["lateness", *KEY], limit=per_task).numbered("rank").rows
     return ranked.drop("corpus", "lateness").withColumn("selected", F.expr(f"rank <= {k} AND n_ngrams > 0"))
