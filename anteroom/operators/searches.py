@@ -15,7 +15,7 @@ from anteroom.functions.text import exact_json, fold_ascii_case, quoted
 from anteroom.operators.queues import QUEUE_ORDER
 from anteroom.operators.tables import union_of
 from anteroom.rules import ALL_TYPES, KEY, PAGE_SIZE
-from anteroom.scale.lineage import checkpointed
+from anteroom.scale.lineage import checkpointed, parked
 from anteroom.scale.ordered import OrderedGroups, first_per_group
 from anteroom.scale.skew import broadcast_limit, join_few, lookup_join
 from anteroom.sources import schemas
@@ -35,12 +35,14 @@ def serve_pages(
     page_size: int = PAGE_SIZE,
     order: Sequence[str] = QUEUE_ORDER,
     families: DataFrame | None = None,
+    costly_entries: bool = False,
 ) -> DataFrame:
     """For each search, the entries on its page with their ``position`` among all its matches.
 
     ``columns`` names what to show of an entry besides its queue and the columns it is ordered by. With
     ``families``, a search on a type also finds the records of its subtypes. Searches that differ only in
     their page share one ranking. Early pages are a top-k; deep ones are found by counting slices of the ranking.
+    That takes several passes, so ``costly_entries``, such as the heads of a history, are then computed only once.
     """
     asked = _asked(entries, searches, page_size)
     top_k = int(entries.sparkSession.conf.get(_TOP_K_SETTING))
@@ -54,6 +56,12 @@ def serve_pages(
             .select(questions.columns)
         )
     questions = checkpointed(questions)
+    kinds = {needs["_deep"]: needs for needs in questions.groupBy("_deep").agg(*_needs()).collect()}
+    kinds = kinds or {False: questions.agg(*_needs()).first()}
+    if costly_entries and True in kinds:
+        searched = sorted({name for needs in kinds.values() for names in needs.searched for name in names})
+        used = [*KEY, *order, *columns, *questions.schema["_pattern"].dataType.names, *searched]
+        entries = parked(entries.select(*map(quoted, dict.fromkeys(used))))
 
     def pages(deep: bool, needs: Row) -> DataFrame:
         wanted = asked.where(F.col("_deep") == deep).select("search_id", "question", "page")
@@ -65,8 +73,6 @@ def serve_pages(
         placed = first.selectExpr("* EXCEPT (_rank)", "bigint(_rank) AS position")
         return placed.withColumn("page", F.expr(f"(position - 1) DIV {page_size}")).join(wanted, ["question", "page"])
 
-    kinds = {needs["_deep"]: needs for needs in questions.groupBy("_deep").agg(*_needs()).collect()}
-    kinds = kinds or {False: questions.agg(*_needs()).first()}
     return union_of(pages(deep, needs) for deep, needs in sorted(kinds.items())).drop("question", "menu_order")
 
 

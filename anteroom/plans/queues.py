@@ -44,7 +44,7 @@ def serve_versioned_queue_pages(spark: SparkSession, folder: str, page_size: int
     site = Site(spark, folder)
     asked = site.types.of_kind(site.table("queue_searches"), "versioned")
     entries = queues.versioned_entries(site.table("revisions"), site.types)
-    pages = searches.serve_pages(entries, asked, ["version", "title"], page_size)
+    pages = searches.serve_pages(entries, asked, ["version", "title"], page_size, costly_entries=True)
     return pages.select("search_id", "position", "queue", *KEY, "version", "title")
 
 
@@ -52,7 +52,7 @@ def all_types_queue_pages(spark: SparkSession, folder: str, page_size: int = PAG
     """The requested page of the combined queue for every search on ``All``, leaving its criteria aside."""
     site = Site(spark, folder)
     asked = site.table("queue_searches").where(f"item_type = '{ALL_TYPES}'").drop("author_id", "lang", "term")
-    pages = searches.serve_pages(_entries(site), asked, ["version"], page_size)
+    pages = searches.serve_pages(_entries(site), asked, ["version"], page_size, costly_entries=True)
     return pages.select("search_id", "position", "queue", *KEY, "version")
 
 
@@ -66,6 +66,7 @@ def serve_family_queue_pages(spark: SparkSession, folder: str, page_size: int =
         page_size,
         order=["created", *KEY],
         families=queues.type_families(site.types),
+        costly_entries=True,
     )
     return pages.select("search_id", "position", "queue", *KEY, "version", "created", "title")
 

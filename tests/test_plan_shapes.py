@@ -7,7 +7,7 @@ import pytest
 from anteroom import ContentTypes, Output, Site
 from anteroom.operators.decisions import decide
 from anteroom.operators.flat_replay import records_after, replay_commands
-from anteroom.operators.queues import flat_entries
+from anteroom.operators.queues import flat_entries, versioned_entries
 from anteroom.operators.searches import serve_pages
 from anteroom.operators.stages import live_of, versioned_view
 from anteroom.operators.states import flat_view
@@ -112,3 +112,10 @@ def test_early_pages_are_cut_before_the_shuffle_and_no_matches_are_stored(site,
     entries, searches = flat_entries(site.table("submissions"), site.types), site.table("queue_searches")
     assert "row_number(), 12, Partial" in plan_of(serve_pages(entries, searches.where("page <= 2")))
     assert not re.search(r"ExistingRDD\nOutput .*created#|anteroom-", plan_of(serve_pages(entries, searches)))
+
+
+def test_the_heads_of_a_history_are_stored_only_if_a_deep_page_needs_several_passes(site, plan_of):
+    entries, searches = versioned_entries(site.table("revisions"), site.types), site.table("queue_searches")
+    early = plan_of(serve_pages(entries, searches.where("page <= 2"), costly_entries=True))
+    assert early.count("revisions.parquet") == 1 and "anteroom-" not in early
+    assert "revisions.parquet" not in plan_of(serve_pages(entries, searches, costly_entries=True))
