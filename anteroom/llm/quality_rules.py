@@ -14,10 +14,15 @@ from anteroom.llm.corpus import (
     words,
 )
 from anteroom.scale.lineage import parked
+from anteroom.scale.sieve import Sieve
 from anteroom.scale.skew import join_few
 
 SYMBOL = "[#*$%&|<>]"
 
+# A text with a near copy, as ``near_duplicates`` finds them, has at most this share of its shingles to itself.
+_SHINGLE_WORDS = 5
+_MAX_OWN_PERCENT = 20
+
 
 @stored_result
 def quality_report(
@@ -28,6 +33,7 @@ def quality_report(
     max_line_documents: int = 4,
     max_line_share: float = 0.01,
     max_removed_percent: int = 50,
+    line_ceiling: int = 20,
 ) -> DataFrame:
     """Measure each row's text, and decide whether it is kept. Returns the key, ``doc_id`` and:
 
@@ -36,7 +42,8 @@ def quality_report(
     - ``base_failed``: it has fewer than ``min_words``, or more than ``max_repeat_percent`` of them are repeats.
     - ``removed_lines`` (numbers from 0) and ``n_removed_words``: its boilerplate. That is every line found in more
       than ``max_line_documents`` of the documents with its value of the column ``host``, and in more than
-      ``max_line_share`` of them. Lines are compared without regard to case, spacing and the values of numbers.
+      ``max_line_share`` of them or more than ``line_ceiling``, whichever is fewer. Lines are compared without regard
+      to case, spacing and the values of numbers.
     - ``depleted``: removing them takes more than ``max_removed_percent`` of its words, or leaves too few.
     - ``kept``: it is neither of the two.
 
@@ -44,28 +51,22 @@ def quality_report(
     a null host are one host. Blank lines are never removed. A text without words fails, with all counts 0. Each row
     gets a result, also if it is repeated or its id is null, so an empty table gives none. Texts are read whole, and
     other columns are ignored.
+
+    Near copies do not deplete each other to the last one. A depleted text is taken for a near copy if four fifths of
+    its five-word shingles are in other depleted texts of its host. Where a line is within the limit once those count
+    as one, the one with the smallest id that has it, and has not ``base_failed``, keeps all its lines of that kind.
     """
     texts = docs.select(*document_key(host), "doc_id", F.xxhash64(host).alias("host"), "text")
     lines = parked(_hashed_lines(texts))
-    boilerplate = _frequent_lines(lines, max_line_documents, max_line_share)
-    removals = (
-        join_few(lines, boilerplate, ["line", "host"], "left_semi", KEY)
-        .groupBy(KEY)
-        .agg(F.expr("sort_array(collect_set(struct(number, n_words))) AS removed"))
-    )
-    too_much = f"100 * n_removed_words > {max_removed_percent} * n_words OR n_words - n_removed_words < {min_words}"
-    return (
-        _statistics(texts)
-        .join(removals, KEY, "left")
-        .withColumn("removed_lines", F.expr("coalesce(removed.number, array())"))
-        .withColumn("n_removed_words", F.expr("coalesce(aggregate(removed.n_words, 0L, (sum, n) -> sum + n), 0L)"))
-        .withColumn(
-            "base_failed", F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
-        )
-        .withColumn("depleted", F.expr(f"n_removed_words > 0 AND ({too_much})"))
-        .withColumn("kept", F.expr("NOT base_failed AND NOT depleted"))
-        .drop("removed")
-    )
+    boilerplate = _frequent_lines(lines, max_line_documents, max_line_share, line_ceiling)
+    frequent = parked(join_few(lines, boilerplate, ["line", "host"], "inner", KEY)).withColumn("page", _page())
+    failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
+    measured = parked(_statistics(texts)).withColumn("base_failed", failed)
+    depleted = _with_removals(measured, frequent, min_words, max_removed_percent).where("depleted")
+    spared = _spared_lines(frequent, _near_copies(texts, depleted)).withColumn("spared", F.lit(True))
+    removed = join_few(frequent, spared, ["page", "line"], "left", KEY).where("spared IS NULL")
+    report = _with_removals(measured.drop("host"), removed, min_words, max_removed_percent)
+    return report.withColumn("kept", F.expr("NOT base_failed AND NOT depleted"))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
@@ -92,12 +93,68 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float, ceiling: int) -> DataFrame:
+    """The lines above their host's limit, and by how many texts as ``excess``."""
     n_texts = F.count_distinct("text_hash")
     repeated = lines.groupBy("line", "host").agg(n_texts.alias("with_line")).where(F.col("with_line") > max_documents)
     hosts = lines.groupBy("host").agg(n_texts.alias("on_host"))
     compared = join_few(repeated, hosts, ["host"], "inner", ["line"])
-    return compared.where(F.col("with_line") > max_share * F.col("on_host")).select("line", "host")
+    limit = F.greatest(F.lit(max_documents), F.least(F.floor(max_share * F.col("on_host")), F.lit(ceiling)))
+    return compared.select("line", "host", (F.col("with_line") - limit).alias("excess")).where("excess > 0")
+
+
+def _with_removals(measured: DataFrame, lines: DataFrame, min_words: int, max_percent: int) -> DataFrame:
+    """Add what each document loses with ``lines``, and whether it is then ``depleted``."""
+    removals = lines.groupBy(KEY).agg(F.expr("sort_array(collect_set(struct(number, n_words))) AS removed"))
+    too_much = f"100 * n_removed_words > {max_percent} * n_words OR n_words - n_removed_words < {min_words}"
+    return (
+        measured.join(removals, KEY, "left")
+        .withColumn("removed_lines", F.expr("coalesce(removed.number, array())"))
+        .withColumn("n_removed_words", F.expr("coalesce(aggregate(removed.n_words, 0L, (sum, n) -> sum + n), 0L)"))
+        .withColumn("depleted", F.expr(f"n_removed_words > 0 AND ({too_much})"))
+        .drop("removed")
+    )
+
+
+def _page() -> Column:
+    """One value for all rows of a host that have the same text."""
+    return F.xxhash64("host", "text_hash").alias("page")
+
+
+def _near_copies(texts: DataFrame, depleted: DataFrame) -> DataFrame:
+    """Each depleted ``page`` with few shingles that no other has, and its ``rank`` as the one to be kept."""
+    rank = F.expr("struct(base_failed, doc_id IS NULL AS unnamed, doc_id, text_hash, id_hash)")
+    firsts = depleted.groupBy(_page(), "n_words").agg(F.min(rank).alias("rank"))
+    pages = parked(firsts.select("*", "rank.id_hash", "rank.text_hash"))
+
+    def shingles(tokens: Column) -> Column:
+        starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - _SHINGLE_WORDS + 1, F.lit(0)))
+        return F.transform(starts, lambda _, at: F.xxhash64("host", F.slice(tokens, at + 1, _SHINGLE_WORDS)))
+
+    chosen = Sieve(pages, KEY).filter(texts).join(pages.select(KEY), KEY, "left_semi")
+    own = (
+        chosen.select(_page(), F.explode(bind(words(F.lower("text")), shingles)).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("page").alias("page"), F.max("page").alias("last"))
+        .where("page = last")
+        .groupBy("page")
+        .agg(F.count("*").alias("n_own"))
+    )
+    few = f"100 * coalesce(n_own, 0) <= {_MAX_OWN_PERCENT} * (n_words - {_SHINGLE_WORDS - 1})"
+    return pages.join(own, "page", "left").where(few).select("page", "rank")
+
+
+def _spared_lines(frequent: DataFrame, copies: DataFrame) -> DataFrame:
+    """As ``page`` and ``line``, the lines that only near copies make frequent, in the first copies to have one."""
+    held = parked(frequent.select("page", "line", "host", "excess").distinct().join(copies, "page"))
+    copied = parked(
+        held.groupBy("line", "host", "excess")
+        .agg(F.count("*").alias("n_copies"), F.min(F.struct("rank", "page")).alias("first"))
+        .where("n_copies > excess AND NOT first.rank.base_failed")
+        .select("line", "host", "first.page")
+    )
+    in_firsts = held.join(copied.select("page").distinct(), "page", "left_semi")
+    return in_firsts.join(copied.select("line", "host"), ["line", "host"], "left_semi").select("page", "line")
 
 
 def _statistics(texts: DataFrame) -> DataFrame:
@@ -108,6 +165,7 @@ def _statistics(texts: DataFrame) -> DataFrame:
     split = texts.select(
         *KEY,
         "doc_id",
+        "host",
         words("text").alias("words"),
         F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         F.coalesce(F.regexp_count("text", F.lit(SYMBOL)), F.lit(0)).alias("n_symbols"),
@@ -115,6 +173,7 @@ def _statistics(texts: DataFrame) -> DataFrame:
     return split.select(
         *KEY,
         "doc_id",
+        "host",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long"),

@@ -36,13 +36,9 @@ WITH texts AS (
     FROM (SELECT doc_id, source, sha256(text) AS content, unnest(string_split(text, chr(10))) AS line FROM texts)
     WHERE len(normal) > 0
 ), boilerplate AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal)
-              > greatest(4, 0.01 * count(DISTINCT content) OVER (PARTITION BY source)) AS removed
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS with_line,
+           greatest(4, least(20, 0.01 * count(DISTINCT content) OVER (PARTITION BY source))) AS allowed
     FROM lines
-), by_line AS (
-    SELECT doc_id, count(*) - count(DISTINCT line) AS repeats, count(*) FILTER (removed) AS lost_lines,
-           sum(len(normal)) FILTER (removed) AS lost_words
-    FROM boilerplate GROUP BY doc_id
 ), runs AS (
     SELECT doc_id, start
     FROM (SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
@@ -52,16 +48,47 @@ WITH texts AS (
     SELECT doc_id, count(DISTINCT place) AS covered
     FROM (SELECT doc_id, unnest(range(start, start + 3)) AS place FROM runs) GROUP BY doc_id
 ), measured AS (
-    SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    SELECT doc_id, source, text, len(words) AS n_words, coalesce(covered, 0) AS n_repeat_words,
+           n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+    FROM texts LEFT JOIN by_run USING (doc_id)
+), depleted AS (
+    SELECT *, sha256(text) AS content, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words
+    FROM measured JOIN (
+        SELECT doc_id, sum(len(normal)) AS lost FROM boilerplate WHERE with_line > allowed GROUP BY doc_id
+    ) USING (doc_id)
+    WHERE 2 * lost > n_words OR n_words - lost < 50
+), own_shingles AS (
+    SELECT DISTINCT doc_id, shingle
+    FROM (SELECT doc_id, source, content, unnest([words[i : i + 4] FOR i IN range(1, n_words - 3)]) AS shingle
+          FROM depleted)
+    QUALIFY count(DISTINCT content) OVER (PARTITION BY source, shingle) = 1
+), near_copies AS (
+    SELECT doc_id, base_failed
+    FROM depleted LEFT JOIN (SELECT doc_id, count(*) AS n_own FROM own_shingles GROUP BY doc_id) USING (doc_id)
+    WHERE 5 * coalesce(n_own, 0) <= n_words - 4
+), copied_lines AS (
+    SELECT doc_id, normal, NOT base_failed AND content = first_value(content) OVER (
+               PARTITION BY source, normal ORDER BY base_failed, doc_id) AS in_first
+    FROM boilerplate JOIN near_copies USING (doc_id) WHERE with_line > allowed
+    QUALIFY with_line - count(DISTINCT content) OVER (PARTITION BY source, normal) + 1 <= allowed
+), spared AS (
+    SELECT doc_id, normal FROM copied_lines QUALIFY bool_or(in_first) OVER (PARTITION BY doc_id)
+), removed AS (
+    SELECT doc_id, count(*) AS lost_lines, sum(len(normal)) AS lost_words
+    FROM boilerplate ANTI JOIN spared USING (doc_id, normal) WHERE with_line > allowed GROUP BY doc_id
+), by_line AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS repeats FROM lines GROUP BY doc_id
+), report AS (
+    SELECT doc_id, n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, coalesce(repeats, 0) AS n_dup_lines,
-           coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+           n_repeat_words, base_failed,
            coalesce(lost_lines, 0) AS n_removed_lines, coalesce(lost_words, 0)::BIGINT AS n_removed_words
-    FROM texts LEFT JOIN by_line USING (doc_id) LEFT JOIN by_run USING (doc_id)
+    FROM measured LEFT JOIN by_line USING (doc_id) LEFT JOIN removed USING (doc_id)
 )
 SELECT * EXCLUDE (n_removed_lines, n_removed_words),
        NOT base_failed AND 2 * n_removed_words <= n_words AND n_words - n_removed_words >= 50 AS kept,
        n_removed_lines, n_removed_words
-FROM measured
+FROM report
 """
 
 REPEATED_PASSAGES = r"""

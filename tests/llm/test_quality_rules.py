@@ -1,3 +1,5 @@
+import pytest
+
 from anteroom.llm.quality_rules import apply_quality_rules, quality_report
 from tests.llm.support import assert_passes_columns_through, documents, gibberish
 from tests.support import bag, rows_in
@@ -23,6 +25,27 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_with_them(spark):
     assert quality_report(docs, max_line_share=0.9).where("doc_id < 30 AND n_removed_words > 0").isEmpty()
 
 
+def test_a_line_in_many_documents_goes_however_large_the_host(spark):
+    menu = body("menu", 70)
+    mostly_menu = [(n, f"{menu}\n{body(n, 30)}") for n in range(21)]
+    footed = [(n, f"{body(n)}\nShare this post") for n in range(100, 121)]
+    at_the_ceiling = [(n, f"{body(n)}\nThanks for reading") for n in range(200, 220)]
+    others = [(n, body(n)) for n in range(1000, 6000)]
+    report = quality_report(documents(spark, mostly_menu + footed + at_the_ceiling + others))
+    assert rows_in(report.where("NOT kept OR n_removed_words > 0"), "doc_id", "n_removed_words", "kept") == bag(
+        [(n, 70, False) for n, _ in mostly_menu] + [(n, 3, True) for n, _ in footed]
+    )
+
+
+@pytest.mark.parametrize("n_others", [30, 5000])
+def test_the_first_of_many_near_copies_loses_only_the_hosts_boilerplate(spark, n_others):
+    article = "\n".join(body(f"paragraph {n}") for n in range(3))
+    near_copies = [(n or None, f"{article} {body(n, 2)}") for n in range(40)]
+    others = [(n, body(n)) for n in range(100, 100 + n_others)]
+    docs = documents(spark, [(n, f"{text}\nShare this post") for n, text in near_copies + others])
+    assert rows_in(apply_quality_rules(docs), "doc_id", "text") == bag([near_copies[1], *others])
+
+
 def test_measures_of_odd_rows(spark):
     rows = [(None, None), (1, ""), *[(2, "a b c d\nx#\n \n \nx#\na b c")] * 2, (2, "🙂 é")]
     rows.append((3, "to be or not " * 25_000))

@@ -23,6 +23,7 @@ def folder(request, spark, data_dir, tmp_path_factory):
     texts = [None, "", " \t\n\x0b\x0c\r", "a", "a a a", "a a a a", "É é 🙂 #|\nÉ é 🙂 #|\n\n\n", "x " * 60]
     texts += ["x " * 120, passage, passage.upper(), passage.replace(" ", "\r\n"), f"École, {passage} école_42"]
     texts += [f"{prose(n, 45 + 5 * n)}\nPage {n} of the  SITE" for n in range(6)]
+    texts += [f"{prose('article', 90)}\n{'very ' * n}good" for n in range(6)]
     items = [(2, passage), (10, passage[:200]), (3, "ÉCOLE"), (4, None), (5, "?!"), (6, "a a"), (6, "42")]
     path = tmp_path_factory.mktemp("corpus")
     rows = [{"doc_id": number - 3, "text": text} for number, text in enumerate(texts)]
