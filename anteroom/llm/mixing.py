@@ -1,6 +1,6 @@
 """Resampling a corpus so that its domains get chosen shares of the tokens, when documents belong to them softly."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 from itertools import count
 from operator import add
@@ -21,10 +21,11 @@ def mixture_rates(
     docs: DataFrame,
     model: DomainModel,
     weights: Mapping[str, float],
-    token_share: float = 1.0,
+    token_share: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     seed: int = 0,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Fit how often each document is used, so that each domain's expected tokens match its target.
 
@@ -34,17 +35,26 @@ def mixture_rates(
     out of reach, they are the least-squares fit. The fit ends when a step changes no domain's tokens by more than
     ``tolerance`` times the budget.
 
+    With a ``token_share`` of None, the budget is the largest that asks no domain for more than ``max_rate`` times
+    its tokens. The ``optional`` domains do not limit it: where they have too few, their targets are lowered instead.
+    If no domain limits it, the share is ``max_rate``.
+
     Returns ``domain_posteriors`` with each document's ``rate`` and its ``copies``, a whole number drawn with that
     mean. Each row that repeats a document counts for its tokens and gets its copies. Documents without words have
     the rate 0. With a model that knows no domain, all others have the rate ``token_share``. A null id is an id like
     any other, texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     targets = _target_shares(model, weights)
-    if token_share < 0 or max_rate <= 0 or tolerance <= 0:
+    if (token_share or 0) < 0 or max_rate <= 0 or tolerance <= 0:
         raise ValueError("token_share must not be negative, and max_rate and tolerance must be positive")
-    rated = parked(domain_posteriors(docs, model)).withColumn("rate", F.lit(float(min(token_share, max_rate))))
+    rated = parked(domain_posteriors(docs, model))
+    if token_share is None:
+        token_share, shares = _largest_budget(rated, model, targets, max_rate, optional)
+    else:
+        shares = token_share * targets
+    rated = rated.withColumn("rate", F.lit(float(min(token_share, max_rate))))
     if model.domains:
-        rated = _descend(rated, token_share * targets, max_rate, tolerance)
+        rated = _descend(rated, shares, max_rate, tolerance)
     rated = rated.withColumn("rate", F.expr("IF(n_tokens > 0, rate, 0D)"))
     return rated.withColumn("copies", F.floor(F.col("rate") + uniform(F.lit(f"mixture {seed}"), *KEY)).cast("int"))
 
@@ -64,6 +74,19 @@ def _target_shares(model: DomainModel, weights: Mapping[str, float]) -> np.ndarr
     return targets / targets.sum()
 
 
+def _largest_budget(
+    posteriors: DataFrame, model: DomainModel, targets: np.ndarray, max_rate: float, optional: Collection[str]
+) -> tuple[float, np.ndarray]:
+    """The budget that uses up the scarcest domain, and each domain's part of it, as shares of all tokens."""
+    tokens = _expected_tokens(posteriors.withColumn("rate", F.lit(1.0)), len(targets)) if model.domains else targets
+    if not tokens.any():
+        return max_rate, max_rate * targets
+    supply = max_rate * tokens / tokens.sum()
+    needed = [index for index, domain in enumerate(model.domains) if targets[index] > 0 and domain not in optional]
+    budget = min(supply[needed] / targets[needed], default=max_rate)
+    return budget, np.minimum(budget * targets, supply)
+
+
 def _descend(rated: DataFrame, shares: np.ndarray, max_rate: float, tolerance: float) -> DataFrame:
     """Projected gradient descent on the squared misses of the targets, which are ``shares`` of all tokens.
 

@@ -9,7 +9,7 @@ except that deduplication keeps only one of them.
 from pyspark.sql import DataFrame, SparkSession
 
 from anteroom.llm.decontamination import drop_contaminated
-from anteroom.llm.labelled import language_mixture
+from anteroom.llm.labelled import JUNK, language_mixture
 from anteroom.llm.mixing import mix
 from anteroom.llm.near_duplicates import drop_near_duplicates
 from anteroom.llm.quality_rules import apply_quality_rules
@@ -17,9 +17,6 @@ from anteroom.llm.sharding import write_shards
 from anteroom.scale.lineage import parked, scratch_folder, scratch_scope
 from anteroom.sources.site import Site
 
-# Mixing repeats no document, so the small languages can reach their weights only in a corpus that is smaller.
-TOKEN_SHARE = 0.6
-
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop short, repetitive and depleted texts, null ones included."""
@@ -37,9 +34,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out junk and the large languages until the domains have their weights. Texts without words go."""
+    """Thin out junk and the large languages until the domains have their weights. Texts without words go.
+
+    No document is repeated, so the language that is scarcest for its weight sets the size. A lack of junk does not.
+    """
     model, weights = language_mixture(docs, Site(spark, sf_dir).table("labels"))
-    return mix(docs, model, weights, token_share=TOKEN_SHARE, max_rate=1.0)
+    return mix(docs, model, weights, token_share=None, max_rate=1.0, optional=[JUNK])
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:

@@ -43,6 +43,12 @@ def test_expected_tokens_meet_the_targets_through_soft_memberships(docs, model):
     assert rows_in(rated.where("doc_id = -1"), "n_rows", "n_tokens") == bag([(3, 3)])
 
 
+def test_the_largest_budget_uses_up_the_scarcest_domain_and_meets_the_weights(docs, model):
+    rated = mixture_rates(docs, model, {"code": 1, "news": 2, "web": 1}, token_share=None, max_rate=1)
+    news = expected_shares(rated.selectExpr("n_rows", "n_tokens", "posteriors", "1D AS rate"))[1]
+    assert expected_shares(rated) == pytest.approx([news / 2, news, news / 2], abs=1e-3)
+
+
 def test_targets_out_of_reach_end_at_the_bounds(docs, model):
     rated = mixture_rates(docs, model, {"news": 1}, max_rate=2).where("n_tokens > 10")
     assert set(rows_in(rated.where("posteriors[1] > 0.99"), "rate")) == {(2.0,)}

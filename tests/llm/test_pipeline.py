@@ -39,6 +39,16 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_clean_documents_alone(spa
     assert languages.total() == pytest.approx(0.6 * len(CLEAN), rel=0.15) and languages["fr",] >= 18
 
 
+@pytest.mark.parametrize("n_junk", [0, 1])
+def test_mixing_drops_nothing_from_one_language_with_little_junk(spark, tmp_path, n_junk):
+    english = CLEAN[:160]
+    junk = [(1000 + n, gibberish(n, "ghijk", 80), "en", "blog") for n in range(n_junk)]
+    labels = [(row[0], 1, 0) for row in english[::2]] + [(row[0], 0, 0) for row in junk]
+    pq.write_table(arrow_table(LABELS, labels), tmp_path / "labels.parquet")
+    mixed = corpus_pipeline.mix_domains(spark, documents(spark, english + junk), str(tmp_path))
+    assert rows_in(mixed, "doc_id") == bag(row[:1] for row in english + junk)
+
+
 def test_a_run_on_no_documents_writes_no_shards(spark, folder, tmp_path):
     docs = documents(spark, [])
     docs.write.parquet(f"{folder}/documents.parquet")
