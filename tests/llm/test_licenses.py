@@ -46,6 +46,24 @@ def test_every_template_is_told_from_all_others(spark):
     assert rows_in(find_licenses(docs), "doc_id", "matches") == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "name, ending",
+    [
+        ("BSD-2-Clause", "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"),
+        ("ISC", "IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"),
+        ("Unlicense", "For more information, please refer to https://unlicense.org"),
+    ],
+)
+def test_a_span_reaches_the_last_word_and_a_shortened_licence_is_not_complete(spark, name, ending):
+    wording = " ".join(next(template.text for template in TEMPLATES if template.license == name).split())
+    shortened, found, _ = wording.partition(ending)
+    docs = documents(spark, [(1, f"{shortened}{ending}.\nbody"), (2, shortened)])
+    (whole,), (part,) = (row.matches for row in find_licenses(docs).orderBy("doc_id").collect())
+    assert found and whole == (name, 0, len(shortened + ending), 1.0)
+    assert part.license == name and part.coverage < 1
+
+
 def test_reworded_texts_match_and_odd_rows_have_their_stated_results(spark):
     mit = next(template.text for template in TEMPLATES if template.license == "MIT")
     reworded = mit.replace("any person", "every natural or legal person").replace("sublicense,", "")
