@@ -36,7 +36,7 @@ def notify_about_versions(
     """The same for versioned records. Each call carries the version whose state changed."""
     schemas.require(history, schemas.HISTORY, "history")
     entries = command_entries(schemas.require(commands, schemas.COMMANDS, "commands"), types)
-    return _send(replay_versions(history, entries, types).computed().handler_calls(types), handlers, folder)
+    return _send(replay_versions(history, entries, types).computed().handler_calls(), handlers, folder)
 
 
 def deliver(calls: DataFrame, handlers: Handlers) -> None:

@@ -154,4 +154,4 @@ def _require_histories(**tables: DataFrame) -> None:
 
 def _not_applied(log: DataFrame, replay: VersionReplay) -> DataFrame:
     failures = replay.steps.where("outcome <> 'applied'").select("seq", "outcome")
-    return log.dropDuplicates(["seq"]).join(failures, "seq")
+    return log.join(failures, "seq").dropDuplicates(["seq"])

@@ -1,87 +1,148 @@
-"""Partitioned Parquet tables that a stream keeps current by rewriting only the partitions that a batch touches."""
+"""The tables of a stream: plain Parquet, to which each micro-batch appends the partition ``batch=<number>``.
+
+Nothing is overwritten, renamed or removed. A batch is computed from earlier batches alone, so one that Spark repeats
+has the same rows again, and only those that a stop kept from being written are added.
+"""
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.operators.tables import rows_of, shaped_like
+from anteroom.operators.tables import apply_changes, rows_of, shaped_like
 from anteroom.scale.lineage import parked
-from anteroom.sources.outputs import PART, Output, Parts
+from anteroom.scale.ordered import first_per_group
+from anteroom.sources.outputs import Output
 from anteroom.sources.schemas import no_rows
 
-TABLE_PARTS_SETTING = "spark.anteroom.tableParts"
-MIN_TABLE_PARTS = 16
-
+CHECKPOINT = "_checkpoint"
 ID_RANGE = "id DIV 1024"
 
+RANGES_PER_FOLDER = 256
+BATCHES_PER_ROLLUP = 16
+_MAX_LISTED_RANGES = 10_000
+
 
 def week_of(time: str) -> str:
     """SQL that numbers the weeks, as ranges for a table whose rows change while they are recent."""
     return f"unix_date(date({time})) DIV 7"
 
 
+def finished_batches(output: Output) -> int:
+    """How many micro-batches Spark has committed, which is also the number of the next or the running one."""
+    return max((int(name) + 1 for name in output.names_in(f"{CHECKPOINT}/commits") if name.isdigit()), default=0)
+
+
+class Feed:
+    """Rows that only accumulate, in ``<output>/<name>``. Each answers one log entry, and has its ``seq``."""
+
+    def __init__(self, output: Output, name: str, schema: str):
+        self._output, self._name, self._schema = output, name, schema
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self._output.read_all(self._schema, self._name)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Write a micro-batch's rows."""
+        shaped = shaped_like(rows, no_rows(self._output.spark, self._schema))
+        self._output.append(f"{self._name}/batch={batch}", shaped, ["seq"])
+
+
 class StoredTable:
-    """The folder ``<output>/<name>``, which any Parquet reader can read. Until it is written, it equals ``initial``.
+    """A keyed table, kept in ``<output>/<name>`` as its ``initial`` rows and the ``changes`` of each micro-batch.
 
-    ``ranges`` is SQL for a number that never changes for a key, and that rows which tend to change together share.
-    The ranges are dealt out to a number of partitions that the output's first run fixes. A schema in place of
-    ``initial`` stands for an empty table.
+    Its current rows are the latest per key that are not ``_deleted``. So a batch writes only the rows that it changes,
+    however scattered they are. ``ranges`` is SQL for a number that never changes for a key, and that neighbouring keys
+    share. Files are sorted by it, and the initial rows are partitioned by it into folders that grow in number with the
+    table. A schema in place of ``initial`` stands for an empty table.
     """
 
     def __init__(
         self, output: Output, name: str, keys: Sequence[str], initial: DataFrame | str, ranges: str = ID_RANGE
     ):
-        self._output = output
-        self._name = name
-        self._keys = keys
-        self._ranges = ranges
+        self._output, self._name, self._keys = output, name, list(keys)
+        self._range = F.expr(f"bigint({ranges})").alias("_range")
         self._starts_empty = isinstance(initial, str)
         self._initial = no_rows(output.spark, initial) if self._starts_empty else initial
 
     def read(self) -> DataFrame:
-        """The table after the last finished run."""
-        return self._output.read_all(self._name, self._initial.schema) if self._is_stored() else self._initial
+        """The table after the last finished micro-batch."""
+        return self._current(finished_batches(self._output), None)
 
     def around(self, rows: DataFrame) -> DataFrame:
-        """The partitions that hold the ranges of these rows. No other folder is listed or read."""
-        return self._read_parts(self._parts_of(rows)) if self._is_stored() else self._initial
+        """At least the current rows in the ranges of these rows. Unless those are many, no other folder is listed."""
+        if not (batches := finished_batches(self._output)):
+            return self._initial
+        ranges = [number for (number,) in rows.select(self._range).dropna().distinct().take(_MAX_LISTED_RANGES + 1)]
+        return self._current(batches, ranges if len(ranges) <= _MAX_LISTED_RANGES else None)
 
     def read_records(self, named: DataFrame) -> DataFrame:
         """The current rows of the named records, computed now."""
         return parked(rows_of(self.around(named), named))
 
-    def updated(self, changes: DataFrame) -> dict[str, Parts]:
-        """What the current run has to write, by table name, for these changes to take effect."""
-        stored = self._is_stored()
-        # The first run always makes a partition, so that a table which it empties does not count as unwritten.
-        numbers = self._parts_of(changes) if stored else [0]
-        rows = shaped_like(changes.where("NOT _deleted"), self._initial)
-        if stored or not self._starts_empty:
-            old = self._read_parts(numbers) if stored else self._initial
-            kept = old.join(changes.select(*self._keys), list(self._keys), "left_anti")
-            rows = shaped_like(kept, self._initial).unionByName(rows)
-        return {self._name: Parts(rows.to(self._initial.schema.toNullable()).withColumn(PART, self._part), numbers)}
-
-    def unchanged(self) -> dict[str, Parts]:
-        """What the current run has to write for the table to be stored as it is."""
-        return {} if self._is_stored() else {self._name: Parts(self._initial.withColumn(PART, self._part))}
-
-    @cached_property
-    def _part(self) -> Column:
-        conf = self._output.spark.conf
-        wanted = conf.get(TABLE_PARTS_SETTING, str(max(int(conf.get("spark.sql.shuffle.partitions")), MIN_TABLE_PARTS)))
-        return F.expr(f"int(pmod({self._ranges}, {int(self._output.fixed('table_parts', wanted))}))")
-
-    def _is_stored(self) -> bool:
-        return self._output.has(self._name)
-
-    def _parts_of(self, rows: DataFrame) -> list[int]:
-        return sorted(rows.agg(F.collect_set(self._part)).first()[0])
-
-    def _read_parts(self, numbers: Sequence[int]) -> DataFrame:
-        spark, schema = self._output.spark, self._initial.schema
-        parts = filter(self._output.has, (f"{self._name}/{PART}={number}" for number in numbers))
-        paths = [f"{self._output.folder}/{part}" for part in parts]
-        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+    def store_initial(self) -> None:
+        """Copy the initial rows, after which the table no longer depends on where they came from."""
+        if not self._starts_empty:
+            rows = self._initial.select("*", self._range).selectExpr("*", f"_range DIV {RANGES_PER_FOLDER} AS key_range")
+            ordered = rows.hint("rebalance", "key_range").sortWithinPartitions("key_range", "_range")
+            self._output.append(f"{self._name}/initial", ordered, self._keys, ["key_range"])
+
+    def add(self, changes: DataFrame, batch: int) -> None:
+        """Write a micro-batch's changes, which name each key once.
+
+        Every 16th batch also rolls up the changes of the last 16, every 256th those of the last 256, and so on. That
+        keeps the number of folders to be read logarithmic in the stream's age.
+        """
+        rows = shaped_like(changes, self._initial, "_deleted").select("*", self._range, F.lit(batch).alias("_batch"))
+        self._write(rows.to(self._change_schema), range(batch, batch + 1))
+        if len(whole := _spans(batch + 1)[-1]) > 1:
+            parts = [span for span in _spans(batch) if span.start >= whole.start]
+            self._write(self._latest(self._changes_in(*parts, range(batch, batch + 1))), whole)
+
+    @property
+    def _change_schema(self):
+        return self._initial.schema.toNullable().add("_deleted", "boolean").add("_range", "long").add("_batch", "long")
+
+    def _current(self, batches: int, ranges: list[int] | None) -> DataFrame:
+        if not batches:
+            return self._initial
+        wanted, folders = "true", [f"{self._name}/initial"]
+        if ranges is not None:
+            wanted = f"_range IN ({', '.join(f'{number}L' for number in ranges) or 'NULL'})"
+            folders = sorted({f"{folders[0]}/key_range={_folder_of(number)}" for number in ranges})
+        initial = self._output.read_all(self._initial.schema.toNullable().add("_range", "long"), *folders)
+        changes = self._latest(self._changes_in(*_spans(batches)).where(wanted))
+        return apply_changes(initial.where(wanted).drop("_range"), changes, self._keys)
+
+    def _changes_in(self, *spans: range) -> DataFrame:
+        paths = (f"{self._output.folder}/{self._folder(span)}" for span in spans)
+        return self._output.spark.read.schema(self._change_schema).parquet(*paths)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self._keys, [F.desc("_batch")]).drop("_rank")
+
+    def _write(self, changes: DataFrame, span: range) -> None:
+        ordered = changes.hint("rebalance", "_range").sortWithinPartitions("_range")
+        self._output.append(self._folder(span), ordered, self._keys)
+
+    def _folder(self, span: range) -> str:
+        if len(span) == 1:
+            return f"{self._name}/changes/batch={span.start}"
+        return f"{self._name}/rollups/batches={span.start}-{span[-1]}"
+
+
+def _folder_of(key_range: int) -> int:
+    """Divides as SQL's ``DIV`` does, towards zero."""
+    return abs(key_range) // RANGES_PER_FOLDER * (-1 if key_range < 0 else 1)
+
+
+def _spans(batches: int) -> list[range]:
+    """The fewest rollups and single batches that make up the first ``batches``, oldest first."""
+    spans, size = [], 1
+    while batches:
+        while batches % (size * BATCHES_PER_ROLLUP) == 0:
+            size *= BATCHES_PER_ROLLUP
+        spans.insert(0, range(batches - size, batches))
+        batches -= size
+    return spans

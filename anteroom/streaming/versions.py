@@ -57,7 +57,7 @@ class _HistoryStream(StreamJob):
 
         replay = replay_versions(rows_of(self._scores.around(on_time), on_time), on_time, self._types).computed()
         sources = self._history.around(replay.patches.selectExpr("id", "source_version AS version"))
-        changes = parked(VersionReplay(sources, replay.trace).changes())
+        changes = parked(replay.changes(sources))
         return {
             "outcomes": Added(union_of([replay.steps, late])),
             **self._history.updated(changes),

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from anteroom import ContentTypes
-from anteroom.operators.version_turns import TURN_ROWS_SETTING
+from anteroom.operators.version_scan import TURN_ROWS_SETTING
 from anteroom.scale.skew import GROUP_ROWS_SETTING
 from anteroom.sources import schemas
 
