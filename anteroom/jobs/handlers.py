@@ -12,7 +12,7 @@ from anteroom.operators.version_replay import command_entries, replay_versions
 from anteroom.rules import COMMAND_COLUMNS
 from anteroom.scale.lineage import releases_scratch
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Added, Output
+from anteroom.sources.outputs import Output
 
 # By type, a function that receives that type's calls: whole records, each with its ``new_state`` and the
 # command's ``seq``. They come as a DataFrame, so that the handler can work on them in parallel.
@@ -52,12 +52,11 @@ def _send(calls: DataFrame, handlers: Handlers, folder: str | None) -> DataFrame
     a delivery, that is repeated, which a handler can tell by ``seq``.
     """
     output = Output(calls.sparkSession, folder)
-    with output.new_run() as run:
-        known = output.read_all("outbox", calls.schema)
-        run.write(outbox=Added(shaped_like(calls.join(known, "seq", "left_anti"), calls)))
-        if handlers:
-            addressed = known.unionByName(run.read("outbox")).where(F.col("item_type").isin(list(handlers)))
-            due = addressed.join(output.read_all("delivered", calls.select("seq").schema), "seq", "left_anti")
-            deliver(shaped_like(due, calls), handlers)
-            run.write(delivered=Added(due.select("seq")))
-    return output.read_all("outbox", calls.schema)
+    output.append("outbox", calls, ["seq"])
+    outbox = output.read_all(calls.schema, "outbox")
+    if handlers:
+        addressed = outbox.where(F.col("item_type").isin(list(handlers)))
+        due = addressed.join(output.read_all(calls.select("seq").schema, "delivered"), "seq", "left_anti")
+        deliver(shaped_like(due, calls), handlers)
+        output.append("delivered", due.select("seq"))
+    return outbox

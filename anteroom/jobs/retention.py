@@ -14,7 +14,7 @@ from anteroom.operators.tables import shaped_like
 from anteroom.rules import KEY, VERSION_KEY
 from anteroom.scale.lineage import releases_scratch
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Added, Output, Run, Split
+from anteroom.sources.outputs import Output, Run, Split
 
 
 @releases_scratch
@@ -32,9 +32,9 @@ def prune_history(history: DataFrame, types: ContentTypes, folder: str | None) -
         # A record that was deleted and begun again uses its numbers anew, so the content is compared too.
         removed, archived = (
             rows.withColumn("_content", F.xxhash64(exact_json(F.struct("*"))))
-            for rows in (run.read("removed"), output.read_all("archive", history.schema))
+            for rows in (run.read("removed"), output.read_all(history.schema, "archive"))
         )
-        run.write(archive=Added(shaped_like(removed.join(archived, [*VERSION_KEY, "_content"], "left_anti"), history)))
+        output.append("archive", shaped_like(removed.join(archived, [*VERSION_KEY, "_content"], "left_anti"), history))
     return run
 
 

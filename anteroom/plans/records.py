@@ -8,7 +8,7 @@ from anteroom.operators import queues, states
 from anteroom.operators.stages import live_of
 from anteroom.operators.tables import labelled, union_of
 from anteroom.rules import KEY, SCORES, VIEWS
-from anteroom.sources.outputs import Current, Output, Split
+from anteroom.sources.outputs import Output, Split
 from anteroom.sources.site import Site
 
 
@@ -50,7 +50,7 @@ def publish_approved_content(spark: SparkSession, folder: str, output: str | Non
     # The export is public, so scores and client addresses stay out of it.
     public = visible.select(*KEY, "version", "created", "author_id", "title", "body")
     export = Output(spark, output)
-    export.publish(published=Current(Split(public)))
+    export.export("published", Split(public))
     return export.read("published")
 
 

@@ -1,18 +1,17 @@
 """Output folders of plain Parquet tables, in which a stopped job leaves nothing that a reader would pick up.
 
 A job writes its tables into ``_attempt-<random>`` and, once all are complete, renames that folder to
-``run-<number>``. Most tables stay there. Those marked ``Current``, ``Added`` or ``Parts`` then move on to
-``<output>/<table>``, a path that stays the same from run to run; a stop between two moves is made good by the next
-run. Nothing is ever deleted: what a run replaces goes to its hidden folder ``_replaced``, and expiring old runs is
-left to the owner. One job at a time may write to an output.
+``run-<number>``. Tables that grow from run to run lie at ``<output>/<table>``, and Spark appends to them. Nothing is
+ever deleted, so expiring old runs is left to the owner. One job at a time may write to an output.
 """
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -20,14 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from anteroom.operators.tables import shaped_like
 from anteroom.scale.lineage import lasting_folder
 from anteroom.sources.files import Files
 from anteroom.sources.schemas import no_rows
 
-PART = "table_part"
-
 _STAND_IN = "__SHA256__"
 
+# Each task publishes its own files. The default committer would also publish what a stopped attempt left staged.
+_DIRECT_COMMITS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 @dataclass(frozen=True)
 class Split:
@@ -50,32 +51,15 @@ class Split:
         return F.when(too_long | reserved, F.concat(F.lit(_STAND_IN), F.sha2(value, 256))).otherwise(value)
 
 
-@dataclass(frozen=True)
-class Current:
-    """A table that takes the place of the output's table of its name."""
-
-    table: DataFrame | Split
-
-
-@dataclass(frozen=True)
-class Added:
-    """Rows that are added to the output's table of their name."""
-
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Parts:
-    """The new rows of some partitions, by the column ``PART``, of the output's table of their name.
-
-    The partitions that ``numbers`` names are replaced even if they have no rows any more.
-    """
-
-    rows: DataFrame
-    numbers: Sequence[int] = ()
+type Table = DataFrame | Split
 
 
-type Table = DataFrame | Split | Current | Added | Parts
+def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
+    """Run independent writes at once, so that the tail of one job does not leave the cluster idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in started:
+        write.result()
 
 
 class _Folder:
@@ -88,6 +72,10 @@ class _Folder:
         """Whether the folder holds a table of this name."""
         return self._files.exists(f"{self.folder}/{name}")
 
+    def names_in(self, name: str = "") -> list[str]:
+        """The entries of the folder, or of one within it."""
+        return self._files.names_in(f"{self.folder}/{name}")
+
     def _read(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
         layout = json.loads(self._files.read_text(f"{path}/_layout.json"))
@@ -106,17 +94,10 @@ class Run(_Folder):
     def __init__(self, spark: SparkSession, files: Files, folder: str, number: int):
         super().__init__(spark, files, folder)
         self.number = number
-        self.moves: list[tuple[str, str]] = []
 
     def write(self, **tables: Table) -> None:
-        """Write tables side by side, so that the tail of one job does not leave the cluster idle."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), name, table)
-                for name, table in tables.items()
-            ]
-        for write in writes:
-            write.result()
+        """Write independent tables."""
+        side_by_side(self.spark, [partial(self._write, name, table) for name, table in tables.items()])
 
     def write_divided(self, rows: DataFrame, column: str, names: Sequence[str]) -> None:
         """Write several tables of one schema in a single pass. ``column`` holds the name of each row's table."""
@@ -128,30 +109,17 @@ class Run(_Folder):
             self._describe(name, rows.drop(column).schema, None)
 
     def read(self, name: str) -> DataFrame:
-        """A table that stays in the run, with the columns it was given, also if it has no rows."""
+        """A table with the columns it was given, also if it has no rows."""
         return self._read(name)
 
     def _write(self, name: str, table: Table) -> None:
         path = f"{self.folder}/{name}"
-        match table:
-            case Current():
-                self._write(name, table.table)
-                self.moves.append((name, name))
-            case Added():
-                self._write(name, table.rows)
-                self.moves.append((name, f"{name}/run_number={self.number}"))
-            case Parts():
-                table.rows.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
-                for number in table.numbers:
-                    self._files.make_folder(f"{path}/{PART}={number}")
-                parts = [f"{name}/{part}" for part in self._files.names_in(path) if part.startswith(PART)]
-                self.moves.extend(zip(parts, parts))
-            case Split():
-                self._write_split(path, table)
-                self._describe(name, table.rows.schema, table.column)
-            case _:
-                table.write.parquet(path)
-                self._describe(name, table.schema, None)
+        if isinstance(table, Split):
+            self._write_split(path, table)
+            self._describe(name, table.rows.schema, table.column)
+        else:
+            table.write.parquet(path)
+            self._describe(name, table.schema, None)
 
     def _write_split(self, path: str, table: Split) -> None:
         rows = table.rows.withColumn(table.column, table.folder_name())
@@ -176,7 +144,7 @@ class Output(_Folder):
 
     def numbers(self) -> list[int]:
         """Numbers of the finished runs, ascending."""
-        matches = (re.fullmatch(r"run-(\d+)", name) for name in self._files.names_in(self.folder))
+        matches = (re.fullmatch(r"run-(\d+)", name) for name in self.names_in())
         return sorted(int(match[1]) for match in matches if match)
 
     def run(self, number: int) -> Run:
@@ -190,25 +158,15 @@ class Output(_Folder):
             raise FileNotFoundError(f"no finished run in {self.folder}")
         return self.run(numbers[-1])
 
-    def resume(self) -> int:
-        """Make the moves that a stop kept the latest run from making, and return the number of the next run."""
-        if not (numbers := self.numbers()):
-            return 0
-        self._move_tables(self.run(numbers[-1]))
-        return numbers[-1] + 1
-
     @contextmanager
     def new_run(self, number: int | None = None) -> Iterator[Run]:
         """A run that becomes visible when the block ends without an error; by default the next one."""
-        number = self.resume() if number is None else number
+        number = max(self.numbers(), default=-1) + 1 if number is None else number
         run = Run(self.spark, self._files, f"{self.folder}/_attempt-{uuid4().hex}", number)
         yield run
-        if run.moves:
-            self._files.create_text(f"{run.folder}/_moves.json", json.dumps(sorted(run.moves)))
         final = self.run(number).folder
         self._files.rename(run.folder, final)
         run.folder = final
-        self._move_tables(run)
 
     def publish(self, **tables: Table) -> Run:
         """Write independent tables as the next run."""
@@ -216,30 +174,35 @@ class Output(_Folder):
             run.write(**tables)
         return run
 
+    def export(self, name: str, table: Table) -> None:
+        """Write a table as the next run and move it on to ``<output>/<name>``. The run keeps the one it displaces.
+
+        If the move fails, the earlier table is put back. If the process dies in between, ``read`` finds the new one.
+        """
+        run = self.publish(**{name: table})
+        current, displaced = f"{self.folder}/{name}", f"{run.folder}/_displaced"
+        try:
+            if self.has(name):
+                self._files.rename(current, displaced)
+            self._files.rename(f"{run.folder}/{name}", current)
+        finally:
+            if run.has("_displaced") and not self.has(name):
+                self._files.rename(displaced, current)
+
     def read(self, name: str) -> DataFrame:
-        """A ``Current`` table, or else the latest run's table of this name."""
+        """An exported table, or else the latest run's table of this name."""
         return self._read(name) if self.has(name) else self.latest().read(name)
 
-    def read_all(self, name: str, schema: StructType | str) -> DataFrame:
-        """The rows that all runs have ``Added`` to a table or left in its ``Parts``, with the columns of ``schema``."""
+    def append(self, name: str, rows: DataFrame, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
+        """Add rows to ``<output>/<name>``, but for those whose ``keys`` it has. So a stopped write can be repeated."""
+        if keys and self.has(name):
+            known = self.read_all(rows.select(*keys).schema, name)
+            rows = shaped_like(rows.join(known, list(keys), "left_anti"), rows)
+        writer = rows.write.options(**_DIRECT_COMMITS)
+        writer.parquet(f"{self.folder}/{name}", mode="append", partitionBy=list(partition_by) or None)
+
+    def read_all(self, schema: StructType | str, *names: str) -> DataFrame:
+        """The rows that have been appended to these tables, if any, with the columns of ``schema``."""
         empty = no_rows(self.spark, schema)
-        if not self.has(name):
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(f"{self.folder}/{name}").to(empty.schema)
-
-    def fixed(self, name: str, value: str) -> str:
-        """The value that was first given for this name, for choices that must hold as long as the output does."""
-        if not self.has(f"_{name}"):
-            attempt = f"{self.folder}/_attempt-{uuid4().hex}"
-            self._files.create_text(attempt, value)
-            self._files.rename(attempt, f"{self.folder}/_{name}")
-        return self._files.read_text(f"{self.folder}/_{name}")
-
-    def _move_tables(self, run: Run) -> None:
-        if not run.has("_moves.json"):
-            return
-        for source, target in json.loads(self._files.read_text(f"{run.folder}/_moves.json")):
-            if run.has(source):
-                if self.has(target):
-                    self._files.rename(f"{self.folder}/{target}", f"{run.folder}/_replaced/{target}")
-                self._files.rename(f"{run.folder}/{source}", f"{self.folder}/{target}")
+        paths = [f"{self.folder}/{name}" for name in names if self.has(name)]
+        return shaped_like(self.spark.read.schema(empty.schema).parquet(*paths), empty) if paths else empty

@@ -1,6 +1,8 @@
-"""What all streaming jobs share: one published run per micro-batch."""
+"""What all streaming jobs share: starting, resuming, and writing each micro-batch's tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from anteroom.scale.lineage import parked, scratch_folder, scratch_scope
 from anteroom.session import settings
-from anteroom.sources.outputs import Output, Table
+from anteroom.sources.outputs import Output, side_by_side
+from anteroom.streaming.tables import CHECKPOINT, ID_RANGE, Feed, StoredTable
+
+type Writes = dict[Feed | StoredTable, DataFrame]
 
 # Rows may be late or repeated after any time, so no state ever expires. RocksDB keeps it off the executors' heaps.
 _STATE_SETTINGS = {
@@ -20,22 +25,23 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A stream whose micro-batch number n publishes run number n, with all its tables at once.
+    """A stream whose micro-batches each add rows to feeds and changes to stored tables.
 
-    Spark repeats a micro-batch whose end it did not record. If that run is already published, it is left
-    alone, so nothing is lost or written twice. The checkpoint lies in the output folder for that reason.
+    Spark's checkpoint, which lies in the output folder, alone says which batches are finished. So all stored tables
+    advance together, and a batch that a stop has interrupted is simply run again.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self.output = Output(spark, folder)
-        self._next_run = 0
+        self._tables: list[StoredTable] = []
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start in the background: at an interval such as ``1 minute``, or until all input is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        self._next_run = self.output.resume()
+        if self.output.names_in() and not self.output.has(CHECKPOINT):
+            raise FileExistsError(f"{self.output.folder} is not empty, but has no checkpoint to resume from")
         writer = (
             self._prepare(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -56,21 +62,21 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def _process(self, batch: DataFrame) -> dict[str, Table]:
-        """The tables to write for one micro-batch, by name."""
+    def _process(self, batch: DataFrame) -> Writes:
+        """The rows or changes that one micro-batch adds to each table."""
 
     def _read_once(self, batch: DataFrame) -> DataFrame:
         """Park a batch that went through state, and hand it to the job's session, where plans can adapt."""
         folder = scratch_folder(self.output.spark)
         return self.output.spark.read.schema(parked(batch, folder).schema).parquet(folder)
 
+    def _stored(self, name: str, keys: Sequence[str], initial: DataFrame | str, ranges: str = ID_RANGE) -> StoredTable:
+        """Declare a table, whose initial rows the first micro-batch stores."""
+        self._tables.append(StoredTable(self.output, name, keys, initial, ranges))
+        return self._tables[-1]
+
     def _publish(self, batch: DataFrame, number: int) -> None:
-        if number == self._next_run - 1:
-            # State stores commit only when their batch has been read to the end.
-            batch.write.format("noop").mode("append").save()
-            return
-        if number != self._next_run:
-            raise RuntimeError(f"batch {number} is not run {self._next_run}: checkpoint and output do not match")
-        with scratch_scope(self.output.spark), self.output.new_run(number) as run:
-            run.write(**self._process(batch))
-        self._next_run += 1
+        with scratch_scope(self.output.spark):
+            writes = [partial(table.add, rows, number) for table, rows in self._process(batch).items()]
+            copies = [table.store_initial for table in self._tables if number == 0]
+            side_by_side(self.output.spark, [*writes, *copies])

@@ -14,9 +14,8 @@ from anteroom.scale.lineage import parked
 from anteroom.scale.ordered import OrderedGroups, max_of
 from anteroom.scale.skew import HeavyKeys, join_few
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Added, Table
-from anteroom.streaming.base import StreamJob
-from anteroom.streaming.tables import StoredTable
+from anteroom.streaming.base import StreamJob, Writes
+from anteroom.streaming.tables import Feed
 
 
 class CommandStream(StreamJob):
@@ -43,8 +42,12 @@ class CommandStream(StreamJob):
         self._arrival_order = list(arrival_order)
         self._handlers = handlers
         self._initial = schemas.require(records, schemas.RECORDS, "records")
-        self._scores = StoredTable(self.output, "scores", KEY, flat_replay.tracked(records))
-        self._content = StoredTable(self.output, "content", KEY, records.drop(*SCORES))
+        self._scores = self._stored("scores", KEY, flat_replay.tracked(records))
+        self._content = self._stored("content", KEY, records.drop(*SCORES))
+        answer = f"seq bigint, {schemas.KEYS}"
+        self._outcomes = Feed(self.output, "outcomes", f"{answer}, outcome string")
+        self._state_changes = Feed(self.output, "state_changes", f"{answer}, old_state string, new_state string")
+        self._late = Feed(self.output, "late", schemas.SITE_TABLES["commands"])
 
     def records(self) -> DataFrame:
         """The flat table after the last finished micro-batch."""
@@ -52,20 +55,20 @@ class CommandStream(StreamJob):
 
     def outcomes(self) -> DataFrame:
         """Every command answered so far."""
-        return self.output.read_all("outcomes", f"seq bigint, {schemas.KEYS}, outcome string")
+        return self._outcomes.read()
 
     def state_changes(self) -> DataFrame:
         """Every state change so far."""
-        return self.output.read_all("state_changes", f"seq bigint, {schemas.KEYS}, old_state string, new_state string")
+        return self._state_changes.read()
 
     def late_commands(self) -> DataFrame:
         """The commands that were set aside for a person to look at."""
-        return self.output.read_all("late", schemas.SITE_TABLES["commands"])
+        return self._late.read()
 
     def _prepare(self, commands: DataFrame) -> DataFrame:
         return self._types.unversioned(commands).dropDuplicates(["seq"])
 
-    def _process(self, batch: DataFrame) -> dict[str, Table]:
+    def _process(self, batch: DataFrame) -> Writes:
         commands = self._read_once(batch)
         named = self._scores.read_records(commands)
         answers = parked(self._answer(commands, named))
@@ -74,11 +77,10 @@ class CommandStream(StreamJob):
             records = join_few(self._content.around(named), named.select(*KEY, *SCORES), KEY, "inner", KEY)
             deliver(parked(flat_replay.handler_calls(records, steps, self._types)), self._handlers)
         return {
-            "outcomes": Added(answers.select("seq", *KEY, "outcome")),
-            "late": Added(shaped_like(answers.where("outcome = 'late'"), commands)),
-            "state_changes": Added(flat_replay.state_change_steps(steps)),
-            **self._scores.updated(as_changes(parked(flat_replay.tracked_after(named, steps, self._types)))),
-            **self._content.unchanged(),
+            self._outcomes: answers,
+            self._late: answers.where("outcome = 'late'"),
+            self._state_changes: flat_replay.state_change_steps(steps),
+            self._scores: as_changes(flat_replay.tracked_after(named, steps, self._types)),
         }
 
     def _answer(self, commands: DataFrame, named: DataFrame) -> DataFrame:

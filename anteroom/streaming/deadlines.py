@@ -11,9 +11,8 @@ from anteroom.scale.lineage import parked
 from anteroom.scale.ordered import OrderedGroups, min_of
 from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Table
-from anteroom.streaming.base import StreamJob
-from anteroom.streaming.tables import StoredTable, week_of
+from anteroom.streaming.base import StreamJob, Writes
+from anteroom.streaming.tables import StoredTable, finished_batches, week_of
 
 _EVENTS = f"seq bigint, {schemas.KEYS}, ts timestamp_ntz, is_command boolean, command string"
 _ANSWERS = f"edit_seq bigint, {schemas.KEYS}, ts timestamp_ntz, command_seq bigint, command string, wait_seconds bigint"
@@ -29,8 +28,8 @@ class ReviewDeadlines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self._answers = StoredTable(self.output, "answers", ["edit_seq"], _ANSWERS, week_of("ts"))
-        self._commands = StoredTable(self.output, "commands", ["seq"], _EVENTS, week_of("ts"))
+        self._answers = self._stored("answers", ["edit_seq"], _ANSWERS, week_of("ts"))
+        self._commands = self._stored("commands", ["seq"], _EVENTS, week_of("ts"))
 
     def answers(self) -> DataFrame:
         """Every new version so far, with the best answer known; null where there is none."""
@@ -41,12 +40,11 @@ class ReviewDeadlines(StreamJob):
         valid = commands.where(f"command IN ({sql_list(COMMANDS)})")
         return union_of([versions, valid.selectExpr("seq", *KEY, "ts", "true AS is_command", "command")])
 
-    def _process(self, batch: DataFrame) -> dict[str, Table]:
+    def _process(self, batch: DataFrame) -> Writes:
         arrived = parked(batch.distinct())
-        events = self._with_stored_neighbours(arrived) if self.output.has("answers") else arrived
-        answers = parked(_first_answers(events))
+        events = self._with_stored_neighbours(arrived) if finished_batches(self.output) else arrived
         commands = arrived.where("is_command")
-        return self._answers.updated(as_changes(answers)) | self._commands.updated(as_changes(commands))
+        return {self._answers: as_changes(_first_answers(events)), self._commands: as_changes(commands)}
 
     def _with_stored_neighbours(self, arrived: DataFrame) -> DataFrame:
         """Add the stored edits that a new command may answer, and the stored commands that may answer any of these."""

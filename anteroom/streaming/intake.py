@@ -9,9 +9,7 @@ from anteroom.operators.tables import as_changes, shaped_like, union_of
 from anteroom.rules import KEY
 from anteroom.scale.lineage import parked
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Current, Table
-from anteroom.streaming.base import StreamJob
-from anteroom.streaming.tables import StoredTable
+from anteroom.streaming.base import StreamJob, Writes
 
 
 class IntakeStream(StreamJob):
@@ -21,9 +19,11 @@ class IntakeStream(StreamJob):
         super().__init__(records.sparkSession, folder)
         self._initial = schemas.require(records, schemas.WRITABLE_RECORDS, "records")
         self._types = types
-        self._table = StoredTable(self.output, "records", KEY, intake.with_write_marks(records))
-        self._quarantine = StoredTable(
-            self.output, "quarantine", ["write_id"], f"{schemas.WRITES}, reason string", "write_id DIV 65536"
+        marked = intake.with_write_marks(records)
+        self._table = self._stored("records", KEY, marked)
+        self._sizes = self._stored("queue_sizes", ["item_type", "state"], _summed(self._counted(marked, 1)), "0")
+        self._quarantine = self._stored(
+            "quarantine", ["write_id"], f"{schemas.WRITES}, reason string", "write_id DIV 65536"
         )
 
     def records(self) -> DataFrame:
@@ -36,19 +36,17 @@ class IntakeStream(StreamJob):
 
     def queue_sizes(self) -> DataFrame:
         """Per type and state: all ``records``, and the ``new_records`` that the stream inserted."""
-        if self.output.has("queue_sizes"):
-            return self.output.read("queue_sizes")
-        return _summed(self._counted(self._table.read(), 1))
+        return self._sizes.read()
 
-    def _process(self, batch: DataFrame) -> dict[str, Table]:
+    def _process(self, batch: DataFrame) -> Writes:
         parsed = intake.parse_writes(batch)
         before = self._table.read_records(parsed.where("reason IS NULL"))
         after = parked(intake.merge_writes(before, parsed))
         sizes = union_of([self.queue_sizes(), self._counted(before, -1), self._counted(after, 1)])
         return {
-            "queue_sizes": Current(_summed(sizes)),
-            **self._table.updated(as_changes(after)),
-            **self._quarantine.updated(as_changes(intake.invalid_writes(parsed))),
+            self._sizes: _summed(sizes).withColumn("_deleted", F.expr("records = 0")),
+            self._table: as_changes(after),
+            self._quarantine: as_changes(intake.invalid_writes(parsed)),
         }
 
     def _counted(self, records: DataFrame, sign: int) -> DataFrame:
@@ -59,4 +57,4 @@ class IntakeStream(StreamJob):
 
 def _summed(counts: DataFrame) -> DataFrame:
     sums = F.expr("sum(records) AS records"), F.expr("sum(new_records) AS new_records")
-    return counts.groupBy("item_type", "state").agg(*sums).where("records > 0")
+    return counts.groupBy("item_type", "state").agg(*sums)

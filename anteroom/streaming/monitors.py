@@ -13,8 +13,7 @@ from anteroom.content_types import ContentTypes
 from anteroom.operators.requests import MALFORMED, parse_requests
 from anteroom.operators.tables import as_changes, upsert
 from anteroom.scale.lineage import parked
-from anteroom.sources.outputs import Table
-from anteroom.streaming.base import StreamJob
+from anteroom.streaming.base import StreamJob, Writes
 from anteroom.streaming.tables import StoredTable, week_of
 
 
@@ -25,14 +24,14 @@ class _Monitor(StreamJob):
         self, spark: SparkSession, folder: str | None, name: str, keys: Sequence[str], schema: str, ranges: str
     ):
         super().__init__(spark, folder)
-        self._table = StoredTable(self.output, name, keys, schema, ranges)
+        self._table = self._stored(name, keys, schema, ranges)
 
     def table(self) -> DataFrame:
         """The stored result after the last finished micro-batch."""
         return self._table.read()
 
-    def _process(self, batch: DataFrame) -> dict[str, Table]:
-        return self._table.updated(as_changes(self._read_once(batch)))
+    def _process(self, batch: DataFrame) -> Writes:
+        return {self._table: as_changes(self._read_once(batch))}
 
 
 class RequestRates(_Monitor):
@@ -87,7 +86,7 @@ class ModeratorSessions(_Monitor):
         ranges = "moderator_id DIV 64"
         super().__init__(spark, folder, "sessions", self._SESSION_KEY, f"moderator_id bigint, {self._TOTALS}", ranges)
         slot_schema = f"moderator_id bigint, slot timestamp_ntz, {self._TOTALS}"
-        self._slots = StoredTable(self.output, "slots", self._SLOT_KEY, slot_schema, ranges)
+        self._slots = self._stored("slots", self._SLOT_KEY, slot_schema, ranges)
         self._gap = f"{gap_minutes} minutes"
 
     def _prepare(self, commands: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ class ModeratorSessions(_Monitor):
             .selectExpr("* EXCEPT (window)", "window.start AS slot")
         )
 
-    def _process(self, batch: DataFrame) -> dict[str, Table]:
+    def _process(self, batch: DataFrame) -> Writes:
         slots = self._read_once(batch)
 
         def of_active_moderators(table: StoredTable) -> DataFrame:
@@ -115,7 +114,7 @@ class ModeratorSessions(_Monitor):
         # A late command can move a session's start or join two sessions, which retires the old keys.
         retired = stored.join(sessions, self._SESSION_KEY, "left_anti").withColumn("_deleted", F.lit(True))
         changes = as_changes(sessions.join(stored, stored.columns, "left_anti")).unionByName(retired)
-        return self._slots.updated(as_changes(slots)) | self._table.updated(parked(changes))
+        return {self._slots: as_changes(slots), self._table: changes}
 
     def _chained(self, slots: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("moderator_id").orderBy("slot")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from anteroom.operators.tables import apply_changes, rows_of, shaped_like
 from anteroom.scale.lineage import parked
@@ -37,7 +38,7 @@ class Feed:
     """Rows that only accumulate, in ``<output>/<name>``. Each answers one log entry, and has its ``seq``."""
 
     def __init__(self, output: Output, name: str, schema: str):
-        self._output, self._name, self._schema = output, name, schema
+        self._output, self._name, self._schema = output, name, StructType.fromDDL(schema)
 
     def read(self) -> DataFrame:
         """All rows so far."""
@@ -45,8 +46,7 @@ class Feed:
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Write a micro-batch's rows."""
-        shaped = shaped_like(rows, no_rows(self._output.spark, self._schema))
-        self._output.append(f"{self._name}/batch={batch}", shaped, ["seq"])
+        self._output.append(f"{self._name}/batch={batch}", rows.to(self._schema), ["seq"])
 
 
 class StoredTable:
@@ -84,7 +84,8 @@ class StoredTable:
     def store_initial(self) -> None:
         """Copy the initial rows, after which the table no longer depends on where they came from."""
         if not self._starts_empty:
-            rows = self._initial.select("*", self._range).selectExpr("*", f"_range DIV {RANGES_PER_FOLDER} AS key_range")
+            folder = F.expr(f"_range DIV {RANGES_PER_FOLDER}")
+            rows = self._initial.select("*", self._range).withColumn("key_range", folder)
             ordered = rows.hint("rebalance", "key_range").sortWithinPartitions("key_range", "_range")
             self._output.append(f"{self._name}/initial", ordered, self._keys, ["key_range"])
 
@@ -101,7 +102,7 @@ class StoredTable:
             self._write(self._latest(self._changes_in(*parts, range(batch, batch + 1))), whole)
 
     @property
-    def _change_schema(self):
+    def _change_schema(self) -> StructType:
         return self._initial.schema.toNullable().add("_deleted", "boolean").add("_range", "long").add("_batch", "long")
 
     def _current(self, batches: int, ranges: list[int] | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Live moves backwards when its version is deleted or loses approval, so the newest versions are not enough
 state. These jobs store the whole ``history``, and beside it just its numbers and ``scores``. A micro-batch is
-replayed on the scores, and reads or rewrites whole rows only around the versions that it changes or publishes.
+replayed on the scores, and reads whole rows only around the versions that it changes or publishes.
 """
 
 from abc import abstractmethod
@@ -18,9 +18,8 @@ from anteroom.rules import KEY, SCORES, VERSION_KEY
 from anteroom.scale.lineage import parked
 from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Added, Table
-from anteroom.streaming.base import StreamJob
-from anteroom.streaming.tables import ID_RANGE, StoredTable
+from anteroom.streaming.base import StreamJob, Writes
+from anteroom.streaming.tables import ID_RANGE, Feed
 
 
 class _HistoryStream(StreamJob):
@@ -33,9 +32,10 @@ class _HistoryStream(StreamJob):
         super().__init__(history.sparkSession, folder)
         schemas.require(history, schemas.HISTORY, "history")
         self._types = types
-        self._history = StoredTable(self.output, "history", VERSION_KEY, history, f"{ID_RANGE} + version DIV 1024")
-        self._scores = StoredTable(self.output, "scores", VERSION_KEY, history.select(*VERSION_KEY, *SCORES))
-        self._progress = StoredTable(self.output, "progress", KEY, f"{schemas.KEYS}, last_seq bigint")
+        self._history = self._stored("history", VERSION_KEY, history, f"{ID_RANGE} + version DIV 1024")
+        self._scores = self._stored("scores", VERSION_KEY, history.select(*VERSION_KEY, *SCORES))
+        self._progress = self._stored("progress", KEY, f"{schemas.KEYS}, last_seq bigint")
+        self._outcomes = Feed(self.output, "outcomes", f"seq bigint, {schemas.VERSION_KEYS}, outcome string")
 
     def history(self) -> DataFrame:
         """The history after the last finished micro-batch."""
@@ -43,13 +43,13 @@ class _HistoryStream(StreamJob):
 
     def outcomes(self) -> DataFrame:
         """Every entry answered so far."""
-        return self.output.read_all("outcomes", f"seq bigint, {schemas.VERSION_KEYS}, outcome string")
+        return self._outcomes.read()
 
     @abstractmethod
-    def _consequences(self, replay: VersionReplay, changes: DataFrame) -> dict[str, Table]:
+    def _consequences(self, replay: VersionReplay, changes: DataFrame) -> Writes:
         """The further tables to write, given the replay on the named records' scores and the changed rows."""
 
-    def _process(self, batch: DataFrame) -> dict[str, Table]:
+    def _process(self, batch: DataFrame) -> Writes:
         entries = self._read_once(batch)
         arrivals = join_few(entries, self._progress.read_records(entries), KEY, "left", ["seq"])
         on_time = parked(shaped_like(arrivals.where("(last_seq > seq) IS NOT TRUE"), entries))
@@ -59,10 +59,10 @@ class _HistoryStream(StreamJob):
         sources = self._history.around(replay.patches.selectExpr("id", "source_version AS version"))
         changes = parked(replay.changes(sources))
         return {
-            "outcomes": Added(union_of([replay.steps, late])),
-            **self._history.updated(changes),
-            **self._scores.updated(changes),
-            **self._progress.updated(as_changes(on_time.groupBy(KEY).agg(F.max("seq").alias("last_seq")))),
+            self._outcomes: union_of([replay.steps, late]),
+            self._history: changes,
+            self._scores: changes,
+            self._progress: as_changes(on_time.groupBy(KEY).agg(F.max("seq").alias("last_seq"))),
             **self._consequences(replay, changes),
         }
 
@@ -70,16 +70,20 @@ class _HistoryStream(StreamJob):
 class VersionCommandStream(_HistoryStream):
     """Applies commands to versioned records and reports each change of the live version."""
 
+    def __init__(self, history: DataFrame, types: ContentTypes, folder: str | None):
+        super().__init__(history, types, folder)
+        schema = f"seq bigint, {schemas.KEYS}, old_live bigint, new_live bigint"
+        self._live_changes = Feed(self.output, "live_changes", schema)
+
     def live_changes(self) -> DataFrame:
         """Every command so far that changed which version of its record is live."""
-        return self.output.read_all("live_changes", f"seq bigint, {schemas.KEYS}, old_live bigint, new_live bigint")
+        return self._live_changes.read()
 
     def _prepare(self, commands: DataFrame) -> DataFrame:
         return command_entries(commands, self._types).dropDuplicates(["seq"])
 
-    def _consequences(self, replay: VersionReplay, changes: DataFrame) -> dict[str, Table]:
-        moves = replay.steps.where("old_live IS DISTINCT FROM new_live").select("seq", *KEY, "old_live", "new_live")
-        return {"live_changes": Added(moves)}
+    def _consequences(self, replay: VersionReplay, changes: DataFrame) -> Writes:
+        return {self._live_changes: replay.steps.where("old_live IS DISTINCT FROM new_live")}
 
 
 class EditStream(_HistoryStream):
@@ -88,8 +92,8 @@ class EditStream(_HistoryStream):
     def __init__(self, history: DataFrame, types: ContentTypes, folder: str | None):
         super().__init__(history, types, folder)
         self._stores = {
-            "stage": StoredTable(self.output, "stage", KEY, stage_of(history)),
-            "live": StoredTable(self.output, "live", KEY, live_of(history, types)),
+            "stage": self._stored("stage", KEY, stage_of(history)),
+            "live": self._stored("live", KEY, live_of(history, types)),
         }
 
     def stage(self) -> DataFrame:
@@ -103,14 +107,19 @@ class EditStream(_HistoryStream):
     def _prepare(self, edits: DataFrame) -> DataFrame:
         return edit_entries(edits).dropDuplicates(["seq"])
 
-    def _consequences(self, replay: VersionReplay, changes: DataFrame) -> dict[str, Table]:
+    def _consequences(self, replay: VersionReplay, changes: DataFrame) -> Writes:
         scores = apply_changes(replay.history, changes, VERSION_KEY)
         heads = parked(heads_of(scores, self._types).select(*VERSION_KEY, "_store"))
         nearby = apply_changes(self._history.around(heads), changes, VERSION_KEY)
         fresh = parked(join_few(nearby, heads, VERSION_KEY, "inner", VERSION_KEY))
 
-        tables, named = {}, replay.steps.select(KEY).distinct()
-        for store, table in self._stores.items():
-            rows = named.join(fresh.where(F.col("_store") == store), KEY, "left")
-            tables |= table.updated(rows.withColumn("_deleted", F.expr("version IS NULL")))
-        return tables
+        # A row is written only if its record's head is now another version, or that version has changed.
+        before = heads_of(replay.history, self._types).selectExpr(*KEY, "_store", "version AS _old_version")
+        rewritten = changes.selectExpr(*VERSION_KEY, "true AS _rewritten")
+        rows = parked(
+            fresh.join(rewritten, VERSION_KEY, "left")
+            .join(before, [*KEY, "_store"], "full")
+            .where("_rewritten OR NOT version <=> _old_version")
+            .withColumn("_deleted", F.expr("version IS NULL"))
+        )
+        return {table: rows.where(F.col("_store") == store) for store, table in self._stores.items()}

@@ -9,9 +9,8 @@ from anteroom.rules import KEY
 from anteroom.scale.lineage import parked
 from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Table
-from anteroom.streaming.base import StreamJob
-from anteroom.streaming.tables import ID_RANGE, StoredTable
+from anteroom.streaming.base import StreamJob, Writes
+from anteroom.streaming.tables import ID_RANGE
 
 
 class VoteStream(StreamJob):
@@ -25,17 +24,17 @@ class VoteStream(StreamJob):
         super().__init__(records.sparkSession, folder)
         schemas.require(records, schemas.RECORDS, "records")
         self._types = types
-        self._tallies = StoredTable(self.output, "tallies", KEY, unvoted(records, types))
-        self._votes = StoredTable(self.output, "votes", VOTER_KEY, schemas.VOTES, f"{ID_RANGE} + user_id DIV 65536")
+        self._tallies = self._stored("tallies", KEY, unvoted(records, types))
+        self._votes = self._stored("votes", VOTER_KEY, schemas.VOTES, f"{ID_RANGE} + user_id DIV 65536")
 
     def tallies(self) -> DataFrame:
         """Every record's scores, ``old_state`` and ``new_state``, and its counts if it has a standing vote."""
         return self._tallies.read()
 
-    def _process(self, batch: DataFrame) -> dict[str, Table]:
+    def _process(self, batch: DataFrame) -> Writes:
         cast = parked(standing_votes(batch))
         earlier = join_few(self._votes.around(cast), cast.select(VOTER_KEY), VOTER_KEY, "left_semi", VOTER_KEY)
         compared = cast.join(earlier.selectExpr(*VOTER_KEY, "vote_id AS old_id", "vote AS old_vote"), VOTER_KEY, "left")
         changed = parked(compared.where("old_id IS NULL OR old_id < vote_id"))
-        tallies = parked(with_votes(self._tallies.read_records(changed), changed, self._types))
-        return self._tallies.updated(as_changes(tallies)) | self._votes.updated(as_changes(changed))
+        tallies = with_votes(self._tallies.read_records(changed), changed, self._types)
+        return {self._tallies: as_changes(tallies), self._votes: as_changes(changed)}

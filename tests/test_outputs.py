@@ -7,8 +7,8 @@ from anteroom import Output
 from anteroom.scale.lineage import parked, scratch_scope, shared_folder
 from anteroom.session import settings
 from anteroom.sources.files import Files
-from anteroom.sources.outputs import Added, Current, Split
-from anteroom.streaming.tables import TABLE_PARTS_SETTING, StoredTable
+from anteroom.sources.outputs import Split
+from anteroom.streaming.tables import CHECKPOINT, StoredTable
 from tests.support import bag, rows_in, table
 
 
@@ -25,21 +25,31 @@ def test_readers_see_the_latest_finished_run_and_nothing_of_a_failed_one(spark,
     assert output.read("numbers").count() == 2
 
 
-def test_tables_at_stable_paths_are_completed_after_a_stop_between_two_moves(spark, tmp_path, monkeypatch):
+def test_a_stop_while_an_export_is_replaced_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
     output, rename = Output(spark, tmp_path), Files.rename
-    output.publish(latest=Current(spark.range(3)), log=Added(spark.range(3)))
+    output.export("latest", spark.range(3))
 
-    def stop_after_retiring(files, source, target):
+    def stop_after_displacing(files, source, target):
         rename(files, source, target)
-        if "_replaced" in target:
+        if target.endswith("_displaced"):
             raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Files, "rename", stop_after_retiring)
-        output.publish(latest=Current(spark.range(2)), log=Added(spark.range(2)))
-    assert output.resume() == 2
+        patch.setattr(Files, "rename", stop_after_displacing)
+        output.export("latest", spark.range(2))
+    assert spark.read.parquet(f"{tmp_path}/latest").count() == 3
+    output.export("latest", spark.range(2))
     assert output.read("latest").count() == spark.read.parquet(f"{tmp_path}/latest").count() == 2
-    assert output.read_all("log", "id bigint").count() == spark.read.parquet(f"{tmp_path}/log").count() == 5
+
+
+def test_a_repeated_append_adds_only_what_a_stop_left_out(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    output.append("log", spark.range(3), ["id"])
+    # What a job leaves staged if it is stopped before its commit.
+    spark.range(3, 5).write.parquet(str(tmp_path / "log/_temporary/0/task_0_m_0"))
+    for _ in range(2):
+        output.append("log", spark.range(6), ["id"])
+    assert rows_in(output.read_all("id bigint", "log", "absent")) == rows_in(spark.range(6))
 
 
 def test_a_finished_run_is_never_replaced(spark, tmp_path):
@@ -76,17 +86,27 @@ def test_sorted_tables_are_in_order_across_their_files(spark, tmp_path):
     assert [number for file in files for number in pq.read_table(file)["id"].to_pylist()] == list(range(1, 1000, 2))
 
 
-def test_a_stored_table_follows_its_changes_and_keeps_its_first_partitioning(spark, tmp_path):
-    output, expected = Output(spark, tmp_path), {1: "initial", 2: "initial"}
+def commit(folder, batch: int) -> None:
+    """Mark a micro-batch as finished, as Spark does."""
+    (folder / CHECKPOINT / "commits").mkdir(parents=True, exist_ok=True)
+    (folder / CHECKPOINT / "commits" / str(batch)).touch()
+
+
+def test_a_stored_table_shows_finished_batches_and_reads_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("anteroom.streaming.tables.BATCHES_PER_ROLLUP", 2)
+    expected = {-1: "initial", 2: "initial", -300: "initial"}
     initial = table(spark, "id int, text string", list(expected.items()))
-    for parts, (number, text) in enumerate([(1, "a"), (2, None), (1, None), (2, "b"), (3, "c"), (3, "d")], start=2):
-        stored = StoredTable(output, "notes", ["id"], initial, ranges="id")
-        changes = table(spark, "id int, text string, _deleted boolean", [(number, text, text is None)])
-        with settings(spark, {TABLE_PARTS_SETTING: str(parts)}):
-            output.publish(**stored.updated(changes))
-        expected[number] = text
+    stored = StoredTable(Output(spark, tmp_path), "notes", ["id"], initial, ranges="id")
+    stored.store_initial()
+    for batch, (number, text) in enumerate([(3, "a"), (2, None), (3, None), (4, "b"), (2, "c"), (4, "d")]):
+        stored.add(table(spark, "id int, text string, _deleted boolean", [(number, text, text is None)]), batch)
         assert rows_in(stored.read()) == bag(row for row in expected.items() if row[1])
-        assert rows_in(stored.around(changes)) == rows_in(stored.read().where(f"id % 2 = {number % 2}"))
+        commit(tmp_path, batch)
+        expected[number] = text
+    assert rows_in(stored.around(initial)) == bag([(-1, "initial"), (2, "c"), (-300, "initial")])
+    folders = {file.split("/")[-2] for file in stored.around(initial.where("id = 2")).inputFiles()}
+    assert folders == {"key_range=0", "batches=0-3", "batches=4-5"}
+    assert stored.around(initial.limit(0)).isEmpty()
 
 
 def test_a_scope_releases_only_the_tables_parked_inside_it(spark):

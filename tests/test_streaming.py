@@ -1,6 +1,7 @@
-"""Streams fed in several files, with a crash before a batch is published and one while its tables are moved."""
+"""Streams fed in several files, with a crash halfway through a batch's writes and one just before its commit."""
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -10,6 +11,7 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from anteroom import Output, Site
 from anteroom.functions.scores import nan_as_null
@@ -17,10 +19,11 @@ from anteroom.plans import decisions_sql, records_sql, sql_of, streams, streams_
 from anteroom.rules import KEY, SCORES
 from anteroom.scale.lineage import shared_folder
 from anteroom.sources import schemas
-from anteroom.sources.files import Files
+from anteroom.streaming import base
 from anteroom.streaming.commands import CommandStream
 from anteroom.streaming.intake import IntakeStream
 from anteroom.streaming.monitors import ModeratorSessions, RequestRates
+from anteroom.streaming.tables import RANGES_PER_FOLDER, finished_batches
 from anteroom.streaming.versions import EditStream
 from anteroom.streaming.votes import VoteStream
 from tests.support import arrow_table, assert_matches_sql, bag, content_types, rows_in, run_sql, table
@@ -65,21 +68,26 @@ def feed(source, target, arrivals: dict[str, list[str]], repeats: int = 5, files
 @pytest.mark.parametrize("query", ARRIVALS, ids=lambda query: query.__name__)
 def test_batch_boundaries_and_crashes_do_not_change_the_result(spark, hostile_folder, tmp_path, monkeypatch, query):
     folder, output = feed(hostile_folder, tmp_path / "site", ARRIVALS[query]), tmp_path / "output"
-    rename, crashes = Files.rename, ["crash before", "crash after"]
-
-    def unreliable_rename(files, source, target):
-        if target.endswith("run-000001") and "crash before" in crashes:
-            raise OSError(crashes.pop(0))
-        rename(files, source, target)
-        if crashes and "run-000001" in source + target and not files.exists(f"{target}/_moves.json"):
-            raise OSError(crashes.pop(0))
-
-    monkeypatch.setattr(Files, "rename", unreliable_rename)
-    for crash in ("crash before", "crash after"):
-        with pytest.raises(StreamingQueryException, match=crash):
+    append, write_all = Output.append, base.side_by_side
+
+    def append_half(target, name, rows, keys, *options):
+        is_second = name.endswith("batch=1")
+        append(target, name, rows.where(F.xxhash64(*keys) % 2 == 0) if is_second else rows, keys, *options)
+        if is_second:
+            raise OSError("crash")
+
+    def crash_before_the_commit(*writes):
+        write_all(*writes)
+        raise OSError("crash")
+
+    for crash in [(Output, "append", append_half), (base, "side_by_side", crash_before_the_commit)]:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+            patch.setattr(*crash)
             query(spark, folder, output, files_per_batch=1)
     assert_matches_sql(query(spark, folder, output, files_per_batch=1), sql_of(query), hostile_folder)
-    assert Output(spark, output).numbers() == [0, 1, 2]
+    assert finished_batches(Output(spark, output)) == 3
+    for written in output.rglob("batch=1"):
+        assert set(bag(pq.read_table(written).to_pylist()).values()) <= {1}
 
 
 def test_a_command_stream_calls_handlers_and_keeps_the_table_current(spark, hostile_folder, tmp_path):
@@ -128,34 +136,41 @@ def arrive(folder, name: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(schemas.SITE_TABLES[name], rows), folder / f"{name}.parquet" / f"{uuid4()}.parquet")
 
 
-def test_a_small_batch_touches_only_its_partitions_and_leaves_nothing_behind(spark, tmp_path, monkeypatch):
-    types = content_types(spark, Wiki={"kind": "versioned"})
-    versions = [("Wiki", 1024 * number, 0.0, 1.0, 1, "old") for number in range(8)]
+def test_a_scattered_batch_writes_only_its_rows_and_reads_only_their_ranges(spark, tmp_path):
+    types, folder_ids = content_types(spark, Wiki={"kind": "versioned"}), 1024 * RANGES_PER_FOLDER
+    versions = [("Wiki", folder_ids * folder + n, 0.0, 1.0, 1, "old") for folder in range(8) for n in range(500)]
     job = EditStream(table(spark, f"{schemas.HISTORY}, title string", versions), types, tmp_path / "output")
 
-    def edit(seq: int, number: int) -> None:
-        values = {"action": "new_version", "set_fields": ["title"], "title": f"edit {seq}", "ts": NOON}
-        arrive(tmp_path, "revision_edits", [{"seq": seq, "item_type": "Wiki", "id": number, **values}])
+    def edit(*edits: tuple[int, int, str]) -> None:
+        values = {"item_type": "Wiki", "set_fields": ["title"], "ts": NOON}
+        rows = [{"seq": seq, "id": n, "action": action, "title": f"edit {seq}", **values} for seq, n, action in edits]
+        arrive(tmp_path, "revision_edits", rows)
         job.catch_up(Site(spark, tmp_path).stream("revision_edits"))
 
-    edit(5, 0)
-    # Files of other partitions are spoilt on purpose, so that reading one would fail the batch.
-    others = {file: file.read_bytes() for file in tmp_path.glob("output/*/table_part=[3-7]/*.parquet")}
+    edit((5, 0, "new_version"))
+    # Files of other ranges are spoilt on purpose, so that reading one would fail the batch.
+    others = {file: file.read_bytes() for file in tmp_path.glob("output/*/initial/key_range=[5-7]/*.parquet")}
     for file in others:
         file.write_bytes(b"spoilt")
     shared = Path(urlparse(shared_folder(spark)).path)
-    parked_before, listings, numbers = set(shared.glob("anteroom-*")), [], Output.numbers
-    monkeypatch.setattr(Output, "numbers", lambda output: listings.append(output) or numbers(output))
-    edit(6, 2048)
-    assert len(others) >= 20 and len(listings) == 1 and set(shared.glob("anteroom-*")) == parked_before
+    parked_before, files_before = set(shared.glob("anteroom-*")), set(tmp_path.glob("output/**/*.parquet"))
+    scattered = [(10 + folder, folder_ids * folder, "new_version") for folder in range(1, 5)]
+    edit(*scattered, (4, 0, "new_version"), (20, 7, "delete_all"), (21, 8, "update"))
+
+    files, written = set(tmp_path.glob("output/**/*.parquet")), Counter()
+    for file in files - files_before:
+        written[file.relative_to(tmp_path).parts[1]] += pq.read_metadata(file).num_rows
+    assert written == dict.fromkeys(["history", "scores", "stage", "live"], 5) | {"progress": 6, "outcomes": 7}
+    assert len(others) == 12 and files_before <= files and set(shared.glob("anteroom-*")) == parked_before
 
-    edit(4, 0)
     for file, content in others.items():
         file.write_bytes(content)
-    assert rows_in(job.outcomes(), "seq", "outcome") == bag([(5, "applied"), (6, "applied"), (4, "late")])
-    live = spark.read.parquet(str(tmp_path / "output" / "live"))
-    assert rows_in(live.where("version > 1"), "id", "version", "title") == bag([(0, 2, "edit 5"), (2048, 2, "edit 6")])
-    assert live.count() == 8 and job.history().count() == 10
+    assert rows_in(job.outcomes().where("outcome <> 'applied'"), "seq", "outcome") == bag(
+        [(4, "late"), (21, "unknown_version")]
+    )
+    edited = [(n, 2, f"edit {seq}") for seq, n, _ in [(5, 0, None), *scattered]]
+    assert rows_in(job.live().where("version > 1"), "id", "version", "title") == bag(edited)
+    assert job.live().count() == 3999 and job.history().count() == 4004
 
 
 def test_changed_and_withdrawn_votes_move_a_score_back(spark, tmp_path):
@@ -194,7 +209,7 @@ def test_a_running_stream_picks_up_a_late_file_that_joins_two_sessions(spark, tm
         query.stop()
 
 
-def test_a_stream_refuses_an_output_that_is_ahead_of_its_checkpoint(spark, hostile_folder, tmp_path):
-    (tmp_path / "run-000007").mkdir()
-    with pytest.raises(StreamingQueryException, match="do not match"):
+def test_a_stream_refuses_an_output_whose_checkpoint_is_lost(spark, hostile_folder, tmp_path):
+    (tmp_path / "answers" / "changes" / "batch=0").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
         streams.stream_review_deadlines(spark, hostile_folder, tmp_path)
