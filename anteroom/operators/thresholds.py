@@ -47,11 +47,11 @@ def change_impact(rows: DataFrame, types: ContentTypes, factors: Sequence[Decima
     return per_type.selectExpr("item_type", "inline(tallies)")
 
 
-def spam_verdicts(commands: DataFrame) -> DataFrame:
-    """Per record, ``is_spam`` by the last command that said so or the opposite, whether or not it applied."""
+def spam_verdicts(commands: DataFrame, *per: str) -> DataFrame:
+    """Per record and any further columns, ``is_spam`` by the last command that said so or not, even a refused one."""
     return (
         commands.where("command IN ('isspam', 'isham', 'approve')")
-        .groupBy(KEY)
+        .groupBy(*KEY, *per)
         .agg(F.expr("max_by(command = 'isspam', seq) AS is_spam"))
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anteroom.jobs import erasure
 from anteroom.jobs.records import store_records
 from anteroom.operators import authors, threads
 from anteroom.operators.decisions import decide_for_authors, delete_records
@@ -33,6 +34,15 @@ def ban_spam_authors(spark: SparkSession, folder: str, output: str | None = None
     return store_records(shaped_like(decided, records), output, banned=banned).read("banned")
 
 
+def erase_accounts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Erase the records, versions and votes of authors who mostly post spam and store the rest; a receipt for each."""
+    site = Site(spark, folder)
+    records, history, votes = map(site.table, ("submissions", "revisions", "user_votes"))
+    closed = authors.spam_authors(records, site.types).selectExpr("author_id AS user_id")
+    details = {name: site.table(name) for name in ("review_details", "listing_details")}
+    return erasure.erase_accounts(closed, records, history, details, votes, site.types, output).read("receipts")
+
+
 def spam_author_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Authors of spam, grouped into rings by the addresses that they share."""
     site = Site(spark, folder)

@@ -81,3 +81,24 @@ removed AS (
     FROM removed JOIN others reply ON reply.item_type = removed.item_type AND reply.parent_id = removed.id)
 FROM removed
 """
+
+ERASE_ACCOUNTS = f"""
+WITH {HEADS},
+closed AS (SELECT DISTINCT author_id AS account FROM ({BAN_SPAM_AUTHORS})),
+details AS (
+    SELECT author_id
+    FROM (FROM review_details UNION ALL BY NAME FROM listing_details) JOIN revisions USING (item_type, id, version)),
+lives AS (
+    SELECT author_id, EXISTS (
+        FROM history h ANTI JOIN closed ON h.author_id = account
+        WHERE h.item_type = heads.item_type AND h.id = heads.id AND h.state = 'approved') AS survives
+    FROM heads WHERE store = 'live')
+SELECT account AS user_id,
+       (SELECT count(*) FROM submissions WHERE author_id = account) AS submissions_removed,
+       (SELECT count(*) FROM revisions WHERE author_id = account) AS versions_removed,
+       (SELECT count(*) FROM details WHERE author_id = account) AS details_removed,
+       (SELECT count(DISTINCT vote_id) FROM user_votes v WHERE v.user_id = account) AS votes_removed,
+       (SELECT count(*) FROM lives WHERE author_id = account AND survives) AS live_fell_back,
+       (SELECT count(*) FROM lives WHERE author_id = account AND NOT survives) AS live_withdrawn
+FROM closed
+"""

@@ -1,9 +1,11 @@
-"""Measuring scores and thresholds, exactly or by sketches and samples."""
+"""Measuring scores, verdicts and thresholds, exactly or by sketches and samples, and changing thresholds."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anteroom.operators import estimates, thresholds
+from anteroom.jobs import migration
+from anteroom.operators import agreement, estimates, thresholds
 from anteroom.operators.tables import labelled, union_of
+from anteroom.rules import SCORES, THRESHOLDS, VERSION_KEY
 from anteroom.sources.site import Site
 
 _SCORED_TABLES = ("submissions", "revisions")
@@ -16,6 +18,23 @@ def threshold_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     return labelled("source", impact)
 
 
+def migrate_thresholds(spark: SparkSession, folder: str, output: str | None = None, factor: float = 2.0) -> DataFrame:
+    """Double all thresholds, and the scores that decisions set to them; every row's state before and after."""
+    site = Site(spark, folder)
+    records, history = map(site.table, _SCORED_TABLES)
+    old = migration.thresholds_in_force(site.types, records, history)
+    new = old.withColumns({name: old[name] * factor for name in THRESHOLDS})
+    run = migration.migrate_thresholds(records, history, site.types, new, output)
+    states = labelled("source", {"submissions": run.read("record_states"), "revisions": run.read("version_states")})
+    return states.select("source", *VERSION_KEY, *SCORES, "old_state", "new_state", "was_live", "is_live")
+
+
+def moderator_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type and overall, how far moderators agree beyond chance on which submissions are spam."""
+    site = Site(spark, folder)
+    return agreement.spam_agreement(site.table("submissions"), site.table("commands"))
+
+
 def spam_threshold_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per type and month, precision and recall of the stored spam scores against moderators' verdicts."""
     site = Site(spark, folder)

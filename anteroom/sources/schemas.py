@@ -15,6 +15,7 @@ HISTORY = f"{RECORDS}, version bigint"
 
 CONTENT_TYPES = """item_type string, menu_order int, parent_type string, kind string,
     moderation_threshold double, spam_threshold double, has_handler boolean"""
+THRESHOLDS = "item_type string, spam_threshold double, moderation_threshold double"
 SEARCHES = "search_id bigint, item_type string, state string, page int"
 COMMANDS = f"seq bigint, {KEYS}, expected_state string, command string"
 EDITS = f"""seq bigint, ts timestamp_ntz, {KEYS}, action string, version bigint, author_id bigint,
