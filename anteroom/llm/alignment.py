@@ -1,46 +1,112 @@
-"""Local alignment of two word sequences within a band around one diagonal (Smith and Waterman)."""
+"""Local alignment of two word sequences (Smith and Waterman) within bands, chained across larger gaps."""
 
 from typing import NamedTuple
 
 import numpy as np
 
-_MATCH, _MISS = 2, -1
+MATCH, _MISS = 2, -1
+_BANDS_PER_TILE = 3
+_SURE_WORDS = 7
 
 
 class Alignment(NamedTuple):
-    """The score, and the ascending positions of the text's words that equal their partner in the pattern."""
+    """The score, and the ascending pairs of equal words, each as an offset in the pattern and a place in the text."""
 
     score: int
-    positions: list[int]
+    pairs: np.ndarray
 
 
-def align_in_band(pattern: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> Alignment:
+def align_in_band(pattern: np.ndarray, text: np.ndarray, diagonal: int, band: int, anchored: bool = False) -> Alignment:
     """The best alignment that keeps each ``pattern[i]`` within ``band`` words of ``text[diagonal + i]``.
 
-    An equal word scores 2; a changed, added or missing one costs 1. Time and memory grow with the pattern and the
-    band, and not with the text.
+    An equal word scores 2; a changed, added or missing one costs 1. An ``anchored`` one begins where the pattern and
+    the diagonal do. Time and memory grow with the pattern and the band, and not with the text.
     """
     width = 2 * band + 1
     places = diagonal - band + np.add.outer(np.arange(len(pattern)), np.arange(width))
     equal = (text.take(places, mode="clip") == pattern[:, None]) & (places >= 0) & (places < len(text))
-    gains = np.where(equal, _MATCH, _MISS)
+    gains = np.where(equal, MATCH, _MISS)
 
-    # Columns are diagonals. The first row and the last column stay 0, as the edges of the band.
+    # Columns are diagonals, and the last one stays 0 as the edge of the band. No fresh start can catch up a head start.
     scores = np.zeros((len(pattern) + 1, width + 1), np.int64)
-    slope = _MISS * np.arange(width)
+    slope, head_start = _MISS * np.arange(width), anchored * (MATCH - _MISS) * (len(pattern) + width)
+    scores[0, band:-1] = np.maximum(head_start + slope[: band + 1], 0)
     for row, gain in enumerate(gains):
         best = np.maximum(np.maximum(scores[row, :-1] + gain, scores[row, 1:] + _MISS), 0)
         scores[row + 1, :-1] = np.maximum.accumulate(best - slope) + slope
 
     row, column = np.unravel_index(scores.argmax(), scores.shape)
-    score, positions = int(scores[row, column]), []
-    while here := scores[row, column]:
+    score, pairs = int(scores[row, column]) - head_start, []
+    while row and (here := scores[row, column]):
         if here == scores[row - 1, column] + gains[row - 1, column]:
             row -= 1
             if equal[row, column]:
-                positions.append(int(places[row, column]))
+                pairs.append((row, places[row, column]))
         elif here == scores[row - 1, column + 1] + _MISS:
             row, column = row - 1, column + 1
         else:
             column -= 1
-    return Alignment(score, positions[::-1])
+    return Alignment(score, np.array(pairs[::-1], np.int64).reshape(-1, 2))
+
+
+def align_chain(
+    pattern: np.ndarray, text: np.ndarray, anchors: np.ndarray, seed: np.ndarray, band: int, max_gap: int
+) -> Alignment:
+    """Grow an alignment both ways from the pair ``seed``, and return its best-scoring stretch.
+
+    The band follows the alignment as it drifts. Where it loses track, the chain goes on at one of the ``anchors``,
+    which are pairs of equal words, at most ``max_gap`` words ahead in both sequences.
+    """
+    (offset, position), last = seed, seed - 1
+    before = _onwards(pattern[:offset][::-1], text[:position][::-1], last - anchors, band, max_gap)
+    after = _onwards(pattern[offset:], text[position:], anchors - seed, band, max_gap)
+    pairs = np.concatenate([last - before[::-1], seed + after])
+
+    totals = np.cumsum(_gains(pairs, pairs[0]))
+    end = (totals - np.minimum.accumulate(totals)).argmax()
+    start = end - totals[end::-1].argmin()
+    return Alignment(int(totals[end] - totals[start]) + MATCH, pairs[start : end + 1])
+
+
+def _onwards(pattern: np.ndarray, text: np.ndarray, anchors: np.ndarray, band: int, max_gap: int) -> np.ndarray:
+    """Pairs from the start of both sequences on, until their score has fallen ``max_gap`` below its best.
+
+    Where the band gives out, the nearest anchor is taken, and one amid other equal words before any that stands alone.
+    """
+    pieces, done, slack = [_followed(pattern, text, band)], np.zeros(2, np.int64), max_gap
+    while True:
+        if len(pieces[-1]):
+            slack = min(slack + _gains(pieces[-1], done).sum(), max_gap)
+            done = pieces[-1][-1] + 1
+        ahead = anchors[((anchors >= done) & (anchors <= done + slack)).all(axis=1)]
+        if not len(ahead):
+            return np.concatenate(pieces)
+        around = ahead[:, :, None] + np.arange(-_SURE_WORDS, 2 * _SURE_WORDS)
+        n_equal = (pattern.take(around[:, 0], mode="wrap") == text.take(around[:, 1], mode="wrap")).sum(axis=1)
+        anchor = ahead[np.lexsort([(ahead - done).max(axis=1), n_equal < _SURE_WORDS])[0]]
+        lead_in = _followed(pattern[done[0] : anchor[0]][::-1], text[done[1] : anchor[1]][::-1], band)
+        lead_out = _followed(pattern[anchor[0] :], text[anchor[1] :], band)
+        pieces.append(np.concatenate([anchor - 1 - lead_in[::-1], anchor + lead_out]))
+
+
+def _gains(pairs: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """What each pair adds to the score, less the cost of the gap before it."""
+    return MATCH + _MISS * (np.diff(pairs, axis=0, prepend=[start - 1]).max(axis=1) - 1)
+
+
+def _followed(pattern: np.ndarray, text: np.ndarray, band: int) -> np.ndarray:
+    """Pairs from the start of both sequences on: runs of equal words, bridged by banded tiles while those gain."""
+    pieces, done, tile = [], np.zeros(2, np.int64), _BANDS_PER_TILE * (band + 1)
+    while True:
+        run = _equal_run(pattern[done[0] :], text[done[1] :])
+        pieces.append(done + np.arange(run)[:, None])
+        done = done + run
+        wanted, given = pattern[done[0] :][:tile], text[done[1] :][: tile + band]
+        if not len(wanted) or not len(given) or not len(bridge := align_in_band(wanted, given, 0, band, True).pairs):
+            return np.concatenate(pieces)
+        pieces.append(done + bridge)
+        done = pieces[-1][-1] + 1
+
+
+def _equal_run(left: np.ndarray, right: np.ndarray) -> int:
+    return int(np.append(left[: len(right)] == right[: len(left)], False).argmin())

@@ -1,5 +1,10 @@
-"""The wording of common public licences and of the notices that name them."""
+"""The wording of common public licences and of the notices that name them.
 
+The long licences lie in ``license_texts``, one file per SPDX identifier, as their stewards publish them. They are
+patterns to search for, and say nothing about the terms of this library.
+"""
+
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -11,7 +16,7 @@ class Template(NamedTuple):
     key_words: str = ""
 
 
-# How one-line notices usually begin.
+# How one-line notices usually begin. Without such words, a name is a mere mention.
 _LEADS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
 
 # SPDX identifier, usual name, and the words of that name that identify the licence.
@@ -34,6 +39,7 @@ _NAMES = [
     ("LGPL-3.0", "the GNU Lesser General Public License, version 3", "Lesser 3"),
     ("MIT", "the MIT License", "MIT"),
     ("MPL-2.0", "the Mozilla Public License, version 2.0", "Mozilla 2"),
+    ("Unlicense", "the Unlicense", "Unlicense"),
 ]
 
 # The licences' own texts, or the headers that they ask for, as their stewards publish them.
@@ -62,7 +68,8 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
 without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public
-License for more details."""
+License for more details. You should have received a copy of the GNU {name} Public License along with this program.
+If not, see https://www.gnu.org/licenses/."""
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
@@ -97,6 +104,9 @@ THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN A
 ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more
 information, please refer to https://unlicense.org/"""
 
+_SPDX_TAG = "SPDX-License-Identifier:"
+_FULL_TEXTS = sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name)
+
 TEMPLATES = (
     Template("AGPL-3.0", _GNU.format(name="Affero General", version="3"), "Affero 3"),
     Template("Apache-2.0", _APACHE, "Apache 2"),
@@ -111,5 +121,7 @@ TEMPLATES = (
     Template("MIT", _MIT),
     Template("MPL-2.0", _MPL, "Mozilla 2"),
     Template("Unlicense", _UNLICENSE),
-    *(Template(name, f"{lead} {title}.", key_words) for name, title, key_words in _NAMES for lead in _LEADS),
+    *(Template(file.name.removesuffix(".txt"), file.read_text("utf-8").strip()) for file in _FULL_TEXTS),
+    *(Template(name, f"{lead} {title}.", f"{lead} {words}") for name, title, words in _NAMES for lead in _LEADS),
+    *(Template(name, f"{_SPDX_TAG} {name}", f"{_SPDX_TAG} {name}") for name, _, _ in _NAMES),
 )

@@ -6,9 +6,9 @@ scan is one pass over the corpus, without a shuffle.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import repeat
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.llm.alignment import align_in_band
-from anteroom.llm.arrays import per_document, sliding
+from anteroom.llm.alignment import MATCH, align_chain
+from anteroom.llm.arrays import count_off, per_document, sliding
 from anteroom.llm.corpus import document_key, stored_result
 from anteroom.llm.license_templates import TEMPLATES, Template
 
@@ -26,6 +26,7 @@ MAX_TEMPLATE_WORDS = 1_000_000
 _WORD = re.compile(r"[^\W_]+")
 _GRAM_WORDS = 3
 _WINNOWING_GRAMS = 4
+_FINGERPRINTS_PER_HIT = 40
 _UNKNOWN = 0
 _MATCHES = pa.list_(
     pa.struct({"license": pa.string(), "start": pa.int64(), "end": pa.int64(), "coverage": pa.float64()})
@@ -34,20 +35,27 @@ _MATCHES = pa.list_(
 
 @stored_result
 def find_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.7, band: int = 16
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_coverage: float = 0.7,
+    band: int = 16,
+    max_gap: int = 500,
 ) -> DataFrame:
     """For each row its key, ``doc_id``, sorted ``licenses``, and ``matches`` in the order of the text.
 
     A match has the ``license``, its ``start`` and exclusive ``end`` in code points, and its ``coverage``: the share
     of the template's words that were found in order, which is at least ``min_coverage``. Case and punctuation are
-    ignored, and words may drift by ``band`` places. Six unchanged words in a row, or the whole of a shorter template,
-    are sure to be noticed. Of overlapping matches, the best aligned one is kept, then the more complete one, then
-    the first in the text and in the alphabet. A null or empty text has no matches. Each row gets a result, also if it
-    is repeated or its id is null, so an empty table gives none. Texts are read whole, and other columns are ignored.
+    ignored. A template is aligned wherever one in 40 of its fingerprints, and at least one, lie within ``band`` words
+    of their places. The alignment bridges up to ``max_gap`` added or missing words, if what follows is worth them.
+
+    Of overlapping matches, the best aligned one is kept, so a licence that another one mentions is not reported. Ties
+    go to the more complete one, then to the first in the text and in the alphabet. A null or empty text has no
+    matches. Each row gets a result, also if it is repeated or its id is null, so an empty table gives none. Texts are
+    read whole, and other columns are ignored.
 
     Each template needs three words, and all together may have ``MAX_TEMPLATE_WORDS``.
     """
-    matches = per_document(_TemplateIndex(templates, min_coverage, band).scan, _MATCHES)
+    matches = per_document(TemplateIndex(templates, min_coverage, band, max_gap).scan, _MATCHES)
     found = docs.select(*document_key(), "doc_id", matches("text").alias("matches"))
     return found.withColumn("licenses", F.sort_array(F.array_distinct("matches.license")))
 
@@ -62,6 +70,7 @@ class _Pattern(NamedTuple):
     license: str
     words: np.ndarray
     key_words: frozenset[int]
+    least_hits: int
 
 
 class _Match(NamedTuple):
@@ -72,34 +81,37 @@ class _Match(NamedTuple):
     license: str
 
 
-class _TemplateIndex:
+class TemplateIndex:
     """The templates as sequences of word numbers, and for each fingerprint the templates and places that have it."""
 
-    def __init__(self, templates: Sequence[Template], min_coverage: float, band: int):
+    def __init__(self, templates: Sequence[Template], min_coverage: float, band: int, max_gap: int):
         wordings = [_words(template.text) for template in templates]
         if not wordings or min(map(len, wordings)) < _GRAM_WORDS or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"give templates of {_GRAM_WORDS} words or more, and {MAX_TEMPLATE_WORDS} at most in all")
-        self._min_coverage, self._band = min_coverage, band
+        self._min_coverage, self._band, self._max_gap = min_coverage, band, max_gap
         self._numbers = {word: number for number, word in enumerate(sorted(set().union(*wordings)), _UNKNOWN + 1)}
-        self._patterns = [
-            _Pattern(template.license, self._encode(template.text), frozenset(self._encode(template.key_words)))
-            for template in templates
-        ]
-        self._postings = defaultdict(list)
-        for number, pattern in enumerate(self._patterns):
-            grams = sliding(pattern.words, _GRAM_WORDS)
+        self._patterns, postings = [], []
+        for number, template in enumerate(sorted(templates, key=lambda template: -len(template.text))):
+            words, key_words = self._encode(template.text), frozenset(self._encode(template.key_words).tolist())
+            grams = sliding(words, _GRAM_WORDS)
             # One changed word spoils a large part of a short notice, so those keep more of their fingerprints.
-            for offset in winnow(grams, min(_WINNOWING_GRAMS, 1 + len(grams) // 12)):
-                self._postings[int(grams[offset])].append((number, int(offset)))
-        self._fingerprints = np.array(sorted(self._postings))
+            offsets = winnow(grams, min(_WINNOWING_GRAMS, 1 + len(grams) // 12))
+            postings += zip(grams[offsets].tolist(), repeat(number), offsets.tolist())
+            least_hits = ceil(len(offsets) / _FINGERPRINTS_PER_HIT)
+            self._patterns.append(_Pattern(template.license, words, key_words, least_hits))
+        fingerprints, self._templates, self._offsets = np.array(sorted(postings)).T
+        self._fingerprints, self._starts, self._counts = np.unique(fingerprints, return_index=True, return_counts=True)
+        self._least_hits = np.array([pattern.least_hits for pattern in self._patterns])
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
+        """The ``matches`` of one text."""
         words = self._encode(text or "")
-        matches = [
-            match
-            for number, diagonals in self._candidates(words).items()
-            for match in self._align(self._patterns[number], words.copy(), diagonals)
-        ]
+        matches, best_scores = [], np.zeros(len(words), np.int64)
+        for pattern, hits in self._candidates(words):
+            # Longer templates come first, and where one of them has scored more than this one can, it has won.
+            for match in self._align(pattern, words, hits[best_scores[hits[:, 1]] <= MATCH * len(pattern.words)]):
+                matches.append(match)
+                best_scores[match.first : match.last + 1] = best_scores[match.first : match.last + 1].clip(match.score)
         if not matches:
             return []
         spans, taken, chosen = [word.span() for word in _WORD.finditer(text)], np.zeros(len(words), bool), []
@@ -112,29 +124,48 @@ class _TemplateIndex:
     def _encode(self, text: str) -> np.ndarray:
         return np.fromiter(map(self._numbers.get, _words(text), repeat(_UNKNOWN)), np.int64)
 
-    def _candidates(self, words: np.ndarray) -> dict[int, dict[int, list[int]]]:
-        """For each template that is hit, the positions of the hits by the position where the template would start."""
+    def _candidates(self, words: np.ndarray) -> Iterator[tuple[_Pattern, np.ndarray]]:
+        """Each template with enough hits, and those as pairs of an offset in it and a position, in the text's order."""
         grams = sliding(words, _GRAM_WORDS)
-        nearest = self._fingerprints.take(np.searchsorted(self._fingerprints, grams), mode="clip")
-        hits = defaultdict(lambda: defaultdict(list))
-        for position in np.flatnonzero(nearest == grams).tolist():
-            for number, offset in self._postings[int(grams[position])]:
-                hits[number][position - offset].append(position)
-        return hits
-
-    def _align(self, pattern: _Pattern, words: np.ndarray, diagonals: dict[int, list[int]]) -> Iterator[_Match]:
-        """Align at the starts with most hits first. Matched words are blanked, so each copy is found once."""
-        needed = self._min_coverage * len(pattern.words)
-        for diagonal, hits in sorted(diagonals.items(), key=lambda item: -len(item[1])):
-            nearby = words[max(diagonal - self._band, 0) : diagonal + len(pattern.words) + self._band]
-            while words[hits].any() and np.count_nonzero(nearby) >= needed and pattern.key_words <= set(nearby):
-                score, positions = align_in_band(pattern.words, words, diagonal, self._band)
-                if len(positions) < needed:
-                    break
-                if pattern.key_words <= set(words[positions]):
-                    coverage = len(positions) / len(pattern.words)
-                    yield _Match(score, coverage, positions[0], positions[-1], pattern.license)
-                words[positions] = _UNKNOWN
+        entries = np.searchsorted(self._fingerprints, grams)
+        positions = np.flatnonzero(self._fingerprints.take(entries, mode="clip") == grams)
+        if not len(positions):
+            return
+        owners, nth = count_off(self._counts[entries[positions]])
+        postings = self._starts[entries[positions[owners]]] + nth
+        templates, hits = self._templates[postings], np.stack([self._offsets[postings], positions[owners]], axis=1)
+        for number in np.flatnonzero(np.bincount(templates, minlength=len(self._patterns)) >= self._least_hits):
+            if len(words) >= self._min_coverage * len(self._patterns[number].words):
+                yield self._patterns[number], hits[templates == number]
+
+    def _align(self, pattern: _Pattern, words: np.ndarray, hits: np.ndarray) -> Iterator[_Match]:
+        """Align at the starts with most hits first, and skip the hits that an alignment has passed through."""
+        length, needed = len(pattern.words), self._min_coverage * len(pattern.words)
+        positions, passed = hits[:, 1].copy(), np.zeros(len(words), bool)
+        for seed in self._seeds(hits, pattern.least_hits) if len(hits) else ():
+            if passed[seed[1]]:
+                continue
+            start = seed[1] - seed[0]
+            # Any wider, and the gaps would cost more than all the words can score.
+            low, high = max(start - MATCH * length, 0), start + (MATCH + 1) * length
+            nearby = words[low:high]
+            if np.count_nonzero(nearby) < needed or not pattern.key_words.issubset(nearby.tolist()):
+                continue
+            anchors = hits[slice(*np.searchsorted(positions, [low, high]))] - (0, low)
+            score, pairs = align_chain(pattern.words, nearby, anchors, seed - (0, low), self._band, self._max_gap)
+            matched = pairs[:, 1] + low
+            passed[matched[0] : matched[-1] + 1] = True
+            if len(matched) >= needed and pattern.key_words.issubset(words[matched].tolist()):
+                yield _Match(score, len(matched) / length, int(matched[0]), int(matched[-1]), pattern.license)
+
+    def _seeds(self, hits: np.ndarray, least_hits: int) -> np.ndarray:
+        """The middle hit of each start that has enough hits within a band of it, best supported first."""
+        starts = hits[:, 1] - hits[:, 0]
+        order = np.argsort(starts, kind="stable")
+        values, firsts, counts = np.unique(starts[order], return_index=True, return_counts=True)
+        lows, highs = np.searchsorted(starts[order], [values - self._band, values + self._band + 1])
+        ranking = np.argsort(-counts, kind="stable")
+        return hits[order[(firsts + counts // 2)[ranking[(highs - lows)[ranking] >= least_hits]]]]
 
 
 def _words(text: str) -> list[str]:

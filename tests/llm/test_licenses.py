@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import numpy as np
@@ -7,7 +8,7 @@ from anteroom import Site
 from anteroom.llm import queries
 from anteroom.llm.alignment import align_in_band
 from anteroom.llm.license_templates import TEMPLATES, Template
-from anteroom.llm.licenses import find_licenses, winnow
+from anteroom.llm.licenses import TemplateIndex, find_licenses, winnow
 from tests.llm.support import documents, prose
 from tests.support import bag, rows_in
 
@@ -19,6 +20,13 @@ NOTICES = {
     "Released under the MIT License": "MIT",
 }
 
+INDEX = TemplateIndex(TEMPLATES, min_coverage=0.7, band=16, max_gap=500)
+MIT = next(template.text for template in TEMPLATES if template.license == "MIT")
+
+
+def last_word_end(text: str) -> int:
+    return len(re.sub(r"\W+$", "", text))
+
 
 def test_a_banded_alignment_scores_as_the_whole_table_does_within_the_band():
     random = Random(1)
@@ -29,10 +37,9 @@ def test_a_banded_alignment_scores_as_the_whole_table_does_within_the_band():
             for j in range(max(diagonal + i - band, 0), min(diagonal + i + band + 1, len(text))):
                 paired = best.get((i - 1, j - 1), 0) + (2 if text[j] == wanted else -1)
                 best[i, j] = max(0, paired, best.get((i - 1, j), 0) - 1, best.get((i, j - 1), 0) - 1)
-        score, positions = align_in_band(np.array(pattern), np.array(text), diagonal, band)
-        assert score == max(best.values(), default=0) <= 2 * len(positions)
-        remaining = iter(pattern)
-        assert all(text[position] in remaining for position in positions)
+        score, pairs = align_in_band(np.array(pattern), np.array(text), diagonal, band)
+        assert score == max(best.values(), default=0) <= 2 * len(pairs)
+        assert all(pattern[i] == text[j] for i, j in pairs) and (np.diff(pairs, axis=0) > 0).all()
 
 
 def test_winnowing_keeps_the_lowest_hash_of_every_window_and_no_other():
@@ -42,7 +49,7 @@ def test_winnowing_keeps_the_lowest_hash_of_every_window_and_no_other():
 
 def test_every_template_is_told_from_all_others(spark):
     docs = documents(spark, [(n, f"🙂 header\n{template.text.upper()}\nbody") for n, template in enumerate(TEMPLATES)])
-    expected = [(n, [(t.license, 9, 9 + len(t.text.rstrip("./")), 1.0)]) for n, t in enumerate(TEMPLATES)]
+    expected = [(n, [(t.license, 9, 9 + last_word_end(t.text), 1.0)]) for n, t in enumerate(TEMPLATES)]
     assert rows_in(find_licenses(docs), "doc_id", "matches") == bag(expected)
 
 
@@ -65,11 +72,10 @@ def test_a_span_reaches_the_last_word_and_a_shortened_licence_is_not_complete(sp
 
 
 def test_reworded_texts_match_and_odd_rows_have_their_stated_results(spark):
-    mit = next(template.text for template in TEMPLATES if template.license == "MIT")
-    reworded = mit.replace("any person", "every natural or legal person").replace("sublicense,", "")
+    reworded = MIT.replace("any person", "every natural or legal person").replace("sublicense,", "")
     rows = [
         (1, reworded.replace("\n", "\n * ")),
-        (2, mit[:300]),
+        (2, MIT[:300]),
         (3, "Released under the Beerware License. Licensed under the GNU General Public License, version 7."),
         *[(None, "All rights reserved. " * 500)] * 2,
         (4, f"{prose(4, 100_000)} Released under the MIT License. Licensed under CC BY-SA 4.0"),
@@ -96,3 +102,49 @@ def test_no_rows_give_no_rows_and_tiny_templates_are_refused(spark):
     assert find_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="3 words"):
         find_licenses(documents(spark, []), [Template("MIT", "MIT")])
+
+
+def test_whole_licences_in_a_row_give_only_themselves():
+    whole = [template for template in TEMPLATES if len(template.text) > 5000]
+    text = "\n\n".join(template.text for template in whole)
+    starts = [text.index(template.text) for template in whole]
+    assert INDEX.scan(text) == [(t.license, at, at + last_word_end(t.text), 1.0) for t, at in zip(whole, starts)]
+    assert {"Apache-2.0", "CC0-1.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= {template.license for template in whole}
+
+
+@pytest.mark.parametrize("added", [16, 17, 40, 90])
+def test_a_long_insertion_is_bridged(added):
+    words = MIT.split()
+    text = " ".join([*words[:80], prose(1, added), *words[80:]])
+    assert INDEX.scan(text) == [("MIT", 0, last_word_end(text), 1.0)]
+
+
+def test_tags_count_but_bare_names_do_not_and_ties_go_by_the_alphabet():
+    assert INDEX.scan("// SPDX-License-Identifier: MIT\nint x;") == [("MIT", 3, 31, 1.0)]
+    assert [match[0] for match in INDEX.scan("# SPDX-License-Identifier: LGPL-2.1-or-later")] == ["LGPL-2.1"]
+    assert INDEX.scan("We discussed the GNU General Public License, version 2, at length.") == []
+    twins = TemplateIndex([Template(name, "free for all to use") for name in "ba"], 0.7, 16, 500)
+    assert twins.scan("Free for all to use") == [("a", 0, 19, 1.0)]
+
+
+def test_the_index_finds_what_aligning_every_template_everywhere_finds():
+    random = Random(3)
+    wordings = {name: prose(name, length, 300).split() for name, length in zip("abcd", (30, 60, 120, 200))}
+    index = TemplateIndex([Template(name, " ".join(words)) for name, words in wordings.items()], 0.7, 8, 100)
+
+    def numbers(words: list[str]) -> np.ndarray:
+        return np.array([int(word[1:]) for word in words])
+
+    for case in range(60):
+        words = list(random.choice([*wordings.values()]))
+        for _ in range(len(words) // 20):
+            at, size = random.randrange(len(words)), random.choice([1, 1, 1, 3, 12, 25])
+            words[at : at + random.choice([0, 1, size])] = prose(random.random(), random.choice([0, size]), 300).split()
+        words = [*prose(case, 40, 300).split(), *words, *prose(-case, 40, 300).split()]
+        matched = {
+            name: len(align_in_band(numbers(wording), numbers(words), 0, len(words)).pairs)
+            for name, wording in wordings.items()
+        }
+        found = {name: coverage * len(wordings[name]) for name, _, _, coverage in index.scan(" ".join(words))}
+        # Up to five words between two wide gaps need not hold a fingerprint.
+        assert found == pytest.approx({name: n for name, n in matched.items() if n >= 0.7 * len(wordings[name])}, abs=5)
