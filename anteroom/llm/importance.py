@@ -20,7 +20,6 @@ def resample_by_importance(
     target: DataFrame,
     share: float = 0.75,
     buckets: int = 2**18,
-    example_ngrams: int = 512,
     seed: int = 0,
     prior: float = 10.0,
 ) -> DataFrame:
@@ -30,8 +29,7 @@ def resample_by_importance(
     over all documents. The target's model departs from the raw one only in buckets that it has, or should have, about
     ``prior`` times or more, so that a small target is not learned by heart. Each row gets its key, ``doc_id`` and:
 
-    - ``n_ngrams``, and ``log_ratio``, the log of how much likelier its whole text is under the target's model.
-    - ``log_weight``: that ratio, scaled down to ``example_ngrams`` for longer texts so that length alone wins nothing.
+    - ``n_ngrams``, and ``log_weight``, the log of how much likelier its whole text is under the target's model.
     - ``rank`` by the log weight plus Gumbel noise, from 1, and ``selected`` for the first ``round(share * rows)``.
 
     The noise is a hash of the document and the ``seed``, so rows that repeat a document get adjacent ranks. Texts
@@ -41,8 +39,8 @@ def resample_by_importance(
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
-    if min(buckets, example_ngrams, prior) <= 0:
-        raise ValueError("buckets, example_ngrams and prior must be positive")
+    if min(buckets, prior) <= 0:
+        raise ValueError("buckets and prior must be positive")
 
     def features(words: np.ndarray) -> np.ndarray:
         return np.concatenate([words, sliding(words, 2)]) % buckets
@@ -52,12 +50,11 @@ def resample_by_importance(
     total = per_document(lambda words: log_ratios[features(words)].sum() if len(words) else None, pa.float64())
     scored, (n_rows,) = parked_and_counted(
         docs.select(*document_key(), "doc_id", word_hashes("text").alias("words")).select(
-            *KEY, "doc_id", F.expr("greatest(2L * size(words) - 1, 0) AS n_ngrams"), total("words").alias("log_ratio")
+            *KEY, "doc_id", F.expr("greatest(2L * size(words) - 1, 0) AS n_ngrams"), total("words").alias("log_weight")
         ),
         "true",
     )
-    weighted = scored.withColumn("log_weight", F.expr(f"log_ratio / greatest(n_ngrams / {example_ngrams}, 1)"))
-    return _gumbel_top_k(weighted, n_rows, round(share * n_rows), seed)
+    return _gumbel_top_k(scored, n_rows, round(share * n_rows), seed)
 
 
 def _log_ratios(in_target: np.ndarray, in_docs: np.ndarray, prior: float) -> np.ndarray:

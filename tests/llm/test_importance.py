@@ -4,8 +4,10 @@ from math import log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from anteroom import Site
+from anteroom.llm.corpus import KEY, uniform
 from anteroom.llm.importance import resample_by_importance
 from anteroom.llm.labelled import trusted_documents
 from tests.llm.support import documents, prose
@@ -24,8 +26,7 @@ def test_ratios_equal_those_of_plain_counts(spark):
     in_target = {gram: mass / sum(lifted.values()) for gram, mass in lifted.items()}
     found = resample_by_importance(documents(spark, [*enumerate(texts)]), documents(spark, [(1, trusted)]), 1, buckets)
     for row in found.collect():
-        assert row.log_ratio == pytest.approx(sum(log(in_target[g] / in_raw[g]) for g in ngrams(texts[row.doc_id])))
-        assert row.log_weight == pytest.approx(row.log_ratio * 512 / row.n_ngrams)
+        assert row.log_weight == pytest.approx(sum(log(in_target[g] / in_raw[g]) for g in ngrams(texts[row.doc_id])))
 
 
 def test_odds_of_selection_follow_the_weights(spark, either_path):
@@ -54,7 +55,7 @@ def test_rare_words_that_a_small_target_lacks_count_far_less_than_common_ones(sp
     assert weights[100] < 0 < weights[200] < weights[50]
 
 
-@pytest.mark.parametrize("option", [{"share": 1.1}, {"buckets": 0}, {"example_ngrams": 0}, {"prior": 0}])
+@pytest.mark.parametrize("option", [{"share": 1.1}, {"buckets": 0}, {"prior": 0}])
 def test_senseless_options_are_refused(spark, option):
     with pytest.raises(ValueError):
         resample_by_importance(documents(spark, []), documents(spark, []), **option)
@@ -68,3 +69,11 @@ def test_odd_rows_and_empty_tables_have_their_stated_results(spark):
     )
     assert rows_in(found.where("n_ngrams = 0"), "rank") == bag([(4,), (5,)])
     assert resample_by_importance(docs.limit(0), docs).isEmpty()
+
+
+def test_the_selection_is_the_exact_top_of_the_weights_plus_their_noise(spark):
+    docs = documents(spark, [(n, prose(n, 1 + 7 * n % 600, 30)) for n in range(300)])
+    found = resample_by_importance(docs, documents(spark, [(1, prose("target", 5000, 29))]), share=0.2, seed=7)
+    rows = found.withColumn("draw", uniform(F.lit("importance 7"), *KEY)).collect()
+    rows.sort(key=lambda row: log(-log(row.draw)) - row.log_weight)
+    assert [(row.rank, row.selected) for row in rows] == [(rank, rank <= 60) for rank in range(1, 301)]
