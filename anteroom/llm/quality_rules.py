@@ -15,13 +15,13 @@ from anteroom.llm.corpus import (
 )
 from anteroom.scale.lineage import parked
 from anteroom.scale.sieve import Sieve
-from anteroom.scale.skew import join_few
+from anteroom.scale.skew import HeavyKeys, join_few
 
 SYMBOL = "[#*$%&|<>]"
 
-# A text with a near copy, as ``near_duplicates`` finds them, has at most this share of its shingles to itself.
+# Near copies as ``near_duplicates`` finds them by default.
 _SHINGLE_WORDS = 5
-_MAX_OWN_PERCENT = 20
+_SIMILAR_PERCENT = 80
 
 
 @stored_result
@@ -30,10 +30,9 @@ def quality_report(
     host: str = "source",
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    max_line_documents: int = 4,
-    max_line_share: float = 0.01,
+    max_line_documents: int = 20,
+    max_line_share: float = 0.0,
     max_removed_percent: int = 50,
-    line_ceiling: int = 20,
 ) -> DataFrame:
     """Measure each row's text, and decide whether it is kept. Returns the key, ``doc_id`` and:
 
@@ -41,9 +40,9 @@ def quality_report(
       ``n_repeat_words`` (words in runs of three that the text has more than once).
     - ``base_failed``: it has fewer than ``min_words``, or more than ``max_repeat_percent`` of them are repeats.
     - ``removed_lines`` (numbers from 0) and ``n_removed_words``: its boilerplate. That is every line found in more
-      than ``max_line_documents`` of the documents with its value of the column ``host``, and in more than
-      ``max_line_share`` of them or more than ``line_ceiling``, whichever is fewer. Lines are compared without regard
-      to case, spacing and the values of numbers.
+      than ``max_line_documents`` of the documents with its value of the column ``host``, however many those are. If a
+      ``max_line_share`` is given, a line must also be in more than that share of them. Lines are compared without
+      regard to case, spacing and the values of numbers.
     - ``depleted``: removing them takes more than ``max_removed_percent`` of its words, or leaves too few.
     - ``kept``: it is neither of the two.
 
@@ -52,20 +51,22 @@ def quality_report(
     gets a result, also if it is repeated or its id is null, so an empty table gives none. Texts are read whole, and
     other columns are ignored.
 
-    Near copies do not deplete each other to the last one. A depleted text is taken for a near copy if four fifths of
-    its five-word shingles are in other depleted texts of its host. Where a line is within the limit once those count
-    as one, the one with the smallest id that has it, and has not ``base_failed``, keeps all its lines of that kind.
+    Near copies do not deplete each other to the last one. Each depleted text is compared with the one that most of its
+    boilerplate seems to come from, and both are near copies if their five-word shingles have a Jaccard similarity of
+    0.8. Where a line is within the limit once those count as one, the one with the smallest id that has it, and has
+    not ``base_failed``, is ``spared``: it keeps all its lines of that kind.
     """
     texts = docs.select(*document_key(host), "doc_id", F.xxhash64(host).alias("host"), "text")
     lines = parked(_hashed_lines(texts))
-    boilerplate = _frequent_lines(lines, max_line_documents, max_line_share, line_ceiling)
+    boilerplate = _frequent_lines(lines, max_line_documents, max_line_share)
     frequent = parked(join_few(lines, boilerplate, ["line", "host"], "inner", KEY)).withColumn("page", _page())
     failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
     measured = parked(_statistics(texts)).withColumn("base_failed", failed)
-    depleted = _with_removals(measured, frequent, min_words, max_removed_percent).where("depleted")
-    spared = _spared_lines(frequent, _near_copies(texts, depleted)).withColumn("spared", F.lit(True))
-    removed = join_few(frequent, spared, ["page", "line"], "left", KEY).where("spared IS NULL")
-    report = _with_removals(measured.drop("host"), removed, min_words, max_removed_percent)
+    unspared = frequent.withColumn("spared", F.lit(False))
+    depleted = _with_removals(measured, unspared, min_words, max_removed_percent).where("depleted")
+    spared = _spared_lines(frequent, _near_copies(texts, depleted, frequent)).withColumn("spared", F.lit(True))
+    marked = join_few(frequent, spared, ["page", "line"], "left", KEY).fillna({"spared": False})
+    report = _with_removals(measured.drop("host"), marked, min_words, max_removed_percent)
     return report.withColumn("kept", F.expr("NOT base_failed AND NOT depleted"))
 
 
@@ -93,25 +94,31 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float, ceiling: int) -> DataFrame:
+def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """The lines above their host's limit, and by how many texts as ``excess``."""
     n_texts = F.count_distinct("text_hash")
     repeated = lines.groupBy("line", "host").agg(n_texts.alias("with_line")).where(F.col("with_line") > max_documents)
-    hosts = lines.groupBy("host").agg(n_texts.alias("on_host"))
-    compared = join_few(repeated, hosts, ["host"], "inner", ["line"])
-    limit = F.greatest(F.lit(max_documents), F.least(F.floor(max_share * F.col("on_host")), F.lit(ceiling)))
-    return compared.select("line", "host", (F.col("with_line") - limit).alias("excess")).where("excess > 0")
+    limit = F.lit(max_documents)
+    if max_share:
+        hosts = lines.groupBy("host").agg(n_texts.alias("on_host"))
+        repeated = join_few(repeated, hosts, ["host"], "inner", ["line"])
+        limit = F.greatest(limit, F.floor(max_share * F.col("on_host")))
+    return repeated.select("line", "host", (F.col("with_line") - limit).alias("excess")).where("excess > 0")
 
 
 def _with_removals(measured: DataFrame, lines: DataFrame, min_words: int, max_percent: int) -> DataFrame:
-    """Add what each document loses with ``lines``, and whether it is then ``depleted``."""
-    removals = lines.groupBy(KEY).agg(F.expr("sort_array(collect_set(struct(number, n_words))) AS removed"))
+    """Add what each document loses with the ``lines`` that are not ``spared``, and whether it is then ``depleted``."""
+    removals = lines.groupBy(KEY).agg(
+        F.expr("sort_array(collect_set(IF(spared, NULL, struct(number, n_words)))) AS removed"),
+        F.expr("bool_or(spared) AS spared"),
+    )
     too_much = f"100 * n_removed_words > {max_percent} * n_words OR n_words - n_removed_words < {min_words}"
     return (
         measured.join(removals, KEY, "left")
         .withColumn("removed_lines", F.expr("coalesce(removed.number, array())"))
         .withColumn("n_removed_words", F.expr("coalesce(aggregate(removed.n_words, 0L, (sum, n) -> sum + n), 0L)"))
         .withColumn("depleted", F.expr(f"n_removed_words > 0 AND ({too_much})"))
+        .fillna({"spared": False})
         .drop("removed")
     )
 
@@ -121,27 +128,55 @@ def _page() -> Column:
     return F.xxhash64("host", "text_hash").alias("page")
 
 
-def _near_copies(texts: DataFrame, depleted: DataFrame) -> DataFrame:
-    """Each depleted ``page`` with few shingles that no other has, and its ``rank`` as the one to be kept."""
+def _near_copies(texts: DataFrame, depleted: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each depleted ``page`` that is a near copy of its original, or such an original, and its ``rank`` to be kept."""
     rank = F.expr("struct(base_failed, doc_id IS NULL AS unnamed, doc_id, text_hash, id_hash)")
-    firsts = depleted.groupBy(_page(), "n_words").agg(F.min(rank).alias("rank"))
+    firsts = depleted.groupBy(_page()).agg(F.min(rank).alias("rank"))
     pages = parked(firsts.select("*", "rank.id_hash", "rank.text_hash"))
 
     def shingles(tokens: Column) -> Column:
         starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - _SHINGLE_WORDS + 1, F.lit(0)))
-        return F.transform(starts, lambda _, at: F.xxhash64("host", F.slice(tokens, at + 1, _SHINGLE_WORDS)))
+        return F.transform(starts, lambda _, at: F.xxhash64("host", *(tokens[at + n] for n in range(_SHINGLE_WORDS))))
+
+    chosen = Sieve(pages, KEY).filter(texts).dropDuplicates(KEY).join(pages, KEY)
+    sets = parked(chosen.select("page", F.array_distinct(bind(words(F.lower("text")), shingles)).alias("shingles")))
+    pairs = parked(_originals(pages, sets, frequent))
+    theirs = sets.selectExpr("page AS original", "shingles AS theirs")
+    alike = parked(
+        HeavyKeys(pairs, ["original"])
+        .join(pairs.join(sets, "page"), theirs, "inner", ["page"])
+        .withColumn("shared", F.size(F.array_intersect("shingles", "theirs")))
+        .where(f"{100 + _SIMILAR_PERCENT}L * shared >= {_SIMILAR_PERCENT}L * (size(shingles) + size(theirs))")
+        .selectExpr("explode(array(page, original)) AS page")
+        .distinct()
+    )
+    return pages.join(alike, "page").select("page", "rank")
+
+
+def _originals(pages: DataFrame, sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each ``page`` the ``original`` that most of its frequent words come from, unless that is itself.
 
-    chosen = Sieve(pages, KEY).filter(texts).join(pages.select(KEY), KEY, "left_semi")
+    A line is taken to come from the page with the fewest shingles of its own among those that have it.
+    """
     own = (
-        chosen.select(_page(), F.explode(bind(words(F.lower("text")), shingles)).alias("shingle"))
+        sets.selectExpr("page", "explode(shingles) AS shingle")
         .groupBy("shingle")
-        .agg(F.min("page").alias("page"), F.max("page").alias("last"))
-        .where("page = last")
+        .agg(F.min("page").alias("page"), F.count("*").alias("holders"))
+        .where("holders = 1")
         .groupBy("page")
         .agg(F.count("*").alias("n_own"))
     )
-    few = f"100 * coalesce(n_own, 0) <= {_MAX_OWN_PERCENT} * (n_words - {_SHINGLE_WORDS - 1})"
-    return pages.join(own, "page", "left").where(few).select("page", "rank")
+    claims = pages.join(own, "page", "left").selectExpr("page", "struct(coalesce(n_own, 0), rank, page) AS claim")
+    held = parked(frequent.select("page", "line", "host", "n_words").distinct().join(claims, "page"))
+    sources = held.groupBy("line", "host").agg(F.min("claim").alias("source"))
+    return (
+        join_few(held, sources, ["line", "host"], "inner", ["page"])
+        .groupBy("page", "source")
+        .agg(F.sum("n_words").alias("taken"))
+        .groupBy("page")
+        .agg(F.expr("min(struct(-taken, source)).source.page AS original"))
+        .where("page <> original")
+    )
 
 
 def _spared_lines(frequent: DataFrame, copies: DataFrame) -> DataFrame:

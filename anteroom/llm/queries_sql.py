@@ -36,9 +36,7 @@ WITH texts AS (
     FROM (SELECT doc_id, source, sha256(text) AS content, unnest(string_split(text, chr(10))) AS line FROM texts)
     WHERE len(normal) > 0
 ), boilerplate AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS with_line,
-           greatest(4, least(20, 0.01 * count(DISTINCT content) OVER (PARTITION BY source))) AS allowed
-    FROM lines
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS with_line, 20 AS allowed FROM lines
 ), runs AS (
     SELECT doc_id, start
     FROM (SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
@@ -52,20 +50,33 @@ WITH texts AS (
            n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
     FROM texts LEFT JOIN by_run USING (doc_id)
 ), depleted AS (
-    SELECT *, sha256(text) AS content, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words
+    SELECT *, hash(source, sha256(text)) AS page, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words
     FROM measured JOIN (
         SELECT doc_id, sum(len(normal)) AS lost FROM boilerplate WHERE with_line > allowed GROUP BY doc_id
     ) USING (doc_id)
     WHERE 2 * lost > n_words OR n_words - lost < 50
+), shingled AS (
+    SELECT page, source, base_failed, doc_id,
+           list_distinct([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, n_words - 3)]) AS shingles
+    FROM depleted QUALIFY doc_id = min(doc_id) OVER (PARTITION BY page)
 ), own_shingles AS (
-    SELECT DISTINCT doc_id, shingle
-    FROM (SELECT doc_id, source, content, unnest([words[i : i + 4] FOR i IN range(1, n_words - 3)]) AS shingle
-          FROM depleted)
-    QUALIFY count(DISTINCT content) OVER (PARTITION BY source, shingle) = 1
+    SELECT page FROM (SELECT page, source, unnest(shingles) AS shingle FROM shingled)
+    QUALIFY count(*) OVER (PARTITION BY source, shingle) = 1
+), sources AS (
+    SELECT page, len(normal) AS taken,
+           min({n_own: coalesce(n_own, 0), failed: base_failed, id: doc_id, page: page})
+               OVER (PARTITION BY source, normal) AS claim
+    FROM (SELECT DISTINCT doc_id, normal FROM boilerplate WHERE with_line > allowed) JOIN shingled USING (doc_id)
+    LEFT JOIN (SELECT page, count(*) AS n_own FROM own_shingles GROUP BY page) USING (page)
+), originals AS (
+    SELECT page, first(claim ORDER BY taken DESC, claim).page AS original
+    FROM (SELECT page, claim, sum(taken) AS taken FROM sources GROUP BY ALL) GROUP BY page
 ), near_copies AS (
-    SELECT doc_id, base_failed
-    FROM depleted LEFT JOIN (SELECT doc_id, count(*) AS n_own FROM own_shingles GROUP BY doc_id) USING (doc_id)
-    WHERE 5 * coalesce(n_own, 0) <= n_words - 4
+    SELECT doc_id, base_failed FROM depleted WHERE page IN (
+        SELECT unnest([mine.page, theirs.page])
+        FROM originals JOIN shingled mine USING (page) JOIN shingled theirs ON theirs.page = original
+        WHERE mine.page <> original AND 5 * len(list_intersect(mine.shingles, theirs.shingles))
+                                        >= 4 * len(list_distinct(mine.shingles || theirs.shingles)))
 ), copied_lines AS (
     SELECT doc_id, normal, NOT base_failed AND content = first_value(content) OVER (
                PARTITION BY source, normal ORDER BY base_failed, doc_id) AS in_first

@@ -17,20 +17,22 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_with_them(spark):
     mostly_menu = [(30 + n, f"{menu}\n{body(30 + n, 68 + n)}", "en", None) for n in range(5)]
     too_short_after = [(40, f"{body(40, 49)}\nPosted on 9 May", "en", "blog")]
     docs = documents(spark, footed + elsewhere + copies + mostly_menu + too_short_after)
-    kept = apply_quality_rules(docs)
+    kept = apply_quality_rules(docs, max_line_documents=4)
     expected = [(n, f"{body(n)}\n") for n in range(5)] + [(30 + n, body(30 + n, 68 + n)) for n in range(2, 5)]
     expected += [row[:2] for row in elsewhere + copies]
     assert rows_in(kept, "doc_id", "text", "n_chars") == bag((*row, len(row[1])) for row in expected)
     assert_passes_columns_through(kept, docs)
-    assert quality_report(docs, max_line_share=0.9).where("doc_id < 30 AND n_removed_words > 0").isEmpty()
+    lenient = quality_report(docs, max_line_documents=4, max_line_share=0.9)
+    assert lenient.where("doc_id < 30 AND n_removed_words > 0").isEmpty()
 
 
-def test_a_line_in_many_documents_goes_however_large_the_host(spark):
+@pytest.mark.parametrize("n_others", [0, 5000])
+def test_the_limit_for_a_line_is_the_same_on_a_host_of_any_size(spark, n_others):
     menu = body("menu", 70)
     mostly_menu = [(n, f"{menu}\n{body(n, 30)}") for n in range(21)]
     footed = [(n, f"{body(n)}\nShare this post") for n in range(100, 121)]
     at_the_ceiling = [(n, f"{body(n)}\nThanks for reading") for n in range(200, 220)]
-    others = [(n, body(n)) for n in range(1000, 6000)]
+    others = [(n, body(n)) for n in range(1000, 1000 + n_others)]
     report = quality_report(documents(spark, mostly_menu + footed + at_the_ceiling + others))
     assert rows_in(report.where("NOT kept OR n_removed_words > 0"), "doc_id", "n_removed_words", "kept") == bag(
         [(n, 70, False) for n, _ in mostly_menu] + [(n, 3, True) for n, _ in footed]
@@ -46,6 +48,13 @@ def test_the_first_of_many_near_copies_loses_only_the_hosts_boilerplate(spark, n
     assert rows_in(apply_quality_rules(docs), "doc_id", "text") == bag([near_copies[1], *others])
 
 
+def test_only_real_near_copies_spare_a_page(spark):
+    menu_pages = [(n, f"{body('menu', 70)}\n{body(n, 10)}") for n in range(200)]
+    near_copies = [(n, f"{body('article', 70)}\n{body(n, 8)}") for n in range(200, 230)]
+    report = quality_report(documents(spark, menu_pages + near_copies))
+    assert rows_in(report.where("kept OR spared"), "doc_id", "kept", "spared") == bag([(200, True, True)])
+
+
 def test_measures_of_odd_rows(spark):
     rows = [(None, None), (1, ""), *[(2, "a b c d\nx#\n \n \nx#\na b c")] * 2, (2, "🙂 é")]
     rows.append((3, "to be or not " * 25_000))

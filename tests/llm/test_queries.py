@@ -6,7 +6,7 @@ import pytest
 from anteroom.llm import queries, queries_sql
 from anteroom.llm.__main__ import main
 from tests.llm.support import BENCHMARK, DOCUMENTS, prose
-from tests.support import arrow_table, bag, rows_in, run_sql
+from tests.support import arrow_table, assert_matches_sql, bag, rows_in, run_sql
 
 STATED = {
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
@@ -22,8 +22,8 @@ def folder(request, spark, data_dir, tmp_path_factory):
     passage = prose("passage", 60)
     texts = [None, "", " \t\n\x0b\x0c\r", "a", "a a a", "a a a a", "É é 🙂 #|\nÉ é 🙂 #|\n\n\n", "x " * 60]
     texts += ["x " * 120, passage, passage.upper(), passage.replace(" ", "\r\n"), f"École, {passage} école_42"]
-    texts += [f"{prose(n, 45 + 5 * n)}\nPage {n} of the  SITE" for n in range(6)]
-    texts += [f"{prose('article', 90)}\n{'very ' * n}good" for n in range(6)]
+    texts += [f"{prose(n, 45 + 5 * n)}\nPage {n} of the  SITE" for n in range(22)]
+    texts += [f"{prose('article', 90)}\n{'very ' * n}good" for n in range(24)]
     items = [(2, passage), (10, passage[:200]), (3, "ÉCOLE"), (4, None), (5, "?!"), (6, "a a"), (6, "42")]
     path = tmp_path_factory.mktemp("corpus")
     rows = [{"doc_id": number - 3, "text": text} for number, text in enumerate(texts)]
@@ -40,6 +40,18 @@ def test_result_equals_that_of_the_sql(spark, folder, query):
     assert rows_in(result, *columns) == bag(rows)
 
 
+def test_hard_negatives_equal_those_of_the_sql(spark, data_dir):
+    folder = data_dir / "sf0.1"
+    assert_matches_sql(queries.hard_negatives(spark, str(folder)), queries_sql.HARD_NEGATIVES, folder)
+
+
+def test_every_sample_document_shares_a_class_with_its_exact_copies(spark, data_dir):
+    texts = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")).select("doc_id", "text")
+    found = queries.near_duplicate_classes(spark, data_dir / "sf0.001")
+    classes = rows_in(found.join(texts, "doc_id"), "text", "class_id")
+    assert classes.total() == texts.count() and len(classes) == len(rows_in(texts, "text"))
+
+
 def test_the_command_line_writes_shards_and_saves_reports(spark, data_dir, tmp_path):
     folder, n_documents = str(data_dir / "sf0.001"), pq.read_metadata(data_dir / "sf0.001/documents.parquet").num_rows
     main(["document_shards", folder, "--output", str(tmp_path / "shards")])
