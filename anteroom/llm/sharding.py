@@ -8,11 +8,12 @@ that it makes overflow. Addresses carry a leading 1, which makes each prefix a n
 from functools import reduce
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.llm.corpus import corpus_work, stored_result, unpacked
 from anteroom.scale.lineage import parked
+from anteroom.scale.ordered import OrderedGroups
 from anteroom.scale.skew import join_few
 
 SHARD_BYTES = 64 * 2**20
@@ -107,12 +108,13 @@ def _with_shards(docs: DataFrame, oversized: DataFrame, max_bytes: int) -> DataF
 
 
 def _with_overflow(rows: DataFrame, overflowing: DataFrame, max_bytes: int) -> DataFrame:
-    """Equal rows differ only in where they were read, so each input partition fills overflow shards of its own."""
+    """Number the copies of a document within their bucket, so that their shards do not depend on how they were read."""
     rows = join_few(rows.withColumn("origin", F.spark_partition_id()), overflowing, ["bucket"], "left", ["origin"])
-    copy = F.row_number().over(Window.partitionBy("bucket", "origin").orderBy("address")) - 1
+    order = {"content": F.xxhash64(F.to_json("row")), "serial": F.monotonically_increasing_id()}
+    copies = OrderedGroups(parked(rows.where("overflows").withColumns(order)), ["bucket"], list(order)).numbered().rows
     per_shard = F.greatest(F.floor(max_bytes / _bytes(F.col("row.text"))), F.lit(1))
-    named = rows.where("overflows").withColumn("shard", F.concat_ws("-", "shard", "origin", F.floor(copy / per_shard)))
-    return named.withColumn("number", F.xxhash64("shard")).unionByName(rows.where("overflows IS NULL"))
+    named = copies.withColumn("shard", F.concat_ws("-", "shard", F.floor((F.col("position") - 1) / per_shard)))
+    return named.withColumn("number", F.xxhash64("shard")).select(rows.columns).union(rows.where("overflows IS NULL"))
 
 
 def _address() -> Column:

@@ -32,6 +32,8 @@ def test_repeated_rows_overflow_and_a_very_long_text_stands_alone(spark, tmp_pat
     assert rows_in(stored, "doc_id", "text") == bag(rows) and sorted(stored.columns) == sorted(docs.columns)
     sizes = stored.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("size"), F.count("*").alias("rows"))
     assert rows_in(sizes.where("size > 100"), "size", "rows") == bag([(1_000_000, 1)])
+    again = write_shards(docs.repartition(7), str(tmp_path / "again"), max_bytes=100)
+    assert rows_in(again, "doc_id", "shard") == rows_in(stored, "doc_id", "shard")
 
 
 def test_no_rows_give_no_shards_and_the_limit_must_be_positive(spark, tmp_path):
