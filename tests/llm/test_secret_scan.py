@@ -76,3 +76,19 @@ def test_odd_rows_have_their_stated_results(spark):
         [(None, "assign", 8, 20), (1, "hex", 600_000, 900_000)]
     )
     assert find_secrets(docs.limit(0)).isEmpty()
+
+
+def test_ownership_and_added_spans_equal_those_of_plain_counting(spark):
+    random = Random(6)
+    values = [f"ghp_Made1Up2For3Tests{n}x" for n in range(60)]
+    uses = [(n, random.choices(values, range(60))[0], f"owner {random.randrange(3) * (n % 2)}") for n in range(400)]
+    rows, expected = [], []
+    for n, value, owner in uses:
+        rows.append((n, f"see {'token=' * (n % 3 == 0)}{value}", None, owner))
+        places = [place for _, other, place in uses if other == value]
+        n_owners = len(set(places))
+        verdict = "live" if n_owners == 1 else "example" if n_owners > 2 or len(places) > 10 else "shared"
+        if n % 3 == 0 or verdict == "live":
+            expected.append((n, "vendor" if n % 3 else "assign", 4, len(rows[-1][1]), n_owners, len(places), verdict))
+    found = find_secrets(documents(spark, rows))
+    assert rows_in(found, "doc_id", "kind", "start", "end", "n_owners", "n_repositories", "verdict") == bag(expected)
