@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from anteroom.scale.lineage import parked, scratch_folder, scratch_scope
 from anteroom.scale.ordered import first_per_group
 from anteroom.scale.sieve import Sieve
+from anteroom.scale.skew import join_few
 from anteroom.session import settings
 
 KEY = ["id_hash", "text_hash"]
@@ -89,17 +89,10 @@ def with_current_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
-def sample_per_label(examples: DataFrame, column: str, size: int, max_labels: int) -> DataFrame:
-    """A repeatable sample of at most ``size`` different values of a column for each non-null ``label``.
-
-    Raises if there are more than ``max_labels`` labels, so the sample has a bound that is known beforehand.
-    """
+def sample_per_label(examples: DataFrame, column: str, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` different values of a column for each non-null ``label``."""
     drawn = examples.where("label IS NOT NULL").select("label", column, uniform(column).alias("draw"))
-    counts = drawn.groupBy("label").agg(F.approx_count_distinct("draw")).limit(max_labels + 1).collect()
-    if len(counts) > max_labels:
-        raise ValueError(f"the examples have more than {max_labels} labels")
-    if counts:
-        # About twice as many values as are needed pass these cutoffs, and only they are shuffled.
-        cutoffs = chain.from_iterable((label, (2 * size + 50) / count) for label, count in counts)
-        drawn = drawn.where(F.col("draw") <= F.create_map(*map(F.lit, cutoffs))[F.col("label")])
-    return parked(first_per_group(drawn.distinct(), ["label"], ["draw"], size).drop("_rank"))
+    # About twice as many values as are needed pass these cutoffs, and only they are shuffled.
+    cutoffs = drawn.groupBy("label").agg(((2 * size + 50) / F.approx_count_distinct("draw")).alias("cutoff"))
+    passed = join_few(drawn, cutoffs, ["label"], "inner", ["draw"]).where("draw <= cutoff").drop("cutoff")
+    return parked(first_per_group(passed.distinct(), ["label"], ["draw"], size).drop("_rank"))

@@ -1,76 +1,154 @@
 """A naive Bayes classifier that gives each document a probability for every domain."""
 
-from functools import reduce
-from math import log
-from operator import add
+import json
+from math import ceil, log
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.llm.corpus import KEY, corpus_work, document_key, sample_per_label, words
-from anteroom.scale.lineage import parked, scratch_folder
+from anteroom.llm.corpus import KEY, bind, corpus_work, document_key, sample_per_label, words
+from anteroom.scale.lineage import parked, parked_and_counted, scratch_folder
+from anteroom.scale.skew import lookup_join
 
 BUCKETS = 2**16
-MAX_DOMAINS = 64
 EXAMPLES_PER_DOMAIN = 1000
+BROADCAST_CELLS = 2**22
 
 _SMOOTHING = 0.1
+_PANEL_DOMAINS = 16
+_HELD_BACK_ONE_IN = 5
+_TEMPERATURES = [2 ** (step / 2) for step in range(-12, 13)]
 
 
 class DomainModel(NamedTuple):
-    """The sorted domain names, and for each ``bucket`` of words its ``log_likelihoods`` under those domains."""
+    """The sorted domain names, their log priors, the temperature of the evidence, and a ``table`` of ``n_rows``.
+
+    Domains are grouped into panels of 16. A row has, for one ``bucket`` of words and one ``panel`` that knows any of
+    them, the ``lifts``: the logs of how much likelier they are under each of its domains than an unseen word.
+    """
 
     domains: list[str]
+    log_priors: list[float]
     table: DataFrame
+    n_rows: int
+    temperature: float = 1.0
 
 
 def fit_domains(examples: DataFrame, examples_per_domain: int = EXAMPLES_PER_DOMAIN) -> DomainModel:
     """Learn from a sample of at most ``examples_per_domain`` different values of ``text`` for each ``domain``.
 
-    Examples without a domain or without words are ignored. Each domain's word distribution is smoothed with a
-    uniform one, in the same proportion for all, so that rare words favour neither large nor small domains.
+    There may be any number of domains. Examples without one or without words are ignored. Each domain's word
+    distribution is smoothed with a uniform one, in the same proportion for all, so that rare words favour none. Priors
+    follow the sample's sizes. The temperature is that at which a model of four fifths best predicts the rest.
     """
     folder = scratch_folder(examples.sparkSession)
     usable = examples.select(F.col("domain").cast("string").alias("label"), "text").where(F.col("text").rlike(r"\S"))
     with corpus_work(examples.sparkSession):
-        sample = sample_per_label(usable, "text", examples_per_domain, MAX_DOMAINS)
-        tokens = sample.select("label", F.explode(words("text")).alias("word"))
-        counts = parked(tokens.groupBy("label", _bucket().alias("bucket")).count())
-        totals = sorted(counts.groupBy("label").sum("count").collect())
-        shares = (F.sum(F.when(F.col("label") == name, F.col("count")).otherwise(0)) / total for name, total in totals)
-        likelihoods = F.array(*(F.log((1 - _SMOOTHING) * share + _SMOOTHING / BUCKETS) for share in shares))
-        table = counts.groupBy("bucket").agg(likelihoods.cast("array<double>").alias("log_likelihoods"))
-        return DomainModel([name for name, _ in totals], parked(table, folder))
-
-
-def domain_posteriors(docs: DataFrame, model: DomainModel, evidence_words: int = 8) -> DataFrame:
+        held_back = F.pmod(F.xxhash64("draw"), F.lit(_HELD_BACK_ONE_IN)) == 0
+        sample = sample_per_label(usable, "text", examples_per_domain).withColumn("held_back", held_back)
+        counts = parked(
+            sample.select("label", "held_back", F.posexplode(words("text")).alias("position", "word"))
+            .groupBy("label", _bucket().alias("bucket"))
+            .agg(*map(F.expr, ("count(*) AS n", "count_if(NOT held_back) AS trial", "count_if(position = 0) AS texts")))
+        )
+        totals = sorted(counts.groupBy("label").sum("n", "trial", "texts").collect())
+        domains, log_priors = [row[0] for row in totals], [log(row[3]) for row in totals]
+        table, (n_rows,) = parked_and_counted(_lifts(counts, "n", {row[0]: row[1] for row in totals}), "true")
+        model = DomainModel(domains, log_priors, parked(table, folder), n_rows)
+        if len(domains) < 2:
+            return model
+        trial = model._replace(table=_lifts(counts, "trial", {row[0]: row[2] for row in totals}))
+        learned = F.col("label").isin([row[0] for row in totals if row[2]])
+        return model._replace(temperature=_best_temperature(trial, sample.where(F.col("held_back") & learned)))
+
+
+def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     """One row per document: key, ``doc_id``, ``n_rows``, ``n_tokens`` (words) and ``posteriors`` in the model's order.
 
-    Words are far from independent, so plain naive Bayes is certain about every long text. Here the mean evidence
-    of all words counts ``evidence_words`` times at most, which keeps mixed texts between their domains. Domains
-    are equally likely beforehand, and so they stay for a text without words.
+    Words are far from independent, so plain naive Bayes is certain about every long text. Here the evidence is the
+    mean over all of a text's words, divided by the model's temperature. A text without words keeps the priors.
+    ``domain`` is the likeliest one, or of equally likely ones the first in the alphabet.
     """
-    tokens = (
-        docs.select(*document_key(), "doc_id", "text")
-        .select(*KEY, "doc_id", F.posexplode_outer(words("text")).alias("position", "word"))
-        .withColumn("bucket", _bucket())
-        # The model has at most BUCKETS rows of MAX_DOMAINS numbers.
-        .join(F.broadcast(model.table), "bucket", "left")
+    scored = _evidence(docs.select(*document_key(), "doc_id", "text"), [*KEY, "doc_id"], model)
+    rows = scored.withColumn("posteriors", _posteriors(model, F.lit(model.temperature))).drop("evidence")
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
+    return rows.withColumn("domain", F.get(constant(model.domains, "array<string>"), likeliest))
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or mapping as one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _lifts(counts: DataFrame, column: str, totals: dict[str, int]) -> DataFrame:
+    """A model's table from one column of counts. Every bucket is in the first panel, which thus meets every word."""
+    facts = constant({name: (n, total) for n, (name, total) in enumerate(totals.items())}, "map<string, array<long>>")
+    number, total = (facts[F.col("label")][place] for place in range(2))
+    lift = F.log1p((1 - _SMOOTHING) / _SMOOTHING * BUCKETS * F.col(column) / total)
+    cells = counts.where(f"{column} > 0").select("bucket", number.alias("number"), lift.alias("lift"))
+    width = min(len(totals), _PANEL_DOMAINS)
+    slots = (F.expr(f"sum(IF(number = {_PANEL_DOMAINS} * panel + {slot}, lift, 0))") for slot in range(width))
+    return (
+        cells.withColumn("panel", F.expr(f"explode(array_distinct(array(0L, number DIV {_PANEL_DOMAINS})))"))
+        .groupBy("bucket", "panel")
+        .agg(F.array(*slots).cast("array<double>").alias("lifts"))
     )
-    means = [f"mean{index}" for index in range(len(model.domains))]
-    unseen = F.lit(log(_SMOOTHING / BUCKETS))
-    scored = tokens.groupBy(*KEY, "doc_id").agg(
+
+
+def _evidence(texts: DataFrame, keys: list[str], model: DomainModel) -> DataFrame:
+    """Per key: ``n_rows``, ``n_tokens``, and as ``evidence`` the mean lift of its words under each domain."""
+    size = len(model.domains)
+    width = min(size, _PANEL_DOMAINS)
+    tokens = texts.select(*keys, F.posexplode_outer(words("text")).alias("position", "word"))
+    tokens = tokens.select(*keys, "position", F.when(F.col("word").isNotNull(), _bucket()).alias("bucket"))
+    if model.n_rows * width <= BROADCAST_CELLS:
+        tokens = tokens.join(F.broadcast(model.table), "bucket", "left")
+    else:
+        tokens = lookup_join(tokens, model.table, ["bucket"], "left", keys)
+    panels = tokens.groupBy(*keys, F.expr("coalesce(panel, 0) AS panel")).agg(
         F.expr("count_if(coalesce(position, 0) = 0) AS n_rows"),
         F.expr("coalesce(max(position) + 1L, 0L) AS n_tokens"),
-        *(F.avg(F.coalesce(F.col("log_likelihoods")[index], unseen)).alias(mean) for index, mean in enumerate(means)),
+        F.array(*(F.expr(f"sum(lifts[{slot}])") for slot in range(width))).cast("array<double>").alias("sums"),
+    )
+    if size > width:
+        in_order = f"""flatten(transform(sequence(0L, {ceil(size / width) - 1}L),
+            panel -> coalesce(by_panel[panel], array_repeat(0D, {width}))))"""
+        merged = "max(n_rows) AS n_rows", "max(n_tokens) AS n_tokens"
+        panels = (
+            panels.groupBy(keys)
+            .agg(*map(F.expr, merged), F.expr("map_from_entries(collect_list(struct(panel, sums))) AS by_panel"))
+            .withColumn("sums", F.expr(f"slice({in_order}, 1, {size})"))
+        )
+    means = "transform(sums, total -> coalesce(try_divide(total, n_rows * n_tokens), 0D))"
+    return panels.selectExpr(*keys, "n_rows", "n_tokens", f"{means} AS evidence")
+
+
+def _posteriors(model: DomainModel, temperature: Column) -> Column:
+    def softmax(logits: Column) -> Column:
+        odds = bind(F.array_max(logits), lambda best: F.transform(logits, lambda logit: F.exp(logit - best)))
+        return bind(odds, normalised)
+
+    def normalised(odds: Column) -> Column:
+        total = F.aggregate(odds, F.lit(0.0), lambda left, right: left + right)
+        return bind(total, lambda whole: F.transform(odds, lambda part: part / whole))
+
+    priors = constant(model.log_priors, "array<double>")
+    return bind(F.zip_with("evidence", priors, lambda mean, prior: mean / temperature + prior), softmax)
+
+
+def _best_temperature(model: DomainModel, examples: DataFrame) -> float:
+    """The temperature with the least log loss on the examples; the highest, if several have next to the same."""
+    place = F.array_position(constant(model.domains, "array<string>"), F.col("label")).cast("int")
+    chance = F.element_at(_posteriors(model, F.col("temperature")), place)
+    losses = dict(
+        _evidence(examples, ["label", "draw"], model)
+        .withColumn("temperature", F.explode(constant(_TEMPERATURES, "array<double>")))
+        .groupBy("temperature")
+        .agg(F.avg(-F.log(chance + 1e-300)))
+        .collect()
     )
-    evidence = F.least("n_tokens", F.lit(evidence_words))
-    best = F.greatest(unseen, unseen, *means)
-    odds = scored.withColumn("best", best).withColumns({m: F.exp(evidence * (F.col(m) - F.col("best"))) for m in means})
-    summed = odds.withColumn("total", reduce(add, map(F.col, means), F.lit(0.0)))
-    posteriors = F.array(*(F.col(mean) / F.col("total") for mean in means)).cast("array<double>")
-    return summed.select(*KEY, "doc_id", "n_rows", "n_tokens", posteriors.alias("posteriors"))
+    return max((tried for tried, loss in losses.items() if loss <= min(losses.values()) + 1e-9), default=1.0)
 
 
 def _bucket() -> Column:

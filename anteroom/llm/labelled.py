@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.llm.corpus import sample_per_label
-from anteroom.llm.domains import EXAMPLES_PER_DOMAIN, MAX_DOMAINS, DomainModel, fit_domains
+from anteroom.llm.domains import EXAMPLES_PER_DOMAIN, DomainModel, fit_domains
 from anteroom.scale.lineage import parked, parked_and_counted
 from anteroom.scale.sieve import Sieve
-from anteroom.scale.skew import broadcast_limit
+from anteroom.scale.skew import broadcast_limit, join_few
 
 JUNK = "junk"
 
@@ -40,9 +40,9 @@ def language_mixture(
     """
     domain = F.expr(f"CASE quality WHEN 1 THEN lang WHEN 0 THEN '{JUNK}' END")
     labelled = _joined(docs.select("doc_id", "lang"), _verdicts(docs, labels)).select("doc_id", domain.alias("label"))
-    # Ids are drawn before any text is read, and the size of the sample bounds what is broadcast.
-    chosen = F.broadcast(sample_per_label(labelled, "doc_id", examples_per_domain, MAX_DOMAINS))
-    examples = parked(docs.select("doc_id", "text").join(chosen, "doc_id").selectExpr("text", "label AS domain"))
+    # Ids are drawn before any text is read.
+    chosen = sample_per_label(labelled, "doc_id", examples_per_domain).selectExpr("doc_id", "label AS domain")
+    examples = parked(join_few(docs.select("doc_id", "text"), chosen, ["doc_id"], "inner", ["text"]))
     model = fit_domains(examples, examples_per_domain)
     languages = labelled.where(F.col("label").isin([name for name in model.domains if name != JUNK]))
     lifted = {language: count**exponent for language, count in sorted(languages.groupBy("label").count().collect())}

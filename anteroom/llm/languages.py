@@ -4,7 +4,9 @@ A text is the unit vector of the TF-IDF weights of its hashed character pairs an
 are clustered, so that its scripts, spellings or registers each get a centroid.
 """
 
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -14,24 +16,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.llm.arrays import GOLDEN, bucket_totals, per_document
-from anteroom.llm.corpus import corpus_work, document_key, sample_per_label, stored_result
+from anteroom.llm.corpus import KEY, corpus_work, document_key, sample_per_label, stored_result
+from anteroom.llm.vectors import block_work
+from anteroom.scale.lineage import parked, scratch_folder
+from anteroom.scale.skew import lookup_join
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 15
 _BUCKETS = 2**_BUCKET_BITS
+_CENTROID_BYTES = 4 * _BUCKETS
 _CODE_POINT_BITS = 21
 _NEAREST = pa.struct({"nearest": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 class LanguageModel(NamedTuple):
-    """A column of ``centroids`` for each entry of ``languages`` and of ``radii``, and each bucket's ``idf``."""
+    """The sorted languages, each bucket's ``idf``, and a ``table`` with each ``label``'s radius and centroids."""
 
     languages: list[str]
-    radii: np.ndarray
-    centroids: np.ndarray
     idf: np.ndarray
+    table: DataFrame
+    centroids_per_language: int
 
 
 def fit_languages(
@@ -44,10 +49,11 @@ def fit_languages(
     """Learn from the ``text`` and ``lang`` of examples; those without a language or without a letter are ignored.
 
     Document frequencies are counted over all examples. Centroids are fitted, in one task per language, on a sample
-    of at most ``examples_per_language`` different texts. A language's radius is the cosine distance within which
-    ``coverage`` of that sample lies, widened by ``margin`` of the way to 1. The model takes 128 KiB per centroid,
-    and more than ``MAX_LANGUAGES`` languages are an error.
+    of at most ``examples_per_language`` different texts, of which it holds only the vectors. A language's radius is the
+    cosine distance within which ``coverage`` of that sample lies, widened by ``margin`` of the way to 1. There may be
+    any number of languages.
     """
+    folder = scratch_folder(examples.sparkSession)
     usable = examples.select(F.col("lang").cast("string").alias("label"), "text").where(_has_letter())
     with corpus_work(examples.sparkSession):
         # One more bucket, which every text names, counts the texts.
@@ -55,41 +61,59 @@ def fit_languages(
             usable.select(_letters()), lambda text: np.append(_term_counts(text)[0], _BUCKETS), _BUCKETS + 1
         )
         idf = (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
-        sample = sample_per_label(usable, "text", examples_per_language, MAX_LANGUAGES).withColumn("text", _letters())
+        sample = sample_per_label(usable, "text", examples_per_language).withColumn("text", _letters())
 
-        def cluster(group: pa.Table) -> pa.Table:
-            texts = group.sort_by("draw")["text"].to_pylist()
-            centroids, cosines = _spherical_k_means([_vector(text, idf) for text in texts], centroids_per_language)
+        def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vectors = {}
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                vectors[row["draw"]] = _vector(row["text"], idf)
+            centroids, cosines = _spherical_k_means([vectors[draw] for draw in sorted(vectors)], centroids_per_language)
             radius = 1 - (1 - margin) * float(np.quantile(cosines, 1 - coverage))
-            return pa.table({"label": group["label"][:1], "radius": [radius], "centroids": [centroids.ravel()]})
+            yield pa.record_batch({"label": [row["label"]], "radius": [radius], "centroids": [centroids.tobytes()]})
 
-        fitted = sample.groupBy("label").applyInArrow(cluster, "label string, radius double, centroids array<float>")
-        found = fitted.toArrow().sort_by("label")
-    stacked = found["centroids"].combine_chunks()
-    counts = stacked.value_lengths().to_numpy() // _BUCKETS
-    return LanguageModel(
-        languages=np.repeat(found["label"].to_numpy(), counts).tolist(),
-        radii=np.repeat(found["radius"].to_numpy(), counts),
-        centroids=stacked.flatten().to_numpy().reshape(-1, _BUCKETS).T.copy(),
-        idf=idf,
-    )
+        fitted = sample.groupBy("label").applyInArrow(cluster, "label string, radius double, centroids binary")
+        table = parked(fitted, folder)
+    languages = sorted(label for (label,) in table.select("label").collect())
+    return LanguageModel(languages, idf, table, centroids_per_language)
 
 
 @stored_result
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 2**26) -> DataFrame:
     """For each row its key, ``doc_id``, and the ``nearest`` language with that centroid's cosine as ``score``.
 
     A text outside the language's radius is ``rejected``, and its ``language`` is then ``und`` and not the nearest.
     A text without a letter, or any text if the model knows no language, is ``und`` in both and has the score 0.
     Of equally near languages, the first in the alphabet wins. Each row gets a result, also if it is repeated or its id
     is null, so an empty table gives none. Texts are read whole, and no other column plays a part.
+
+    A centroid takes 128 KiB. A model of more than ``broadcast_bytes`` is applied in parts, one pass for each.
     """
-    # A plain tuple, since executors cannot look up the class of a broadcast value.
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    nearest = per_document(partial(_nearest, shared), _NEAREST)
-    found = docs.select(*document_key(), "doc_id", nearest(_letters()).alias("found")).select("*", "found.*")
+    per_pass = max(1, broadcast_bytes // (model.centroids_per_language * _CENTROID_BYTES))
+    if len(model.languages) <= per_pass:
+        found = _nearest_among(docs, model, model.languages)
+    else:
+        found = _best_of([parked(_nearest_among(docs, model, some)) for some in batched(model.languages, per_pass)])
     language = F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest"))
-    return found.drop("found").withColumn("language", language)
+    return found.withColumn("language", language)
+
+
+def _nearest_among(docs: DataFrame, model: LanguageModel, languages: Sequence[str]) -> DataFrame:
+    with block_work(docs.sparkSession):
+        rows = sorted(model.table.where(F.col("label").isin(list(languages))).collect())
+    owners = [row for row in rows for _ in range(len(row.centroids) // _CENTROID_BYTES)]
+    centroids = np.frombuffer(b"".join(row.centroids for row in rows), np.float32).reshape(-1, _BUCKETS).T.copy()
+    part = [row.label for row in owners], [row.radius for row in owners], centroids, model.idf
+    nearest = per_document(partial(_nearest, docs.sparkSession.sparkContext.broadcast(part)), _NEAREST)
+    return docs.select(*document_key(), "doc_id", nearest(_letters()).alias("found")).select(*KEY, "doc_id", "found.*")
+
+
+def _best_of(passes: list[DataFrame]) -> DataFrame:
+    closest = F.expr("min(struct(-score AS distance, nearest, score, rejected)) AS best")
+    best = reduce(DataFrame.unionByName, passes).groupBy(KEY).agg(closest)
+    # Rows that repeat a document differ only in where they are stored, so that is what spreads them.
+    placed = passes[0].select(*KEY, "doc_id", "_metadata.file_name", "_metadata.row_index")
+    rows = lookup_join(placed, best, KEY, "inner", ["file_name", "row_index"])
+    return rows.select(*KEY, "doc_id", "best.*").drop("distance")
 
 
 def _has_letter() -> Column:

@@ -1,19 +1,19 @@
 """Resampling a corpus so that its domains get chosen shares of the tokens, when documents belong to them softly."""
 
+import logging
 from collections.abc import Collection, Mapping
-from functools import reduce
-from itertools import count
-from operator import add
+from itertools import compress, count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.llm.corpus import KEY, stored_result, uniform, unpacked, with_findings
-from anteroom.llm.domains import DomainModel, domain_posteriors
+from anteroom.llm.domains import DomainModel, constant, domain_posteriors
 from anteroom.scale.lineage import parked
 
-_STEPS_PER_TABLE = 8
+_STEPS_PER_TABLE = 4
+_log = logging.getLogger(__name__)
 
 
 @stored_result
@@ -26,35 +26,45 @@ def mixture_rates(
     tolerance: float = 1e-4,
     seed: int = 0,
     optional: Collection[str] = (),
+    scarce_below: float = 1 / 3,
 ) -> DataFrame:
     """Fit how often each document is used, so that each domain's expected tokens match its target.
 
     The targets divide ``token_share`` times the corpus's tokens in proportion to ``weights``. A domain without a
     weight has the target 0, and a weight for a domain that the model lacks is an error. A document adds its tokens
-    to every domain in proportion to its posterior. Rates lie between 0 and ``max_rate``; where that puts the targets
-    out of reach, they are the least-squares fit. The fit ends when a step changes no domain's tokens by more than
-    ``tolerance`` times the budget.
+    to every domain in proportion to its posterior. Rates lie between 0 and ``max_rate``, and are the least-squares
+    fit. It ends when a step changes no domain's tokens by more than ``tolerance`` times the budget.
 
-    With a ``token_share`` of None, the budget is the largest that asks no domain for more than ``max_rate`` times
-    its tokens. The ``optional`` domains do not limit it: where they have too few, their targets are lowered instead.
-    If no domain limits it, the share is ``max_rate``.
+    A domain that cannot supply its target is used whole, at ``max_rate``, and the others share what it leaves. A
+    warning names such domains, and ``mixture_report`` gives the figures.
+
+    With a ``token_share`` of None, the budget is the largest that every domain can supply, apart from the
+    ``optional`` and the scarce ones: those whose share of the corpus is below ``scarce_below`` times their weight.
+    So a rare domain never costs the others their documents.
 
     Returns ``domain_posteriors`` with each document's ``rate`` and its ``copies``, a whole number drawn with that
     mean. Each row that repeats a document counts for its tokens and gets its copies. Documents without words have
     the rate 0. With a model that knows no domain, all others have the rate ``token_share``. A null id is an id like
     any other, texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    targets = _target_shares(model, weights)
+    shares = _target_shares(model, weights)
     if (token_share or 0) < 0 or max_rate <= 0 or tolerance <= 0:
         raise ValueError("token_share must not be negative, and max_rate and tolerance must be positive")
-    rated = parked(domain_posteriors(docs, model))
-    if token_share is None:
-        token_share, shares = _largest_budget(rated, model, targets, max_rate, optional)
+    rated = parked(domain_posteriors(docs, model)).withColumn("rate", F.lit(1.0))
+    tokens = _expected_tokens(rated, len(shares))
+    if tokens.any():
+        if token_share is None:
+            limiting = ~np.isin(model.domains, list(optional)) & (tokens >= scarce_below * shares * tokens.sum())
+            wanted = shares * _largest_budget(max_rate * tokens, shares, limiting)
+        else:
+            wanted = shares * _raised_budget(max_rate * tokens, shares, token_share * tokens.sum())
+        short, targets = wanted > (1 + 1e-9) * max_rate * tokens, np.minimum(wanted, max_rate * tokens)
+        if short.any():
+            _log.warning("too few tokens for the weights of: %s", ", ".join(compress(model.domains, short)))
+        rated = rated.withColumn("rate", F.lit(float(targets.sum() / tokens.sum())))
+        rated = _descend(rated, targets, short, max_rate, tolerance)
     else:
-        shares = token_share * targets
-    rated = rated.withColumn("rate", F.lit(float(min(token_share, max_rate))))
-    if model.domains:
-        rated = _descend(rated, shares, max_rate, tolerance)
+        rated = rated.withColumn("rate", F.least(F.lit(token_share), F.lit(max_rate)).cast("double"))
     rated = rated.withColumn("rate", F.expr("IF(n_tokens > 0, rate, 0D)"))
     return rated.withColumn("copies", F.floor(F.col("rate") + uniform(F.lit(f"mixture {seed}"), *KEY)).cast("int"))
 
@@ -65,6 +75,20 @@ def mix(docs: DataFrame, model: DomainModel, weights: Mapping[str, float], **opt
     return unpacked(with_findings(docs, changed).selectExpr("row", "explode(array_repeat(0, coalesce(copies, 1)))"))
 
 
+def mixture_report(rated: DataFrame, model: DomainModel, weights: Mapping[str, float]) -> DataFrame:
+    """From ``mixture_rates``, per ``domain``: its tokens before and after, its ``target_share`` and its ``share``."""
+    before, after = (_expected_tokens(rows, len(model.domains)) for rows in (rated.withColumn("rate", F.lit(1)), rated))
+    columns = {
+        "tokens": before,
+        "expected_tokens": after,
+        "target_share": _target_shares(model, weights),
+        "share": after / (after.sum() or 1),
+    }
+    figures = (constant(values.tolist(), "array<double>").alias(name) for name, values in columns.items())
+    report = F.arrays_zip(constant(model.domains, "array<string>").alias("domain"), *figures)
+    return rated.sparkSession.range(1).select(F.inline(report))
+
+
 def _target_shares(model: DomainModel, weights: Mapping[str, float]) -> np.ndarray:
     if unknown := sorted(set(weights) - set(model.domains)):
         raise ValueError(f"the model has no examples of the domains {unknown}")
@@ -74,49 +98,60 @@ def _target_shares(model: DomainModel, weights: Mapping[str, float]) -> np.ndarr
     return targets / targets.sum()
 
 
-def _largest_budget(
-    posteriors: DataFrame, model: DomainModel, targets: np.ndarray, max_rate: float, optional: Collection[str]
-) -> tuple[float, np.ndarray]:
-    """The budget that uses up the scarcest domain, and each domain's part of it, as shares of all tokens."""
-    tokens = _expected_tokens(posteriors.withColumn("rate", F.lit(1.0)), len(targets)) if model.domains else targets
-    if not tokens.any():
-        return max_rate, max_rate * targets
-    supply = max_rate * tokens / tokens.sum()
-    needed = [index for index, domain in enumerate(model.domains) if targets[index] > 0 and domain not in optional]
-    budget = min(supply[needed] / targets[needed], default=max_rate)
-    return budget, np.minimum(budget * targets, supply)
+def _largest_budget(supply: np.ndarray, shares: np.ndarray, limiting: np.ndarray) -> float:
+    """The budget that just uses up one of the limiting domains. If there is none, one that uses up all domains."""
+    limiting = limiting & (shares > 0)
+    return min(supply[limiting] / shares[limiting], default=2 * supply.sum() / shares[shares > 0].min())
+
 
+def _raised_budget(supply: np.ndarray, shares: np.ndarray, total: float) -> float:
+    """The budget whose shares, each cut to its domain's supply, add up to ``total`` or else use up all domains."""
+    budget, spent = total, np.zeros(len(shares), bool)
+    while (short := ~spent & (budget * shares > supply)).any():
+        spent |= short
+        if shares[~spent].any():
+            budget = (total - supply[spent].sum()) / shares[~spent].sum()
+    return budget
 
-def _descend(rated: DataFrame, shares: np.ndarray, max_rate: float, tolerance: float) -> DataFrame:
-    """Projected gradient descent on the squared misses of the targets, which are ``shares`` of all tokens.
 
-    Misses are measured with the inverse of the posteriors' Gram matrix. In that measure small domains converge as
-    fast as large ones, a step of length 1 is safe, and it is exact unless a rate meets a bound. Each step is one
-    aggregate over the documents, which gives one number per domain.
+def _descend(rated: DataFrame, targets: np.ndarray, short: np.ndarray, max_rate: float, tolerance: float) -> DataFrame:
+    """Projected gradient descent on the squared misses of the targets, but for those of the ``short`` domains.
+
+    Documents that mostly belong to those are held at ``max_rate``. Misses are measured with the inverse of the
+    posteriors' Gram matrix. In that measure small domains converge as fast as large ones, a step of length 1 is safe,
+    and it is exact unless a rate meets a bound. Each step is one aggregate, which gives one number per domain.
     """
-    gram = _gram_matrix(rated, len(shares))
-    targets, whitening = shares * gram.sum(), np.linalg.pinv(gram, rcond=1e-12, hermitian=True)
-    totals = _expected_tokens(rated, len(shares))
+    fitted, whitening = np.ix_(~short, ~short), np.zeros((len(targets), len(targets)))
+    whitening[fitted] = np.linalg.pinv(_gram_matrix(rated, len(targets))[fitted], rcond=1e-12, hermitian=True)
+    lowest = F.when(_weighed_posteriors(short) > 0.5, float(max_rate)).otherwise(0.0) if short.any() else F.lit(0.0)
+    totals = _expected_tokens(rated, len(targets))
     for step in count(1):
-        pulls = (whitening @ (targets - totals)).tolist()
-        moved = reduce(add, (F.col("posteriors")[index] * pull for index, pull in enumerate(pulls))) + F.col("rate")
-        rated = rated.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))))
+        moved = F.col("rate") + _weighed_posteriors(whitening @ (targets - totals))
+        rated = rated.withColumn("rate", F.least(F.greatest(moved, lowest), F.lit(float(max_rate))))
         if step % _STEPS_PER_TABLE == 0:
             rated = parked(rated)
-        before, totals = totals, _expected_tokens(rated, len(shares))
+        before, totals = totals, _expected_tokens(rated, len(targets))
         if np.abs(totals - before).max() <= tolerance * targets.sum():
             return rated
 
 
+def _weighed_posteriors(factors: np.ndarray) -> Column:
+    products = F.zip_with("posteriors", constant(factors.astype(float).tolist(), "array<double>"), lambda p, f: p * f)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _gram_matrix(rated: DataFrame, size: int) -> np.ndarray:
-    spread = rated.select("*", F.posexplode("posteriors").alias("domain", "posterior"))
-    products = (F.expr(f"sum(n_rows * n_tokens * posterior * posteriors[{index}])") for index in range(size))
+    """Products of posteriors, summed over all tokens. A line that would add nothing but rounding is not spelled out."""
+    lines = rated.select("*", F.posexplode("posteriors").alias("line", "own")).where("own > 1e-15")
+    cells = lines.selectExpr("line", "n_rows * n_tokens * own AS mass", "posexplode(posteriors) AS (place, other)")
     gram = np.zeros((size, size))
-    for domain, *row in spread.groupBy("domain").agg(*products).collect():
-        gram[domain] = row
+    for line, place, total in cells.groupBy("line", "place").agg(F.expr("sum(mass * other)")).collect():
+        gram[line, place] = total
     return gram
 
 
 def _expected_tokens(rated: DataFrame, size: int) -> np.ndarray:
-    sums = (f"coalesce(sum(n_rows * n_tokens * rate * posteriors[{index}]), 0D)" for index in range(size))
-    return np.array(rated.selectExpr(*sums).first())
+    masses = rated.selectExpr("n_rows * n_tokens * rate AS mass", "posteriors")
+    parts = masses.select("mass", F.posexplode("posteriors").alias("place", "posterior"))
+    sums = dict(parts.groupBy("place").agg(F.expr("sum(mass * posterior)")).collect())
+    return np.array([sums.get(place, 0.0) for place in range(size)])

@@ -53,10 +53,8 @@ def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
     site = Site(spark, folder)
     docs = site.table("documents")
     model, weights = language_mixture(docs, site.table("labels"))
-    named = F.arrays_zip("posteriors", F.lit(model.domains).cast("array<string>").alias("domain"))
-    likeliest = mixture_rates(docs, model, weights).withColumn("likeliest", F.array_max(named))
-    return likeliest.selectExpr(
-        "doc_id", "n_tokens", "likeliest.domain", "likeliest.posteriors AS posterior", "rate", "copies"
+    return mixture_rates(docs, model, weights).selectExpr(
+        "doc_id", "n_tokens", "domain", "array_max(posteriors) AS posterior", "rate", "copies"
     )
 
 

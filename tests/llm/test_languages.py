@@ -1,3 +1,4 @@
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 
 from anteroom import Site
 from anteroom.llm import queries
-from anteroom.llm.languages import MAX_LANGUAGES, fit_languages, identify_languages
+from anteroom.llm.languages import fit_languages, identify_languages
 from tests.llm.support import documents, gibberish
 from tests.support import bag, rows_in
 
@@ -53,11 +54,37 @@ def test_unknown_languages_are_rejected_and_odd_rows_have_their_stated_results(s
 
 
 def test_the_model_does_not_depend_on_the_order_of_rows(examples, model):
-    assert np.array_equal(fit_languages(examples.repartition(5), examples_per_language=40).centroids, model.centroids)
+    assert rows_in(fit_languages(examples.repartition(5), examples_per_language=40).table) == rows_in(model.table)
 
 
-def test_empty_tables_are_fine_and_too_many_languages_are_refused(spark, examples, model):
+def test_empty_tables_are_fine(spark, examples, model):
     assert identify_languages(examples.limit(0), model).isEmpty()
     assert set(rows_in(identify_languages(examples, fit_languages(examples.limit(0))), "language")) == {("und",)}
-    with pytest.raises(ValueError, match="more than"):
-        fit_languages(documents(spark, [(n, "text", f"l{n}") for n in range(MAX_LANGUAGES + 1)]))
+
+
+def test_scores_equal_plain_tf_idf_cosines(spark):
+    known = [(n, gibberish(n, letters, 30), letters) for n, letters in enumerate(["abc", "bcd"] * 6)]
+    unknown = [(n, gibberish(n, letters, 12)) for n, letters in enumerate(["abc", "bcd", "abcd", "ad"] * 3, 100)]
+    counts = [
+        Counter(f" {text} "[at : at + size] for size in (2, 3) for at in range(len(text) + 3 - size))
+        for _, text, *_ in known + unknown
+    ]
+    matrix = np.array([[count[gram] for gram in sorted(set().union(*counts))] for count in counts])
+    idf = 1 + np.log((1 + len(known)) / (1 + (matrix[: len(known)] > 0).sum(axis=0)))
+    vectors = (matrix > 0) * (1 + np.log(matrix.clip(1))) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centroids = np.array([vectors[first : len(known) : 2].sum(axis=0) for first in range(2)])
+    cosines = vectors[len(known) :] @ centroids.T / np.linalg.norm(centroids, axis=1)
+
+    model = fit_languages(documents(spark, known), centroids_per_language=1)
+    found = identify_languages(documents(spark, unknown), model).orderBy("doc_id").collect()
+    assert [row.nearest for row in found] == [model.languages[best] for best in cosines.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(cosines.max(axis=1), abs=1e-5)
+
+
+def test_300_languages_are_told_apart_in_several_passes_and_ties_go_by_the_alphabet(spark):
+    scripts = {f"l{n:03}": "".join(chr(0x4E00 + 3 * (n % 299) + at) for at in range(3)) for n in range(300)}
+    examples = documents(spark, [(n, gibberish(0, scripts[name]), name) for n, name in enumerate(scripts)])
+    rows = [(n, gibberish(1, letters)) for n, letters in enumerate(scripts.values())] * 2 + [(None, None)]
+    found = identify_languages(documents(spark, rows), fit_languages(examples))
+    assert rows_in(found, "doc_id", "nearest") == bag([(n, f"l{n % 299:03}") for n in range(300)] * 2 + [(None, "und")])

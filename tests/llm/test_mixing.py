@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from anteroom.llm.domains import fit_domains
+from anteroom.llm.domains import domain_posteriors, fit_domains
 from anteroom.llm.labelled import language_mixture
-from anteroom.llm.mixing import mix, mixture_rates
+from anteroom.llm.mixing import mix, mixture_rates, mixture_report
 from tests.llm.support import LABELS, assert_passes_columns_through, documents, gibberish
 from tests.support import bag, rows_in, table
 
@@ -78,3 +78,33 @@ def test_labels_give_junk_its_weight_and_lift_small_languages(spark):
     labels = table(spark, LABELS, [*((n, 1, 0) for n in range(6)), (0, 0, None), (6, None, None), (None, 1, 0)])
     _, weights = language_mixture(docs, labels, junk_weight=0.1, exponent=0.5)
     assert weights == pytest.approx({"en": 0.6, "fr": 0.3, "junk": 0.1})
+
+
+def test_rates_equal_those_of_a_direct_least_squares_solver(docs, model):
+    rows = mixture_rates(docs, model, {"code": 2, "news": 2, "web": 3}).where("n_tokens > 0").collect()
+    tokens, posteriors = np.array([r.n_rows * r.n_tokens for r in rows]), np.array([r.posteriors for r in rows])
+    misses = tokens.sum() * np.array([2, 2, 3]) / 7 - tokens @ posteriors
+    least_change = np.linalg.lstsq(posteriors.T * np.sqrt(tokens), misses)[0] / np.sqrt(tokens)
+    assert [row.rate for row in rows] == pytest.approx(1 + least_change, abs=1e-6)
+
+
+def test_a_short_domain_is_used_whole_and_reported_and_the_others_share_the_rest(docs, model, caplog):
+    weights = {"code": 1, "news": 20, "web": 3}
+    rated = mixture_rates(docs, model, weights, token_share=0.5, max_rate=1)
+    code, news, web = mixture_report(rated, model, weights).orderBy("domain").collect()
+    assert expected_shares(rated).sum() == pytest.approx(0.5, abs=1e-3) and "weights of: news" in caplog.text
+    assert news.expected_tokens == pytest.approx(news.tokens, rel=1e-3) and news.share < news.target_share
+    assert web.share == pytest.approx(3 * code.share, rel=1e-2)
+
+
+def test_300_domains_with_a_model_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("anteroom.llm.domains.BROADCAST_CELLS", 1000)
+    scripts = {f"l{n:03}": "".join(chr(0x4E00 + 2 * (n % 299) + at) for at in range(2)) for n in range(300)}
+    examples = [(gibberish(n, letters), name) for name, letters in scripts.items() for n in range(3)]
+    rows = [(n, gibberish("new", letters)) for n, letters in enumerate(scripts.values())]
+    odd = [(-1, None), (-2, gibberish("long", scripts["l077"], 100_000))]
+    model = fit_domains(table(spark, "text string, domain string", examples))
+    found = domain_posteriors(documents(spark, rows + odd), model)
+    # The last domain has the script of the first, and a text without words ties in all.
+    expected = [(n, 60, f"l{n % 299:03}") for n in range(300)] + [(-1, 0, "l000"), (-2, 100_000, "l077")]
+    assert rows_in(found, "doc_id", "n_tokens", "domain") == bag(expected)

@@ -54,3 +54,33 @@ def test_a_run_on_no_documents_writes_no_shards(spark, folder, tmp_path):
     docs.write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder, str(tmp_path / "shards"))
     assert result.isEmpty() and result.columns == [*docs.columns, "shard"]
+
+
+def test_one_document_in_a_new_language_is_kept_and_costs_the_others_next_to_nothing(spark, tmp_path):
+    usual = [(n, gibberish(n, LETTERS[lang], 80), lang) for n, lang in enumerate(["en"] * 800 + ["fr"] * 100)]
+    rare = (5000, gibberish("rare", "ghijk", 80), "eo")
+    pq.write_table(arrow_table(LABELS, [(row[0], 1, 0) for row in [*usual[::2], rare]]), tmp_path / "labels.parquet")
+    before, after = (
+        set(rows_in(corpus_pipeline.mix_domains(spark, documents(spark, rows), str(tmp_path)), "doc_id"))
+        for rows in (usual, [*usual, rare])
+    )
+    assert (5000,) in after and len(before ^ after) < 0.01 * len(before)
+
+
+def test_a_run_on_300_languages_of_equal_size_keeps_them_all(spark, tmp_path):
+    rows = [(n, gibberish(n, "".join(chr(0x4E00 + 5 * n + at) for at in range(5))), f"l{n}") for n in range(300)]
+    documents(spark, rows + rows[:5]).write.parquet(str(tmp_path / "documents.parquet"))
+    pq.write_table(arrow_table(BENCHMARK, [(1, QUESTION)]), tmp_path / "benchmark.parquet")
+    pq.write_table(arrow_table(LABELS, [(n, 1, 0) for n in range(300)]), tmp_path / "labels.parquet")
+    assert rows_in(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "text", "lang") == bag(rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_without_words"), [("near_duplicates", 1), ("decontamination", 3), ("mixing", 0), ("sharding", 3)]
+)
+def test_later_stages_take_null_empty_and_very_long_texts(spark, folder, name, n_without_words):
+    worded = [CLEAN[0][:3], (None, gibberish("long", "abcdef", 60_000), None)]
+    docs = documents(spark, [*worded, (7, None), (7, None), (9, "")])
+    left = parked(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    assert rows_in(left.where("text <> ''"), "doc_id", "text", "lang") == bag(worded)
+    assert left.count() == len(worded) + n_without_words
