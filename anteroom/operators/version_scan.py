@@ -1,12 +1,12 @@
 """Replaying the logs of heavy records, which have too many entries or versions for one task, as a segmented scan.
 
-Only an entry that makes Stage or Live fall back to an older version ties the later ones to the whole history. The
-segment up to the next such entry is solved in parallel, however long it is: decisions by composing the moves of Stage's
-standing in blocks, and edits by numbering new versions with prefix sums. Where a version does fall back, a turn of
-bounded length is folded, given only the versions within its reach, and then the next segment is tried.
+Only an entry that deletes Stage ties the later ones to all before it, by uncovering an older version. The segment up to
+the next such entry is solved in parallel, however long it is: commands by composing their moves in blocks, and edits by
+numbering new versions with prefix sums. Where Stage does fall back, a turn of bounded length is folded, given only the
+versions within its reach, and then the next segment is tried.
 
 A log is also cut after each ``delete_all``. The pieces, a record's lives, do not depend on each other. All lives of all
-heavy records advance side by side, by their ``_place`` in their life.
+heavy records advance side by side, by their ``_offset`` in their life.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ from anteroom.operators.version_fold import fold_logs
 from anteroom.rules import KEY
 from anteroom.scale.lineage import parked
 from anteroom.scale.machines import run_machine
-from anteroom.scale.ordered import OrderedGroups, first_per_group, max_of, sum_of
+from anteroom.scale.ordered import OrderedGroups, max_of, sum_of
 from anteroom.scale.skew import HeavyKeys, lookup_join
 
 TURN_ROWS_SETTING = "spark.anteroom.replayTurnRows"
@@ -39,9 +39,9 @@ def scan_logs(versions: DataFrame, entries: DataFrame, order: Sequence[str], has
     that happens, and a try looks only ``GROWTH`` times as far ahead as the last segment or stretch went.
     """
     turn = int(entries.sparkSession.conf.get(TURN_ROWS_SETTING, str(DEFAULT_TURN_ROWS)))
-    solve = _decisions_in_place if has_commands else _edits_on_top
+    solve = _commands_on_top if has_commands else _edits_on_top
     log = parked(_placed(entries, order))
-    end = log.selectExpr("coalesce(max(_place), 0)").first()[0]
+    end = log.selectExpr("coalesce(max(_offset), 0)").first()[0]
     course = _Course(versions.withColumn("life", F.lit(0).cast("long")), 0)
     horizon, stretch = end, 0
     while course.done < end:
@@ -49,7 +49,7 @@ def scan_logs(versions: DataFrame, entries: DataFrame, order: Sequence[str], has
         if end - start > turn:
             stop = min(start + horizon, end)
             steps = parked(solve(course.versions(), _between(log, start, stop)))
-            stop = steps.selectExpr(f"coalesce(min(_place) FILTER (WHERE _falls_back) - 1, {stop})").first()[0]
+            stop = steps.selectExpr(f"coalesce(min(_offset) FILTER (WHERE _falls_back) - 1, {stop})").first()[0]
             if stop > start:
                 course.advance(_between(steps, start, stop).drop("_falls_back"), stop)
         segment = course.done - start
@@ -61,7 +61,7 @@ def scan_logs(versions: DataFrame, entries: DataFrame, order: Sequence[str], has
 
 
 class _Course:
-    """The ``traces`` of the entries up to the place ``done``, and the versions that they have left."""
+    """The ``traces`` of the entries up to the offset ``done``, and the versions that they have left."""
 
     def __init__(self, versions: DataFrame, done: int):
         self.traces: list[DataFrame] = []
@@ -101,43 +101,44 @@ def _placed(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     """The distinct entries with their ``position``. A ``life`` is named after that of the ``delete_all`` before it."""
     in_order = OrderedGroups(parked(entries.dropDuplicates(["kind", "seq"])), KEY, order)
     rows = in_order.numbered().before(life=max_of("IF(aim = 'all', position, NULL)")).rows
-    return rows.fillna({"life": 0}).withColumn("_place", F.expr("position - life"))
+    return rows.fillna({"life": 0}).withColumn("_offset", F.expr("position - life"))
 
 
 def _between(log: DataFrame, start: int, stop: int) -> DataFrame:
-    return log.where(f"_place > {start} AND _place <= {stop}")
+    return log.where(f"_offset > {start} AND _offset <= {stop}")
 
 
-def _decisions_in_place(versions: DataFrame, entries: DataFrame) -> DataFrame:
-    """The steps as they are while Stage, and the highest approved version below it, stay the same ones.
+def _commands_on_top(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """The steps of commands as they are until one ``_falls_back`` by deleting Stage, or an edit comes between them.
 
-    That holds up to the first entry that ``_falls_back``. In a log of both kinds, every edit counts as one.
+    Until then, Stage's standing is a state machine of its own. While Stage is not approved, commands on Live use up
+    the older approved versions from the highest down, so a count of the demotions so far tells which one they hit.
     """
-    approved = versions.withColumn("_approved", F.expr(f"standing = {APPROVED}"))
-    heads = parked(
-        first_per_group(approved, [*_LIFE, "_approved"], [F.desc("version")], 2)
-        .groupBy(_LIFE)
-        .agg(F.expr("sort_array(collect_list(struct(version, standing)), false) AS top"))
-        .selectExpr(
-            *_LIFE,
-            "top[0].standing AS _start",
-            "top[0].version AS _stage",
-            f"get(filter(top, (v, i) -> i > 0 AND v.standing = {APPROVED}), 0).version AS _older",
-        )
-    )
+    top = "max(version) AS _stage", "max_by(standing, version) AS _start"
+    tops = parked(versions.groupBy(_LIFE).agg(*map(F.expr, top)))
     heavy = HeavyKeys(entries, _LIFE)
-    events = entries.withColumn("_move", F.col("move"))
-    walked = run_machine(events, heads.select(*_LIFE, "_start"), _LIFE, "_place", GONE, heavy)
+    walked = run_machine(entries.withColumn("_move", F.col("move")), tops.drop("_stage"), _LIFE, "_offset", GONE, heavy)
     hits_older = f"aim = 'live' AND _before <> {APPROVED}"
-    demotes_older = f"{hits_older} AND _older IS NOT NULL AND {moved(str(APPROVED))} <> {APPROVED}"
-    return heavy.join(walked, heads, "left", ["_place"]).selectExpr(
+    demotes = f"{hits_older} AND {moved(str(APPROVED))} <> {APPROVED}"
+    ranked = parked(
+        OrderedGroups(parked(heavy.join(walked, tops, "left", ["_offset"])), _LIFE, ["_offset"])
+        .before(_demoted=sum_of(f"int({demotes})"))
+        .rows.withColumn("_rank", F.expr(f"_demoted + int(_start <=> {APPROVED})"))
+    )
+    approved = (
+        OrderedGroups(versions.where(f"standing = {APPROVED}"), _LIFE, ["version"])
+        .after(_rank=sum_of("1"))
+        .before(_next_older=max_of("version"))
+        .rows.selectExpr(*_LIFE, "_rank", "version AS _older", "_next_older")
+    )
+    return lookup_join(ranked, approved, [*_LIFE, "_rank"], "left", ["_offset"]).selectExpr(
         *entries.columns,
         f"IF({hits_older}, _older, _stage) AS version",
         f"IF({hits_older}, nvl2(_older, {APPROVED}, {GONE}), _before) AS found",
         f"_before <> {GONE} AS existed",
         f"IF(_before = {APPROVED}, _stage, _older) AS old_live",
-        f"IF(_after = {APPROVED}, _stage, _older) AS new_live",
-        f"kind = 'edit' OR (_before <> {GONE} AND _after = {GONE}) OR ({demotes_older}) AS _falls_back",
+        f"CASE WHEN _after = {APPROVED} THEN _stage WHEN {demotes} THEN _next_older ELSE _older END AS new_live",
+        f"kind = 'edit' OR (_before <> {GONE} AND _after = {GONE}) AS _falls_back",
     )
 
 
@@ -147,23 +148,23 @@ def _edits_on_top(versions: DataFrame, entries: DataFrame) -> DataFrame:
     Until then no number is used twice, so a version exists from its making until the first delete that names it.
     """
     tops = versions.groupBy(_LIFE).agg(F.expr("max(version) AS _stage"))
-    counted = OrderedGroups(entries, _LIFE, ["_place"]).running(_added=sum_of("int(aim = 'new')")).rows
+    counted = OrderedGroups(entries, _LIFE, ["_offset"]).running(_added=sum_of("int(aim = 'new')")).rows
     numbered = parked(
         HeavyKeys(entries, _LIFE)
-        .join(counted, tops, "left", ["_place"])
+        .join(counted, tops, "left", ["_offset"])
         .withColumn("_top", F.expr("coalesce(_stage, 0) + _added"))
         .withColumn("version", F.expr("CASE WHEN aim = 'new' THEN _top WHEN named <= _top THEN named END"))
     )
     events = numbered.selectExpr(
-        *_VERSION, "aim = 'new' AS _made", "IF(action = 'delete_version', _place, NULL) AS _deleted_at"
+        *_VERSION, "aim = 'new' AS _made", "IF(action = 'delete_version', _offset, NULL) AS _deleted_at"
     )
     lifespans = (
         union_of([events, versions.selectExpr(*_VERSION, "true AS _made")])
         .groupBy(_VERSION)
         .agg(F.expr("bool_or(_made) AS _made"), F.expr("min(_deleted_at) AS _deleted_at"))
     )
-    exists = "IF(aim = 'new', _stage IS NOT NULL OR _added > 1, _made AND _place <= coalesce(_deleted_at, _place))"
-    return lookup_join(numbered, lifespans, _VERSION, "left", ["_place"]).selectExpr(
+    exists = "IF(aim = 'new', _stage IS NOT NULL OR _added > 1, _made AND _offset <= coalesce(_deleted_at, _offset))"
+    return lookup_join(numbered, lifespans, _VERSION, "left", ["_offset"]).selectExpr(
         *entries.columns,
         "version",
         f"IF({exists}, {APPROVED}, {GONE}) AS found",

@@ -55,6 +55,7 @@ class OrderedGroups:
 
     What slices carry over is at most two rows per cut, and is broadcast unless ``large_totals`` says
     that the totals hold values of unbounded size, such as texts. ``limit`` lowers the size from which a group is cut.
+    A caller who knows that the groups are ``all_small`` saves the estimate.
     """
 
     def __init__(
@@ -65,10 +66,11 @@ class OrderedGroups:
         like: DataFrame | None = None,
         large_totals: bool = False,
         limit: int | None = None,
+        all_small: bool = False,
     ):
         self._keys, self._order = list(keys), list(order)
         self._large_totals = large_totals
-        self._cuts = self._cut_points(rows if like is None else like, limit)
+        self._cuts = [] if all_small else self._cut_points(rows if like is None else like, limit)
         self._rows = rows
         if self._cuts:
             self._rows = self._sliced(rows if like is None else checkpointed(rows))
