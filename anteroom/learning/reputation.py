@@ -31,25 +31,26 @@ def learn_reputations(votes: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Per user: the estimated ``reliability``, and the ``weight`` of their vote as its log-odds.
 
     A user who is wrong more often than right gets no weight rather than a negative one, so that voting
-    badly on purpose gives no influence. Passes go on until none moves a reliability by more than ``tolerance``.
+    badly on purpose gives no influence. Passes go on until every reliability is within ``tolerance`` of what the
+    others' votes then make of it.
     """
     busy_users, busy_records = HeavyKeys(votes, ["user_id"]), HeavyKeys(votes, KEY)
     reputations = _judged_by_others(votes.withColumn("weight", F.lit(_PRIOR_WEIGHT)), busy_records)
-    reputations, pace = parked(reputations.withColumn("move", F.lit(0.0))), 1.0
+    reputations, pace = parked(reputations.withColumn("gap", F.lit(0.0))), 1.0
     while True:
         weighted = busy_users.join(votes, _with_weight(reputations).select("user_id", "weight"), "inner", KEY)
-        before = reputations.selectExpr("user_id", "reliability AS old", "move AS old_move")
+        before = reputations.selectExpr("user_id", "reliability AS old", "gap AS old_gap")
         compared = _judged_by_others(weighted, busy_records).join(before, "user_id")
-        moved = compared.withColumn("move", pace * F.expr("reliability - old"))
+        gaps = compared.withColumn("gap", F.expr("reliability - old"))
         reputations, (unsettled, swinging) = parked_and_counted(
-            moved.withColumn("reliability", F.expr("old + move")),
-            f"abs(move) > {tolerance}D",
-            f"abs(move) > {tolerance}D AND try_divide(move, old_move) < -0.5",
+            gaps.withColumn("reliability", F.col("old") + pace * F.col("gap")),
+            f"abs(gap) > {tolerance}D",
+            f"abs(gap) > {tolerance}D AND try_divide(gap, old_gap) < -0.5",
         )
         if not unsettled:
             return _with_weight(reputations.select("user_id", "votes", "reliability"))
         # Users who are judged by each other can swing back and forth, which shorter steps bring to rest.
-        pace *= 1 - swinging / unsettled / 2
+        pace = min(1.0, pace * (1.1 - 0.6 * swinging / unsettled))
 
 
 def weighted_scores(records: DataFrame, votes: DataFrame, reputations: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from datetime import datetime
 from math import exp
 from random import Random
@@ -117,3 +118,20 @@ def test_weighted_votes_beat_a_majority_of_careless_users(spark):
     majority = sum((row.votes_for > row.votes_against) == good for row, good in zip(scored, truth))
     assert weighted >= majority + 0.1 * len(truth)
     assert (unvoted.moderation_score, unvoted.approval_probability) == (0, 0.5)
+
+
+def test_reputations_from_users_votes_are_a_fixed_point_of_the_plain_rule(spark, data_dir):
+    site = Site(spark, data_dir / "sf0.001")
+    votes = reputation.votes_on(site.table("submissions"), site.table("user_votes"))
+    learned = {row.user_id: row for row in reputation.learn_reputations(votes).collect()}
+    ballots, chances = defaultdict(dict), defaultdict(list)
+    for row in votes.collect():
+        ballots[row.item_type, row.id][row.user_id] = row.vote
+    for ballot in (ballot for ballot in ballots.values() if len(ballot) > 1):
+        for user, vote in ballot.items():
+            support = sum(vote * theirs * learned[other].weight for other, theirs in ballot.items() if other != user)
+            chances[user].append(3 / (3 + exp(-support)))
+    assert chances and all(
+        row.reliability == pytest.approx((sum(chances[user]) + 3.75) / (len(chances[user]) + 5), abs=2e-3)
+        for user, row in learned.items()
+    )
