@@ -26,7 +26,8 @@ def mixture_rates(
     tolerance: float = 1e-4,
     seed: int = 0,
     optional: Collection[str] = (),
-    scarce_below: float = 1 / 3,
+    rare_share: float = 0.05,
+    max_lift: float = 3.0,
 ) -> DataFrame:
     """Fit how often each document is used, so that each domain's expected tokens match its target.
 
@@ -39,8 +40,8 @@ def mixture_rates(
     warning names such domains, and ``mixture_report`` gives the figures.
 
     With a ``token_share`` of None, the budget is the largest that every domain can supply, apart from the
-    ``optional`` and the scarce ones: those whose share of the corpus is below ``scarce_below`` times their weight.
-    So a rare domain never costs the others their documents.
+    ``optional`` and the scarce ones: those that have less than ``rare_share`` of the corpus, and a weight of more
+    than ``max_lift`` times their share. So a tail of rare domains cannot cost the others their documents.
 
     Returns ``domain_posteriors`` with each document's ``rate`` and its ``copies``, a whole number drawn with that
     mean. Each row that repeats a document counts for its tokens and gets its copies. Documents without words have
@@ -54,7 +55,8 @@ def mixture_rates(
     tokens = _expected_tokens(rated, len(shares))
     if tokens.any():
         if token_share is None:
-            limiting = ~np.isin(model.domains, list(optional)) & (tokens >= scarce_below * shares * tokens.sum())
+            scarce = tokens / tokens.sum() < np.minimum(rare_share, shares / max_lift)
+            limiting = ~scarce & ~np.isin(model.domains, list(optional))
             wanted = shares * _largest_budget(max_rate * tokens, shares, limiting)
         else:
             wanted = shares * _raised_budget(max_rate * tokens, shares, token_share * tokens.sum())
