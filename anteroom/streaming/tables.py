@@ -90,7 +90,7 @@ class StoredTable:
             self._output.append(f"{self._name}/initial", ordered, self._keys, ["key_range"])
 
     def add(self, changes: DataFrame, batch: int) -> None:
-        """Write a micro-batch's changes, which name each key once.
+        """Write a micro-batch's changes, which name each key once. A table that ever changes needs every batch's.
 
         Every 16th batch also rolls up the changes of the last 16, every 256th those of the last 256, and so on. That
         keeps the number of folders to be read logarithmic in the stream's age.
@@ -117,8 +117,7 @@ class StoredTable:
         return apply_changes(initial.where(wanted).drop("_range"), changes, self._keys)
 
     def _changes_in(self, *spans: range) -> DataFrame:
-        paths = (f"{self._output.folder}/{self._folder(span)}" for span in spans)
-        return self._output.spark.read.schema(self._change_schema).parquet(*paths)
+        return self._output.read_all(self._change_schema, *map(self._folder, spans))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return first_per_group(changes, self._keys, [F.desc("_batch")]).drop("_rank")
