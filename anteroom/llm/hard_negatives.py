@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from anteroom.llm.vectors import as_matrix, block_work, is_finite, on_grid
+from anteroom.llm.vectors import as_matrix, block_work, finite_rows, on_grid
 from anteroom.llm.vertical_scan import MAX_SQUARED_LENGTH, ColumnBlock
 from anteroom.scale.lineage import parked, parked_and_counted, scratch_folder
 from anteroom.scale.ordered import first_per_group
@@ -78,7 +78,7 @@ def mine_hard_negatives(
 
 
 def _participants(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
-    usable = embeddings.where(F.expr("vec_id IS NOT NULL AND label IS NOT NULL") & is_finite("embedding"))
+    usable = finite_rows(embeddings).where("vec_id IS NOT NULL AND label IS NOT NULL")
     row = F.struct(
         F.xxhash64("label").alias("label"),
         on_grid("embedding", scale).alias("vector"),

@@ -117,7 +117,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 @stored_result
 def explain_blocks(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
-    """For tuning the rules: per ``page_id`` and ``block``, its text, its measures, its first label and if it is kept."""
+    """For tuning the rules: per ``page_id`` and ``block``, its text, measures and first label, and if it is kept."""
     blocks = per_document(partial(_judged, rules=rules), _JUDGED_BLOCKS)
     numbered = pages.select("page_id", F.posexplode(blocks("html")).alias("block", "judged"))
     return numbered.select("page_id", "block", "judged.*")
@@ -129,7 +129,7 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
 
 
 def _judged(html: str | None, rules: BlockRules) -> list[tuple]:
-    page = Page((html or "").removeprefix("﻿"))
+    page = Page((html or "").removeprefix("\N{BOM}"))
     blocks, furniture = page.blocks, _furniture(page)
     densities = [rules.stop_word_density(block.text) for block in blocks]
     labels = _first_pass(blocks, densities, furniture, rules)

@@ -4,7 +4,6 @@ They read the tables ``documents``, ``benchmark``, ``labels``, ``pages`` and ``e
 digests in place of long values. ``queries_sql`` states the exact ones in SQL.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +21,7 @@ from anteroom.llm.quality_rules import quality_report
 from anteroom.llm.repeats import cut_repeats
 from anteroom.llm.secret_scan import BASE_KINDS, KINDS, find_secrets
 from anteroom.llm.sharding import write_shards
-from anteroom.llm.vectors import is_finite, on_grid, vector_totals
-from anteroom.llm.whitening import identity_error, whiten
+from anteroom.llm.whitening import whiten
 from anteroom.scale.lineage import scratch_folder
 from anteroom.sources.site import Site
 
@@ -146,13 +144,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """For every hundredth embedding and its 5 best positives, the 10 best negatives at 30 to 90% of their score.
-
-    Every seventh row counts under the next of the ten labels, so that the margin has mislabelled rows to keep out.
-    """
-    noisy = F.expr("IF(vec_id % 7 = 0, (label + 1L) % 10, label)")
-    embeddings = Site(spark, folder).table("embeddings").withColumn("label", noisy)
-    return mine_hard_negatives(embeddings, F.expr("vec_id % 100 = 0"))
+    """For every hundredth embedding and its 5 best positives, the 10 best negatives at 30 to 90% of their score."""
+    return mine_hard_negatives(Site(spark, folder).table("embeddings"), F.expr("vec_id % 100 = 0"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,25 +154,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The first 8 whitened components of each embedding, on an integer grid that lies far from the origin.
-
-    ``deviation`` is n squared times a row's squared distance from the mean. It is exact, or null beyond 64 bits.
-    """
-    embeddings = Site(spark, folder).table("embeddings").where(is_finite("embedding"))
-    grid = embeddings.select("vec_id", on_grid("embedding", 1024, 100_000).alias("embedding"))
-    n, sums = vector_totals(grid, "embedding")
-    gaps = F.zip_with("embedding", F.lit(sums).cast("array<long>"), lambda x, total: n * F.nvl(x, F.lit(0)) - total)
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-    rows, model = whiten(grid.withColumn("deviation", deviation), 8, np.array([total / n for total in sums]))
-    return rows.select("*", F.posexplode("whitened")).select(
-        "vec_id",
-        (F.col("pos") + 1).alias("component"),
-        F.lit(n).cast("long").alias("n"),
-        "deviation",
-        F.col("col").alias("whitened"),
-        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
-        F.lit(identity_error(rows, len(model.variances))).alias("identity_error"),
-    )
+    """The embeddings, rotated and scaled so that their covariance is the identity."""
+    return whiten(Site(spark, folder).table("embeddings"))[0]
 
 
 def _digest(parts: Column, separator: str) -> Column:

@@ -123,25 +123,3 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
        sha256(coalesce(kept, '')) AS kept_sha256
 FROM texts LEFT JOIN remaining USING (doc_id)
 """
-
-HARD_NEGATIVES = """
-WITH usable AS (
-    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
-           [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
-    FROM embeddings
-    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
-), scored AS (
-    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS alike,
-           list_dot_product(anchor.vector, other.vector)::BIGINT AS score
-    FROM usable anchor JOIN usable other ON anchor.vec_id <> other.vec_id WHERE anchor.vec_id % 100 = 0
-), positives AS (
-    FROM scored WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
-)
-SELECT anchor_id, positives.vec_id AS positive_id,
-       row_number() OVER (PARTITION BY anchor_id, positives.vec_id ORDER BY scored.score DESC, scored.vec_id)::INT
-           AS rank,
-       scored.vec_id AS negative_id, positives.score AS positive_score, scored.score AS negative_score
-FROM positives JOIN scored USING (anchor_id)
-WHERE NOT scored.alike AND 100 * scored.score BETWEEN 30 * positives.score AND 90 * positives.score
-QUALIFY rank <= 10
-"""

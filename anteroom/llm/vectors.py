@@ -2,11 +2,15 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
+from math import inf, nan
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from anteroom.llm.corpus import corpus_work
 from anteroom.session import settings
@@ -26,11 +30,12 @@ def block_work(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def is_finite(vector: Column | str) -> Column:
-    """Whether there is a vector and none of its components is null, NaN or infinite. An empty vector is finite."""
+def finite_rows(embeddings: DataFrame) -> DataFrame:
+    """The rows that have an ``embedding``, even an empty one, without a null, NaN or infinite component."""
     # A search for a value that is absent gives null if the array holds a null, or is null itself.
-    infinite, negative, undefined = (F.array_contains(vector, float(name)) for name in ("inf", "-inf", "nan"))
-    return (infinite | negative | undefined).eqNullSafe(False)
+    has_integers = isinstance(embeddings.select("embedding").schema[0].dataType.elementType, IntegralType)
+    found = (F.array_contains("embedding", value) for value in ([nan] if has_integers else [nan, inf, -inf]))
+    return embeddings.where(~reduce(or_, found))
 
 
 def on_grid(vector: Column | str, scale: int, offset: int = 0) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from anteroom.llm.corpus import unpacked
-from anteroom.llm.vectors import as_matrix, as_one_row, block_work, is_finite, vector_totals
+from anteroom.llm.vectors import as_matrix, as_one_row, block_work, finite_rows, vector_totals
 from anteroom.scale.lineage import parked, scratch_folder
 
 
@@ -61,7 +61,7 @@ def whiten(
     """
     if block_rows < 1 or (components is not None and components < 1):
         raise ValueError("components and block_rows must be positive")
-    usable = embeddings.where(is_finite("embedding"))
+    usable = finite_rows(embeddings)
     if mean is None:
         count, sums = vector_totals(usable, "embedding")
         mean = np.array([total / count for total in sums], float)
@@ -76,10 +76,33 @@ def apply_whitening(embeddings: DataFrame, model: Whitening, block_rows: int = 4
     """Whiten further rows with an earlier fit. Odd rows fare as in ``whiten``; a longer vector is an error."""
     folder = scratch_folder(embeddings.sparkSession)
     with block_work(embeddings.sparkSession):
-        blocks = _CentredBlocks(embeddings.where(is_finite("embedding")), model.mean, block_rows)
+        blocks = _CentredBlocks(finite_rows(embeddings), model.mean, block_rows)
         return parked(blocks.projected(model.matrix), folder)
 
 
+def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
+    """Whiten integer vectors, and give a row per ``vec_id`` and ``component``, from 1, with the figures to check it by.
+
+    Those are the number ``n`` of vectors; the ``deviation``, which is n squared times the vector's squared distance
+    from the mean, exactly, or null beyond 64 bits; the ``whitened`` value; the share of the variance that the component
+    has ``explained``; and the ``identity_error`` of the whole result. Odd rows fare as in ``whiten``.
+    """
+    usable = finite_rows(embeddings).select("vec_id", "embedding")
+    n, sums = vector_totals(usable, "embedding")
+    gaps = F.zip_with("embedding", F.lit(sums).cast("array<long>"), lambda x, total: n * F.nvl(x, F.lit(0)) - total)
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows, model = whiten(usable.withColumn("deviation", deviation), components, np.array([total / n for total in sums]))
+    return rows.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(rows, len(model.variances))).alias("identity_error"),
+    )
+
+
 def identity_error(rows: DataFrame, components: int) -> float:
     """The largest absolute entry of the covariance of the first ``whitened`` components, minus the identity."""
     misses = [

@@ -47,7 +47,8 @@ def test_a_vertical_scan_finds_what_scoring_every_row_finds(data, width, n_rows,
 
 def test_a_query_with_a_few_large_components_leaves_most_cells_unread():
     random = np.random.default_rng(0)
-    columns, query = random.integers(-100, 100, (64, 5000)), random.permutation(1 + 4000 // 2 ** np.arange(64).clip(0, 20))
+    columns = random.integers(-100, 100, (64, 5000))
+    query = random.permutation(1 + 4000 // 2 ** np.arange(64).clip(0, 20))
     block = ColumnBlock(columns)
     _, rows, _ = block.best_in_windows(query, np.ones(5000, bool), np.array([0]), np.array([300_000]), 10)
     scores = query @ columns

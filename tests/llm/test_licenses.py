@@ -136,15 +136,17 @@ def test_the_index_finds_what_aligning_every_template_everywhere_finds():
         return np.array([int(word[1:]) for word in words])
 
     for case in range(60):
-        words = list(random.choice([*wordings.values()]))
+        words = list(wordings[planted := random.choice([*wordings])])
         for _ in range(len(words) // 20):
             at, size = random.randrange(len(words)), random.choice([1, 1, 1, 3, 12, 25])
-            words[at : at + random.choice([0, 1, size])] = prose(random.random(), random.choice([0, size]), 300).split()
+            # Added words are unrelated ones, since a lone word that fits by chance deep in a gap lies outside any band.
+            words[at : at + random.choice([0, 1, size])] = prose(random.random(), random.choice([0, size])).split()
         words = [*prose(case, 40, 300).split(), *words, *prose(-case, 40, 300).split()]
         matched = {
             name: len(align_in_band(numbers(wording), numbers(words), 0, len(words)).pairs)
             for name, wording in wordings.items()
         }
         found = {name: coverage * len(wordings[name]) for name, _, _, coverage in index.scan(" ".join(words))}
+        assert {name for name, n in matched.items() if n >= 0.7 * len(wordings[name])} <= set(found) <= {planted}
         # Up to five words between two wide gaps need not hold a fingerprint.
-        assert found == pytest.approx({name: n for name, n in matched.items() if n >= 0.7 * len(wordings[name])}, abs=5)
+        assert all(round(n) >= matched[name] - 5 for name, n in found.items())

@@ -29,17 +29,18 @@ STORY_TEXT = "\n".join(["Old places", FIRST, "Or so.", "Further on", SECOND, "Th
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1>{OTHER}</header><nav>{MENU}</nav><main><article>{STORY}
-        <footer>{OTHER}</footer></article><section><h3>3 replies</h3><p>{OTHER}</section></main><aside>{OTHER}</aside>""",
+        <footer>{OTHER}</footer></article><section><h3>3 replies</h3><p>{OTHER}</section></main>
+        <aside>{OTHER}</aside>""",
     "class names": f"""<div id="cookieNotice">{OTHER}</div><div class="page has-sidebar"><div>{STORY}
         <div class="ad-slot">{OTHER}</div><div id=comments><p>{OTHER}<p>{OTHER}<p>{OTHER}<p>{OTHER}</div></div>
         <div role="complementary">{OTHER}</div></div><div class='site_footer'>{OTHER}</div>""",
     "bare containers": f"<div>Welcome{MENU}</div><div>{STORY}</div><div><h3>More</h3>{MENU}</div><div>© 2024</div>",
-    "meaningless names": f'<div class="x1"><p>{OTHER}</div><div class="x2">{STORY}</div><div class="x3"><p>{OTHER}</div>',
+    "meaningless names": f"<div class=x1><p>{OTHER}</div><div class=x2>{STORY}</div><div class=x3><p>{OTHER}</div>",
     "no containers": f"{MENU}{STORY}<div>{KEYWORDS}</div><div>Imprint</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Imprint<td>{MENU}</table>",
     "one large form": f"<form><nav>{MENU}</nav><div>{STORY}</div></form><form><label>{OTHER}</label></form>",
     "comments as articles": f"<article>{STORY}<article><p>{OTHER}</article></article><article><p>{OTHER}</article>",
-    "title in a header": "<article>" + STORY.replace("<h1>Old places</h1>", "<header><h1>Old places</h1>By me</header>"),
+    "title in a header": "<article><header>" + STORY.replace("</h1>", "</h1>By me</header>"),
     "links in the article": f"<article>{STORY}<h3>See also</h3>{MENU}<div>{KEYWORDS}</div></article>",
     "sections": "<section>" + STORY.replace("<h2>", "</section><section><h2>") + f"</section>{MENU}",
     "unclosed menu": f"<nav>{MENU}<main>{STORY}",
@@ -69,9 +70,9 @@ def test_markup_becomes_blocks(html, blocks):
 
 
 def test_short_blocks_inherit_from_their_nearest_decided_neighbours(spark):
-    link = "<div><a href=/>Back to the start</a></div>"
+    link = "<a href=/>Back to the start</a>"
     parts = ["one", link, "two", FIRST, "three", "four", SECOND, prose("hill", 2), link, prose("sea", 2), KEYWORDS]
-    html = "".join(part if part == link else f"<{'p' if part in (FIRST, SECOND) else 'div'}>{part}</div>" for part in parts)
+    html = "".join(f"<p>{part}</p>" if part in (FIRST, SECOND) else f"<div>{part}</div>" for part in parts)
     blocks = explain_blocks(table(spark, PAGES, [(1, html)])).orderBy("block").collect()
     assert [block.first_label for block in blocks] == (
         "short bad short good short short good near_good bad near_good bad".split()

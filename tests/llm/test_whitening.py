@@ -6,8 +6,7 @@ import pytest
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import functions as F
 
-from anteroom.llm import queries
-from anteroom.llm.whitening import apply_whitening, identity_error, whiten
+from anteroom.llm.whitening import apply_whitening, identity_error, whiten, whitening_report
 from tests.support import bag, rows_in, table
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
@@ -50,7 +49,8 @@ def test_vectors_far_from_the_origin_are_whitened_in_several_tasks(spark, monkey
 def test_a_fit_applies_to_other_rows(spark):
     seen, unseen = np.random.default_rng(1).normal(size=(2, 40, 5))
     _, model = whiten(numbered(spark, seen), components=2)
-    assert matrix_of(apply_whitening(numbered(spark, unseen), model)) == pytest.approx((unseen - model.mean) @ model.matrix)
+    found = apply_whitening(numbered(spark, unseen), model)
+    assert matrix_of(found) == pytest.approx((unseen - model.mean) @ model.matrix)
     assert model.matrix.shape == (5, 2) and apply_whitening(table(spark, EMBEDDINGS, []), model).isEmpty()
 
 
@@ -76,10 +76,11 @@ def test_directions_without_variance_are_left_out(spark, vectors, rank):
     assert len(model.explained) == rank and identity_error(rows, rank) < 1e-12
 
 
-def test_the_query_matches_numpy_and_exact_integers(spark, data_dir):
+def test_the_report_matches_numpy_and_exact_integers(spark, data_dir):
     stored = pq.read_table(data_dir / "sf0.01" / "embeddings.parquet").sort_by("vec_id")
     grid = np.floor(1024 * np.array(stored["embedding"].to_pylist())).astype(np.int64) + 100_000
-    found = queries.whitened_embeddings(spark, data_dir / "sf0.01").orderBy("vec_id", "component").toArrow()
+    rows = table(spark, "vec_id bigint, embedding array<bigint>", [*enumerate(grid.tolist()), (-1, None), (-2, [None])])
+    found = whitening_report(rows, 8).orderBy("vec_id", "component").toArrow()
     result = {name: found[name].to_numpy().reshape(len(grid), 8) for name in found.column_names}
     variances = assert_whitens(result["whitened"], grid)
     assert (result["component"] == np.arange(1, 9)).all() and (result["n"] == len(grid)).all()
