@@ -36,8 +36,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out junk and the large languages until the domains have their weights. Texts without words go.
 
-    No document is repeated, so the size is the largest at which the languages have their weights. Junk, and languages
-    with less than a third of their weight, do not limit it: where they fall short, they are kept whole.
+    No document is repeated, so the size is the largest at which the languages have their weights. Junk, and rare
+    languages with less than a third of their weight, do not limit it: where they fall short, they are kept whole.
     """
     model, weights = language_mixture(docs, Site(spark, sf_dir).table("labels"))
     return mix(docs, model, weights, token_share=None, max_rate=1.0, optional=[JUNK])
