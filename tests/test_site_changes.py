@@ -34,9 +34,10 @@ def test_decisions_survive_new_thresholds_and_a_second_move_changes_nothing(spar
 
 
 def test_an_erased_account_leaves_no_row_and_live_falls_back(spark, tmp_path):
-    records = table(spark, f"{schemas.RECORDS}, author_id bigint", [("Note", n, 0.0, 1.0, n or None) for n in (0, 7, 8)])
+    author = "author_id bigint"
+    records = table(spark, f"{schemas.RECORDS}, {author}", [("Note", n, 0.0, 1.0, n or None) for n in (0, 7, 8)])
     versions = [(1, 1, 8), (1, 2, 7), (2, 1, 9), (2, 2, 7), (3, 1, 7), (3, 2, None)]
-    history = table(spark, f"{schemas.HISTORY}, author_id bigint", [("Wiki", n, 0.0, 1.0, *rest) for n, *rest in versions])
+    history = table(spark, f"{schemas.HISTORY}, {author}", [("Wiki", n, 0.0, 1.0, *rest) for n, *rest in versions])
     ratings = table(spark, schemas.VERSION_KEYS, [("Wiki", 1, 1), ("Wiki", 1, 2), ("Wiki", 1, 3)])
     votes = table(spark, schemas.VOTES, [(1, "Note", 8, 7, 1)] * 2 + [(2, "Note", 7, 8, 1), (3, "Note", 7, None, 1)])
     accounts = table(spark, "user_id int", [(7,), (7,), (9,), (404,), (None,)])
