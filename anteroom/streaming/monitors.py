@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from anteroom.content_types import ContentTypes
 from anteroom.operators.requests import MALFORMED, parse_requests
 from anteroom.operators.tables import as_changes, upsert
-from anteroom.scale.lineage import parked
 from anteroom.streaming.base import StreamJob, Writes
 from anteroom.streaming.tables import StoredTable, week_of
 
