@@ -1,9 +1,10 @@
 """Replaying the logs of heavy records, which have too many entries or versions for one task, as a segmented scan.
 
-Only an entry that deletes Stage ties the later ones to all before it, by uncovering an older version. The segment up to
-the next such entry is solved in parallel, however long it is: commands by composing their moves in blocks, and edits by
-numbering new versions with prefix sums. Where Stage does fall back, a turn of bounded length is folded, given only the
-versions within its reach, and then the next segment is tried.
+An entry that deletes Stage ties the later ones to all before it, by uncovering an older version. Among commands, so
+does an edit that names another version than Stage, since it may move Live. The segment up to the next such entry is
+solved in parallel, however long it is: moves are composed in blocks, and prefix sums number the new versions and tell
+which one is live. Where a segment ends, a turn of bounded length is folded, given only the versions within its reach,
+and then the next segment is tried.
 
 A log is also cut after each ``delete_all``. The pieces, a record's lives, do not depend on each other. All lives of all
 heavy records advance side by side, by their ``_offset`` in their life.
@@ -109,36 +110,61 @@ def _between(log: DataFrame, start: int, stop: int) -> DataFrame:
 
 
 def _commands_on_top(versions: DataFrame, entries: DataFrame) -> DataFrame:
-    """The steps of commands as they are until one ``_falls_back`` by deleting Stage, or an edit comes between them.
+    """The steps of commands and edits as they are until one ``_falls_back``: it deletes Stage or names another version.
 
-    Until then, Stage's standing is a state machine of its own. While Stage is not approved, commands on Live use up
-    the older approved versions from the highest down, so a count of the demotions so far tells which one they hit.
+    Until then, Stage's standing is a state machine of its own, and its number is a count of the new versions. The
+    older approved versions form a stack. A new version pushes an approved Stage onto it, and while Stage is not
+    approved, a command on Live hits its top and may pop it.
     """
     top = "max(version) AS _stage", "max_by(standing, version) AS _start"
     tops = parked(versions.groupBy(_LIFE).agg(*map(F.expr, top)))
     heavy = HeavyKeys(entries, _LIFE)
     walked = run_machine(entries.withColumn("_move", F.col("move")), tops.drop("_stage"), _LIFE, "_offset", GONE, heavy)
     hits_older = f"aim = 'live' AND _before <> {APPROVED}"
-    demotes = f"{hits_older} AND {moved(str(APPROVED))} <> {APPROVED}"
-    ranked = parked(
-        OrderedGroups(parked(heavy.join(walked, tops, "left", ["_offset"])), _LIFE, ["_offset"])
-        .before(_demoted=sum_of(f"int({demotes})"))
-        .rows.withColumn("_rank", F.expr(f"_demoted + int(_start <=> {APPROVED})"))
+    growth = f"""CASE WHEN aim = 'new' AND _before = {APPROVED} THEN 1
+                      WHEN {hits_older} AND {moved(str(APPROVED))} <> {APPROVED} THEN -1 ELSE 0 END"""
+    started = parked(heavy.join(walked, tops, "left", ["_offset"]).withColumn("_growth", F.expr(growth)))
+    stacked = parked(
+        OrderedGroups(started, _LIFE, ["_offset"])
+        .before(_added=sum_of("int(aim <=> 'new')"), _grown=sum_of("_growth"))
+        .rows.withColumn("_top", F.expr("coalesce(_stage + _added, nullif(_added, 0))"))
+        .withColumn("_level", F.expr(f"_grown - int(_start <=> {APPROVED})"))
     )
-    approved = (
-        OrderedGroups(versions.where(f"standing = {APPROVED}"), _LIFE, ["version"])
-        .after(_rank=sum_of("1"))
-        .before(_next_older=max_of("version"))
-        .rows.selectExpr(*_LIFE, "_rank", "version AS _older", "_next_older")
-    )
-    return lookup_join(ranked, approved, [*_LIFE, "_rank"], "left", ["_offset"]).selectExpr(
+    version = f"CASE WHEN aim = 'new' THEN coalesce(_top, 0) + 1 WHEN {hits_older} THEN _older ELSE _top END"
+    deletes_stage = f"aim <> 'all' AND _before <> {GONE} AND _after = {GONE}"
+    return stacked.join(_older_approved(versions, stacked), [*_LIFE, "_offset"]).selectExpr(
         *entries.columns,
-        f"IF({hits_older}, _older, _stage) AS version",
+        f"{version} AS version",
         f"IF({hits_older}, nvl2(_older, {APPROVED}, {GONE}), _before) AS found",
         f"_before <> {GONE} AS existed",
-        f"IF(_before = {APPROVED}, _stage, _older) AS old_live",
-        f"CASE WHEN _after = {APPROVED} THEN _stage WHEN {demotes} THEN _next_older ELSE _older END AS new_live",
-        f"kind = 'edit' OR (_before <> {GONE} AND _after = {GONE}) AS _falls_back",
+        f"IF(_before = {APPROVED}, _top, _older) AS old_live",
+        f"IF(_after = {APPROVED}, {version}, _older_after) AS new_live",
+        f"({deletes_stage}) OR (aim = 'named' AND NOT named <=> _top) AS _falls_back",
+    )
+
+
+def _older_approved(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per ``_offset``, the top of the stack of approved versions before the entry and after it.
+
+    Each entry finds the top at its ``_level`` and moves it by its ``_growth``. What lies at a level is the last
+    version that was pushed there, or else a stored one: the highest at 0, and the others below. Past those the levels
+    are empty, so popping an empty stack needs no case of its own. Levels do not depend on each other.
+    """
+    approved = OrderedGroups(versions.where(f"standing = {APPROVED}"), _LIFE, ["version"]).after(_newer=sum_of("1"))
+    stored = approved.rows.selectExpr(*_LIFE, "-_newer AS _level", "0L AS _offset", "version AS _pushed")
+    visits = entries.withColumn("_shift", F.expr("explode(array_distinct(array(0, _growth)))")).selectExpr(
+        *_LIFE, "_level + _shift AS _level", "_offset", "IF(_shift = 1, _top, NULL) AS _pushed", "_shift", "_growth"
+    )
+    # Version numbers only rise within a segment, so the last one pushed is the highest.
+    return (
+        OrderedGroups(parked(union_of([stored, visits])), [*_LIFE, "_level"], ["_offset"])
+        .running(_held=max_of("_pushed"))
+        .rows.where("_offset > 0")
+        .groupBy(*_LIFE, "_offset")
+        .agg(
+            F.expr("max(_held) FILTER (WHERE _shift = 0) AS _older"),
+            F.expr("max(_held) FILTER (WHERE _shift = _growth) AS _older_after"),
+        )
     )
 
 
