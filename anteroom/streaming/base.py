@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from anteroom.scale.lineage import parked, scratch_folder, scratch_scope
 from anteroom.session import settings
-from anteroom.sources.outputs import Output, side_by_side
-from anteroom.streaming.tables import CHECKPOINT, ID_RANGE, Feed, StoredTable
+from anteroom.sources.outputs import Output, Run, side_by_side
+from anteroom.streaming.tables import CHECKPOINT, ID_RANGE, Feed, StoredTable, finished_batches
 
 type Writes = dict[Feed | StoredTable, DataFrame]
 
@@ -35,7 +35,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self.output = Output(spark, folder)
-        self._tables: list[StoredTable] = []
+        self._tables: dict[str, StoredTable] = {}
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start in the background: at an interval such as ``1 minute``, or until all input is processed."""
@@ -57,6 +57,22 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self
 
+    def snapshot(self, folder: str | None = None, names: Sequence[str] = ()) -> Run:
+        """Publish the named stored tables, or all, with one row per key, for readers that expect ordinary tables.
+
+        All are as of the same micro-batch, also while the stream runs. The run is numbered by the finished
+        micro-batches, so asking again before the next one writes nothing. ``folder`` must serve only this purpose.
+        """
+        tables = {name: self._tables[name] for name in names or self._tables}
+        target, batches = Output(self.output.spark, folder), finished_batches(self.output)
+        if batches not in target.numbers():
+            with target.new_run(batches) as run:
+                run.write(**{name: table.read(batches) for name, table in tables.items()})
+        run = target.run(batches)
+        if not all(map(run.has, tables)):
+            raise FileExistsError(f"{run.folder} was published with other tables")
+        return run
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose micro-batches go to ``_process``."""
         return stream
@@ -72,11 +88,11 @@ class StreamJob(ABC):
 
     def _stored(self, name: str, keys: Sequence[str], initial: DataFrame | str, ranges: str = ID_RANGE) -> StoredTable:
         """Declare a table, whose initial rows the first micro-batch stores."""
-        self._tables.append(StoredTable(self.output, name, keys, initial, ranges))
-        return self._tables[-1]
+        self._tables[name] = StoredTable(self.output, name, keys, initial, ranges)
+        return self._tables[name]
 
     def _publish(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.output.spark):
             writes = [partial(table.add, rows, number) for table, rows in self._process(batch).items()]
-            copies = [table.store_initial for table in self._tables if number == 0]
+            copies = [table.store_initial for table in self._tables.values() if number == 0]
             side_by_side(self.output.spark, [*writes, *copies])

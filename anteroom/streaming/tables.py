@@ -66,9 +66,9 @@ class StoredTable:
         self._starts_empty = isinstance(initial, str)
         self._initial = no_rows(output.spark, initial) if self._starts_empty else initial
 
-    def read(self) -> DataFrame:
-        """The table after the last finished micro-batch."""
-        return self._current(finished_batches(self._output), None)
+    def read(self, batches: int | None = None) -> DataFrame:
+        """The table after a number of finished micro-batches, by default after all of them."""
+        return self._current(finished_batches(self._output) if batches is None else batches, None)
 
     def around(self, rows: DataFrame) -> DataFrame:
         """At least the current rows in the ranges of these rows. Unless those are many, no other folder is listed."""

@@ -173,6 +173,23 @@ def test_a_scattered_batch_writes_only_its_rows_and_reads_only_their_ranges(spar
     assert job.live().count() == 3999 and job.history().count() == 4004
 
 
+def test_a_snapshot_holds_plain_tables_as_of_one_batch_and_is_written_once(spark, tmp_path):
+    history = table(spark, schemas.HISTORY, [("Wiki", n, 0.0, 1.0, version) for n in (1, 2) for version in (1, 2)])
+    job = EditStream(history, content_types(spark, Wiki={"kind": "versioned"}), tmp_path / "output")
+    snapshots, edit = tmp_path / "snapshots", {"item_type": "Wiki", "version": 2, "ts": NOON}
+    assert rows_in(job.snapshot(snapshots, ["live"]).read("live"), "id", "version") == bag([(1, 2), (2, 2)])
+    with pytest.raises(FileExistsError, match="other tables"):
+        job.snapshot(snapshots)
+
+    actions = enumerate(["delete_version", "delete_all"], 1)
+    arrive(tmp_path, "revision_edits", [{"seq": n, "id": n, "action": action, **edit} for n, action in actions])
+    run = job.catch_up(Site(spark, tmp_path).stream("revision_edits")).snapshot(snapshots)
+    for name in ("history", "stage", "live"):
+        assert rows_in(spark.read.parquet(f"{run.folder}/{name}")) == bag([("Wiki", 1, 0.0, 1.0, 1)])
+    files = set(snapshots.rglob("*"))
+    assert job.snapshot(snapshots).number == run.number == 1 and set(snapshots.rglob("*")) == files
+
+
 def test_changed_and_withdrawn_votes_move_a_score_back(spark, tmp_path):
     records = table(spark, schemas.RECORDS, [("Note", 1, 0.0, None), ("Note", 2, 10.0, 0.5), ("Note", 3, 0.0, 0.0)])
     job = VoteStream(records, content_types(spark), tmp_path / "output")
