@@ -1,3 +1,7 @@
+import re
+from collections import defaultdict
+from random import Random
+
 import pytest
 
 from anteroom.llm.quality_rules import apply_quality_rules, quality_report
@@ -55,6 +59,33 @@ def test_only_real_near_copies_spare_a_page(spark):
     assert rows_in(report.where("kept OR spared"), "doc_id", "kept", "spared") == bag([(200, True, True)])
 
 
+def test_removed_lines_and_verdicts_equal_those_of_plain_counting(spark):
+    """Every text has 30 or more words of its own, so none is a near copy of another."""
+    random, stock, rows = Random(2), [f"{body(f'stock {n}', 3 + n)} page" for n in range(40)], []
+    for n in range(300):
+        shared = random.choices(stock, range(1, 41), k=random.randrange(3))
+        lines = [random.choice([line, line.upper(), f"\t{line}  "]) + f" {random.randrange(99)}" for line in shared]
+        lines += [body(n, random.randint(30, 80)), *[" "] * random.randrange(2)]
+        rows.append((n, "\n".join(random.sample(lines, len(lines))), "en", random.choice(["blog", "shop", None])))
+    rows += [(1000 + n, *rows[n % 3][1:]) for n in range(30)]
+
+    def normal(line: str) -> tuple:
+        return tuple(re.sub("[0-9]+", "0", line.lower()).split())
+
+    holders, expected = defaultdict(set), []
+    for _, text, _, host in rows:
+        for line in filter(None, map(normal, text.split("\n"))):
+            holders[host, line].add(text)
+    for doc_id, text, _, host in rows:
+        lines, n_words = [*map(normal, text.split("\n"))], len(text.split())
+        removed = [number for number, line in enumerate(lines) if len(holders[host, line]) > 3]
+        lost = sum(len(lines[number]) for number in removed)
+        expected.append((doc_id, removed, lost, 2 * lost <= n_words and n_words - lost >= 50))
+    report = quality_report(documents(spark, rows), max_line_documents=3)
+    assert rows_in(report, "doc_id", "removed_lines", "n_removed_words", "kept") == bag(expected)
+    assert len({(lost > 0, kept) for *_, lost, kept in expected}) == 4
+
+
 def test_measures_of_odd_rows(spark):
     rows = [(None, None), (1, ""), *[(2, "a b c d\nx#\n \n \nx#\na b c")] * 2, (2, "🙂 é")]
     rows.append((3, "to be or not " * 25_000))
