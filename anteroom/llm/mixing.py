@@ -13,6 +13,7 @@ from anteroom.llm.domains import DomainModel, constant, domain_posteriors
 from anteroom.scale.lineage import parked
 
 _STEPS_PER_TABLE = 4
+_DOMAINS_PER_TASK = 64
 _log = logging.getLogger(__name__)
 
 
@@ -51,8 +52,8 @@ def mixture_rates(
     shares = _target_shares(model, weights)
     if (token_share or 0) < 0 or max_rate <= 0 or tolerance <= 0:
         raise ValueError("token_share must not be negative, and max_rate and tolerance must be positive")
-    rated = parked(domain_posteriors(docs, model)).withColumn("rate", F.lit(1.0))
-    tokens = _expected_tokens(rated, len(shares))
+    rated = parked(domain_posteriors(docs, model))
+    (tokens,) = _expected_tokens(rated, len(shares), "1D")
     if tokens.any():
         if token_share is None:
             scarce = tokens / tokens.sum() < np.minimum(rare_share, shares / max_lift)
@@ -79,7 +80,7 @@ def mix(docs: DataFrame, model: DomainModel, weights: Mapping[str, float], **opt
 
 def mixture_report(rated: DataFrame, model: DomainModel, weights: Mapping[str, float]) -> DataFrame:
     """From ``mixture_rates``, per ``domain``: its tokens before and after, its ``target_share`` and its ``share``."""
-    before, after = (_expected_tokens(rows, len(model.domains)) for rows in (rated.withColumn("rate", F.lit(1)), rated))
+    before, after = _expected_tokens(rated, len(model.domains), "1D", "rate")
     columns = {
         "tokens": before,
         "expected_tokens": after,
@@ -121,20 +122,35 @@ def _descend(rated: DataFrame, targets: np.ndarray, short: np.ndarray, max_rate:
 
     Documents that mostly belong to those are held at ``max_rate``. Misses are measured with the inverse of the
     posteriors' Gram matrix. In that measure small domains converge as fast as large ones, a step of length 1 is safe,
-    and it is exact unless a rate meets a bound. Each step is one aggregate, which gives one number per domain.
+    and it is exact unless a rate meets a bound. Each step is one aggregate, which gives two numbers per domain.
+
+    Steps get short once many rates are at a bound, so they carry Nesterov's momentum, which starts anew whenever the
+    misses grow. The same pass measures the step without momentum, and only that one can end the descent.
     """
     fitted, whitening = np.ix_(~short, ~short), np.zeros((len(targets), len(targets)))
     whitening[fitted] = np.linalg.pinv(_gram_matrix(rated, len(targets))[fitted], rcond=1e-12, hermitian=True)
     lowest = F.when(_weighed_posteriors(short) > 0.5, float(max_rate)).otherwise(0.0) if short.any() else F.lit(0.0)
-    totals = _expected_tokens(rated, len(targets))
+
+    def stepped(rates: Column, tokens: np.ndarray) -> Column:
+        moved = rates + _weighed_posteriors(whitening @ (targets - tokens))
+        return F.least(F.greatest(moved, lowest), F.lit(float(max_rate)))
+
+    def loss(tokens: np.ndarray) -> float:
+        return (targets - tokens) @ whitening @ (targets - tokens)
+
+    rate, (totals,) = F.col("rate"), _expected_tokens(rated, len(targets), "rate")
+    rated, before, streak = rated.withColumn("last_rate", rate), totals, 0
     for step in count(1):
-        moved = F.col("rate") + _weighed_posteriors(whitening @ (targets - totals))
-        rated = rated.withColumn("rate", F.least(F.greatest(moved, lowest), F.lit(float(max_rate))))
+        momentum = streak / (streak + 3)
+        ahead = stepped(rate + momentum * (rate - F.col("last_rate")), totals + momentum * (totals - before))
+        rated = rated.withColumns({"rate": ahead, "last_rate": rate, "plain_rate": stepped(rate, totals)})
         if step % _STEPS_PER_TABLE == 0:
             rated = parked(rated)
-        before, totals = totals, _expected_tokens(rated, len(targets))
-        if np.abs(totals - before).max() <= tolerance * targets.sum():
-            return rated
+        reached, plain = _expected_tokens(rated, len(targets), "rate", "plain_rate")
+        if np.abs(plain - totals).max() <= tolerance * targets.sum():
+            _log.info("the rates settled after %d steps", step)
+            return rated.withColumn("rate", F.col("plain_rate")).drop("last_rate", "plain_rate")
+        before, totals, streak = totals, reached, streak + 1 if loss(reached) <= loss(totals) else 0
 
 
 def _weighed_posteriors(factors: np.ndarray) -> Column:
@@ -152,8 +168,13 @@ def _gram_matrix(rated: DataFrame, size: int) -> np.ndarray:
     return gram
 
 
-def _expected_tokens(rated: DataFrame, size: int) -> np.ndarray:
-    masses = rated.selectExpr("n_rows * n_tokens * rate AS mass", "posteriors")
-    parts = masses.select("mass", F.posexplode("posteriors").alias("place", "posterior"))
-    sums = dict(parts.groupBy("place").agg(F.expr("sum(mass * posterior)")).collect())
-    return np.array([sums.get(place, 0.0) for place in range(size)])
+def _expected_tokens(rated: DataFrame, size: int, *rates: str) -> np.ndarray:
+    """From one pass, a line for each SQL expression in ``rates`` with the tokens that each domain gets under it."""
+    masses = {f"mass{number}": F.expr(f"n_rows * n_tokens * {rate}") for number, rate in enumerate(rates)}
+    parts = rated.withColumns(masses).select(*masses, F.posexplode("posteriors").alias("place", "posterior"))
+    sums = parts.groupBy("place").agg(*(F.expr(f"sum({mass} * posterior)") for mass in masses))
+    tokens = np.zeros((len(rates), size))
+    # Each task sends one partial sum per domain, which is too little to be worth a reducer per shuffle partition.
+    for place, *totals in sums.coalesce(1 + size // _DOMAINS_PER_TASK).collect():
+        tokens[:, place] = totals
+    return tokens

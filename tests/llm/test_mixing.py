@@ -88,6 +88,23 @@ def test_rates_equal_those_of_a_direct_least_squares_solver(docs, model):
     assert [row.rate for row in rows] == pytest.approx(1 + least_change, abs=1e-6)
 
 
+def test_momentum_fits_overlapping_domains_at_least_as_well_in_fewer_passes(spark, model, caplog):
+    lengths = np.ceil(60 * np.random.default_rng(0).dirichlet([0.5] * 3, 200)).astype(int)
+    parts = [[gibberish(n, *part) for part in zip(LETTERS.values(), row)] for n, row in enumerate(lengths)]
+    blends, weights = documents(spark, [*enumerate(map(" ".join, parts))]), {"code": 0.47, "news": 0.47, "web": 0.06}
+    with caplog.at_level("INFO", "anteroom.llm.mixing"):
+        rows = mixture_rates(blends, model._replace(temperature=3.0), weights).collect()
+    posteriors, tokens = np.array([row.posteriors for row in rows]), np.array([row.n_tokens for row in rows])
+    masses, targets = posteriors.T * tokens, tokens.sum() * np.array([*weights.values()])
+    measure = np.linalg.inv(masses @ posteriors)
+    plain = [np.ones(len(rows))]
+    while len(plain) < 2 or np.abs(masses @ (plain[-1] - plain[-2])).max() > 1e-4 * targets.sum():
+        plain.append(np.clip(plain[-1] + posteriors @ measure @ (targets - masses @ plain[-1]), 0, 4))
+    ours, theirs = (targets - masses @ rates for rates in ([row.rate for row in rows], plain[-1]))
+    assert ours @ measure @ ours <= theirs @ measure @ theirs
+    assert caplog.records[-1].args[0] < len(plain) - 1
+
+
 def test_a_short_domain_is_used_whole_and_reported_and_the_others_share_the_rest(docs, model, caplog):
     weights = {"code": 1, "news": 20, "web": 3}
     rated = mixture_rates(docs, model, weights, token_share=0.5, max_rate=1)
