@@ -10,7 +10,7 @@ from anteroom.jobs.handlers import Handlers, notify_about_versions
 from anteroom.operators import edits
 from anteroom.operators.decisions import decide_versions
 from anteroom.operators.stages import STORES, version_numbers
-from anteroom.operators.tables import shaped_like
+from anteroom.operators.tables import labelled, shaped_like
 from anteroom.operators.version_replay import command_entries, replay_versions
 from anteroom.rules import KEY, SCORES, VERSION_KEY
 from anteroom.scale.lineage import checkpointed
@@ -113,6 +113,6 @@ def notify_versioned_handlers(
 def _stored_versions(run: Run, types: ContentTypes, *columns: str) -> DataFrame:
     """A run's history, with ``is_stage`` and ``is_live`` for the versions that its Stage and Live hold."""
     rows = types.classify(nan_as_null(run.read("history"))).select(*VERSION_KEY, *columns)
-    for store in STORES:
-        rows = rows.join(run.read(store).selectExpr(*VERSION_KEY, f"true AS is_{store}"), VERSION_KEY, "left")
-    return rows.fillna(False)
+    heads = labelled("_store", {store: run.read(store).select(VERSION_KEY) for store in STORES})
+    flags = heads.groupBy(VERSION_KEY).agg(*(F.expr(f"bool_or(_store = '{store}') AS is_{store}") for store in STORES))
+    return rows.join(flags, VERSION_KEY, "left").fillna(False)
