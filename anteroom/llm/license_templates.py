@@ -7,11 +7,16 @@ patterns to search for, and say nothing about the terms of this library.
 from importlib.resources import files
 from typing import NamedTuple
 
+from anteroom.llm import spdx
+
 
 class Template(NamedTuple):
-    """A wording of a licence. A match must include its ``key_words``, which set it apart from similar ones."""
+    """A wording of a licence. A match must include its ``key_words``, which set it apart from similar ones.
+
+    Without a ``license``, it is a tag that a colon and an SPDX expression follow.
+    """
 
-    license: str
+    license: str | None
     text: str
     key_words: str = ""
 
@@ -104,7 +109,6 @@ THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN A
 ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more
 information, please refer to https://unlicense.org/"""
 
-_SPDX_TAG = "SPDX-License-Identifier:"
 _FULL_TEXTS = sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name)
 
 TEMPLATES = (
@@ -123,5 +127,5 @@ TEMPLATES = (
     Template("Unlicense", _UNLICENSE),
     *(Template(file.name.removesuffix(".txt"), file.read_text("utf-8").strip()) for file in _FULL_TEXTS),
     *(Template(name, f"{lead} {title}.", f"{lead} {words}") for name, title, words in _NAMES for lead in _LEADS),
-    *(Template(name, f"{_SPDX_TAG} {name}", f"{_SPDX_TAG} {name}") for name, _, _ in _NAMES),
+    Template(None, spdx.TAG),
 )

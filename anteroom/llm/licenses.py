@@ -6,6 +6,7 @@ scan is one pass over the corpus, without a shuffle.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import repeat
 from math import ceil
@@ -20,6 +21,7 @@ from anteroom.llm.alignment import MATCH, align_chain
 from anteroom.llm.arrays import count_off, per_document, sliding
 from anteroom.llm.corpus import document_key, stored_result
 from anteroom.llm.license_templates import TEMPLATES, Template
+from anteroom.llm.spdx import named_licenses
 
 MAX_TEMPLATE_WORDS = 1_000_000
 
@@ -47,6 +49,7 @@ def find_licenses(
     of the template's words that were found in order, which is at least ``min_coverage``. Case and punctuation are
     ignored. A template is aligned wherever one in 40 of its fingerprints, and at least one, lie within ``band`` words
     of their places. The alignment bridges up to ``max_gap`` added or missing words, if what follows is worth them.
+    An SPDX tag gives a match for each licence of its expression, also for one that has no template.
 
     Of overlapping matches, the best aligned one is kept, so a licence that another one mentions is not reported. Ties
     go to the more complete one, then to the first in the text and in the alphabet. A null or empty text has no
@@ -67,6 +70,8 @@ def winnow(grams: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Pattern(NamedTuple):
+    """A template in word numbers. A tag has an empty ``license``."""
+
     license: str
     words: np.ndarray
     key_words: frozenset[int]
@@ -98,10 +103,11 @@ class TemplateIndex:
             offsets = winnow(grams, min(_WINNOWING_GRAMS, 1 + len(grams) // 12))
             postings += zip(grams[offsets].tolist(), repeat(number), offsets.tolist())
             least_hits = ceil(len(offsets) / _FINGERPRINTS_PER_HIT)
-            self._patterns.append(_Pattern(template.license, words, key_words, least_hits))
+            self._patterns.append(_Pattern(template.license or "", words, key_words, least_hits))
         fingerprints, self._templates, self._offsets = np.array(sorted(postings)).T
         self._fingerprints, self._starts, self._counts = np.unique(fingerprints, return_index=True, return_counts=True)
         self._least_hits = np.array([pattern.least_hits for pattern in self._patterns])
+        self._spellings = {pattern.license.lower(): pattern.license for pattern in self._patterns}
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """The ``matches`` of one text."""
@@ -118,7 +124,12 @@ class TemplateIndex:
         for match in sorted(matches, key=lambda match: (-match.score, -match.coverage, match.first, match.license)):
             if not taken[match.first : match.last + 1].any():
                 taken[match.first : match.last + 1] = True
-                chosen.append((match.license, spans[match.first][0], spans[match.last][1], match.coverage))
+                start, end = spans[match.first][0], spans[match.last][1]
+                if match.license:
+                    chosen.append((match.license, start, end, match.coverage))
+                elif named := list(named_licenses(text, start, end, self._spellings)):
+                    chosen += [(*each, match.coverage) for each in named]
+                    taken[match.last : bisect_left(spans, (named[-1][2],))] = True
         return sorted(chosen, key=lambda found: found[1])
 
     def _encode(self, text: str) -> np.ndarray:

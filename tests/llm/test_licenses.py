@@ -48,8 +48,10 @@ def test_winnowing_keeps_the_lowest_hash_of_every_window_and_no_other():
 
 
 def test_every_template_is_told_from_all_others(spark):
-    docs = documents(spark, [(n, f"🙂 header\n{template.text.upper()}\nbody") for n, template in enumerate(TEMPLATES)])
-    expected = [(n, [(t.license, 9, 9 + last_word_end(t.text), 1.0)]) for n, t in enumerate(TEMPLATES)]
+    wordings = [template for template in TEMPLATES if template.license]
+    wordings += [Template(name, f"SPDX-License-Identifier: {name}") for name in sorted({t.license for t in wordings})]
+    docs = documents(spark, [(n, f"🙂 header\n{template.text.upper()}\nbody") for n, template in enumerate(wordings)])
+    expected = [(n, [(t.license, 9, 9 + last_word_end(t.text), 1.0)]) for n, t in enumerate(wordings)]
     assert rows_in(find_licenses(docs), "doc_id", "matches") == bag(expected)
 
 
@@ -127,6 +129,27 @@ def test_tags_count_but_bare_names_do_not_and_ties_go_by_the_alphabet():
     assert twins.scan("Free for all to use") == [("a", 0, 19, 1.0)]
 
 
+@pytest.mark.parametrize(
+    ("expression", "expected"),
+    [
+        ("Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
+        ("(mit or apache-2.0) AND (GPL-3.0+ OR Zlib) */", ["MIT", "Apache-2.0", "GPL-3.0", "Zlib"]),
+        ("GPL-2.0-only WITH Classpath-exception-2.0 OR EPL-2.0-->", ["GPL-2.0", "EPL-2.0"]),
+        ("BSD-3-Clause\nor something else", ["BSD-3-Clause"]),
+        ("NOASSERTION", []),
+        ("\nMIT", []),
+    ],
+)
+def test_a_tag_gives_every_license_of_its_expression(expression, expected):
+    assert [match[0] for match in INDEX.scan(f"/* SPDX-License-Identifier: {expression}")] == expected
+
+
+def test_each_license_of_an_expression_has_its_own_span():
+    text = "é😀 SPDX-License-Identifier: (ISC AND LGPL-2.1-or-later). All rights reserved."
+    spans = [text[start:end] for _, start, end, _ in INDEX.scan(text)]
+    assert spans == ["SPDX-License-Identifier: (ISC", "LGPL-2.1-or-later", "All rights reserved"]
+
+
 def test_the_index_finds_what_aligning_every_template_everywhere_finds():
     random = Random(3)
     wordings = {name: prose(name, length, 300).split() for name, length in zip("abcd", (30, 60, 120, 200))}
