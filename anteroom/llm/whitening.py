@@ -86,20 +86,23 @@ def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
     Those are the number ``n`` of vectors; the ``deviation``, which is n squared times the vector's squared distance
     from the mean, exactly, or null beyond 64 bits; the ``whitened`` value; the share of the variance that the component
     has ``explained``; and the ``identity_error`` of the whole result. Odd rows fare as in ``whiten``.
+
+    The deviation outgrows 64 bits with some millions of rows, so ``wide_deviation`` has it with 38 digits.
     """
     usable = finite_rows(embeddings).select("vec_id", "embedding")
     n, sums = vector_totals(usable, "embedding")
     gaps = F.zip_with("embedding", F.lit(sums).cast("array<long>"), lambda x, total: n * F.nvl(x, F.lit(0)) - total)
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-    rows, model = whiten(usable.withColumn("deviation", deviation), components, np.array([total / n for total in sums]))
+    measured = usable.withColumn("wide_deviation", _sum_of_squares(gaps))
+    rows, model = whiten(measured, components, np.array([total / n for total in sums]))
     return rows.select("*", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(n).cast("long").alias("n"),
-        "deviation",
+        F.col("wide_deviation").try_cast("long").alias("deviation"),
         F.col("col").alias("whitened"),
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
         F.lit(identity_error(rows, len(model.variances))).alias("identity_error"),
+        "wide_deviation",
     )
 
 
@@ -112,6 +115,16 @@ def identity_error(rows: DataFrame, components: int) -> float:
     return rows.agg(F.greatest(F.lit(0.0), *misses)).first()[0] if misses else 0.0
 
 
+def _sum_of_squares(integers: Column) -> Column:
+    """The exact sum as a decimal. Those are slow to compute with, so longs are tried first."""
+
+    def summed(values: Column, data_type: str) -> Column:
+        return F.aggregate(values, F.lit(0).cast(data_type), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+
+    wide = "decimal(38, 0)"
+    return F.coalesce(summed(integers, "long").cast(wide), summed(integers.cast(f"array<{wide}>"), wide))
+
+
 def _decomposed(covariance: np.ndarray, mean: np.ndarray, components: int | None) -> Whitening:
     variances, axes = np.linalg.eigh(covariance)
     # Below this, a variance is only the rounding of the decomposition, or that of the mean.

@@ -87,3 +87,13 @@ def test_the_report_matches_numpy_and_exact_integers(spark, data_dir):
     assert (result["deviation"].T == ((len(grid) * grid - grid.sum(axis=0)) ** 2).sum(axis=1)).all()
     assert result["explained"][-1] == pytest.approx(variances[:8] / variances.sum())
     assert result["identity_error"].max() < 1e-9
+
+
+def test_deviations_beyond_64_bits_stay_exact(spark):
+    vectors = [[-(10**15), 7], [1, -3], [10**15 + 1, 12]]
+    sums = [sum(column) for column in zip(*vectors)]
+    exact = [sum((3 * x - total) ** 2 for x, total in zip(vector, sums)) for vector in vectors]
+    found = whitening_report(table(spark, "vec_id bigint, embedding array<bigint>", [*enumerate(vectors)]), 1)
+    assert rows_in(found, "vec_id", "deviation", "wide_deviation") == bag(
+        [(0, None, exact[0]), (1, exact[1], exact[1]), (2, None, exact[2])]
+    )
