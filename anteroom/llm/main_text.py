@@ -45,8 +45,11 @@ _FURNITURE_NAMES = frozenset(
 )
 # Class names that begin with one of these words describe the content, as "has-sidebar" and "tag-cookies" do.
 _DESCRIPTIONS = ("category", "has", "no", "tag", "with", "without")
+# On these tags, the name "header" means that of a section or a table.
+_INNER_HEADERS = HEADINGS - {"h1"} | {"th", "thead", "tr"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SENTENCE_END = re.compile(r"[.!?…؟۔।։።](?!\w)|[。！？]")
 _PUNCTUATION = ".,;:!?¡¿()[]\"'«»„“”‘’"
 
 _JUDGED_BLOCKS = pa.list_(
@@ -82,19 +85,24 @@ class BlockRules(NamedTuple):
     good_stop_word_density: float = 0.18
     good_link_density: float = 0.25
     max_link_density: float = 0.5
+    max_sentence_length: int = 400
 
     def stop_word_density(self, text: str) -> float:
         words = text.lower().split()
         return sum([word.strip(_PUNCTUATION) in self.stop_words for word in words]) / len(words)
 
+    def has_sentences(self, text: str) -> bool:
+        """Whether a text is punctuated like prose, as a list of keywords is not."""
+        return len(_SENTENCE_END.findall(text)) * self.max_sentence_length >= len(text)
+
     def label(self, block: Block, stop_word_density: float) -> Label:
-        """Lists, tables and code have few stop words, so a paragraph without them is in doubt and not yet bad."""
+        """Lists, tables, code and other languages have few stop words, so those are in doubt and not yet bad."""
         if block.link_density > self.max_link_density:
             return Label.SHORT if block.tag == "h1" else Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
         if stop_word_density < self.min_stop_word_density:
-            return Label.SHORT if block.tag in PARAGRAPHS else Label.BAD
+            return Label.SHORT if block.tag in PARAGRAPHS or self.has_sentences(block.text) else Label.BAD
         is_prose = stop_word_density >= self.good_stop_word_density and block.link_density <= self.good_link_density
         return Label.GOOD if is_prose and len(block.text) >= self.good_length else Label.NEAR_GOOD
 
@@ -148,14 +156,17 @@ def _judged(html: str | None, rules: BlockRules) -> list[tuple]:
 def _first_pass(blocks: list[Block], densities: list[float], furniture: list[bool], rules: BlockRules) -> list[Label]:
     """Label each block by itself.
 
-    A page without a good block may be brief, or in a language whose stop words are unknown. There, the title and the
-    paragraphs that are not short are taken to be good.
+    A page without a good block may be brief, or in a language whose stop words are unknown. So may one with over twice
+    as much text in sentences that lack them. There, the title and the long blocks in doubt are taken to be good.
     """
     labels = [
         Label.BAD if unwanted else rules.label(block, density)
         for block, density, unwanted in zip(blocks, densities, furniture, strict=True)
     ]
-    if Label.GOOD in labels:
+    good = sum(len(block.text) for block, label in zip(blocks, labels, strict=True) if label is Label.GOOD)
+    doubtful = (block.text for block, label in zip(blocks, labels, strict=True) if label is Label.SHORT)
+    foreign = sum(len(text) for text in doubtful if len(text) >= rules.short_length and rules.has_sentences(text))
+    if good and foreign <= 2 * good:
         return labels
     return [
         Label.GOOD if label is not Label.BAD and (block.tag == "h1" or len(block.text) >= rules.short_length) else label
@@ -242,7 +253,7 @@ def _furniture(page: Page) -> list[bool]:
 
     parts, title_bars = [], []
     for element in page.elements:
-        names = _names(element) & _FURNITURE_NAMES | {element.tag} & _FURNITURE_TAGS
+        names = _names(element, blocks) & _FURNITURE_NAMES | {element.tag} & _FURNITURE_TAGS
         if not names and not (element.tag == "article" and in_article[element]):
             continue
         may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
@@ -283,11 +294,24 @@ def _is_main(element: Element) -> bool:
     return "main" in (element.tag, element.attributes.get("role"))
 
 
-def _names(element: Element) -> set[str]:
-    """The words in an element's class names, id and role."""
-    names = " ".join(element.attributes.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    wordings = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in wordings if words and words[0] not in _DESCRIPTIONS for word in words}
+def _names(element: Element, blocks: list[Block]) -> set[str]:
+    """The words in an element's class names, id and role that say what part of the page it is."""
+    attributes = ("class", "role") if _is_anchor(element, blocks) else ("class", "id", "role")
+    wordings = map(_name_words, " ".join(element.attributes.get(attribute, "") for attribute in attributes).split())
+    names = {word for words in wordings if words and words[0] not in _DESCRIPTIONS for word in words}
+    return names - {"header"} if element.tag in _INNER_HEADERS else names
+
+
+def _is_anchor(element: Element, blocks: list[Block]) -> bool:
+    """Whether an id only spells the element's heading, as "side-effects" may. "reader-comments" still names a part."""
+    if "id" not in element.attributes or element.start == element.stop or blocks[element.start].tag not in HEADINGS:
+        return False
+    words = _name_words(element.attributes["id"])
+    return bool(words) and words[-1] not in _FURNITURE_NAMES and words == _name_words(blocks[element.start].text)
+
+
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
 
 
 def _covered(elements: Sequence[Element], n_blocks: int) -> list[bool]:

@@ -88,6 +88,26 @@ def test_brief_articles_and_unknown_languages_are_kept():
     assert main_text(mixed) == FIRST and main_text(mixed, BlockRules(frozenset({"на", "уже"}))) == foreign
 
 
+@pytest.mark.parametrize(
+    "sentence",
+    ["Мельница стоит на краю города.", "Mylly seisoo kaupungin laidalla.", "磨坊在城边已经有很多年了。", "चक्की पुरानी है।"],
+    ids=["Russian", "Finnish", "Chinese", "Hindi"],
+)
+def test_sentences_without_known_stop_words_need_no_paragraph_tags(sentence):
+    text = " ".join([sentence] * 30)
+    assert main_text(f"{MENU}<article>{text}<br><br>{text}<div>{KEYWORDS}</div></article>") == f"{text}\n{text}"
+    below_a_notice = f"<div class=a>{OTHER}</div>{MENU}<div class=b><h1>X</h1><div>{text}</div><div>{text}</div></div>"
+    assert main_text(below_a_notice) == f"X\n{text}\n{text}"
+
+
+def test_anchors_of_headings_and_headers_of_tables_are_no_furniture():
+    html = f"""<article>{STORY}<section id=side-effects><h2>Side effects</h2><p>{FIRST}</section>
+        <h3 id=social-life>Social life</h3><table><tr class=header><th>Year<tr><td>1900</table>
+        <section id=reader-comments><h2>Reader comments</h2><p>{OTHER}</section>
+        <div id=side-box><h2>About me</h2><p>{OTHER}</div></article>"""
+    assert main_text(html) == "\n".join([STORY_TEXT, "Side effects", FIRST, "Social life", "Year", "1900"])
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
 @given(
     st.lists(
