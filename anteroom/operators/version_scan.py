@@ -1,10 +1,10 @@
 """Replaying the logs of heavy records, which have too many entries or versions for one task, as a segmented scan.
 
 An entry that deletes Stage ties the later ones to all before it, by uncovering an older version. Among commands, so
-does an edit that names another version than Stage, since it may move Live. The segment up to the next such entry is
-solved in parallel, however long it is: moves are composed in blocks, and prefix sums number the new versions and tell
-which one is live. Where a segment ends, a turn of bounded length is folded, given only the versions within its reach,
-and then the next segment is tried.
+does an edit by which an older version gains or loses approval, since that may move Live. The segment up to the next
+such entry is solved in parallel, however long it is: moves are composed in blocks, and prefix sums number the new
+versions and tell which one is live. Where a segment ends, a turn of bounded length is folded, given only the versions
+within its reach, and then the next segment is tried.
 
 A log is also cut after each ``delete_all``. The pieces, a record's lives, do not depend on each other. All lives of all
 heavy records advance side by side, by their ``_offset`` in their life.
@@ -23,7 +23,7 @@ from anteroom.rules import KEY
 from anteroom.scale.lineage import parked
 from anteroom.scale.machines import run_machine
 from anteroom.scale.ordered import OrderedGroups, max_of, sum_of
-from anteroom.scale.skew import HeavyKeys, lookup_join
+from anteroom.scale.skew import HeavyKeys, join_few, lookup_join
 
 TURN_ROWS_SETTING = "spark.anteroom.replayTurnRows"
 DEFAULT_TURN_ROWS = 50_000
@@ -31,6 +31,8 @@ GROWTH = 8
 
 _LIFE = [*KEY, "life"]
 _VERSION = [*_LIFE, "version"]
+_STAGE_NOW = "coalesce(_stage + _added, nullif(_added, 0))"
+_NO_MOVE = "".join(map(str, range(GONE + 1)))
 
 
 def scan_logs(versions: DataFrame, entries: DataFrame, order: Sequence[str], has_commands: bool) -> list[DataFrame]:
@@ -40,9 +42,11 @@ def scan_logs(versions: DataFrame, entries: DataFrame, order: Sequence[str], has
     that happens, and a try looks only ``GROWTH`` times as far ahead as the last segment or stretch went.
     """
     turn = int(entries.sparkSession.conf.get(TURN_ROWS_SETTING, str(DEFAULT_TURN_ROWS)))
-    solve = _commands_on_top if has_commands else _edits_on_top
     log = parked(_placed(entries, order))
-    end = log.selectExpr("coalesce(max(_offset), 0)").first()[0]
+    end, names_versions = log.selectExpr("coalesce(max(_offset), 0)", "bool_or(aim = 'named')").first()
+    solve = _edits_on_top
+    if has_commands:
+        solve = _edits_among_commands if names_versions else _commands_on_top
     course = _Course(versions.withColumn("life", F.lit(0).cast("long")), 0)
     horizon, stretch = end, 0
     while course.done < end:
@@ -109,8 +113,34 @@ def _between(log: DataFrame, start: int, stop: int) -> DataFrame:
     return log.where(f"_offset > {start} AND _offset <= {stop}")
 
 
+def _edits_among_commands(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """``_commands_on_top`` where edits name any version. One that changes an older one's approval ``_falls_back``.
+
+    Until then, commands cannot tell that older versions were edited. So those edits are set aside while the rest is
+    solved, and then each version that they name is a state machine of its own.
+    """
+    aside = f"IF(aim = 'named' AND NOT named <=> {_STAGE_NOW}, move, NULL) AS _aside"
+    idle = {"aim": F.expr("nvl2(_aside, 'stage', aim)"), "move": F.expr(f"nvl2(_aside, '{_NO_MOVE}', move)")}
+    rest = parked(_with_stage(versions, entries).selectExpr(*entries.columns, aside).withColumns(idle))
+    steps = parked(_commands_on_top(versions, rest).withColumn("version", F.expr("nvl2(_aside, named, version)")))
+    edits = steps.where("_aside IS NOT NULL")
+
+    # What the other steps leave is known already, so their moves lead there from any standing.
+    move = f"coalesce(_aside, repeat(string({moved('found')}), {GONE + 1})) AS _move"
+    hits = steps.selectExpr(*_VERSION, "_offset", move)
+    events = parked(join_few(hits, edits.select(_VERSION).distinct(), _VERSION, "left_semi", ["_offset"]))
+    starts = versions.selectExpr(*_VERSION, "standing AS _start")
+    walked = run_machine(events, starts, _VERSION, "_offset", GONE, HeavyKeys(events, _VERSION))
+    answered = (
+        edits.join(walked.select(*_LIFE, "_offset", "_before"), [*_LIFE, "_offset"], "left")
+        .withColumns({"aim": F.lit("named"), "move": F.col("_aside"), "found": F.expr(f"coalesce(_before, {GONE})")})
+        .withColumn("_falls_back", F.expr(f"(found = {APPROVED}) <> ({moved('found')} = {APPROVED})"))
+    )
+    return union_of([steps.where("_aside IS NULL"), answered]).drop("_aside", "_before")
+
+
 def _commands_on_top(versions: DataFrame, entries: DataFrame) -> DataFrame:
-    """The steps of commands and edits as they are until one ``_falls_back``: it deletes Stage or names another version.
+    """The steps of commands, new versions and edits of Stage, as they are until one ``_falls_back`` by deleting Stage.
 
     Until then, Stage's standing is a state machine of its own, and its number is a count of the new versions. The
     older approved versions form a stack. A new version pushes an approved Stage onto it, and while Stage is not
@@ -127,7 +157,7 @@ def _commands_on_top(versions: DataFrame, entries: DataFrame) -> DataFrame:
     stacked = parked(
         OrderedGroups(started, _LIFE, ["_offset"])
         .before(_added=sum_of("int(aim <=> 'new')"), _grown=sum_of("_growth"))
-        .rows.withColumn("_top", F.expr("coalesce(_stage + _added, nullif(_added, 0))"))
+        .rows.withColumn("_top", F.expr(_STAGE_NOW))
         .withColumn("_level", F.expr(f"_grown - int(_start <=> {APPROVED})"))
     )
     version = f"CASE WHEN aim = 'new' THEN coalesce(_top, 0) + 1 WHEN {hits_older} THEN _older ELSE _top END"
@@ -139,7 +169,7 @@ def _commands_on_top(versions: DataFrame, entries: DataFrame) -> DataFrame:
         f"_before <> {GONE} AS existed",
         f"IF(_before = {APPROVED}, _top, _older) AS old_live",
         f"IF(_after = {APPROVED}, {version}, _older_after) AS new_live",
-        f"({deletes_stage}) OR (aim = 'named' AND NOT named <=> _top) AS _falls_back",
+        f"{deletes_stage} AS _falls_back",
     )
 
 
@@ -173,11 +203,8 @@ def _edits_on_top(versions: DataFrame, entries: DataFrame) -> DataFrame:
 
     Until then no number is used twice, so a version exists from its making until the first delete that names it.
     """
-    tops = versions.groupBy(_LIFE).agg(F.expr("max(version) AS _stage"))
-    counted = OrderedGroups(entries, _LIFE, ["_offset"]).running(_added=sum_of("int(aim = 'new')")).rows
     numbered = parked(
-        HeavyKeys(entries, _LIFE)
-        .join(counted, tops, "left", ["_offset"])
+        _with_stage(versions, entries)
         .withColumn("_top", F.expr("coalesce(_stage, 0) + _added"))
         .withColumn("version", F.expr("CASE WHEN aim = 'new' THEN _top WHEN named <= _top THEN named END"))
     )
@@ -201,6 +228,13 @@ def _edits_on_top(versions: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _with_stage(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each entry with its life's ``_stage`` before all of them, and the number of versions ``_added`` up to it."""
+    tops = versions.groupBy(_LIFE).agg(F.expr("max(version) AS _stage"))
+    counted = OrderedGroups(entries, _LIFE, ["_offset"]).running(_added=sum_of("int(aim = 'new')")).rows
+    return HeavyKeys(entries, _LIFE).join(counted, tops, "left", ["_offset"])
+
+
 def _within_reach(versions: DataFrame, due: DataFrame) -> DataFrame:
     """The versions that the entries name, or that could become Stage or Live in their course.
 
