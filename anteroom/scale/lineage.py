@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from anteroom.session import settings
 from anteroom.sources.files import Files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -66,6 +67,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows with their partitioning and order, so that joins and windows which fit those leave them in place.
+
+    An adaptive plan does not pass either on to its checkpoint.
+    """
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpointed(rows)
+
+
 def parked(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once by writing them as a table, for when the joins that follow depend on their size.
 

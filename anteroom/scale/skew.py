@@ -71,6 +71,10 @@ class HeavyKeys:
             marked = self.join(rows, self._all.selectExpr("_group.*", "1 AS _heavy"), "left", spread_by)
         return marked.where("_heavy IS NULL").drop("_heavy"), marked.where("_heavy IS NOT NULL").drop("_heavy")
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether each row's key is one of the heaviest, which are few enough to be broadcast."""
+        return self._with_salts(rows).withColumn(name, F.expr("_salts IS NOT NULL")).drop("_salts")
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join ``rows`` to a table that has few rows per key. For a right join, they must be the rows sampled.
 
