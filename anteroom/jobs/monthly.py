@@ -1,6 +1,7 @@
 """Keeping a flat table current with one run per month of received commands."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from anteroom.functions.times import month_of
 from anteroom.operators.flat_replay import replay_commands, tracked, tracked_after
 from anteroom.operators.tables import shaped_like, upsert
 from anteroom.rules import COMMAND_COLUMNS, KEY, SCORES, STATES
-from anteroom.scale.lineage import parked, scratch_scope
+from anteroom.scale.lineage import parked, pinned, scratch_scope
 from anteroom.scale.skew import HeavyKeys
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output, Split
@@ -18,6 +19,9 @@ from anteroom.sources.outputs import Output, Split
 _PROGRESS = """run_month date, run_number int, received bigint,
     approved bigint, unapproved bigint, spam bigint, deleted bigint"""
 
+# Few enough whole records for a task to sort in memory.
+_PARTITION_ROWS = 250_000
+
 
 class MonthlyReplay:
     """After each run, its ``records`` equal a replay by ``seq`` of all commands received through its month.
@@ -47,7 +51,9 @@ class MonthlyReplay:
 
         log = self._types.unversioned(commands).select(*COMMAND_COLUMNS, "received_at")
         heavy = HeavyKeys(log, KEY)
-        for month in sorted(month for month in received if first <= month <= through):
+        months = sorted(month for month in received if first <= month <= through)
+        content = self._by_key() if len(months) > 1 else self._original
+        for month in months:
             with scratch_scope(self._output.spark), self._output.new_run() as run:
                 scores = previous.read("scores") if previous else tracked(self._original)
                 run.write(scores=shaped_like(upsert(scores, self._decided(scores, month, log, heavy), KEY), scores))
@@ -58,7 +64,7 @@ class MonthlyReplay:
                     "*",
                 )
                 progress = previous.read("progress").unionByName(counts) if previous else counts
-                run.write(records=Split(self._records(run.read("scores"))), progress=progress.repartition(1))
+                run.write(records=Split(self._records(content, run.read("scores"))), progress=progress.repartition(1))
             previous = run
 
     def records(self) -> DataFrame:
@@ -80,16 +86,22 @@ class MonthlyReplay:
         named = parked(scores.join(arrived.groupBy(KEY).agg(F.expr("min(seq) AS _first_seq")), KEY))
         overtaken = named.where("_last_seq >= _first_seq").select(KEY)
         continued = named.where("(_last_seq >= _first_seq) IS NOT TRUE").drop("_first_seq")
-        before = continued.unionByName(tracked(self._original).join(overtaken, KEY, "left_semi"))
-        due = arrived.unionByName(heavy.join(earlier, overtaken, "left_semi", ["seq"]))
+        before = parked(continued.unionByName(tracked(self._original).join(overtaken, KEY, "left_semi")))
+        due = parked(arrived.unionByName(heavy.join(earlier, overtaken, "left_semi", ["seq"])))
 
         steps = replay_commands(before.where("_present"), due, self._types, heavy)
         return parked(tracked_after(before, steps, self._types))
 
-    def _records(self, scores: DataFrame) -> DataFrame:
+    def _by_key(self) -> DataFrame:
+        """The original records, shuffled and sorted once for all runs, which then move only their scores to them."""
+        cores = self._output.spark.sparkContext.defaultParallelism
+        partitions = max(cores, ceil(self._original.count() / _PARTITION_ROWS))
+        return pinned(self._original.repartition(partitions, *KEY).sortWithinPartitions(*KEY))
+
+    def _records(self, content: DataFrame, scores: DataFrame) -> DataFrame:
         """The whole table. Only the records that commands have reached are joined to it."""
         decided = scores.where("_last_seq IS NOT NULL").select(*KEY, F.struct("_present", *SCORES).alias("_now"))
-        rows = self._original.join(decided, KEY, "left").where("_now._present IS NOT FALSE")
+        rows = content.join(decided.hint("merge"), KEY, "left").where("_now._present IS NOT FALSE")
         current = {score: F.expr(f"nvl2(_now, _now.{score}, {score})") for score in SCORES}
         return shaped_like(rows.withColumns(current), self._original)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from anteroom import ContentTypes, Output, Site
+from anteroom.jobs.monthly import MonthlyReplay
 from anteroom.operators.decisions import decide
 from anteroom.operators.flat_replay import records_after, replay_commands
 from anteroom.operators.queues import flat_entries, versioned_entries
@@ -15,7 +16,8 @@ from anteroom.operators.version_replay import edit_entries, replay_versions
 from anteroom.plans import decisions, queues, scores, stages
 from anteroom.session import settings
 from anteroom.sources.catalog import save_bucketed
-from anteroom.sources.outputs import Split
+from anteroom.sources.outputs import Run, Split
+from tests.support import bag, content_types, rows_in, table
 
 
 @pytest.fixture
@@ -119,3 +121,28 @@ def test_the_heads_of_a_history_are_stored_only_if_a_deep_page_needs_several_pas
     early = plan_of(serve_pages(entries, searches.where("page <= 2"), costly_entries=True))
     assert early.count("revisions.parquet") == 1 and "anteroom-" not in early
     assert "revisions.parquet" not in plan_of(serve_pages(entries, searches, costly_entries=True))
+
+
+def test_monthly_runs_store_whole_records_without_shuffling_their_text_again(spark, plan_of, tmp_path, monkeypatch):
+    plans, write = [], Run.write
+
+    def explained(run, **tables):
+        if "records" in tables:
+            plans.append(plan_of(tables["records"].rows))
+        write(run, **tables)
+
+    monkeypatch.setattr(Run, "write", explained)
+    notes = table(spark, "item_type string, id bigint", [("Note", note) for note in range(3)])
+    records = notes.selectExpr("*", "0D AS spam_score", "0D AS moderation_score", "string(id) AS lang")
+    commands = notes.where("id < 2").selectExpr(
+        "*",
+        "id AS seq",
+        "'any' AS expected_state",
+        "'approve' AS command",
+        "make_timestamp_ntz(2024, int(id) + 1, 1, 0, 0, 0) AS received_at",
+    )
+    MonthlyReplay(records, content_types(spark), tmp_path).catch_up(commands)
+    assert len(plans) == 2 and not any(map(shuffles_text, plans))
+    for number in range(2):
+        stored = rows_in(Output(spark, tmp_path).run(number).read("records"), "lang", "moderation_score")
+        assert stored == bag((str(note), float(note <= number)) for note in range(3))
