@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anteroom.functions.times import moment
@@ -18,6 +18,10 @@ from anteroom.sources.outputs import Output, Run
 _FEATURES = 2**16
 # Spark wants a limit on iterations. This is the highest it takes, so that only convergence ends a fit.
 _NO_LIMIT = 2**31 - 1
+# The curvature of the loss at a typical example, p * (1 - p). It affects only how fast a fit converges.
+_CURVATURE = 0.1
+# The larger the ballast's features, the less it pulls on the coefficients: about the inverse of this.
+_BALLAST_VALUE = 1e12
 
 
 def with_split(examples: DataFrame, time_column: str, cutoff: datetime) -> DataFrame:
@@ -68,6 +72,7 @@ def _fit(train: DataFrame, penalty: float) -> LogisticRegressionModel:
     blanks = train.sparkSession.range(2, numPartitions=1).selectExpr("array() AS tokens", "double(id) AS target")
     regression = LogisticRegression(
         labelCol="target",
+        weightCol="weight",
         regParam=penalty,
         maxIter=_NO_LIMIT,
         tol=1e-4,
@@ -76,7 +81,23 @@ def _fit(train: DataFrame, penalty: float) -> LogisticRegressionModel:
         predictionCol="",
     )
     rows = train.selectExpr("tokens", "double(label) AS target").unionByName(blanks)
-    return regression.fit(checkpointed(_hashed(rows, _FEATURES).drop("tokens")))
+    examples = _hashed(rows, _FEATURES).selectExpr("features", "target", "1D AS weight")
+    ballast = _ballast(train.sparkSession, (train.count() + 2) * penalty / _CURVATURE)
+    return regression.fit(checkpointed(examples.unionByName(ballast)))
+
+
+def _ballast(spark: SparkSession, squares: float) -> DataFrame:
+    """An example too light to move the best fit, which adds ``squares`` to every feature's weighted sum of squares.
+
+    Spark's optimizer always divides features by their deviations. That makes the penalty on a token the steeper the
+    rarer it is, so more examples need more passes, each of which sends a gradient to the driver. With a floor under
+    the variances that matches the penalty, rare and common tokens converge at the same rate.
+    """
+    return spark.range(1, numPartitions=1).select(
+        array_to_vector(F.expr(f"array_repeat({_BALLAST_VALUE}D, int(id) + {_FEATURES})")).alias("features"),
+        F.lit(0.0).alias("target"),
+        F.lit(squares / _BALLAST_VALUE**2).alias("weight"),
+    )
 
 
 def _hashed(examples: DataFrame, size: int) -> DataFrame:

@@ -4,7 +4,7 @@ from math import exp
 from random import Random
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 
 from anteroom import Output, Site
@@ -80,6 +80,31 @@ def test_a_fit_goes_on_until_the_gradient_has_vanished(spark):
     assert abs(gradient).max() < 2e-4
 
 
+@pytest.fixture
+def iterations(monkeypatch) -> list[int]:
+    """The iterations of each fit so far. Every one sends a gradient to the driver."""
+    counts, fit = [], LogisticRegression.fit
+
+    def counted(regression, rows):
+        model = fit(regression, rows)
+        counts.append(model.summary.totalIterations)
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", counted)
+    return counts
+
+
+def test_rare_tokens_do_not_prolong_a_fit(spark, iterations):
+    for size in (500, 10_000):
+        examples = spark.range(size, numPartitions=2).selectExpr(
+            "transform(sequence(1, 14), n -> concat(n, '=', pmod(hash(id, n), shiftleft(1, n)))) AS tokens",
+            "'train' AS split",
+            "pmod(hash(id, 3), 8) + pmod(hash(id), 8) > 7 AS label",
+        )
+        classifier.train_and_score(examples, None, [0.1])
+    assert len(iterations) == 4 and max(iterations) <= 15
+
+
 def test_calibration_pools_across_stretches(spark, tiny_limits):
     random = Random(2)
     verdicts = [random.random() < number / 400 for number in range(300)]
