@@ -12,7 +12,7 @@ from anteroom.learning import calibration, classifier, features, reputation
 from anteroom.operators.votes import commands_as_votes
 from anteroom.plans import learning
 from anteroom.sources import schemas
-from tests.support import table
+from tests.support import content_types, table
 
 
 def test_spam_scores_rank_unseen_verdicts_well_and_the_stored_model_repeats_them(spark, data_dir, tmp_path):
@@ -105,6 +105,23 @@ def test_rare_tokens_do_not_prolong_a_fit(spark, iterations):
     assert len(iterations) == 4 and max(iterations) <= 15
 
 
+def test_drafts_of_many_occasional_authors_are_fitted_in_few_iterations(spark, iterations):
+    history = spark.range(10_000, numPartitions=2).selectExpr(
+        "'Page' AS item_type",
+        "id",
+        "1L AS version",
+        "TIMESTAMP_NTZ '2024-01-01' AS last_edited",
+        "pmod(hash(id), shiftleft(2L, int(id % 14))) AS author_id",
+        *(f"string(NULL) AS {column}" for column in ("lang", "title", "body")),
+        "double(id % 9) AS spam_score",
+        "0D AS moderation_score",
+    )
+    drafts = features.draft_tokens(history, content_types(spark))
+    examples = drafts.selectExpr("*", "'train' AS split", "id % 9 + pmod(hash(id, 1), 9) < 8 AS label")
+    classifier.train_and_score(examples, None, [0.1])
+    assert len(iterations) == 2 and max(iterations) <= 15
+
+
 def test_calibration_pools_across_stretches(spark, tiny_limits):
     random = Random(2)
     verdicts = [random.random() < number / 400 for number in range(300)]
