stream_reconcile: stop rereading the history within a batch

Symptom: Each micro-batch went back to the whole version history about ten times, twice shuffling its texts.
Evidence: With 600,000 versions the history was scanned 14 to 15 times; eight or nine of those scans repeated the selection of the edited records' scores, and one fetched every head whole before finding which had moved.
Fix: Select the edited records' scores once and reuse them, find moved heads on those scores, and take from the stored history only versions that Stage or Live falls back to; a batch without late entries is no longer copied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1749 -> 1244 s, shuffle 5.81 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 354 -> 223 MB; at 6 GB of input CPU 4944 -> 3805 s, shuffle 40.78 -> 25.50 GB, spill 0.00 -> 0.00 GB, read 20.90 -> 18.77 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 612 -> 570 MB; with hot keys, at 1 GB of input CPU 1411 -> 1472 s, shuffle 5.66 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.14 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 321 -> 216 MB.

@@ -15,7 +15,7 @@ from anteroom.operators.stages import heads_of, live_of, stage_of
 from anteroom.operators.tables import apply_changes, as_changes, rows_of, shaped_like, union_of
 from anteroom.operators.version_replay import VersionReplay, command_entries, edit_entries, replay_versions
 from anteroom.rules import KEY, SCORES, VERSION_KEY
-from anteroom.scale.lineage import parked
+from anteroom.scale.lineage import parked, parked_and_counted
 from anteroom.scale.skew import join_few
 from anteroom.sources import schemas
 from anteroom.streaming.base import StreamJob, Writes
@@ -52,10 +52,13 @@ class _HistoryStream(StreamJob):
     def _process(self, batch: DataFrame) -> Writes:
         entries = self._read_once(batch)
         arrivals = join_few(entries, self._progress.read_records(entries), KEY, "left", ["seq"])
-        on_time = parked(shaped_like(arrivals.where("(last_seq > seq) IS NOT TRUE"), entries))
-        late = arrivals.where("last_seq > seq").selectExpr("seq", *KEY, "'late' AS outcome")
+        refused = arrivals.where("last_seq > seq").selectExpr("seq", *KEY, "'late' AS outcome")
+        late, (late_count,) = parked_and_counted(refused, "true")
+        on_time = entries
+        if late_count:
+            on_time = parked(shaped_like(arrivals.where("(last_seq > seq) IS NOT TRUE"), entries))
 
-        replay = replay_versions(rows_of(self._scores.around(on_time), on_time), on_time, self._types).computed()
+        replay = replay_versions(self._scores.read_records(on_time), on_time, self._types, all_named=True).computed()
         sources = self._history.around(replay.patches.selectExpr("id", "source_version AS version"))
         changes = parked(replay.changes(sources))
         return {
@@ -108,18 +111,21 @@ class EditStream(_HistoryStream):
         return edit_entries(edits).dropDuplicates(["seq"])
 
     def _consequences(self, replay: VersionReplay, changes: DataFrame) -> Writes:
-        scores = apply_changes(replay.history, changes, VERSION_KEY)
-        heads = parked(heads_of(scores, self._types).select(*VERSION_KEY, "_store"))
-        nearby = apply_changes(self._history.around(heads), changes, VERSION_KEY)
-        fresh = parked(join_few(nearby, heads, VERSION_KEY, "inner", VERSION_KEY))
-
-        # A row is written only if its record's head is now another version, or that version has changed.
-        before = heads_of(replay.history, self._types).selectExpr(*KEY, "_store", "version AS _old_version")
-        rewritten = changes.selectExpr(*VERSION_KEY, "true AS _rewritten")
-        rows = parked(
-            fresh.join(rewritten, VERSION_KEY, "left")
-            .join(before, [*KEY, "_store"], "full")
+        moved = parked(self._moved_heads(replay.history, changes))
+        # Written versions are at hand, so only a head that fell back to an untouched one needs the stored history.
+        uncovered = moved.where("NOT _rewritten").select(VERSION_KEY)
+        stored = join_few(self._history.around(uncovered), uncovered, VERSION_KEY, "left_semi", VERSION_KEY)
+        whole = moved.join(union_of([changes, stored]), VERSION_KEY, "left")
+        rows = parked(whole.withColumn("_deleted", F.expr("version IS NULL")))
+        return {table: rows.where(F.col("_store") == store) for store, table in self._stores.items()}
+
+    def _moved_heads(self, scores: DataFrame, changes: DataFrame) -> DataFrame:
+        """Per ``_store``, the records whose head was ``_rewritten`` or is now another ``version``; null for none."""
+        kept, written = scores.withColumn("_rewritten", F.lit(False)), changes.withColumn("_rewritten", F.lit(True))
+        after = heads_of(apply_changes(kept, written.dropna(subset=KEY), VERSION_KEY), self._types)
+        before = heads_of(scores, self._types).selectExpr(*KEY, "_store", "version AS _old_version")
+        return (
+            after.join(before, [*KEY, "_store"], "full")
             .where("_rewritten OR NOT version <=> _old_version")
-            .withColumn("_deleted", F.expr("version IS NULL"))
+            .select(*VERSION_KEY, "_store", "_rewritten")
         )
-        return {table: rows.where(F.col("_store") == store) for store, table in self._stores.items()}

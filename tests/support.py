@@ -5,7 +5,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +38,17 @@ def content_types(spark: SparkSession, inline_limit: int = 64, **types: dict) ->
     return ContentTypes(table(spark, schemas.CONTENT_TYPES, rows), inline_limit)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of those that all later jobs read of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(counted, "boolean", useArrow=False).asNondeterministic()()), reads
+
+
 def rows_in(result: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(_frozen, (result.select(*columns) if columns else result).collect()))

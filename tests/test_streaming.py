@@ -26,7 +26,7 @@ from anteroom.streaming.monitors import ModeratorSessions, RequestRates
 from anteroom.streaming.tables import RANGES_PER_FOLDER, finished_batches
 from anteroom.streaming.versions import EditStream
 from anteroom.streaming.votes import VoteStream
-from tests.support import arrow_table, assert_matches_sql, bag, content_types, rows_in, run_sql, table
+from tests.support import arrow_table, assert_matches_sql, bag, content_types, counting_reads, rows_in, run_sql, table
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -173,6 +173,45 @@ def test_a_scattered_batch_writes_only_its_rows_and_reads_only_their_ranges(spar
     assert job.live().count() == 3999 and job.history().count() == 4004
 
 
+def test_a_batch_of_edits_selects_the_scores_of_its_records_once(spark, tmp_path, either_path):
+    versions = [("Wiki", 1, 0.0, 1.0, version) for version in range(1, 41)]
+    history, reads = counting_reads(table(spark, schemas.HISTORY, versions))
+    job = EditStream(history, content_types(spark, Wiki={"kind": "versioned"}), tmp_path / "output")
+    edit = {"item_type": "Wiki", "id": 1, "version": 40, "ts": NOON}
+    edits = [edit | {"seq": 1, "action": "delete_version"}, edit | {"seq": 2, "action": "update", "version": 3}]
+    arrive(tmp_path, "revision_edits", edits)
+    job.catch_up(Site(spark, tmp_path).stream("revision_edits"))
+    assert rows_in(job.live(), "version") == bag([(39,)])
+    # The four initial tables, the records' scores, the changed versions and the uncovered ones.
+    assert reads.value <= 7 * len(versions)
+
+
+def test_only_moved_heads_are_written_whole_despite_null_keys_and_repeated_rows(spark, tmp_path):
+    versions = [("Wiki", n, 0.0, 1.0, v, None if n == 2 else f"v{v}") for n in (1, 2, 3, 4, 5, None) for v in (1, 2)]
+    history = table(spark, f"{schemas.HISTORY}, title string", versions + versions[:2])
+    job = EditStream(history, content_types(spark, Wiki={"kind": "versioned"}), tmp_path / "output")
+    edits = [
+        {"id": 1, "action": "update", "version": 2, "set_fields": ["moderation_score"]},
+        {"id": 2, "action": "delete_version", "version": 2},
+        {"id": 3, "action": "delete_all"},
+        {"id": 4, "action": "update", "version": 1, "set_fields": ["title"]},
+        {"id": 5, "action": "delete_version", "version": 2},
+        {"id": 5, "action": "new_version", "set_fields": ["title"], "title": "again"},
+        {"id": None, "action": "new_version"},
+    ]
+    log = [{"seq": seq, "item_type": "Wiki", "ts": NOON, **edit} for seq, edit in enumerate(edits)]
+    for rows in (log * 2, []):
+        arrive(tmp_path, "revision_edits", rows)
+        job.catch_up(Site(spark, tmp_path).stream("revision_edits"))
+
+    both = [(2, 1, None), (4, 2, "v2"), (5, 2, "again"), (None, 2, "v2")]
+    assert rows_in(job.stage(), "id", "version", "title") == bag([(1, 2, "v2"), *both])
+    assert rows_in(job.live(), "id", "version", "title") == bag([(1, 1, "v1"), *both])
+    for store in ("stage", "live"):
+        written = spark.read.parquet(str(tmp_path / "output" / store / "changes"))
+        assert set(rows_in(written, "id", "_deleted")) == {(1, False), (2, False), (3, True), (5, False)}
+
+
 def test_a_snapshot_holds_plain_tables_as_of_one_batch_and_is_written_once(spark, tmp_path):
     history = table(spark, schemas.HISTORY, [("Wiki", n, 0.0, 1.0, version) for n in (1, 2) for version in (1, 2)])
     job = EditStream(history, content_types(spark, Wiki={"kind": "versioned"}), tmp_path / "output")
