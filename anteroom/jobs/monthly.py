resume_command_replay: divide the log by month once for all runs

Symptom: Every monthly run read the whole command log three times and the original records twice.
Evidence: For 457,519 commands over seven months, the log was scanned 22 times and the records 17 times, and each run reread its new scores only to count them.
Fix: Find late commands and set aside each month's commands and restarting rows before the first run, and count states while the scores are written; each run still continues from the stored one and stores the whole table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1189 -> 1170 s, shuffle 1.83 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.42 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 4292 -> 3292 s, shuffle 14.08 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 8.65 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 1401 -> 808 s, shuffle 1.79 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.42 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -3,18 +3,20 @@
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from anteroom.content_types import ContentTypes
 from anteroom.functions.times import month_of
 from anteroom.operators.flat_replay import replay_commands, tracked, tracked_after
-from anteroom.operators.tables import shaped_like, upsert
+from anteroom.operators.tables import shaped_like, union_of, upsert
 from anteroom.rules import COMMAND_COLUMNS, KEY, SCORES, STATES
-from anteroom.scale.lineage import parked, pinned, scratch_scope
+from anteroom.scale.lineage import parked, pinned, scratch_folder, scratch_scope
 from anteroom.scale.skew import HeavyKeys
 from anteroom.sources import schemas
-from anteroom.sources.outputs import Output, Split
+from anteroom.sources.outputs import Output, Run, Split
+
+type _ByMonth = dict[date, DataFrame]
 
 _PROGRESS = """run_month date, run_number int, received bigint,
     approved bigint, unapproved bigint, spam bigint, deleted bigint"""
@@ -48,24 +50,29 @@ class MonthlyReplay:
         first = min(grown, default=date.max)
         standing = [month for month in done if month < first]
         previous = self._output.run(done[max(standing)].run_number) if standing else None
-
-        log = self._types.unversioned(commands).select(*COMMAND_COLUMNS, "received_at")
-        heavy = HeavyKeys(log, KEY)
         months = sorted(month for month in received if first <= month <= through)
-        content = self._by_key() if len(months) > 1 else self._original
-        for month in months:
-            with scratch_scope(self._output.spark), self._output.new_run() as run:
-                scores = previous.read("scores") if previous else tracked(self._original)
-                run.write(scores=shaped_like(upsert(scores, self._decided(scores, month, log, heavy), KEY), scores))
-                counts = self._counts(run.read("scores")).selectExpr(
-                    f"DATE '{month}' AS run_month",
-                    f"{run.number} AS run_number",
-                    f"{received[month]}L AS received",
-                    "*",
-                )
-                progress = previous.read("progress").unionByName(counts) if previous else counts
-                run.write(records=Split(self._records(content, run.read("scores"))), progress=progress.repartition(1))
-            previous = run
+        if not months:
+            return
+
+        log = self._types.unversioned(commands).select(*COMMAND_COLUMNS, month_of("received_at").alias("_month"))
+        heavy, total = HeavyKeys(log, KEY), self._original.count()
+        content = self._by_key(total) if len(months) > 1 else self._original
+        scores = previous.read("scores") if previous else tracked(self._original)
+        with scratch_scope(self._output.spark):
+            due, restarts = self._divided(scores, log, months, heavy)
+            for month in months:
+                with scratch_scope(self._output.spark), self._output.new_run() as run:
+                    decided = self._decided(scores, due[month], restarts[month], heavy)
+                    updated = shaped_like(upsert(scores, decided, KEY), scores)
+                    counts = self._store_scores(run, updated, total).selectExpr(
+                        f"DATE '{month}' AS run_month",
+                        f"{run.number} AS run_number",
+                        f"{received[month]}L AS received",
+                        "*",
+                    )
+                    progress = previous.read("progress").unionByName(counts) if previous else counts
+                    run.write(records=Split(self._records(content, run.read("scores"))), progress=progress.coalesce(1))
+                previous, scores = run, run.read("scores")
 
     def records(self) -> DataFrame:
         """The table after the last finished run."""
@@ -77,25 +84,27 @@ class MonthlyReplay:
             return self._output.read("progress")
         return schemas.no_rows(self._output.spark, _PROGRESS)
 
-    def _decided(self, scores: DataFrame, month: date, log: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    def _divided(
+        self, scores: DataFrame, log: DataFrame, months: list[date], heavy: HeavyKeys
+    ) -> tuple[_ByMonth, _ByMonth]:
+        """For all months at once: the commands to replay, and the original rows of the records that start over."""
+        arrived = log.where(F.col("_month").between(months[0], months[-1]))
+        overtaken = parked(_overtaken(scores, arrived))
+        paired = heavy.join(log.withColumnRenamed("_month", "_received"), overtaken, "inner", ["seq"])
+        due = arrived.unionByName(shaped_like(paired.where("_received < _month"), arrived))
+        return _parked_by_month(due, months), _parked_by_month(tracked(self._original).join(overtaken, KEY), months)
+
+    def _decided(self, scores: DataFrame, due: DataFrame, restarts: DataFrame, heavy: HeavyKeys) -> DataFrame:
         """The tracked rows of the records that a month's commands name, after those commands."""
-        start = f"TIMESTAMP_NTZ '{month}'"
-        earlier = log.where(f"received_at < {start}").drop("received_at")
-        arrived = log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH").drop("received_at")
-
-        named = parked(scores.join(arrived.groupBy(KEY).agg(F.expr("min(seq) AS _first_seq")), KEY))
-        overtaken = named.where("_last_seq >= _first_seq").select(KEY)
-        continued = named.where("(_last_seq >= _first_seq) IS NOT TRUE").drop("_first_seq")
-        before = parked(continued.unionByName(tracked(self._original).join(overtaken, KEY, "left_semi")))
-        due = parked(arrived.unionByName(heavy.join(earlier, overtaken, "left_semi", ["seq"])))
-
+        continued = due.select(KEY).distinct().join(restarts, KEY, "left_anti")
+        before = parked(scores.join(continued, KEY, "left_semi").unionByName(restarts))
         steps = replay_commands(before.where("_present"), due, self._types, heavy)
         return parked(tracked_after(before, steps, self._types))
 
-    def _by_key(self) -> DataFrame:
+    def _by_key(self, total: int) -> DataFrame:
         """The original records, shuffled and sorted once for all runs, which then move only their scores to them."""
         cores = self._output.spark.sparkContext.defaultParallelism
-        partitions = max(cores, ceil(self._original.count() / _PARTITION_ROWS))
+        partitions = max(cores, ceil(total / _PARTITION_ROWS))
         return pinned(self._original.repartition(partitions, *KEY).sortWithinPartitions(*KEY))
 
     def _records(self, content: DataFrame, scores: DataFrame) -> DataFrame:
@@ -105,7 +114,27 @@ class MonthlyReplay:
         current = {score: F.expr(f"nvl2(_now, _now.{score}, {score})") for score in SCORES}
         return shaped_like(rows.withColumns(current), self._original)
 
-    def _counts(self, scores: DataFrame) -> DataFrame:
-        by_state = (F.expr(f"count_if(state = '{state}') AS {state}") for state in STATES)
-        counts = self._types.classify(scores.where("_present")).agg(*by_state)
-        return counts.withColumn("deleted", self._original.groupBy().count().scalar() - F.expr(" + ".join(STATES)))
+    def _store_scores(self, run: Run, scores: DataFrame, total: int) -> DataFrame:
+        """Write a run's scores, and count on the way the records in each state and those ``deleted`` of the total."""
+        observation = Observation()
+        by_state = (F.expr(f"count_if(_present AND state = '{state}')").alias(state) for state in STATES)
+        run.write(scores=shaped_like(self._types.classify(scores).observe(observation, *by_state), scores))
+        counts = {state: observation.get[state] for state in STATES}
+        counts["deleted"] = total - sum(counts.values())
+        return run.spark.range(1).selectExpr(*(f"{count}L AS {name}" for name, count in counts.items()))
+
+
+def _overtaken(scores: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each record and ``_month`` with a ``seq`` that the record has reached before, in ``scores`` or another month."""
+    spans = arrived.groupBy(*KEY, "_month").agg(F.expr("min(seq) AS _first_seq"), F.expr("max(seq) AS _last_seq"))
+    stored = scores.where("_last_seq IS NOT NULL").select(*KEY, "_last_seq")
+    earlier = Window.partitionBy(KEY).orderBy(F.asc_nulls_first("_month")).rowsBetween(Window.unboundedPreceding, -1)
+    reached = union_of([spans, stored]).withColumn("_reached", F.max("_last_seq").over(earlier))
+    return reached.where("_reached >= _first_seq").select(*KEY, "_month")
+
+
+def _parked_by_month(rows: DataFrame, months: list[date]) -> _ByMonth:
+    """Park rows in one pass as a table per ``_month``."""
+    scratch, schema = Output(rows.sparkSession, scratch_folder(rows.sparkSession)), rows.drop("_month").schema
+    scratch.append("rows", rows, partition_by=["_month"])
+    return {month: scratch.read_all(schema, f"rows/_month={month}") for month in months}
