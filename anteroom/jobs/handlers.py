@@ -9,8 +9,9 @@ from anteroom.content_types import ContentTypes
 from anteroom.operators.flat_replay import handler_calls, replay_commands
 from anteroom.operators.tables import shaped_like
 from anteroom.operators.version_replay import command_entries, replay_versions
-from anteroom.rules import COMMAND_COLUMNS
+from anteroom.rules import COMMAND_COLUMNS, KEY
 from anteroom.scale.lineage import releases_scratch
+from anteroom.scale.skew import HeavyKeys
 from anteroom.sources import schemas
 from anteroom.sources.outputs import Output
 
@@ -26,7 +27,11 @@ def notify_about_records(
     """Put new state changes of flat records in the ``outbox``, deliver those that are due, and return it whole."""
     schemas.require(records, schemas.RECORDS, "records")
     log = schemas.require(commands, schemas.COMMANDS, "commands").select(COMMAND_COLUMNS)
-    return _send(handler_calls(records, replay_commands(records, log, types), types, like=log), handlers, folder)
+    # No other type can have a call, so its texts need not be shuffled and its long logs need not be split.
+    records, log = (shaped_like(types.with_handler(types.unversioned(rows)), rows) for rows in (records, log))
+    heavy = HeavyKeys(log, KEY)
+    steps = replay_commands(records, log, types, heavy)
+    return _send(handler_calls(records, steps, types, like=log, all_small=not heavy), handlers, folder)
 
 
 @releases_scratch
